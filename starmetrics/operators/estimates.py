@@ -1,0 +1,98 @@
+"""Small statistical models that are fitted on aggregates, so the facts are read only once."""
+
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from statistics import median
+from typing import Self
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from starmetrics.functions.sql import literal, quoted
+
+# A rate is smoothed as if this many more rows had shown the overall rate.
+PRIOR_ROWS = 50
+# A series gets a trend of its own only as far as its F statistic exceeds this.
+DRIFT_EVIDENCE = 4
+SEASON = 12
+
+
+def with_expected_rate(cells: DataFrame, factors: Sequence[str], rows: str, events: str) -> DataFrame:
+    """Add each cell's ``expected_rate`` of events, from an additive model of the factors' log-odds.
+
+    ``cells`` has one row per combination of factors and is read twice. The factors are fitted in turn,
+    each on what the earlier ones leave unexplained. A value with few rows stays near no effect, so a
+    cell without training rows gets a rate too.
+    """
+    overall = cells.agg((F.sum(events) + 0.5) / (F.sum(rows) + 1)).scalar()
+    cells = cells.withColumn("_overall", overall).withColumn("expected_rate", F.col("_overall"))
+    prior_events, expected = F.col("_overall") * PRIOR_ROWS, F.col("expected_rate")
+    for factor in factors:
+        alike = Window.partitionBy(quoted(factor))
+        weight = F.sum(rows).over(alike) + PRIOR_ROWS
+        observed = (F.sum(events).over(alike) + prior_events) / weight
+        explained = (F.sum(expected * F.col(rows)).over(alike) + prior_events) / weight
+        odds = _odds(expected) * _odds(observed) / _odds(explained)
+        cells = cells.withColumn("_odds", odds).withColumn("expected_rate", F.expr("_odds / (1 + _odds)"))
+    return cells.drop("_overall", "_odds")
+
+
+def _odds(rate: Column) -> Column:
+    return rate / (1 - rate)
+
+
+@dataclass(frozen=True)
+class SeasonalTrend:
+    """A straight line over months, times a factor for each month of the year."""
+
+    level: float
+    slope: float
+    factors: Mapping[int, float]
+
+    @classmethod
+    def fit(cls, series: Mapping[int, float]) -> Self:
+        """Fit by medians, so that one freak month bends neither the line nor its month's factor."""
+        changes = [value - series[step - SEASON] for step, value in series.items() if step - SEASON in series]
+        slope = median(changes) / SEASON if changes else 0.0
+        level = median([value - slope * step for step, value in series.items()] or [1.0])
+        by_month = defaultdict(list)
+        for step, value in series.items():
+            if level + slope * step > 0:
+                by_month[step % SEASON].append(value / (level + slope * step))
+        return cls(level, slope, {month: median(ratios) for month, ratios in by_month.items()})
+
+    def at(self, step: int) -> float:
+        return max(self.level + self.slope * step, 0.0) * self.factors.get(step % SEASON, 1.0)
+
+
+def seasonal_forecast(history: DataFrame, keys: Sequence[str], length: int, horizon: int) -> DataFrame:
+    """The ``forecast`` of each series for each ``step`` of the ``horizon`` that follows its history.
+
+    ``history`` has the keys, a month ``step`` from 0 to ``length`` - 1, an ``amount``, and the number of
+    ``rows`` behind it; it is read twice. One series of a few large amounts is too noisy to show a season,
+    so trend and season are learned from all series together, weighted by their rows. Each series
+    then has its own level, and its own drift from the common trend where the evidence is clear.
+    """
+    groups = list(map(quoted, keys))
+    series = Window.partitionBy(*groups)
+    amount = F.coalesce(F.col("amount").cast("double"), F.lit(0.0))
+    # Amounts in units of the series' own mean row, which puts all series on one scale.
+    standardized = F.try_divide(amount * F.sum("rows").over(series), F.sum(F.abs(amount)).over(series))
+    pooled = history.withColumn("_units", standardized).groupBy("step").agg(F.expr("nvl(sum(_units), 0)"))
+    common = dict(pooled.collect())
+    shape = SeasonalTrend.fit(common)
+
+    relative = F.try_divide(amount, F.expr(f"{literal([common.get(step, 0.0) for step in range(length)])}[step]"))
+    fits = history.withColumn("_relative", relative).groupBy(*groups).agg(
+        F.try_divide(F.sum(amount), F.lit(float(sum(common.values())))).alias("_level"),
+        F.expr("regr_slope(_relative, step) AS _drift"),
+        F.expr("regr_avgx(_relative, step) AS _middle"),
+        F.expr("regr_r2(_relative, step) AS _r2"),
+        F.expr("regr_count(_relative, step) AS _months"),
+    )
+    trust = f"greatest(0, 1 - {DRIFT_EVIDENCE} * try_divide(1 - _r2, _r2 * (_months - 2)))"
+    level = f"nvl(_level, 0) + nvl({trust} * _drift * (step - _middle), 0)"
+    ahead = literal([shape.at(step) for step in range(length, length + horizon)])
+    steps = fits.selectExpr("*", f"explode(sequence({length}, {length + horizon - 1})) AS step")
+    return steps.selectExpr(*groups, "step", f"({level}) * {ahead}[step - {length}] AS forecast")

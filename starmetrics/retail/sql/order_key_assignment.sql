@@ -1,0 +1,13 @@
+WITH ids AS (
+    -- 1200 is a multiple of every cycle below.
+    SELECT DISTINCT order_id, order_id % 1200 + 2400 AS k, (k - 1) % 400 + 1 AS place FROM fact_sales
+)
+SELECT
+    order_id,
+    [1, 1, 1, 1, 2, 2, 2, 2, 3, 3, 3, 4, 4, 4, 4, 5, 5, 6, 6, 6, 7, 7, 8, 8, 8, 9, 9, 10, 11, 15][k % 30 + 1]
+        AS customer_slot,
+    100 + [1, 1, 1, 1, 2, 2, 2, 3, 3, 3, 4, 4, 5, 5, 6, 6, 7, 8, 9, 10][k % 20 + 1] AS product_slot,
+    DATE '2023-01-01' + if(
+        place > 250, 730 + 2 * (place - 250), if(place > 100, 365 + 23 * (place - 100) // 10, 7 * place // 2)
+    )::INT AS order_date
+FROM ids

@@ -1,0 +1,25 @@
+"""Every job whose result plain SQL can state gives exactly that result."""
+
+import pytest
+
+from starmetrics.jobs import JOBS, expected_sql
+from tests.helpers import assert_matches_sql
+
+STATED = [name for name, job in JOBS.items() if expected_sql(job)]
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
+@pytest.mark.parametrize("name", STATED)
+def test_job_matches_its_sql(spark, request, name, tables):
+    folder = request.getfixturevalue(tables)
+    assert_matches_sql(JOBS[name](spark, folder), folder, expected_sql(JOBS[name]))
+
+
+def test_only_estimates_and_free_requests_lack_sql():
+    assert set(JOBS) - set(STATED) == {
+        "approx_billed_percentiles",
+        "approx_unique_patients_rollup",
+        "expected_denial_rates",
+        "metric_model_requests",
+        "monthly_billed_forecast",
+    }
