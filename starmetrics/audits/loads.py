@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starmetrics.functions.keys import first_match
 from starmetrics.healthcare import star as healthcare
 from starmetrics.operators.integrity import Link, audit_links, row_counts
+from starmetrics.operators.lookups import lookup
 from starmetrics.plans.definitions import extend_model
 from starmetrics.plans.view import MetricView
 from starmetrics.retail import star as retail
@@ -34,9 +35,9 @@ def star_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_model_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bare sales fact per year, split into what the wide view keeps and each reason for the rest."""
     tables = retail.retail_tables(spark, data_dir)
-    orders = tables[retail.ORDERS.name]
-    for lookup, key in retail.SALES_ENRICHED.lookups.items():
-        orders = orders.join(tables[lookup].selectExpr(key, f"true AS in_{lookup}"), key, "left")
+    orders = facts = tables[retail.ORDERS.name]
+    for name, key in retail.SALES_ENRICHED.lookups.items():
+        orders = lookup(orders, tables[name].selectExpr(key, f"true AS in_{name}"), [key], "left", facts=facts)
     outcomes = [(F.isnull(f"in_{table.name}"), outcome) for outcome, table in _MISSING_LOOKUPS.items()]
     outcomes.append((F.expr(retail.SALES_ENRICHED.where), "kept"))
     orders = orders.withColumn("outcome", first_match(outcomes, "no_calendar_day"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from starmetrics.functions.keys import first_match, key_remainder
 from starmetrics.functions.numbers import to_cents
 from starmetrics.healthcare.star import CLAIMS
+from starmetrics.operators.lookups import lookup
 
 
 class Tariff(NamedTuple):
@@ -57,7 +58,7 @@ _AMOUNT_PRECISION = 18
 
 def with_procedure(claims: DataFrame, procedures: DataFrame) -> DataFrame:
     """Look up what billing needs to know of each claim's procedure; claims without one drop out."""
-    return claims.join(procedures.select("procedure_id", "procedure_category", "is_surgical"), "procedure_id")
+    return lookup(claims, procedures.select("procedure_id", "procedure_category", "is_surgical"), ["procedure_id"])
 
 
 def bill(claims: DataFrame) -> DataFrame:

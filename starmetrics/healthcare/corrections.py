@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from starmetrics.healthcare.billing import bill, with_procedure
 from starmetrics.healthcare.intake import with_rejection_reason
 from starmetrics.healthcare.star import CLAIM_HEADER, CLAIMS, PROCEDURES, SUBMISSIONS, healthcare_tables
-from starmetrics.operators.lookups import join_groups
+from starmetrics.operators.lookups import lookup
 from starmetrics.operators.ranking import top_per_group
 from starmetrics.sources.merging import MergedTable, Partitioning
+from starmetrics.sources.scratch import materialize
 from starmetrics.sources.warehouse import Warehouse
 
 BOOKED_CLAIMS = "booked_claims"
@@ -35,9 +36,9 @@ def merge_submissions(table: MergedTable, submissions: DataFrame, procedures: Da
     again change nothing, and the order of deliveries does not matter.
     """
     priced = bill(with_procedure(submissions, procedures)).select(*_COLUMNS, "received_at")
-    winners = top_per_group(priced, ["claim_id"], {"received_at": "desc"}, 1)
+    winners = materialize(top_per_group(priced, ["claim_id"], {"received_at": "desc"}, 1))
     held = (
-        table.read()
+        lookup(table.read(), winners.select("claim_id"), ["claim_id"], "semi")
         .groupBy("claim_id")
         .agg(F.max("received_at").alias("held_since"), F.expr("bool_or(origin <> 'inserted') AS was_booked"))
     )
@@ -66,4 +67,4 @@ def claims_corrections_merge(spark: SparkSession, data_dir: str, target: Warehou
 
 
 def _replace_claims(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    return join_groups(stored, changes.select("claim_id"), ["claim_id"], "anti").unionByName(changes)
+    return lookup(stored, changes.select("claim_id"), ["claim_id"], "anti").unionByName(changes)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starmetrics.functions.keys import first_match
 from starmetrics.healthcare.star import CLAIM_HEADER, PROCEDURES, SUBMISSIONS, healthcare_tables
+from starmetrics.operators.lookups import lookup
 from starmetrics.sources.merging import MergedTable, Partitioning
 from starmetrics.sources.warehouse import Warehouse
 from starmetrics.streaming.sightings import first_sightings
@@ -25,7 +26,7 @@ def with_rejection_reason(submissions: DataFrame, procedures: DataFrame, need_ch
     ]
     if need_charge:
         checks.append((F.col("base_billed").isNull(), "missing charge"))
-    checked = submissions.join(known, "procedure_id", "left")
+    checked = lookup(submissions, known, ["procedure_id"], "left")
     return checked.select(*submissions.columns, first_match(checks, None).alias("reason"))
 
 
@@ -60,4 +61,6 @@ def claim_intake_stream(
 
 
 def _keep_latest(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    return latest_versions(stored.unionByName(changes))
+    changed = changes.select("claim_id")
+    contested = lookup(stored, changed, ["claim_id"], "semi").unionByName(changes)
+    return lookup(stored, changed, ["claim_id"], "anti").unionByName(latest_versions(contested))

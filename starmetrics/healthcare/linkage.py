@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from starmetrics.functions.text import ascii_lower
 from starmetrics.healthcare.star import ADMINISTRATORS, CLAIMS, PATIENTS, healthcare_tables
 from starmetrics.operators.components import connected_components, links_from_shared_keys
-from starmetrics.operators.lookups import join_groups
+from starmetrics.operators.lookups import lookup
+from starmetrics.sources.scratch import materialize
 
 # Nine digits that are not all zeros, which is what clerks enter when the number is unknown.
 _REAL_NUMBER = r"\A(?!0{9})[0-9]{9}\z"
@@ -37,11 +38,11 @@ def linked_patient_records(spark: SparkSession, data_dir: str) -> DataFrame:
     The job reads clear values, but returns none of them.
     """
     tables = healthcare_tables(spark, data_dir, ADMINISTRATORS)
-    records = link_records(tables[PATIENTS.name])
+    records = materialize(link_records(tables[PATIENTS.name]))
     billed = tables[CLAIMS.name].groupBy("patient_id").agg(F.sum("billed_amount").alias("billed"))
     people = (
         records.join(billed, "patient_id", "left")
         .groupBy("person_id")
         .agg(F.count("*").alias("person_records"), F.sum("billed").cast("decimal(28, 2)").alias("person_billed"))
     )
-    return join_groups(records, people, ["person_id"])
+    return lookup(records, people, ["person_id"]).select("patient_id", *people.columns)

@@ -19,6 +19,7 @@ from starmetrics.operators.aggregates import union_all
 from starmetrics.operators.slicers import Selections
 from starmetrics.plans.summaries import Summary
 from starmetrics.plans.view import MetricView
+from starmetrics.sources.scratch import materialize
 from starmetrics.sources.views import publish_view
 from starmetrics.sources.warehouse import Warehouse
 
@@ -74,7 +75,8 @@ def drill_through(view: MetricView, figure: Selections) -> DataFrame:
 
     The claims are narrowed down first, so only those rows reach the patient and provider lookups.
     """
-    return CLAIMS_DETAIL.frame(ChainMap({CLAIMS.name: view.slice(figure).source_rows()}, view.tables))
+    lines = materialize(view.slice(figure).source_rows())
+    return CLAIMS_DETAIL.frame(ChainMap({CLAIMS.name: lines}, view.tables))
 
 
 def claims_drill_through(

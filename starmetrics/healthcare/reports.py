@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starmetrics.functions.numbers import ratio
 from starmetrics.healthcare.star import CALENDAR, CLAIMS, CLAIMS_MODEL, FACILITIES, claims_view, healthcare_tables
+from starmetrics.operators.lookups import lookup
 from starmetrics.operators.slicers import Selections, facet_counts
 from starmetrics.operators.spans import daily_headcount
 from starmetrics.operators.subtotals import cube_levels
@@ -141,15 +142,11 @@ def daily_inpatient_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patients in each facility's beds on each day. A stay does not cover its day of discharge."""
     tables = healthcare_tables(spark, data_dir)
     beds = tables[FACILITIES.name].select("facility_id", "bed_count")
-    stays = (
-        tables[CLAIMS.name]
-        .where("length_of_stay_days > 0")
-        .join(beds, "facility_id", "semi")
-        .withColumn("discharged", F.date_add("claim_date", "length_of_stay_days"))
-    )
+    admitted = lookup(tables[CLAIMS.name].where("length_of_stay_days > 0"), beds, ["facility_id"], "semi")
+    stays = admitted.withColumn("discharged", F.date_add("claim_date", "length_of_stay_days"))
     census = daily_headcount(stays, ["facility_id"], "patient_id", "claim_date", "discharged")
     return (
-        census.withColumnsRenamed({"day": "census_date", "headcount": "inpatients"})
-        .join(beds, "facility_id")
-        .withColumn("occupancy", ratio(F.col("inpatients"), F.col("bed_count")))
+        lookup(census, beds, ["facility_id"])
+        .withColumn("occupancy", ratio(F.col("headcount"), F.col("bed_count")))
+        .withColumnsRenamed({"day": "census_date", "headcount": "inpatients"})
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starmetrics.functions.sql import quoted
 
-# 2**14 registers: at most about 8 KB per sketch, with a standard error of 0.8%.
+# 2**14 registers of one byte: at most 16 KB per sketch, with a standard error of 0.8%.
 SKETCH_PRECISION = 14
 
 # Each function's SQL, and the function that merges its partial results if there is one.
@@ -94,6 +94,13 @@ def aggregate(rows: DataFrame, keys: Sequence[str], aggregates: Sequence[Aggrega
     """One row per occurring combination of the keys, with a column for each aggregate."""
     if not aggregates:
         return rows.selectExpr(*map(quoted, keys)).distinct()
+    counts = [each for each in aggregates if each.distinct]
+    others = [each for each in aggregates if not each.distinct]
+    if counts and others and all(each.mergeable for each in others):
+        # In one aggregation, every distinct id would carry the buffers of all the sums through the
+        # shuffle. On their own the sums collapse in each task, which more than pays for a second scan.
+        halves = [aggregate(rows, keys, others), aggregate(rows, keys, counts)]
+        return merge_partials(halves, keys, [each.as_count() for each in aggregates])
     return rows.groupBy(*map(quoted, keys)).agg(*[F.expr(each.sql()) for each in aggregates])
 
 

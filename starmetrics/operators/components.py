@@ -8,7 +8,7 @@ number of passes grows with the logarithm of the longest chain.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmetrics.operators.lookups import join_groups
+from starmetrics.operators.lookups import lookup
 from starmetrics.sources.scratch import materialize
 
 
@@ -18,9 +18,9 @@ def links_from_shared_keys(keyed: DataFrame, id_: str, key: str) -> DataFrame:
     A key held by n records gives n - 1 links rather than all their pairs. A null key links nothing.
     """
     keyed = keyed.where(F.col(key).isNotNull()).select(F.col(id_).alias("high"), key)
-    shared = keyed.groupBy(key).agg(F.min("high").alias("low"), F.count("*").alias("_records"))
-    links = join_groups(keyed, shared.where("_records > 1"), [key])
-    return links.where("high > low").select("high", "low")
+    groups = keyed.groupBy(key).agg(F.min("high").alias("low"), F.count("*").alias("_records"))
+    shared = materialize(groups.where("_records > 1").drop("_records"))
+    return lookup(keyed, shared, [key]).where("high > low").select("high", "low")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = links.toDF("a", "b").where("a <> b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
     links = materialize(links.distinct())
     while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = materialize(_small_star(materialize(_large_star(links))))
     return links.toDF("id", "component")
 
 
@@ -42,12 +42,12 @@ def _lowest_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the low end of each link on to that end's own lowest neighbour."""
     onward = _lowest_neighbours(links).withColumnRenamed("high", "low")
-    return join_groups(links, onward, ["low"], "left").selectExpr("high", "nvl(lowest, low) AS low")
+    return lookup(links, onward, ["low"], "left").selectExpr("high", "nvl(lowest, low) AS low")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Leave each id one link downwards, and hand its other lower neighbours to the lowest."""
-    with_lowest = join_groups(links, _lowest_neighbours(links), ["high"])
+    with_lowest = lookup(links, _lowest_neighbours(links), ["high"])
     return with_lowest.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low").distinct()
 
 

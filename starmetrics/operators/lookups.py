@@ -1,23 +1,60 @@
-"""Joins that fetch values for each row, shaped so that one hot key cannot stall them."""
+"""Many-to-one joins that neither broadcast a large table nor send a hot key to one task."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmetrics.functions.sql import quoted
 
+# The largest table to broadcast, in bytes as Spark estimates them from the files and the columns read.
+BROADCAST_LIMIT_SETTING = "spark.starmetrics.broadcastLimit"
+DEFAULT_BROADCAST_LIMIT = 16 * 2**20
 
-def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows to a table with one row per group, where null is a group like any other.
+# A key is hot if it holds more than one in this many rows, so there are about this many at most.
+HOT_KEY_LIMIT = 100
 
-    Spark broadcasts ``groups`` if it is under the size limit. Beyond that, adaptive execution splits
-    a hot key over many tasks, but only if both sides of the join have a shuffle of their own. A plain
-    equality would reuse the shuffle that built the groups; a null-safe one never does.
+
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    match_nulls: bool = False,
+    facts: DataFrame | None = None,
+) -> DataFrame:
+    """Join rows to a table that has at most one row per key; ``how`` is inner, left, semi or anti.
+
+    A table under the size limit is broadcast. Beyond it, one pass over the key columns finds the hot
+    keys. Their rows are joined in place against the few table rows that they need, and only the others
+    are shuffled. ``facts`` is the stored table that the rows come from, which is cheaper to pass over.
     """
-    theirs = {key: f"_group_key_{position}" for position, key in enumerate(keys)}
-    condition = " AND ".join(f"{quoted(key)} <=> {other}" for key, other in theirs.items())
-    return rows.join(groups.withColumnsRenamed(theirs), F.expr(condition), how).drop(*theirs.values())
+    if is_small(table):
+        return _join(rows, F.broadcast(table), keys, how, match_nulls)
+    facts = facts if facts is not None and set(keys) <= set(facts.columns) else rows
+    hot = _hot_keys(facts, keys) if _worth_splitting(facts, table, keys) else []
+    if not hot:
+        return _join(rows, table, keys, how, match_nulls)
+
+    is_hot = _fingerprint(keys).isin(hot)
+    shuffled = _join(rows.where(~is_hot), table, keys, how, match_nulls)
+    in_place = _join(rows.where(is_hot), F.broadcast(table.where(is_hot)), keys, how, match_nulls)
+    return shuffled.union(in_place)
+
+
+def is_small(table: DataFrame) -> bool:
+    """Whether the table is under the broadcast limit. No job is run, and an unknown size is not small."""
+    if table.isStreaming:
+        return False
+    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+
+
+def only_columns_in(table: DataFrame, expressions: Iterable[str]) -> DataFrame:
+    """Leave out the columns that no expression can mean, so that they do not count towards the size."""
+    text = " ".join(expressions).lower()
+    return table.selectExpr(*[quoted(name) for name in table.columns if name.lower() in text])
 
 
 def assign_in_turn(rows: DataFrame, members: DataFrame, team: str, member: str, turn: str) -> DataFrame:
@@ -25,11 +62,35 @@ def assign_in_turn(rows: DataFrame, members: DataFrame, team: str, member: str,
 
     Of a team's n members in ascending order, the row gets the one at position ``turn`` mod n.
     """
-    seats = members.select(
-        team,
-        member,
-        (F.row_number().over(Window.partitionBy(team).orderBy(member)) - 1).alias("_seat"),
-    )
     sizes = members.groupBy(team).agg(F.count("*").alias("_team_size"))
-    seated = join_groups(rows, sizes, [team], "left").withColumn("_seat", F.pmod(turn, "_team_size"))
-    return join_groups(seated, seats, [team, "_seat"], "left").drop("_team_size", "_seat")
+    seat = F.row_number().over(Window.partitionBy(team).orderBy(member)).cast("bigint") - 1
+    seats = members.select(team, seat.alias("_seat"), member)
+    seated = lookup(rows, sizes, [team], "left").withColumn("_seat", F.pmod(turn, "_team_size"))
+    return lookup(seated, seats, [team, "_seat"], "left").drop("_team_size", "_seat")
+
+
+def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, match_nulls: bool) -> DataFrame:
+    if not match_nulls:
+        return rows.join(table, list(keys), how)
+    theirs = {key: f"_their_key_{position}" for position, key in enumerate(keys)}
+    condition = " AND ".join(f"{quoted(key)} <=> {other}" for key, other in theirs.items())
+    return rows.join(table.withColumnsRenamed(theirs), F.expr(condition), how).drop(*theirs.values())
+
+
+def _worth_splitting(facts: DataFrame, table: DataFrame, keys: Sequence[str]) -> bool:
+    """A stream cannot be counted ahead, and keys of different types do not share their fingerprints."""
+    if facts.isStreaming or is_small(facts):
+        return False
+    return facts.select(*map(quoted, keys)).dtypes == table.select(*map(quoted, keys)).dtypes
+
+
+def _fingerprint(keys: Sequence[str]) -> Column:
+    """One number for a key of any columns, null included. A collision only makes one more key hot."""
+    return F.xxhash64(*map(quoted, keys))
+
+
+def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The fingerprints of the hot keys, from a frequent-items sketch of fixed size."""
+    sketch = f"approx_top_k(key, {HOT_KEY_LIMIT}, {4 * HOT_KEY_LIMIT})"
+    frequent, total = facts.select(_fingerprint(keys).alias("key")).selectExpr(sketch, "count(*)").first()
+    return [key for key, count in frequent if count * HOT_KEY_LIMIT > total]

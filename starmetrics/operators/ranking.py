@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmetrics.functions.sql import literal, quoted
-from starmetrics.operators.lookups import join_groups
+from starmetrics.operators.lookups import lookup
 from starmetrics.sources.scratch import materialize
 
 # Column names in order of priority, each mapped to "asc" or "desc". Nulls come last either way.
@@ -24,7 +24,8 @@ def with_position(rows: DataFrame, order: SortOrder, name: str = "position") ->
     """Add 1 plus the number of rows that sort strictly earlier, so that ties share a position.
 
     This is ``rank()`` without its single window. The sort values are counted, cut into ranges and
-    ranked inside each range; one total per range is collected to offset them. ``rows`` is read twice.
+    ranked inside each range; one total per range is collected to offset them. ``rows`` is read again
+    to look each one's position up.
     """
     values = rows.groupBy(*map(quoted, order)).agg(F.count("*").alias("_ties"))
     # Range bounds come from a sample, so the ranges are pinned before anything depends on them.
@@ -36,7 +37,8 @@ def with_position(rows: DataFrame, order: SortOrder, name: str = "position") ->
 
     so_far = Window.partitionBy("_range").orderBy(*sort_columns(order))
     position = F.expr(f"{literal(starts)}[_range]") + F.sum("_ties").over(so_far) - F.col("_ties")
-    return join_groups(rows, ranges.select(*map(quoted, order), position.alias(name)), list(order))
+    positions = ranges.select(*map(quoted, order), position.alias(name))
+    return lookup(rows, positions, list(order), match_nulls=True)
 
 
 def top_per_group(

@@ -48,9 +48,7 @@ def subtotals(rows: DataFrame, sets: Sequence[KeySet], aggregates: Sequence[Aggr
     if len(mergeable) + len(counts) < len(aggregates):
         return _from_every_row(rows, sets, aggregates)
 
-    partials = []
-    if mergeable:
-        partials.append(_copy_per_set(aggregate(rows, keys, mergeable), sets))
+    partials = [_copy_per_set(aggregate(rows, keys, mergeable), sets)]
     if counts:
         credits = _copy_per_set(_credit_ids_to_cells(stack_ids(rows, keys, counts), sets), sets)
         partials.append(unstack_counts(credits, [SET_INDEX, *keys], counts, f"_credits[{SET_INDEX}]"))

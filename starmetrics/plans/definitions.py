@@ -35,7 +35,7 @@ _KINDS = (*_ROW_KINDS, "ratio", "expr")
 _MEASURE_CALL = re.compile(r"\bMEASURE\s*\(\s*(?:`([^`]+)`|(\w+))\s*\)", re.IGNORECASE)
 # An expr that is one plain call means the same as the keyed form, and can be merged like it.
 _PLAIN_CALL = re.compile(
-    r"(?P<kind>sum|count|min|max)\((?P<distinct>distinct\s)?(?P<value>[^(),]+)\)"
+    r"(?P<kind>sum|count|min|max)\((?P<distinct>distinct\s)?(?!\s*(?:distinct|all)\b)(?P<value>[^(),]+)\)"
     r"(?:\s+filter\s*\(where\s(?P<where>[^()]+)\))?",
     re.IGNORECASE,
 )
@@ -168,7 +168,7 @@ def _called(call: re.Match) -> str:
 def _sql_aggregate(name: str, expr: str) -> Aggregate:
     call = _PLAIN_CALL.fullmatch(expr)
     kind = call and call["kind"].lower() + ("_distinct" if call["distinct"] else "")
-    if kind in _PLAIN_KINDS and "distinct" not in call["value"].lower().split():
+    if kind in _PLAIN_KINDS:
         return Aggregate(name, kind, "1" if call["value"].strip() == "*" else call["value"], call["where"])
     return Aggregate(name, "sql", expr)
 

@@ -37,6 +37,18 @@ def metric_catalog(spark: SparkSession, model: Model) -> DataFrame:
     return inline_table(spark, _CATALOG_COLUMNS, entries)
 
 
+def describe(view: MetricView) -> DataFrame:
+    """One row per dimension and measure, with the type that it has over the view's tables."""
+    model = view.model
+    everything = view.without_rows().query(model.measure_names, [each.name for each in model.dimensions])
+    fields = [
+        (field.name, type(field).__name__.lower(), data_type, field.display_name, ", ".join(field.synonyms))
+        for field, (_, data_type) in zip(model.fields, everything.dtypes)
+    ]
+    columns = dict.fromkeys(["field", "kind", "data_type", "display_name", "synonyms"], "string")
+    return inline_table(everything.sparkSession, columns, fields)
+
+
 def calculation(measure: Measure) -> str:
     """The measure as one SQL expression over the source's rows."""
     text = measure.formula

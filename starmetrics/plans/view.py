@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from starmetrics.functions.sql import literal, names_in, quoted
 from starmetrics.operators.aggregates import Aggregate, aggregate
+from starmetrics.operators.lookups import is_small, lookup, only_columns_in
 from starmetrics.operators.ranking import DIRECTIONS, SortOrder, sort_columns
 from starmetrics.operators.slicers import Selections, passes_sql
 from starmetrics.operators.subtotals import SET_INDEX, subtotals
 from starmetrics.plans.definitions import extend_model
-from starmetrics.plans.model import SOURCE_ALIAS, Dimension, Field, Model, ModelError, RequestError, parts_of
+from starmetrics.plans.model import SOURCE_ALIAS, Dimension, Field, Join, Model, ModelError, RequestError, parts_of
 from starmetrics.sources.tables import Frames
 
 
@@ -104,18 +105,24 @@ class MetricView:
         """The source's own rows that pass the filters: the rows behind a figure."""
         return self._rows({}, []).selectExpr(*map(quoted, self.tables[self.model.source].columns))
 
+    def without_rows(self) -> MetricView:
+        """The view over empty tables, for learning the columns and types of a request at no cost."""
+        names = [self.model.source, *(join.source for join in self.model.joins)]
+        return replace(self, tables={name: self.tables[name].where("FALSE") for name in names})
+
     def validate(self) -> None:
-        """Raise ``ModelError`` unless Spark can resolve every join and field. No job is run."""
+        """Raise ``ModelError`` unless Spark can resolve every join and field."""
         dimensions, measures = defaultdict(list), defaultdict(list)
         for dimension in self.model.dimensions:
             dimensions[self.model.joins_behind([dimension.expr])].append(dimension.name)
         for measure in self.model.measures:
             measures[self.model.joins_behind(part.input_sql for part in measure.parts)].append(measure.name)
         try:
-            self._joined(self.model.joins)
+            dry = self.without_rows()
+            dry._joined(self.model.joins)
             # Fields are tried with just the lookups that they name, as a request would run them.
             for joins in dimensions.keys() | measures.keys():
-                self.query(measures[joins], dimensions[joins])
+                dry.query(measures[joins], dimensions[joins])
         except AnalysisException as error:
             raise ModelError(f"{self.model.name} does not fit its tables: {_reason(error)}") from None
 
@@ -144,13 +151,13 @@ class MetricView:
         needed = self._dimensions_behind([*self.filters, *map(quoted, private)])
         # The lookups that filters read come first, so that later joins get only the rows that pass.
         first = self.model.joins_behind(dimension.expr for dimension in filtering)
-        rest = self.model.joins_behind([*(each.expr for each in needed), *(p.input_sql for p in parts)])
-        joins = list(dict.fromkeys([*first, *rest]))
+        expressions = [*(dimension.expr for dimension in needed), *(part.input_sql for part in parts)]
+        joins = list(dict.fromkeys([*first, *self.model.joins_behind(expressions)]))
 
         aliases = [SOURCE_ALIAS, *(join.name for join in joins)]
         set_aside = ", ".join(f"struct({alias}.*) AS {alias}" for alias in map(quoted, aliases))
         declared = [f"({each.expr}) AS {quoted(each.name)}" for each in needed if each not in self.derived]
-        rows = self._joined(joins).selectExpr(*declared, f"struct({set_aside}) AS _row")
+        rows = self._joined(joins, expressions).selectExpr(*declared, f"struct({set_aside}) AS _row")
         rows = self._filtered(rows, [each for each in needed if each in self.derived])
 
         columns = {name.lower() for name in rows.schema["_row"].dataType[SOURCE_ALIAS].dataType.names}
@@ -158,12 +165,16 @@ class MetricView:
         keys = [f"{quoted(key)} AS {name}" for key, name in private.items()]
         return rows.selectExpr(*keys, f"_row.{SOURCE_ALIAS}.*", *qualifiers)
 
-    def _joined(self, joins: Sequence) -> DataFrame:
-        """No join is hinted: Spark broadcasts a lookup under its size limit, and splits hot keys beyond it."""
-        rows = self.tables[self.model.source].alias(SOURCE_ALIAS)
+    def _joined(self, joins: Sequence[Join], expressions: Sequence[str] = ()) -> DataFrame:
+        """The source with those columns of the lookups that the expressions read."""
+        conditions = [text for join in joins for text in (join.on, *join.using)]
+        rows = facts = self.tables[self.model.source].alias(SOURCE_ALIAS)
         for join in joins:
-            lookup = self.tables[join.source].alias(join.name)
-            rows = rows.join(lookup, list(join.using) or F.expr(join.on), "left")
+            table = only_columns_in(self.tables[join.source], [*expressions, *conditions]).alias(join.name)
+            if join.using:
+                rows = lookup(rows, table, join.using, "left", facts=facts)
+            else:
+                rows = rows.join(F.broadcast(table) if is_small(table) else table, F.expr(join.on), "left")
         return rows
 
     def _filtered(self, rows: DataFrame, derived: Sequence[Dimension]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starmetrics.functions.numbers import to_cents
 from starmetrics.operators.integrity import row_counts
-from starmetrics.operators.lookups import assign_in_turn
+from starmetrics.operators.lookups import assign_in_turn, lookup
 from starmetrics.retail.star import CALENDAR, CUSTOMERS, ORDERS, PRODUCTS, REPS, TICKETS, retail_tables
 from starmetrics.sources.tables import Tables
 from starmetrics.sources.warehouse import Warehouse
@@ -27,7 +27,8 @@ def route_orders(orders: DataFrame, customers: DataFrame, reps: DataFrame) -> Da
     """
     region = F.col("region")
     territory = F.when(region.isin(*OWN_TERRITORIES), region).otherwise(DEFAULT_TERRITORY)
-    placed = orders.drop("rep_id").join(customers.select("customer_id", territory.alias("territory")), "customer_id")
+    territories = customers.select("customer_id", territory.alias("territory"))
+    placed = lookup(orders.drop("rep_id"), territories, ["customer_id"])
     return assign_in_turn(placed, reps, team="territory", member="rep_id", turn="order_id").drop("territory")
 
 
@@ -45,7 +46,7 @@ def price_orders(orders: DataFrame, products: DataFrame) -> DataFrame:
         "cost": to_cents(cost, 19),
         "profit": to_cents(revenue - cost, 23),
     }
-    return orders.join(prices, "product_id").withColumns(amounts).drop("list_price", "unit_cost")
+    return lookup(orders, prices, ["product_id"]).withColumns(amounts).drop("list_price", "unit_cost")
 
 
 def build_retail_star(tables: Tables, target: Warehouse, as_of: date) -> dict[str, int]:

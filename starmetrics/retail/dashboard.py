@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmetrics.operators.slicers import Selections
+from starmetrics.operators.slicers import Selections, passes_sql
 from starmetrics.retail import widgets
 from starmetrics.retail.star import retail_tables
 from starmetrics.retail.widgets import QUARTER_LABEL_SQL, SALES_DATASET, SUPPORT_DATASET, TICKET_DATASET
@@ -11,11 +11,13 @@ from starmetrics.sources.warehouse import Warehouse
 DEFAULT_SELECTIONS: Selections = {"year": 2024, "order_status": "Completed", "region": ("West", "East")}
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str, target: Warehouse | None = None) -> DataFrame:
+def dashboard_refresh(
+    spark: SparkSession, data_dir: str, target: Warehouse | None = None, selections: Selections | None = None
+) -> DataFrame:
     """Refresh all three pages, and return the additive widgets as one row per widget and label.
 
     The three datasets are stored first. Every widget is then computed from its stored dataset, without
-    going back to the facts, and stored beside it.
+    going back to the facts, and stored beside it. ``selections`` filter the sales widgets.
     """
     target = target or Warehouse.scratch(spark)
     tables = retail_tables(spark, data_dir)
@@ -26,12 +28,13 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, target: Warehouse | No
     }
     target.build(datasets)
 
-    sales, support, tickets = (target[name] for name in datasets)
+    all_sales, support, tickets = (target[name] for name in datasets)
+    sales = all_sales.where(passes_sql(selections or {}))
     target.build(
         {
             "widget_values": widgets.sales_charts(sales).union(widgets.support_charts(support)),
             "executive_cards": widgets.executive_cards(sales),
-            "year_filter": widgets.year_filter(sales, {}),
+            "year_filter": widgets.year_filter(all_sales, selections or {}),
             "rep_matrix": widgets.rep_matrix(sales),
             "region_profile": widgets.region_scatter(sales),
             "customer_table": widgets.customer_rows(sales),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starmetrics.functions.dates import month_start_sql
 from starmetrics.functions.numbers import ratio
 from starmetrics.operators.layouts import cross_tab, side_by_side, with_variance
-from starmetrics.operators.lookups import join_groups
+from starmetrics.operators.lookups import lookup
 from starmetrics.operators.ranking import top_per_group, with_position
 from starmetrics.operators.slicers import Selections
 from starmetrics.plans.view import MetricView
@@ -112,20 +112,19 @@ def top_customers_by_region(spark: SparkSession, data_dir: str, count: int = 10)
     lookup, so a customer with a large part of all orders reaches that join as one row per year.
     """
     tables = retail_tables(spark, data_dir)
-    orders = (
-        tables[ORDERS.name]
-        .where(CALENDAR.covers_sql("order_date"))
-        .join(tables[PRODUCTS.name], "product_id", "semi")
-        .join(tables[REPS.name], "rep_id", "semi")
-    )
+    orders = tables[ORDERS.name].where(CALENDAR.covers_sql("order_date"))
+    for table, key in (PRODUCTS, "product_id"), (REPS, "rep_id"):
+        orders = lookup(orders, tables[table.name].select(key), [key], "semi")
     yearly = MetricView(SALES_MODEL, {ORDERS.name: orders}).with_dimensions(year="year(order_date)")
-    revenue = yearly.query(["total_revenue"], by=["customer_id", "year"]).join(tables[CUSTOMERS.name], "customer_id")
+    per_customer = yearly.query(["total_revenue"], by=["customer_id", "year"])
+    customers = tables[CUSTOMERS.name].select("customer_id", "customer_name", "region")
+    revenue = materialize(per_customer.join(customers, "customer_id"))
 
     market = ["year", "region"]
     leaders = top_per_group(revenue, market, {"total_revenue": "desc", "customer_id": "asc"}, count)
     totals = revenue.groupBy(*market).agg(F.sum("total_revenue").alias("market_revenue"))
     share = ratio(F.col("total_revenue"), F.col("market_revenue")).alias("revenue_share")
-    return join_groups(leaders, totals, market).select(
+    return lookup(leaders, totals, market, match_nulls=True).select(
         *market, "position", "customer_id", "customer_name", "total_revenue", share
     )
 

@@ -1,6 +1,7 @@
 """Working space that every executor can reach and that outlives any one of them."""
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,20 +9,25 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the cluster names for working data. Only a local session can do without one."""
+    """This application's place in the folder that the cluster names for working data.
+
+    Only a local session can do without that setting.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if context.master.partition("[")[0] != "local":
-        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="starmetrics-"))
-    return context.getCheckpointDir()
+    if not folder:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="starmetrics-"))
+        folder = context.getCheckpointDir()
+    return f"{folder.rstrip('/')}/starmetrics-{context.applicationId}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into the shared folder, for a result that is read several times."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint()
+    """Compute the rows once into a table in the shared folder, for a result that is read several times.
+
+    Unlike a checkpoint, a written table has a known size and can be read column by column.
+    """
+    path = f"{shared_folder(rows.sparkSession)}/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

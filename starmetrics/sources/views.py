@@ -6,17 +6,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from starmetrics.functions.sql import quoted
+from starmetrics.operators.lookups import lookup, only_columns_in
 from starmetrics.sources.tables import Frames, Relation, Tables
 from starmetrics.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
 class DetailView:
-    """A fact with attributes of its lookups; a row drops out unless every lookup has its key.
+    """The fact rows that pass ``where`` and whose every lookup has their key, with attributes of those.
 
     ``lookups`` maps each table to the key it shares with the fact. List the large ones first, so that
-    their shuffles carry the fewest columns. No join is hinted: Spark broadcasts a lookup that is
-    under its size limit, and otherwise shuffles it and splits the partition of a hot key.
+    their shuffles carry the fewest columns.
     """
 
     name: str
@@ -26,10 +26,11 @@ class DetailView:
     where: str = "TRUE"
 
     def frame(self, tables: Frames) -> DataFrame:
-        rows = tables[self.fact].alias(self.fact)
-        for lookup, key in self.lookups.items():
-            rows = rows.join(tables[lookup].alias(lookup), key)
-        return rows.where(self.where).selectExpr(*self.columns)
+        rows = facts = tables[self.fact].alias(self.fact).where(self.where)
+        for name, key in self.lookups.items():
+            table = only_columns_in(tables[name], [key, *self.columns])
+            rows = lookup(rows, table.alias(name), [key], facts=facts)
+        return rows.selectExpr(*self.columns)
 
     def sql(self, tables: Tables) -> str:
         clauses = [f"SELECT {', '.join(self.columns)}", f"FROM {tables.sql(self.fact)} AS {self.fact}"]

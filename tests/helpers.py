@@ -2,7 +2,9 @@
 
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import AbstractContextManager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -11,12 +13,48 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from starmetrics import Table, Warehouse
 from starmetrics.healthcare import star as healthcare
+from starmetrics.operators.lookups import BROADCAST_LIMIT_SETTING
 from starmetrics.retail import star as retail
-from starmetrics.sources.tables import Table
 
 ALL_TABLES = (*retail.TABLES, *healthcare.TABLES, healthcare.SUBMISSIONS, healthcare.BUDGET)
 
+# Settings under which small tables take the paths that large ones would: shuffled, in many partitions.
+LIKE_A_CLUSTER = {
+    BROADCAST_LIMIT_SETTING: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+def stop_at(owner: type, method: str, after: bool) -> AbstractContextManager:
+    """Make a job stop just before a method runs, or just after."""
+    original = getattr(owner, method)
+
+    def stopping(*arguments):
+        if after:
+            original(*arguments)
+        raise Stopped(method)
+
+    return patch.object(owner, method, stopping)
+
+
+def restarted(target: Warehouse) -> Warehouse:
+    """The warehouse as a session without a metastore finds it: the files are there, the tables unknown."""
+    for table in target.spark.sql(f"SHOW TABLES IN {target.namespace}").where("NOT isTemporary").collect():
+        kind = "VIEW" if table.tableName.startswith("vw_") else "TABLE"
+        target.spark.sql(f"DROP {kind} {target.qualified(table.tableName)}")
+    return Warehouse(target.spark, target.namespace, str(target.location))
+
+
+def data_files(target: Warehouse, name: str) -> set[Path]:
+    return set(Path(str(target.path(name)).removeprefix("file:")).rglob("part-*.parquet"))
+
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
     struct = StructType.fromDDL(schema)
@@ -24,13 +62,15 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFra
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def add_file(folder: Path, table: Table, rows: Iterable[Mapping]) -> Path:
+def add_file(folder: Path, table: Table, rows: Iterable[Mapping]) -> None:
     """Deliver one more Parquet file to a table. Columns that a row leaves out are null."""
     location = folder / f"{table.name}.parquet"
     location.mkdir(parents=True, exist_ok=True)
-    path = location / f"delivery-{len(list(location.iterdir())):03}.parquet"
-    pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(table.schema))), path)
-    return path
+    name = f"delivery-{len(list(location.iterdir())):03}.parquet"
+    arrow_rows = pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(table.schema)))
+    # The file is hidden until it is whole, because a stream may be watching the folder.
+    pq.write_table(arrow_rows, location / f".{name}")
+    (location / f".{name}").rename(location / name)
 
 
 def write_tables(folder: Path, **rows: Iterable[Mapping]) -> str:

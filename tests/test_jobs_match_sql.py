@@ -3,7 +3,7 @@
 import pytest
 
 from starmetrics.jobs import JOBS, expected_sql
-from tests.helpers import assert_matches_sql
+from tests.helpers import LIKE_A_CLUSTER, assert_matches_sql
 
 STATED = [name for name, job in JOBS.items() if expected_sql(job)]
 
@@ -15,6 +15,12 @@ def test_job_matches_its_sql(spark, request, name, tables):
     assert_matches_sql(JOBS[name](spark, folder), folder, expected_sql(JOBS[name]))
 
 
+@pytest.mark.parametrize("name", STATED)
+def test_job_matches_its_sql_when_no_table_is_small(spark, awkward_dir, configure, name):
+    configure(LIKE_A_CLUSTER)
+    assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, expected_sql(JOBS[name]))
+
+
 def test_only_estimates_and_free_requests_lack_sql():
     assert set(JOBS) - set(STATED) == {
         "approx_billed_percentiles",

@@ -1,0 +1,35 @@
+"""Shapes of plans that would not survive large inputs, whatever the results on small ones."""
+
+import re
+
+import pytest
+from pyspark.sql import DataFrameWriter
+
+from starmetrics.jobs import JOBS
+from tests.helpers import LIKE_A_CLUSTER
+
+ALL_PAIRS_OR_PYTHON = re.compile(r"CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas|InArrow")
+# Gathering rows in one task is sound only if each task has reduced its rows to a single total first.
+GATHERS_ROWS = re.compile(r"Exchange SinglePartition.*\n(?!.*Aggregate\(keys?=\[\])")
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The physical plan of every DataFrame that is written while the test runs."""
+    plans, open_writer = [], DataFrameWriter.__init__
+
+    def record(writer, rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        open_writer(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    return plans
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_no_job_pairs_all_rows_gathers_them_or_leaves_the_jvm(spark, sample_data, configure, written_plans, name):
+    configure(LIKE_A_CLUSTER)
+    result = JOBS[name](spark, str(sample_data / "sf0.001"))
+    for plan in *written_plans, result._jdf.queryExecution().executedPlan().toString():
+        assert not ALL_PAIRS_OR_PYTHON.search(plan)
+        assert not GATHERS_ROWS.search(plan)
