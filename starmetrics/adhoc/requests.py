@@ -19,7 +19,7 @@ from starmetrics.plans.definitions import load_model, read_yaml
 from starmetrics.plans.model import Model, ModelError, RequestError
 from starmetrics.plans.view import MetricView
 from starmetrics.retail import star as retail
-from starmetrics.sources.scratch import materialize
+from starmetrics.scratch import materialize
 from starmetrics.sources.tables import Tables, inline_table
 
 BUNDLED_MODELS: Mapping[str, Model] = {

@@ -10,7 +10,7 @@ from starmetrics.functions.sql import literal
 from starmetrics.healthcare.star import claims_view
 from starmetrics.operators.estimates import seasonal_forecast
 from starmetrics.operators.layouts import side_by_side
-from starmetrics.sources.scratch import materialize
+from starmetrics.scratch import materialize
 
 HISTORY_YEARS = 3
 

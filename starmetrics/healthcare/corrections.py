@@ -8,8 +8,8 @@ from starmetrics.healthcare.intake import with_rejection_reason
 from starmetrics.healthcare.star import CLAIM_HEADER, CLAIMS, PROCEDURES, SUBMISSIONS, healthcare_tables
 from starmetrics.operators.lookups import lookup
 from starmetrics.operators.ranking import top_per_group
+from starmetrics.scratch import materialize
 from starmetrics.sources.merging import MergedTable, Partitioning
-from starmetrics.sources.scratch import materialize
 from starmetrics.sources.warehouse import Warehouse
 
 BOOKED_CLAIMS = "booked_claims"

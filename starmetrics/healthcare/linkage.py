@@ -1,5 +1,7 @@
 """Finding the patient records that belong to one person."""
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from starmetrics.functions.text import ascii_lower
 from starmetrics.healthcare.star import ADMINISTRATORS, CLAIMS, PATIENTS, healthcare_tables
 from starmetrics.operators.components import connected_components, links_from_shared_keys
 from starmetrics.operators.lookups import lookup
-from starmetrics.sources.scratch import materialize
+from starmetrics.scratch import materialize
 
 # Nine digits that are not all zeros, which is what clerks enter when the number is unknown.
 _REAL_NUMBER = r"\A(?!0{9})[0-9]{9}\z"
@@ -27,6 +29,9 @@ def link_records(patients: DataFrame) -> DataFrame:
         F.when(name != "", F.concat(F.col("dob").cast("string"), ascii_lower(name))),
     )
     keyed = patients.select("patient_id", F.explode(identities).alias("identity"))
+    # Shared keys are written to the working folder, so they are hashed with a secret of this run.
+    secret = F.lit(secrets.token_hex(16))
+    keyed = keyed.withColumn("identity", F.unhex(F.sha2(F.concat(secret, "identity"), 256)))
     components = connected_components(links_from_shared_keys(keyed, "patient_id", "identity"))
     linked = patients.join(components.withColumnRenamed("id", "patient_id"), "patient_id", "left")
     return linked.select("patient_id", F.coalesce("component", "patient_id").alias("person_id"))

@@ -19,7 +19,7 @@ from starmetrics.operators.aggregates import union_all
 from starmetrics.operators.slicers import Selections
 from starmetrics.plans.summaries import Summary
 from starmetrics.plans.view import MetricView
-from starmetrics.sources.scratch import materialize
+from starmetrics.scratch import materialize
 from starmetrics.sources.views import publish_view
 from starmetrics.sources.warehouse import Warehouse
 
@@ -30,15 +30,15 @@ CLAIMS_SUMMARY = Summary(
     "vw_claims_summary",
     CLAIMS_MODEL,
     measures=(
-        *("total_billed", "total_allowed", "total_paid", "total_patient_responsibility"),
-        *("claim_count", "unique_patients", "denied_claims", "readmission_count", "inpatient_claims"),
-        *("surgical_revenue", "emergency_claims", "total_los_days"),
+        "total_billed", "total_allowed", "total_paid", "total_patient_responsibility",
+        "claim_count", "unique_patients", "denied_claims", "readmission_count", "inpatient_claims",
+        "surgical_revenue", "emergency_claims", "total_los_days",
     ),
     by=(
-        *("claim_month", "claim_year", "quarter_label", "fiscal_year", "month_name"),
-        *("procedure_category", "is_surgical", "specialty"),
-        *("facility_name", "facility_type", "facility_region", "facility_state"),
-        *("gender", "ethnicity", "insurance_type", "plan_name", "age_group", "claim_status"),
+        "claim_month", "claim_year", "quarter_label", "fiscal_year", "month_name",
+        "procedure_category", "is_surgical", "specialty",
+        "facility_name", "facility_type", "facility_region", "facility_state",
+        "gender", "ethnicity", "insurance_type", "plan_name", "age_group", "claim_status",
     ),
 )
 

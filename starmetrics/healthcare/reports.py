@@ -1,13 +1,9 @@
 """Claims reports, each a request against the claims model."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from starmetrics.functions.numbers import ratio
-from starmetrics.healthcare.star import CALENDAR, CLAIMS, CLAIMS_MODEL, FACILITIES, claims_view, healthcare_tables
-from starmetrics.operators.lookups import lookup
+from starmetrics.healthcare.star import CALENDAR, CLAIMS_MODEL, claims_view
 from starmetrics.operators.slicers import Selections, facet_counts
-from starmetrics.operators.spans import daily_headcount
 from starmetrics.operators.subtotals import cube_levels
 from starmetrics.plans.periods import by_time_grain
 from starmetrics.plans.presentation import formatted_report
@@ -136,17 +132,3 @@ def approx_billed_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = [f"estimates[{position}] AS p{percentile}" for position, percentile in enumerate(PERCENTILES)]
     groups = view.query(["amount_count", "estimates"], by).where("amount_count > 0")
     return groups.selectExpr(*by, "amount_count", *columns)
-
-
-def daily_inpatient_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The patients in each facility's beds on each day. A stay does not cover its day of discharge."""
-    tables = healthcare_tables(spark, data_dir)
-    beds = tables[FACILITIES.name].select("facility_id", "bed_count")
-    admitted = lookup(tables[CLAIMS.name].where("length_of_stay_days > 0"), beds, ["facility_id"], "semi")
-    stays = admitted.withColumn("discharged", F.date_add("claim_date", "length_of_stay_days"))
-    census = daily_headcount(stays, ["facility_id"], "patient_id", "claim_date", "discharged")
-    return (
-        lookup(census, beds, ["facility_id"])
-        .withColumn("occupancy", ratio(F.col("headcount"), F.col("bed_count")))
-        .withColumnsRenamed({"day": "census_date", "headcount": "inpatients"})
-    )

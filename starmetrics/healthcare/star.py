@@ -133,10 +133,10 @@ CLAIMS_DETAIL = DetailView(
     lookups=LOOKUP_KEYS,
     columns=(
         *(name for name in CLAIMS.columns if name not in (*LOOKUP_KEYS.values(), "posted_at")),
-        *("patient_name", "gender", "insurance_type", "plan_name", "dim_patients.state AS patient_state"),
-        *("provider_name", "specialty"),
-        *("procedure_name", "procedure_category", "cpt_code", "is_surgical"),
-        *("facility_name", "facility_type", "region AS facility_region"),
+        "patient_name", "gender", "insurance_type", "plan_name", "dim_patients.state AS patient_state",
+        "provider_name", "specialty",
+        "procedure_name", "procedure_category", "cpt_code", "is_surgical",
+        "facility_name", "facility_type", "region AS facility_region",
     ),
 )
 

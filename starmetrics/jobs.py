@@ -1,45 +1,35 @@
 """The jobs and reports that can be run by name, and the plain SQL that states their results."""
 
 import inspect
+import pkgutil
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from importlib import import_module
 from importlib.resources import files
 from importlib.resources.abc import Traversable
 
 from pyspark.sql import DataFrame
 
-from starmetrics.adhoc import requests
-from starmetrics.audits import loads
-from starmetrics.finance import forecast, mart
-from starmetrics.finance import reports as finance_reports
-from starmetrics.healthcare import build as claims_build
-from starmetrics.healthcare import corrections, denials, intake, linkage, rollups
-from starmetrics.healthcare import publishing as claims_publishing
-from starmetrics.healthcare import reports as claims_reports
-from starmetrics.healthcare import stand_ins as claims_stand_ins
-from starmetrics.healthcare import streams as claims_streams
-from starmetrics.retail import build, dashboard, publishing, sales, stand_ins, streams, support
+from starmetrics import adhoc, audits, finance, healthcare, retail
 
 Job = Callable[..., DataFrame]
 
-_MODULES = (
-    *(build, publishing, sales, support, dashboard, streams, stand_ins),
-    *(claims_build, claims_publishing, claims_reports, rollups, corrections, intake, claims_streams),
-    *(denials, linkage, claims_stand_ins),
-    *(mart, finance_reports, forecast, loads, requests),
-)
-
-# A job is a public function of those modules whose parameters start with the session and the data folder.
-JOBS: dict[str, Job] = {
-    name: function
-    for module in _MODULES
-    for name, function in vars(module).items()
-    if inspect.isfunction(function)
-    and function.__module__ == module.__name__
-    and not name.startswith("_")
-    and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-    and inspect.signature(function).return_annotation is DataFrame
-}
+
+def _is_job(member: object) -> bool:
+    """A job is a public function from the session and a data folder, and perhaps options, to a DataFrame."""
+    if not inspect.isfunction(member) or member.__name__.startswith("_"):
+        return False
+    signature = inspect.signature(member)
+    return list(signature.parameters)[:2] == ["spark", "data_dir"] and signature.return_annotation is DataFrame
+
+
+def _find_jobs() -> Iterator[tuple[str, Job]]:
+    for package in retail, healthcare, finance, audits, adhoc:
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            yield from inspect.getmembers(import_module(module.name), _is_job)
+
+
+JOBS: dict[str, Job] = dict(_find_jobs())
 
 
 def expected_sql(job: Job) -> str | None:

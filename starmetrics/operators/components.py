@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmetrics.operators.lookups import lookup
-from starmetrics.sources.scratch import materialize
+from starmetrics.scratch import materialize
 
 
 def links_from_shared_keys(keyed: DataFrame, id_: str, key: str) -> DataFrame:

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmetrics.functions.sql import literal, quoted
-from starmetrics.operators.aggregates import Aggregate, aggregate, union_all
-from starmetrics.sources.tables import Frames
+from starmetrics.operators.aggregates import SKETCH_PRECISION, Aggregate, aggregate, union_all
 
 _IS_ORPHAN = "id IS NOT NULL AND in_lookup = 0"
 _FINDINGS = (
@@ -37,7 +36,7 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def audit_links(tables: Frames, links: Sequence[Link], key_type: str = "bigint") -> DataFrame:
+def audit_links(tables: Mapping[str, DataFrame], links: Sequence[Link], key_type: str = "bigint") -> DataFrame:
     """Per link, count the fact rows that a join would lose or multiply.
 
     Nothing is joined. The ids of all tables are counted together, each task adding up its own rows
@@ -61,3 +60,23 @@ def audit_links(tables: Frames, links: Sequence[Link], key_type: str = "bigint")
         f"{literal([link.key for link in links])}[link] AS key_column",
         *[finding.name for finding in _FINDINGS],
     )
+
+
+def grain_profile(keys: DataFrame) -> DataFrame:
+    """Per column, estimate how many distinct rows there are with it and without it, in one pass.
+
+    Each column is hashed once, together with its name. The exclusive-or of those hashes stands for the
+    row, and one more exclusive-or takes a column out again. Only fixed-size sketches are shuffled.
+    """
+    hashes = keys.selectExpr(*[f"xxhash64({literal(name)}, {quoted(name)}) AS {quoted(name)}" for name in keys.columns])
+    hashes = hashes.withColumn("_row", F.expr(" ^ ".join(map(quoted, keys.columns))))
+
+    def distinct(value: str) -> str:
+        return f"hll_sketch_estimate(hll_sketch_agg({value}, {SKETCH_PRECISION}))"
+
+    without = ", ".join(f"{literal(name)}, {distinct(f'_row ^ {quoted(name)}')}" for name in keys.columns)
+    totals = hashes.selectExpr("count(*)", distinct("_row"), f"map({without})")
+    per_column = totals.toDF("fact_rows", "summary_rows", "without").selectExpr(
+        "*", "explode(without) AS (dimension, rows_without)"
+    )
+    return per_column.select("dimension", "fact_rows", "summary_rows", "rows_without")

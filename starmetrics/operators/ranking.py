@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starmetrics.functions.sql import literal, quoted
 from starmetrics.operators.lookups import lookup
-from starmetrics.sources.scratch import materialize
+from starmetrics.scratch import materialize
 
 # Column names in order of priority, each mapped to "asc" or "desc". Nulls come last either way.
 SortOrder = Mapping[str, str]

@@ -8,19 +8,11 @@ from pyspark.sql import functions as F
 
 from starmetrics.functions.dates import calendar_attributes_sql, month_start_sql
 from starmetrics.functions.sql import case_sql, literal, quoted
-from starmetrics.operators.aggregates import (
-    ID,
-    SLOT,
-    Aggregate,
-    merge_partials,
-    mergers,
-    stack_ids,
-    unstack_counts,
-)
+from starmetrics.operators.aggregates import ID, SLOT, Aggregate, merge_partials, mergers, stack_ids, unstack_counts
 from starmetrics.operators.spans import CHANGE, STEP, headcount_changes
 from starmetrics.plans.model import Measure, RequestError, parts_of
 from starmetrics.plans.view import MetricView
-from starmetrics.sources.scratch import materialize
+from starmetrics.scratch import materialize
 
 # The spans that month-to-date figures are compared over, and how many months back each lies.
 COMPARISON_SPANS = {"current": 0, "prior_month": 1, "prior_year": 12}

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from starmetrics.functions.sql import quoted
+from starmetrics.operators.lookups import lookup
 from starmetrics.plans.model import Measure, Model, parts_of
 from starmetrics.plans.view import MetricView
 from starmetrics.sources.tables import inline_table
@@ -62,9 +63,8 @@ def catalog_values(view: MetricView, measures: Sequence[str], by: Sequence[str])
     keys = list(map(quoted, view.keys(by)))
     names = [quoted(measure.name) for measure in view.model.measures_named(measures)]
     wide = view.query(measures, by).selectExpr(*keys, *[f"CAST({name} AS DOUBLE) AS {name}" for name in names])
-    described = wide.unpivot(keys, names, "metric", "value").join(
-        metric_catalog(wide.sparkSession, view.model), "metric"
-    )
+    values = wide.unpivot(keys, names, "metric", "value")
+    described = lookup(values, metric_catalog(wide.sparkSession, view.model), ["metric"])
     return described.select(*keys, "metric", "display_name", "format_type", "definition", "value")
 
 

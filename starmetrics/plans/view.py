@@ -26,8 +26,8 @@ class MetricView:
     """A model bound to its tables.
 
     ``where``, ``slice``, ``with_dimensions`` and ``with_measures`` return a new view; the other methods
-    return lazy DataFrames. Fields can be named by name, display name or synonym. A request joins only
-    the lookups that it reads.
+    return DataFrames. Fields can be named by name, display name or synonym. A request joins only the
+    lookups that it reads, and runs nothing ahead but the search for hot keys in a large lookup.
     """
 
     model: Model
@@ -147,12 +147,10 @@ class MetricView:
         Filters see dimensions while measures see source columns, and one name may mean both. So the
         source's columns are set aside in a struct while the filters run; Spark optimises it away.
         """
-        filtering = self._dimensions_behind(self.filters)
         needed = self._dimensions_behind([*self.filters, *map(quoted, private)])
-        # The lookups that filters read come first, so that later joins get only the rows that pass.
-        first = self.model.joins_behind(dimension.expr for dimension in filtering)
         expressions = [*(dimension.expr for dimension in needed), *(part.input_sql for part in parts)]
-        joins = list(dict.fromkeys([*first, *self.model.joins_behind(expressions)]))
+        # The lookups that filters read come first, so that later joins get only the rows that pass.
+        joins = list(dict.fromkeys([*self._joins_behind(self.filters), *self.model.joins_behind(expressions)]))
 
         aliases = [SOURCE_ALIAS, *(join.name for join in joins)]
         set_aside = ", ".join(f"struct({alias}.*) AS {alias}" for alias in map(quoted, aliases))
@@ -168,7 +166,10 @@ class MetricView:
     def _joined(self, joins: Sequence[Join], expressions: Sequence[str] = ()) -> DataFrame:
         """The source with those columns of the lookups that the expressions read."""
         conditions = [text for join in joins for text in (join.on, *join.using)]
-        rows = facts = self.tables[self.model.source].alias(SOURCE_ALIAS)
+        rows = self.tables[self.model.source].alias(SOURCE_ALIAS)
+        # Hot keys are sought only among the rows that pass the filters on the source itself.
+        on_source = tuple(condition for condition in self.filters if not self._joins_behind([condition]))
+        facts = replace(self, filters=on_source).source_rows() if joins and on_source else rows
         for join in joins:
             table = only_columns_in(self.tables[join.source], [*expressions, *conditions]).alias(join.name)
             if join.using:
@@ -197,6 +198,9 @@ class MetricView:
                 names |= names_in([dimension.expr])
         return found
 
+    def _joins_behind(self, filters: Sequence[str]) -> tuple[Join, ...]:
+        return self.model.joins_behind(dimension.expr for dimension in self._dimensions_behind(filters))
+
     def _field(self, term: str) -> Field:
         return self._derived(term) or self.model.field(term)
 

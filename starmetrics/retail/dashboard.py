@@ -1,11 +1,20 @@
 """The sales and support dashboard: its refresh job, and each dataset or widget evaluated on its own."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starmetrics.operators.slicers import Selections, passes_sql
 from starmetrics.retail import widgets
 from starmetrics.retail.star import retail_tables
-from starmetrics.retail.widgets import QUARTER_LABEL_SQL, SALES_DATASET, SUPPORT_DATASET, TICKET_DATASET
+from starmetrics.retail.widgets import (
+    CUSTOMER_TABLE,
+    QUARTER_LABEL_SQL,
+    SALES_DATASET,
+    SUPPORT_DATASET,
+    TICKET_DATASET,
+    TICKET_TABLE,
+)
 from starmetrics.sources.warehouse import Warehouse
 
 DEFAULT_SELECTIONS: Selections = {"year": 2024, "order_status": "Completed", "region": ("West", "East")}
@@ -17,7 +26,8 @@ def dashboard_refresh(
     """Refresh all three pages, and return the additive widgets as one row per widget and label.
 
     The three datasets are stored first. Every widget is then computed from its stored dataset, without
-    going back to the facts, and stored beside it. ``selections`` filter the sales widgets.
+    going back to the facts: aggregates are stored beside it, and the two row-level tables are views.
+    ``selections`` filter the sales widgets.
     """
     target = target or Warehouse.scratch(spark)
     tables = retail_tables(spark, data_dir)
@@ -28,8 +38,9 @@ def dashboard_refresh(
     }
     target.build(datasets)
 
-    all_sales, support, tickets = (target[name] for name in datasets)
-    sales = all_sales.where(passes_sql(selections or {}))
+    selected = passes_sql(selections or {})
+    all_sales, support = target[SALES_DATASET.name], target[SUPPORT_DATASET.name]
+    sales = all_sales.where(selected)
     target.build(
         {
             "widget_values": widgets.sales_charts(sales).union(widgets.support_charts(support)),
@@ -37,11 +48,11 @@ def dashboard_refresh(
             "year_filter": widgets.year_filter(all_sales, selections or {}),
             "rep_matrix": widgets.rep_matrix(sales),
             "region_profile": widgets.region_scatter(sales),
-            "customer_table": widgets.customer_rows(sales),
             "support_cards": widgets.support_cards(support),
-            "ticket_table": widgets.ticket_rows(tickets),
         }
     )
+    _publish_rows(target, "customer_table", CUSTOMER_TABLE, SALES_DATASET.name, selected)
+    _publish_rows(target, "ticket_table", TICKET_TABLE, TICKET_DATASET)
     return target["widget_values"]
 
 
@@ -83,7 +94,7 @@ def region_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer, revenue, orders and margin for each row of the sales dataset."""
-    return widgets.customer_rows(_sales(spark, data_dir))
+    return _sales(spark, data_dir).select(*CUSTOMER_TABLE)
 
 
 def support_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,5 +102,9 @@ def support_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return widgets.support_cards(SUPPORT_DATASET.with_parts(retail_tables(spark, data_dir)))
 
 
+def _publish_rows(target: Warehouse, name: str, columns: Sequence[str], dataset: str, where: str = "TRUE") -> None:
+    target.publish(name, f"SELECT {', '.join(columns)} FROM {target.qualified(dataset)} WHERE {where}")
+
+
 def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return SALES_DATASET.with_parts(retail_tables(spark, data_dir))

@@ -1,19 +1,9 @@
-"""Serving reporting tools: live views, and stored summaries that are refreshed whole or load by load."""
-
-from collections import ChainMap
-from collections.abc import Sequence
-from dataclasses import replace
-from datetime import datetime
-from itertools import pairwise
+"""Serving reporting tools: views to query live, and a stored summary to import."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmetrics.functions.sql import literal
-from starmetrics.plans.definitions import extend_model
 from starmetrics.plans.summaries import Summary
-from starmetrics.retail.star import ORDERS, SALES_ENRICHED, SALES_FULL_MODEL, SUPPORT_DETAIL, retail_tables
-from starmetrics.sources.merging import MergedTable, Partitioning
-from starmetrics.sources.tables import Frames
+from starmetrics.retail.star import SALES_ENRICHED, SALES_FULL_MODEL, SUPPORT_DETAIL, retail_tables
 from starmetrics.sources.views import publish_view
 from starmetrics.sources.warehouse import Warehouse
 
@@ -28,9 +18,6 @@ SALES_SUMMARY = Summary(
     "sales_summary", SALES_FULL_MODEL, _ADDITIVE_MEASURES, by=("order_date", "product_category", "rep_name")
 )
 
-# The values of ``loaded_at`` at which one load ends and the next begins.
-LOAD_CUTOFFS = (datetime(2025, 7, 1), datetime(2025, 12, 1))
-
 
 def sales_enriched_view(spark: SparkSession, data_dir: str, target: Warehouse | None = None) -> DataFrame:
     """Publish ``vw_sales_enriched``: each order with its product, rep, customer and calendar attributes."""
@@ -51,42 +38,3 @@ def sales_summary_snapshot(spark: SparkSession, data_dir: str, target: Warehouse
     """Replace the stored ``sales_summary`` with one computed from all orders, and return it."""
     target = target or Warehouse.scratch(spark)
     return target.store(SALES_SUMMARY.name, SALES_SUMMARY.with_parts(retail_tables(spark, data_dir)))
-
-
-def enriched(orders: DataFrame, tables: Frames) -> Frames:
-    """The source of the full sales model for some orders, be they a load or a stream."""
-    return {SALES_ENRICHED.name: SALES_ENRICHED.frame(ChainMap({ORDERS.name: orders}, tables))}
-
-
-def apply_sales_load(tables: Frames, target: Warehouse, number: int, orders: DataFrame) -> MergedTable:
-    """Fold one load of orders into ``sales_summary_by_load``, unless that load is in it already.
-
-    Only the quarters that the load has orders for are rewritten, however late those orders are.
-    """
-    summary = replace(
-        SALES_SUMMARY,
-        name="sales_summary_by_load",
-        model=extend_model(SALES_SUMMARY.model, measures=[{"name": "last_load", "max": number}]),
-        measures=(*SALES_SUMMARY.measures, "last_load"),
-    )
-    changes = summary.with_parts(enriched(orders, tables))
-    by_quarter = Partitioning.by_period("order_date", "quarter")
-    table = MergedTable(target, summary.name, changes.schema, summary.keys, by_quarter)
-    table.merge(f"load_{number}", changes, summary.fold)
-    return table
-
-
-def sales_summary_incremental_refresh(
-    spark: SparkSession, data_dir: str, target: Warehouse | None = None, cutoffs: Sequence[datetime] = LOAD_CUTOFFS
-) -> DataFrame:
-    """Cut the orders into loads by ``loaded_at``, apply those not yet applied, and return the summary."""
-    target = target or Warehouse.scratch(spark)
-    tables = retail_tables(spark, data_dir)
-    for number, (start, stop) in enumerate(pairwise([None, *sorted(cutoffs), None]), start=1):
-        orders = tables[ORDERS.name]
-        if start:
-            orders = orders.where(f"loaded_at >= {literal(start)}")
-        if stop:
-            orders = orders.where(f"loaded_at < {literal(stop)}")
-        table = apply_sales_load(tables, target, number, orders)
-    return table.read()

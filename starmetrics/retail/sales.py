@@ -1,10 +1,13 @@
 """Sales reports, each a request against one of the two sales models."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmetrics.functions.dates import month_start_sql
 from starmetrics.functions.numbers import ratio
+from starmetrics.functions.sql import literal
 from starmetrics.operators.layouts import cross_tab, side_by_side, with_variance
 from starmetrics.operators.lookups import lookup
 from starmetrics.operators.ranking import top_per_group, with_position
@@ -21,7 +24,7 @@ from starmetrics.retail.star import (
     SUPPORT_MODEL,
     retail_tables,
 )
-from starmetrics.sources.scratch import materialize
+from starmetrics.scratch import materialize
 
 DEFAULT_SELECTIONS: Selections = {
     "year": 2025,
@@ -80,7 +83,9 @@ def sliced_sales_metrics(
 
 def rep_revenue_ranking(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
     """All reps in order of their revenue in one year; reps with equal revenue share a position."""
-    revenue = sales_view(spark, data_dir).slice({"year": year}).query(["total_revenue"], by=["rep_name"])
+    # Unlike a condition on the year dimension, a range of dates lets Parquet skip the other years.
+    in_year = f"order_date BETWEEN {literal(date(year, 1, 1))} AND {literal(date(year, 12, 31))}"
+    revenue = sales_view(spark, data_dir).where(in_year).query(["total_revenue"], by=["rep_name"])
     return with_position(materialize(revenue), {"total_revenue": "desc"}).orderBy("position")
 
 

@@ -1,13 +1,14 @@
 """The retail star's tables, calendar, row-level views and metric models."""
 
+from collections import ChainMap
 from datetime import date
 from importlib.resources import files
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from starmetrics.plans.definitions import load_model
 from starmetrics.sources.calendars import Calendar
-from starmetrics.sources.tables import Table, Tables
+from starmetrics.sources.tables import Frames, Table, Tables
 from starmetrics.sources.views import DetailView
 
 CUSTOMERS = Table(
@@ -91,10 +92,10 @@ SALES_ENRICHED = DetailView(
     lookups={CUSTOMERS.name: "customer_id", PRODUCTS.name: "product_id", REPS.name: "rep_id"},
     where=CALENDAR.covers_sql("order_date"),
     columns=(
-        *("order_id", "order_date", "order_status", "quantity", "revenue", "fact_sales.cost", "profit"),
-        *("product_name", "category AS product_category", "product_type", "list_price"),
-        *("rep_name", "territory", "title AS rep_title"),
-        *("customer_name", "segment AS customer_segment", "region", "city", "state"),
+        "order_id", "order_date", "order_status", "quantity", "revenue", "fact_sales.cost", "profit",
+        "product_name", "category AS product_category", "product_type", "list_price",
+        "rep_name", "territory", "title AS rep_title",
+        "customer_name", "segment AS customer_segment", "region", "city", "state",
         *CALENDAR.columns_sql("order_date", ["month_name", "quarter", "year", "day_of_week"]),
     ),
 )
@@ -120,3 +121,8 @@ BACKLOG_MODEL = load_model(_MODELS / "backlog.yaml")
 
 def retail_tables(spark: SparkSession, data_dir: str) -> Tables:
     return Tables(spark, data_dir, RELATIONS)
+
+
+def enriched(orders: DataFrame, tables: Frames) -> Frames:
+    """The source of the full sales model for some orders, be they a load or a stream."""
+    return {SALES_ENRICHED.name: SALES_ENRICHED.frame(ChainMap({ORDERS.name: orders}, tables))}

@@ -6,6 +6,7 @@ figure as ``*_as_written``, and the measure rebuilt from its parts as ``*_govern
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starmetrics.operators.ranking import sort_columns, with_position
 from starmetrics.operators.slicers import Selections, facet_counts
@@ -19,12 +20,12 @@ SALES_DATASET = Summary(
     "sales_dataset",
     SALES_FULL_MODEL,
     measures=(
-        *("total_revenue", "total_profit", "order_count", "profit_margin", "avg_order_value"),
-        *("revenue_completed", "total_quantity"),
+        "total_revenue", "total_profit", "order_count", "profit_margin", "avg_order_value",
+        "revenue_completed", "total_quantity",
     ),
     by=(
-        *("order_date", "order_status", "product_name", "product_category", "rep_name", "territory"),
-        *("customer_name", "customer_segment", "region", "year", "quarter"),
+        "order_date", "order_status", "product_name", "product_category", "rep_name", "territory",
+        "customer_name", "customer_segment", "region", "year", "quarter",
     ),
 )
 SUPPORT_DATASET = Summary(
@@ -35,16 +36,19 @@ TICKET_DATASET = "ticket_dataset"
 # The year comes first, so that the labels sort in order of time.
 QUARTER_LABEL_SQL = "concat(year, ' Q', quarter)"
 
-_TICKET_COLUMNS = ("ticket_id", "customer_name", "priority", "status", "issue_description")
+# The two tables list their dataset's rows as they are, so a customer appears once for each of its rows.
+CUSTOMER_TABLE = ("customer_name", "total_revenue", "order_count", "profit_margin")
+TICKET_TABLE = ("position", "ticket_id", "customer_name", "priority", "status", "issue_description")
+
 _CARDS = ("total_revenue", "total_profit", "order_count")
 
 
 def ticket_dataset(tables: Frames) -> DataFrame:
     """Every ticket with its customer and its ``position`` from the newest, by the text of its creation time."""
     tickets = with_position(SUPPORT_DETAIL.frame(tables), {"created_at": "desc"})
-    listed = tickets.select("position", *_TICKET_COLUMNS, "resolution_hours", "csat_score", "created_at")
-    # The id lets the sort spread a position that very many tickets share over several tasks.
-    return listed.orderBy("position", "ticket_id")
+    listed = tickets.select(*TICKET_TABLE, "resolution_hours", "csat_score", "created_at")
+    # The last two keys let the sort spread a position that very many rows share over several tasks.
+    return listed.orderBy("position", "ticket_id", F.spark_partition_id())
 
 
 def executive_cards(sales: DataFrame) -> DataFrame:
@@ -94,11 +98,6 @@ def region_scatter(sales: DataFrame) -> DataFrame:
     return view.query(measures, by=["region"])
 
 
-def customer_rows(sales: DataFrame) -> DataFrame:
-    """The dataset's rows as they are, so a customer appears once per row rather than once in all."""
-    return sales.select("customer_name", "total_revenue", "order_count", "profit_margin")
-
-
 def support_cards(support: DataFrame) -> DataFrame:
     cards = {
         "open_tickets_as_written": {"count": "open_tickets"},
@@ -123,10 +122,6 @@ def support_charts(support: DataFrame) -> DataFrame:
     return _as_widget_values(counts, "chart", "coalesce(priority, date_format(month, 'yyyy-MM'))", "ticket_count")
 
 
-def ticket_rows(tickets: DataFrame) -> DataFrame:
-    return tickets.select("position", *_TICKET_COLUMNS)
-
-
 def _sales_view(sales: DataFrame) -> MetricView:
     return SALES_DATASET.view(sales).with_measures(
         margin_as_written={"sum": "profit_margin"}, margin_governed={"expr": "MEASURE(profit_margin)"}

@@ -17,8 +17,8 @@ class Calendar:
     """One row per ``date_key`` from the first day to the last, with the chosen calendar attributes."""
 
     BASIC: ClassVar = (
-        *("year", "quarter", "month_num", "month_name", "month_short"),
-        *("day_of_month", "day_of_week", "day_name", "week_of_year"),
+        "year", "quarter", "month_num", "month_name", "month_short",
+        "day_of_month", "day_of_week", "day_name", "week_of_year",
     )
 
     name: str

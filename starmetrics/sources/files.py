@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from copy import copy
+
 from pyspark.sql import SparkSession
 
 
@@ -10,7 +12,6 @@ class SharedPath:
 
     def __init__(self, spark: SparkSession, location: object) -> None:
         path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
-        self._spark = spark
         self._files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._path = self._files.makeQualified(path)
 
@@ -18,7 +19,9 @@ class SharedPath:
         return self._path.toString()
 
     def __truediv__(self, name: str) -> SharedPath:
-        return SharedPath(self._spark, f"{self}/{name}")
+        child = copy(self)
+        child._path = self._path.suffix(f"/{name}")
+        return child
 
     def exists(self) -> bool:
         return self._files.exists(self._path)

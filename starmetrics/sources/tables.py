@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Mapping, Sequence
+from copy import copy
 from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from starmetrics.functions.masks import MaskPolicy
 from starmetrics.functions.sql import literal, quoted
@@ -81,6 +83,7 @@ class Tables:
         self.folder = SharedPath(spark, folder)
         self.groups = groups
         self._relations = {relation.name: relation for relation in relations}
+        self._casts_to_declared_types = False
 
     def __getitem__(self, name: str) -> DataFrame:
         if name in self._relations:
@@ -98,7 +101,16 @@ class Tables:
 
     def as_stored(self, name: str) -> DataFrame:
         """A table under its declared schema, with no mask and no copy removed: for loads and audits."""
-        return self.spark.read.schema(self._table(name).schema).parquet(self.path(name))
+        table = self._table(name)
+        if not self._casts_to_declared_types:
+            return self.spark.read.schema(table.schema).parquet(self.path(name))
+        return self.spark.read.parquet(self.path(name)).to(StructType.fromDDL(table.schema))
+
+    def allowing_wider_types(self) -> Tables:
+        """The same tables, but a stored column that is wider than declared is cast instead of refused."""
+        lenient = copy(self)
+        lenient._casts_to_declared_types = True
+        return lenient
 
     def stream(self, name: str, max_files: int | None = None) -> DataFrame:
         """A table as a stream of the files that arrive in it, at most ``max_files`` to a batch."""

@@ -39,20 +39,19 @@ class DetailView:
 
 
 def publish_view(tables: Tables, relation: Relation, target: Warehouse | None = None) -> DataFrame:
-    """Create or replace a view under the relation's name, and return its rows.
+    """Create or replace a view under the relation's name, and return the same rows as a DataFrame.
 
     With a target the view is kept in that namespace, otherwise it lasts for the session. Either way
     it holds SQL text, so each query reads the files of that moment. Its columns are cast to the types
     that follow from the declared schemas, and keep them when a base column is widened.
     """
-    columns = ", ".join(
-        f"CAST({quoted(name)} AS {data_type}) AS {quoted(name)}"
-        for name, data_type in relation.frame(tables).dtypes
-    )
+    if target and tables.shows_clear_values():
+        raise PermissionError("a view that others can read must be published under the masks")
+    rows = relation.frame(tables.allowing_wider_types())
+    columns = ", ".join(f"CAST({quoted(name)} AS {data_type}) AS {quoted(name)}" for name, data_type in rows.dtypes)
     query = f"SELECT {columns} FROM ({relation.sql(tables)})"
-    if target is None:
+    if target:
+        target.publish(relation.name, query)
+    else:
         tables.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {quoted(relation.name)} AS {query}")
-        return tables.spark.table(quoted(relation.name))
-    if tables.shows_clear_values():
-        raise PermissionError("a view that others can read must be published under the masks")
-    return target.publish(relation.name, query)
+    return rows

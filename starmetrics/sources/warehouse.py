@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from starmetrics.functions.sql import literal, quoted
+from starmetrics.scratch import shared_folder
 from starmetrics.sources.files import SharedPath
-from starmetrics.sources.scratch import shared_folder
 
 log = logging.getLogger(__name__)
 
@@ -126,10 +126,9 @@ class Warehouse:
         )
         self.spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS" if partitions else f"REFRESH TABLE {table}")
 
-    def publish(self, name: str, query: str) -> DataFrame:
-        """Create or replace a view in the namespace, and return its rows."""
+    def publish(self, name: str, query: str) -> None:
+        """Create or replace a view in the namespace."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} WITH SCHEMA COMPENSATION AS {query}")
-        return self[name]
 
     def _attempt(self, name: str, rows: DataFrame) -> Outcome:
         try:

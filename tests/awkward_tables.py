@@ -25,10 +25,10 @@ _DAYS = [
 _MONEY = [Decimal(text) for text in "0 0.01 -0.01 0.05 1.25 -1.25 19.99 135.50 999.99 -4000 99999.99".split()]
 _NAMES = ["", " ", "Ode", "ode", "Ode Pim", "ODE PIM", " Ode Pim", "Ode  Pim", "Ode ", "Éva Ul", "éva Ul", "𠮷ヌ Zo Ra"]
 _TIMES = [
-    *("2024-02-29 23:59:59", "2024-03-10 02:30:00", "2024-11-03 01:30:00", "2023-01-05 00:00:00"),
-    *("2023-02-29 10:00:00", "2024-01-01 24:00:00", "2024-01-01 10:00:60", "0000-01-01 00:00:00"),
-    *("2024-1-5 1:02:03", "2024-01-05", "2024-01-05T10:00:00", " 2024-01-05 10:00:00", "2024-01-05 10:00:00\n"),
-    *("2024-01-05 10:00:00.5", "05/01/2024 10:00", "２０２４-01-05 10:00:00", "", "n/a", "\U0001f552", "\uff5e"),
+    "2024-02-29 23:59:59", "2024-03-10 02:30:00", "2024-11-03 01:30:00", "2023-01-05 00:00:00",
+    "2023-02-29 10:00:00", "2024-01-01 24:00:00", "2024-01-01 10:00:60", "0000-01-01 00:00:00",
+    "2024-1-5 1:02:03", "2024-01-05", "2024-01-05T10:00:00", " 2024-01-05 10:00:00", "2024-01-05 10:00:00\n",
+    "2024-01-05 10:00:00.5", "05/01/2024 10:00", "２０２４-01-05 10:00:00", "", "n/a", "\U0001f552", "\uff5e",
 ]
 _VALUES = {
     "region": ["West", "East", "Central", "west", "Coastal", "Lakes"],
@@ -42,8 +42,8 @@ _VALUES = {
     "priority": ["Low", " HIGH ", "high", "mEdIuM", "Critical\t", "HİGH", "", "urgent"],
     "status": ["Resolved", "resolved", "Open", "Escalated", ""],
     "issue_description": [
-        *("Login - fails: again", "ÉCRAN: blank - dark", "a -- b - c", "a --- b", "no separator ", "a:b"),
-        *(" - only issue", "only area: ", " : ", "", "   ", "Log: line one\nline two - end\n", "x\ny -- \tz"),
+        "Login - fails: again", "ÉCRAN: blank - dark", "a -- b - c", "a --- b", "no separator ", "a:b",
+        " - only issue", "only area: ", " : ", "", "   ", "Log: line one\nline two - end\n", "x\ny -- \tz",
         "Trace - " + "long line " * 3000,
     ],
     "resolution_hours": [Decimal(text) for text in "0 0.01 4.80 99.99 -1.50".split()],

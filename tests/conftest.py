@@ -15,7 +15,6 @@ from tests.helpers import write_tables
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session = (
         SparkSession.builder.master("local[*]")
-        .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

@@ -22,8 +22,8 @@ def test_bundled_models_are_complete_and_described(model, joins, dimensions, mea
 def test_only_sums_and_row_counts_are_additive():
     additive = [measure.name for measure in (*SUPPORT_MODEL.measures, *CLAIMS_MODEL.measures) if measure.additive]
     assert additive == [
-        *("ticket_count", "open_tickets", "total_billed", "total_allowed", "total_paid"),
-        *("total_patient_responsibility", "total_los_days", "surgical_revenue"),
+        "ticket_count", "open_tickets", "total_billed", "total_allowed", "total_paid",
+        "total_patient_responsibility", "total_los_days", "surgical_revenue",
     ]
 
 

@@ -7,10 +7,14 @@ from decimal import Decimal
 
 import pytest
 
+from starmetrics.audits.publishing import claims_summary_grain_profile
+from starmetrics.finance.completion import final_billed_estimate
 from starmetrics.finance.forecast import monthly_billed_forecast
 from starmetrics.healthcare.denials import expected_denial_rates
+from starmetrics.healthcare.publishing import claims_summary_view
 from starmetrics.healthcare.reports import approx_billed_percentiles
 from starmetrics.healthcare.rollups import PATIENT_SKETCHES, approx_unique_patients_rollup
+from starmetrics.jobs import expected_sql
 from starmetrics.operators.estimates import seasonal_forecast, with_expected_rate
 from tests.awkward_tables import awkward_rows
 from tests.helpers import assert_rows, frame, run_sql, write_tables
@@ -49,7 +53,8 @@ def test_sketched_patients_are_close_at_every_level(spark, folder):
 
 
 def test_a_stored_sketch_stays_small_however_many_patients_it_covers(spark):
-    claims = spark.range(2_000_000).selectExpr("id AS patient_id", "1L AS facility_id", "DATE '2024-01-01' AS claim_date")
+    columns = "id AS patient_id", "1L AS facility_id", "DATE '2024-01-01' AS claim_date"
+    claims = spark.range(2_000_000).selectExpr(*columns)
     tables = {"fact_claims": claims, "dim_facilities": frame(spark, "facility_id bigint, region string", [])}
     (row,) = PATIENT_SKETCHES.with_parts(tables).collect()
     header, registers = 40, 2**14
@@ -57,6 +62,27 @@ def test_a_stored_sketch_stays_small_however_many_patients_it_covers(spark):
     assert row.approx_patients == pytest.approx(2_000_000, rel=0.03)
 
 
+def test_the_grain_profile_is_close_to_the_true_row_counts(spark, folder):
+    columns, summary = run_sql(folder, expected_sql(claims_summary_view))
+    ((claim_rows,),) = run_sql(folder, "SELECT count(*) FROM fact_claims")[1]
+    profile = claims_summary_grain_profile(spark, folder).collect()
+    assert [row.dimension for row in profile] == columns[:18]
+    for position, row in enumerate(profile):
+        without = {cell[:position] + cell[position + 1 : 18] for cell in summary}
+        assert row.fact_rows == claim_rows
+        assert (row.summary_rows, row.rows_without) == pytest.approx((len(summary), len(without)), rel=0.03)
+
+
+def test_final_billing_is_estimated_closer_than_what_was_posted_by_then(spark, large_dir):
+    query = "SELECT date_trunc('month', claim_date)::DATE, sum(billed_amount)::DOUBLE FROM fact_claims GROUP BY 1"
+    final = dict(run_sql(large_dir, query)[1])
+    young = final_billed_estimate(spark, large_dir, as_of=date(2024, 10, 1)).where("age_months < 12").collect()
+    estimate_error = sum(abs(row.estimated_billed - final[row.claim_month]) for row in young)
+    posted_error = sum(abs(float(row.posted_billed) - final[row.claim_month]) for row in young)
+    assert len(young) == 12
+    assert estimate_error < 0.5 * posted_error
+
+
 def test_each_percentile_is_an_amount_of_nearly_the_right_rank(spark, folder):
     query = f"""
         SELECT year(claim_date), procedure_category, count(*), list(billed_amount ORDER BY billed_amount)
@@ -133,9 +159,8 @@ def test_expected_denial_rates_beat_the_overall_rate_on_held_out_rows(spark, lar
 
 def test_an_unseen_combination_gets_the_effects_of_its_seen_values(spark):
     cells = [("a", "x", 10_000, 1000), ("a", "y", 10_000, 2500), ("b", "x", 10_000, 2500), ("b", "y", 10_000, 5000)]
-    rated = with_expected_rate(
-        frame(spark, "one string, two string, n int, hits int", [*cells, ("b", None, 0, 0)]), ["one", "two"], "n", "hits"
-    )
+    table = frame(spark, "one string, two string, n int, hits int", [*cells, ("b", None, 0, 0)])
+    rated = with_expected_rate(table, ["one", "two"], "n", "hits")
     rates = {row[:2]: row.expected_rate for row in rated.collect()}
     assert all(rates[one, two] == pytest.approx(hits / n, abs=0.015) for one, two, n, hits in cells)
     assert rates["b", None] == pytest.approx(0.375, abs=0.005)

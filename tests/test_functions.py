@@ -21,9 +21,9 @@ def evaluate(spark, *expressions):
 
 def test_literals_come_back_unchanged(spark):
     values = [
-        *(None, True, -(2**63), Decimal("-0.050"), 1e-7, float("inf")),
-        *(date(2024, 2, 29), datetime(2024, 3, 10, 2, 30, 0, 5), ["a", None]),
-        *("", "it's", "back\\slash\\", "${system:user.name}", "100%_\n", "'; --"),
+        None, True, -(2**63), Decimal("-0.050"), 1e-7, float("inf"),
+        date(2024, 2, 29), datetime(2024, 3, 10, 2, 30, 0, 5), ["a", None],
+        "", "it's", "back\\slash\\", "${system:user.name}", "100%_\n", "'; --",
     ]
     assert evaluate(spark, *map(literal, values)) == values
 

@@ -9,30 +9,29 @@ from starmetrics.healthcare.billing import adjudicate, bill
 from starmetrics.healthcare.build import build_healthcare_star, healthcare_star_build
 from starmetrics.healthcare.corrections import BOOKED_CLAIMS, SET_ASIDE, claims_corrections_merge
 from starmetrics.healthcare.linkage import link_records
+from starmetrics.healthcare.stand_ins import with_stand_in_attributes
 from starmetrics.healthcare.star import healthcare_tables
 from starmetrics.jobs import expected_sql
 from starmetrics.sources.merging import MergedTable
 from starmetrics.sources.warehouse import BuildError
 from tests.awkward_tables import awkward_rows
-from tests.helpers import (
-    Stopped,
-    assert_matches_sql,
-    assert_rows,
-    data_files,
-    frame,
-    restarted,
-    run_sql,
-    stop_at,
-    write_tables,
-)
+from tests.helpers import Stopped, assert_matches_sql, assert_rows, data_files, frame, restarted, stop_at, write_tables
 
 
 def test_a_claim_is_billed_and_adjudicated_as_worked_out_by_hand(spark):
-    schema = "claim_id int, claim_status string, base_billed decimal(12,2), procedure_category string, is_surgical boolean"
+    submission = "claim_id int, claim_status string, base_billed decimal(12,2)"
+    schema = f"{submission}, procedure_category string, is_surgical boolean"
     booked = adjudicate(bill(frame(spark, schema, [(1, "Paid", Decimal("135.50"), "Consultation", False)])))
     assert list(map(str, booked.first()[-4:])) == ["235.50", "181.34", "177.71", "37.68"]
 
 
+def test_stand_in_claims_have_the_intended_mix(spark):
+    claims = with_stand_in_attributes(spark.range(1, 500_001).toDF("claim_id"))
+    thousands = {status: count / 1000 for status, count in claims.groupBy("claim_status").count().collect()}
+    assert thousands == {"Paid": 350, "Denied": 60, "Pending": 50, "Under Review": 25, "Appealed": 15}
+    assert claims.where("is_readmission").count() == 25_000
+
+
 def test_a_rebuild_stores_the_lookups_before_the_fact_and_adds_no_rows(spark, awkward_dir, target):
     healthcare_star_build(spark, awkward_dir, target)
     outcomes = build_healthcare_star(healthcare_tables(spark, awkward_dir), restarted(target))

@@ -25,6 +25,7 @@ def test_only_estimates_and_free_requests_lack_sql():
     assert set(JOBS) - set(STATED) == {
         "approx_billed_percentiles",
         "approx_unique_patients_rollup",
+        "claims_summary_grain_profile",
         "expected_denial_rates",
         "metric_model_requests",
         "monthly_billed_forecast",

@@ -10,7 +10,7 @@ from starmetrics.healthcare.star import CLAIMS_MODEL, claims_view
 from starmetrics.operators.subtotals import cube_levels
 from starmetrics.plans.presentation import describe, formatted_report, metric_catalog
 from starmetrics.retail.star import SALES_MODEL, retail_tables
-from tests.helpers import assert_rows, executed_plan, frame
+from tests.helpers import LIKE_A_CLUSTER, assert_rows, executed_plan, frame
 
 VISITS = define_model(
     {
@@ -130,6 +130,10 @@ def test_subtotals_of_no_rows_still_have_their_total(view, measure, nothing):
     assert_rows(result, [("total", None, nothing)])
 
 
+def test_subtotals_may_be_the_total_alone(view):
+    assert_rows(view.subtotals(["guests"], {"total": []}), [("total", 3)])
+
+
 def test_a_summary_answers_coarser_requests_like_the_facts_but_refuses_distinct_counts(view):
     summary = Summary("daily", VISITS, ["spent", "visits", "typical", "latest", "guests"], by=["day", "year"])
     stored = summary.view(summary.with_parts(view.tables))
@@ -227,3 +231,11 @@ def test_a_request_reads_only_the_tables_columns_and_dates_that_it_needs(spark,
     assert "ReadSchema: struct<patient_id:bigint,claim_date:date,paid_amount:decimal(18,2)>" in plan
     assert "ReadSchema: struct<patient_id:bigint,insurance_type:string>" in plan
     assert "GreaterThanOrEqual(claim_date,2025-01-01)" in plan
+
+
+def test_filters_and_pruning_reach_both_scans_of_a_split_lookup(spark, sample_dir, configure):
+    configure(LIKE_A_CLUSTER)
+    recent = claims_view(spark, sample_dir).where("claim_date >= DATE '2025-01-01'")
+    plan = executed_plan(recent.query(["total_paid"], ["payer"]))
+    assert plan.count("ReadSchema: struct<patient_id:bigint,claim_date:date,paid_amount:decimal(18,2)>") == 2
+    assert plan.count("GreaterThanOrEqual(claim_date,2025-01-01)") == 2

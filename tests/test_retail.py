@@ -1,6 +1,6 @@
 """What the retail jobs do beyond the rows that they return."""
 
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
@@ -8,11 +8,24 @@ import pytest
 from starmetrics.jobs import expected_sql
 from starmetrics.retail import dashboard, sales
 from starmetrics.retail.build import build_retail_star, price_orders, retail_star_build
-from starmetrics.retail.publishing import sales_summary_incremental_refresh, sales_summary_snapshot
+from starmetrics.retail.incremental import sales_summary_incremental_refresh
+from starmetrics.retail.publishing import sales_summary_snapshot
 from starmetrics.retail.stand_ins import with_stand_in_placement, with_stand_in_terms
-from starmetrics.retail.star import retail_tables
+from starmetrics.retail.star import ORDERS, retail_tables
 from starmetrics.sources.merging import MergedTable
-from tests.helpers import Stopped, assert_matches_sql, assert_rows, data_files, frame, restarted, run_sql, stop_at
+from tests.awkward_tables import awkward_rows
+from tests.helpers import (
+    Stopped,
+    add_file,
+    assert_matches_sql,
+    assert_rows,
+    data_files,
+    frame,
+    restarted,
+    run_sql,
+    stop_at,
+    write_tables,
+)
 
 
 def test_profit_comes_from_the_unrounded_revenue(spark):
@@ -59,15 +72,25 @@ def test_an_incremental_refresh_goes_on_from_the_first_unfinished_load(spark, aw
     with stop_at(MergedTable, "_stage", after=True), pytest.raises(Stopped):
         refresh(spark, awkward_dir, target)
     ledger = target.state_path(table) / "applied"
-    assert ledger.children() == ["load_1"]
+    assert ledger.children() == ["load_1_before_20250701T000000000000"]
 
     assert_matches_sql(refresh(spark, awkward_dir, restarted(target)), awkward_dir, expected_sql(refresh))
-    assert ledger.children() == ["load_1", "load_2", "load_3"]
+    assert [name[:6] for name in ledger.children()] == ["load_1", "load_2", "load_3"]
     files = data_files(target, table)
     assert_matches_sql(refresh(spark, awkward_dir, target), awkward_dir, expected_sql(refresh))
     assert data_files(target, table) == files
 
 
+def test_each_incremental_refresh_takes_up_the_orders_that_arrived_since(spark, tmp_path, target):
+    tables, folder, refresh = awkward_rows(), tmp_path / "data", sales_summary_incremental_refresh
+    orders = tables.pop(ORDERS.name)
+    write_tables(folder, **tables)
+    arrivals = [datetime(2024, 1, 1), datetime(2024, 1, 2), datetime(2026, 1, 1), datetime(2026, 1, 2)]
+    for position, loaded_at in enumerate(arrivals):
+        add_file(folder, ORDERS, [order | {"loaded_at": loaded_at} for order in orders[position::4]])
+        assert_matches_sql(refresh(spark, str(folder), target), folder, expected_sql(refresh))
+
+
 def test_the_refreshed_widgets_equal_the_same_widgets_on_their_own(spark, awkward_dir, target):
     dashboard.dashboard_refresh(spark, awkward_dir, target)
     alone = {

@@ -8,8 +8,8 @@ from types import SimpleNamespace
 import pytest
 
 from starmetrics import Warehouse
+from starmetrics.scratch import materialize, shared_folder
 from starmetrics.sources.merging import MergedTable, Partitioning
-from starmetrics.sources.scratch import materialize, shared_folder
 from starmetrics.sources.warehouse import BuildError
 from tests.helpers import Stopped, assert_rows, data_files, frame, restarted, stop_at
 

@@ -60,7 +60,8 @@ def test_invalid_submissions_are_quarantined_once_with_their_reason(spark, tmp_p
         }
 
     folder, one = tmp_path / "data", Decimal(1)
-    write_tables(folder, dim_procedures=[{"procedure_id": 5}], raw_claims=[submission(1, 5, one), submission(2, 6, one)])
+    write_tables(folder, dim_procedures=[{"procedure_id": 5}])
+    add_file(folder, SUBMISSIONS, [submission(1, 5, one), submission(2, 6, one)])
     claim_intake_stream(spark, str(folder), target)
     assert_rows(target[QUARANTINE].select("reason"), [("unknown procedure",)])
 
