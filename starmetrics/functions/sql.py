@@ -54,3 +54,9 @@ def names_in(expressions: Iterable[str]) -> set[str]:
     """Every word in the expressions that could name a column or a table, in lower case."""
     found = (match["quoted"] or match["plain"] for text in expressions for match in _NAMES.finditer(text))
     return {name.replace("``", "`").lower() for name in found if name}
+
+
+def mentioned(columns: Iterable[str], expressions: Iterable[str]) -> list[str]:
+    """The columns whose name occurs anywhere in the expressions: all that they read, and perhaps more."""
+    text = " ".join(expressions).replace("``", "`")
+    return [name for name in columns if re.search(rf"(?<!\w){re.escape(name)}(?!\w)", text, re.IGNORECASE)]

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from starmetrics.functions.sql import literal
 from starmetrics.healthcare.star import (
     ADMINISTRATORS,
-    CLAIMS,
     CLAIMS_DETAIL,
     CLAIMS_MODEL,
     PATIENTS,
@@ -16,11 +15,12 @@ from starmetrics.healthcare.star import (
     healthcare_tables,
 )
 from starmetrics.operators.aggregates import union_all
+from starmetrics.operators.lookups import only_columns_in
 from starmetrics.operators.slicers import Selections
 from starmetrics.plans.summaries import Summary
 from starmetrics.plans.view import MetricView
 from starmetrics.scratch import materialize
-from starmetrics.sources.views import publish_view
+from starmetrics.sources.views import DetailView, publish_view
 from starmetrics.sources.warehouse import Warehouse
 
 # The two kinds of caller, and the groups that each belongs to.
@@ -70,13 +70,14 @@ def claims_summary_view(
     return publish_view(healthcare_tables(spark, data_dir, groups), CLAIMS_SUMMARY, target)
 
 
-def drill_through(view: MetricView, figure: Selections) -> DataFrame:
+def drill_through(view: MetricView, figure: Selections, detail: DetailView = CLAIMS_DETAIL) -> DataFrame:
     """The detail rows behind the figure that some dimension values pick out.
 
     The claims are narrowed down first, so only those rows reach the patient and provider lookups.
     """
-    lines = materialize(view.slice(figure).source_rows())
-    return CLAIMS_DETAIL.frame(ChainMap({CLAIMS.name: lines}, view.tables))
+    needed = [*detail.columns, *detail.lookups.values(), detail.where]
+    lines = materialize(only_columns_in(view.slice(figure).source_rows(), needed))
+    return detail.frame(ChainMap({detail.fact: lines}, view.tables))
 
 
 def claims_drill_through(
@@ -85,7 +86,7 @@ def claims_drill_through(
     """The claim lines behind one figure of a report, masked for the caller."""
     claim = ["claim_id", "claim_date", "billed_amount"]
     parties = ["patient_name", "insurance_type", "provider_name", "procedure_name", "facility_name"]
-    return drill_through(claims_view(spark, data_dir, groups), selections).select(*claim, *parties)
+    return drill_through(claims_view(spark, data_dir, groups), selections, CLAIMS_DETAIL.narrowed(claim + parties))
 
 
 def _for_each_caller(read: Callable[[Collection[str]], DataFrame]) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmetrics.functions.sql import quoted
+from starmetrics.functions.sql import mentioned, quoted
 
 # The largest table to broadcast, in bytes as Spark estimates them from the files and the columns read.
 BROADCAST_LIMIT_SETTING = "spark.starmetrics.broadcastLimit"
@@ -53,8 +53,7 @@ def is_small(table: DataFrame) -> bool:
 
 def only_columns_in(table: DataFrame, expressions: Iterable[str]) -> DataFrame:
     """Leave out the columns that no expression can mean, so that they do not count towards the size."""
-    text = " ".join(expressions).lower()
-    return table.selectExpr(*[quoted(name) for name in table.columns if name.lower() in text])
+    return table.selectExpr(*map(quoted, mentioned(table.columns, expressions)))
 
 
 def assign_in_turn(rows: DataFrame, members: DataFrame, team: str, member: str, turn: str) -> DataFrame:

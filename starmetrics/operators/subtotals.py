@@ -65,18 +65,21 @@ def _credit_ids_to_cells(ids: DataFrame, sets: Sequence[KeySet]) -> DataFrame:
     cell before. The result has, per cell and slot, the number of credits for each set. Ids are reduced
     to one row per cell before they are sorted, so a hot id brings no more rows than there are cells.
     """
-    is_credited = {}
+    flags = {tuple(key_set): f"_credited_{index}" for index, key_set in enumerate(sets)}
+    cells = ids.distinct()
     for chain in _nested_chains(sets):
-        order = ", ".join(map(quoted, _keys_of(chain))) or ID
-        window = f"OVER (PARTITION BY {ID}, {SLOT} ORDER BY {order})"
+        order = list(map(quoted, _keys_of(chain)))
+        window = f"PARTITION BY {ID}, {SLOT} ORDER BY {', '.join(order) or ID}"
+        previous = {key: f"_previous_{position}" for position, key in enumerate([ID, *order])}
+        credited = []
         for key_set in chain:
-            changes = [f"lag({key}) {window} IS DISTINCT FROM {key}" for key in map(quoted, [ID, *key_set])]
-            is_credited[tuple(key_set)] = " OR ".join(changes)
+            changes = [f"{previous[key]} IS DISTINCT FROM {key}" for key in (ID, *map(quoted, key_set))]
+            credited.append(f"{' OR '.join(changes)} AS {flags[tuple(key_set)]}")
+        lags = [f"lag({key}) OVER ({window}) AS {name}" for key, name in previous.items()]
+        cells = cells.selectExpr("*", *lags).selectExpr(*map(quoted, cells.columns), *credited)
 
-    cell = [*map(quoted, _keys_of(sets)), SLOT]
-    flags = [f"{is_credited[tuple(key_set)]} AS _in_{index}" for index, key_set in enumerate(sets)]
-    credits = ", ".join(f"count_if(_in_{index})" for index in range(len(sets)))
-    return ids.distinct().selectExpr(*cell, *flags).groupBy(*cell).agg(F.expr(f"array({credits}) AS _credits"))
+    credits = ", ".join(f"count_if({flag})" for flag in flags.values())
+    return cells.groupBy(*map(quoted, _keys_of(sets)), SLOT).agg(F.expr(f"array({credits}) AS _credits"))
 
 
 def _nested_chains(sets: Sequence[KeySet]) -> list[list[KeySet]]:

@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmetrics.functions.sql import literal, names_in, quoted
+from starmetrics.functions.sql import literal, mentioned, names_in, quoted
 from starmetrics.operators.aggregates import Aggregate, aggregate
 from starmetrics.operators.lookups import is_small, lookup, only_columns_in
 from starmetrics.operators.ranking import DIRECTIONS, SortOrder, sort_columns
@@ -85,25 +85,27 @@ class MetricView:
         private = _private_names(key for grain in grains for key in grain)
         parts = parts_of(chosen)
         sets = [[private[key] for key in grain] for grain in grains]
-        result = _with_public_names(subtotals(self._rows(private, parts), sets, parts), private)
+        result = _with_public_names(subtotals(self._rows(private, _inputs(parts)), sets, parts), private)
         labels = F.expr(f"{literal(list(levels))}[{SET_INDEX}]").alias(label)
         return result.select(labels, *self._key_columns(private), *[measure.column() for measure in chosen])
 
     def aggregate(self, parts: Sequence[Aggregate], by: Sequence[str]) -> DataFrame:
         """The parts of measures at a grain, before any formula is applied to them."""
         private = _private_names(self.keys(by))
-        return _with_public_names(aggregate(self._rows(private, parts), list(private.values()), parts), private)
+        rows = self._rows(private, _inputs(parts))
+        return _with_public_names(aggregate(rows, list(private.values()), parts), private)
 
     def facts(self, by: Sequence[str], parts: Sequence[Aggregate] = ()) -> DataFrame:
         """One row per source row: its dimensions, and under each part's name what it adds to that part."""
         private = _private_names(self.keys(by))
         keys = [f"{name} AS {quoted(key)}" for key, name in private.items()]
         inputs = [f"{part.input_sql} AS {quoted(part.name)}" for part in parts]
-        return self._rows(private, parts).selectExpr(*keys, *inputs)
+        return self._rows(private, _inputs(parts)).selectExpr(*keys, *inputs)
 
     def source_rows(self) -> DataFrame:
         """The source's own rows that pass the filters: the rows behind a figure."""
-        return self._rows({}, []).selectExpr(*map(quoted, self.tables[self.model.source].columns))
+        columns = list(map(quoted, self.tables[self.model.source].columns))
+        return self._rows({}, columns).selectExpr(*columns)
 
     def without_rows(self) -> MetricView:
         """The view over empty tables, for learning the columns and types of a request at no cost."""
@@ -116,7 +118,7 @@ class MetricView:
         for dimension in self.model.dimensions:
             dimensions[self.model.joins_behind([dimension.expr])].append(dimension.name)
         for measure in self.model.measures:
-            measures[self.model.joins_behind(part.input_sql for part in measure.parts)].append(measure.name)
+            measures[self.model.joins_behind(_inputs(measure.parts))].append(measure.name)
         try:
             dry = self.without_rows()
             dry._joined(self.model.joins)
@@ -141,27 +143,22 @@ class MetricView:
                 raise RequestError(f"sort direction {direction!r} is neither 'asc' nor 'desc'")
         return order
 
-    def _rows(self, private: Mapping[str, str], parts: Sequence[Aggregate]) -> DataFrame:
-        """The rows that pass the filters, with the keys under private names beside the source's columns.
+    def _rows(self, private: Mapping[str, str], inputs: Sequence[str]) -> DataFrame:
+        """The rows that pass the filters, with the keys under private names beside what the inputs read.
 
-        Filters see dimensions while measures see source columns, and one name may mean both. So the
-        source's columns are set aside in a struct while the filters run; Spark optimises it away.
+        Filters see dimensions while measures see table columns, and one name may mean both. So the
+        columns that the inputs read go under private names while the filters run.
         """
         needed = self._dimensions_behind([*self.filters, *map(quoted, private)])
-        expressions = [*(dimension.expr for dimension in needed), *(part.input_sql for part in parts)]
+        expressions = [*(dimension.expr for dimension in needed), *inputs]
         # The lookups that filters read come first, so that later joins get only the rows that pass.
         joins = list(dict.fromkeys([*self._joins_behind(self.filters), *self.model.joins_behind(expressions)]))
+        joined = self._joined(joins, expressions)
 
-        aliases = [SOURCE_ALIAS, *(join.name for join in joins)]
-        set_aside = ", ".join(f"struct({alias}.*) AS {alias}" for alias in map(quoted, aliases))
+        hidden, restored = _set_aside(joined, [join.name for join in joins], inputs)
         declared = [f"({each.expr}) AS {quoted(each.name)}" for each in needed if each not in self.derived]
-        rows = self._joined(joins, expressions).selectExpr(*declared, f"struct({set_aside}) AS _row")
-        rows = self._filtered(rows, [each for each in needed if each in self.derived])
-
-        columns = {name.lower() for name in rows.schema["_row"].dataType[SOURCE_ALIAS].dataType.names}
-        qualifiers = [f"_row.{quoted(alias)} AS {quoted(alias)}" for alias in aliases if alias.lower() not in columns]
-        keys = [f"{quoted(key)} AS {name}" for key, name in private.items()]
-        return rows.selectExpr(*keys, f"_row.{SOURCE_ALIAS}.*", *qualifiers)
+        rows = self._filtered(joined.selectExpr(*declared, *hidden), [each for each in needed if each in self.derived])
+        return rows.selectExpr(*[f"{quoted(key)} AS {name}" for key, name in private.items()], *restored)
 
     def _joined(self, joins: Sequence[Join], expressions: Sequence[str] = ()) -> DataFrame:
         """The source with those columns of the lookups that the expressions read."""
@@ -228,6 +225,30 @@ def _each_once(fields: Iterable[Field]) -> list:
     return fields
 
 
+def _inputs(parts: Iterable[Aggregate]) -> list[str]:
+    return [part.input_sql for part in parts]
+
+
+def _set_aside(joined: DataFrame, lookups: Sequence[str], inputs: Sequence[str]) -> tuple[list[str], list[str]]:
+    """The select lists that hide the columns which the inputs read, and that bring them back.
+
+    The source's columns come back under their own names, and a table that the inputs name as a struct,
+    so that ``table.column`` still resolves.
+    """
+    hidden, restored, wanted = [], [], names_in(inputs)
+    for table in SOURCE_ALIAS, *(name for name in lookups if name.lower() in wanted):
+        columns = mentioned(joined.select(f"{quoted(table)}.*").columns, inputs)
+        private = {quoted(column): f"_column_{len(hidden) + position}" for position, column in enumerate(columns)}
+        hidden += [f"{quoted(table)}.{column} AS {name}" for column, name in private.items()]
+        fields = [f"{name} AS {column}" for column, name in private.items()]
+        if table == SOURCE_ALIAS:
+            restored += fields
+            wanted -= set(map(str.lower, columns))
+        if table.lower() in wanted:
+            restored.append(f"struct({', '.join(fields)}) AS {quoted(table)}")
+    return hidden, restored
+
+
 def _private_names(keys: Iterable[str]) -> dict[str, str]:
     return {key: f"_key_{position}" for position, key in enumerate(dict.fromkeys(keys))}
 

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmetrics.operators.slicers import Selections, passes_sql
 from starmetrics.retail import widgets
@@ -51,8 +52,8 @@ def dashboard_refresh(
             "support_cards": widgets.support_cards(support),
         }
     )
-    _publish_rows(target, "customer_table", CUSTOMER_TABLE, SALES_DATASET.name, selected)
-    _publish_rows(target, "ticket_table", TICKET_TABLE, TICKET_DATASET)
+    _publish_rows(target, "customer_table", CUSTOMER_TABLE, SALES_DATASET.name, f"WHERE {selected}")
+    _publish_rows(target, "ticket_table", TICKET_TABLE, TICKET_DATASET, "ORDER BY position")
     return target["widget_values"]
 
 
@@ -69,7 +70,9 @@ def support_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticket_list_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ticket with its customer, newest first."""
-    return widgets.ticket_dataset(retail_tables(spark, data_dir))
+    # The last two keys let the sort spread a position that very many rows share over several tasks.
+    order = ["position", "ticket_id", F.spark_partition_id()]
+    return widgets.ticket_dataset(retail_tables(spark, data_dir)).orderBy(*order)
 
 
 def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,8 +105,8 @@ def support_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return widgets.support_cards(SUPPORT_DATASET.with_parts(retail_tables(spark, data_dir)))
 
 
-def _publish_rows(target: Warehouse, name: str, columns: Sequence[str], dataset: str, where: str = "TRUE") -> None:
-    target.publish(name, f"SELECT {', '.join(columns)} FROM {target.qualified(dataset)} WHERE {where}")
+def _publish_rows(target: Warehouse, name: str, columns: Sequence[str], dataset: str, clause: str) -> None:
+    target.publish(name, f"SELECT {', '.join(columns)} FROM {target.qualified(dataset)} {clause}")
 
 
 def _sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,6 @@ figure as ``*_as_written``, and the measure rebuilt from its parts as ``*_govern
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starmetrics.operators.ranking import sort_columns, with_position
 from starmetrics.operators.slicers import Selections, facet_counts
@@ -46,9 +45,7 @@ _CARDS = ("total_revenue", "total_profit", "order_count")
 def ticket_dataset(tables: Frames) -> DataFrame:
     """Every ticket with its customer and its ``position`` from the newest, by the text of its creation time."""
     tickets = with_position(SUPPORT_DETAIL.frame(tables), {"created_at": "desc"})
-    listed = tickets.select(*TICKET_TABLE, "resolution_hours", "csat_score", "created_at")
-    # The last two keys let the sort spread a position that very many rows share over several tasks.
-    return listed.orderBy("position", "ticket_id", F.spark_partition_id())
+    return tickets.select(*TICKET_TABLE, "resolution_hours", "csat_score", "created_at")
 
 
 def executive_cards(sales: DataFrame) -> DataFrame:

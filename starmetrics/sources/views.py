@@ -1,7 +1,10 @@
 """Row-level views over a star, and publishing any relation to plain SQL."""
 
+from __future__ import annotations
+
+import re
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -32,6 +35,11 @@ class DetailView:
             rows = lookup(rows, table.alias(name), [key], facts=facts)
         return rows.selectExpr(*self.columns)
 
+    def narrowed(self, names: Sequence[str]) -> DetailView:
+        """The same rows with only the named columns."""
+        by_name = {re.split(r"\W", column)[-1]: column for column in self.columns}
+        return replace(self, columns=[by_name[name] for name in names])
+
     def sql(self, tables: Tables) -> str:
         clauses = [f"SELECT {', '.join(self.columns)}", f"FROM {tables.sql(self.fact)} AS {self.fact}"]
         clauses += [f"JOIN {tables.sql(name)} AS {name} USING ({key})" for name, key in self.lookups.items()]

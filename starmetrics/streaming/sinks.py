@@ -1,5 +1,6 @@
 """Writing a stream to stored tables so that a restart neither loses a row nor counts one twice."""
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -18,6 +19,7 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_ONE_START_AT_A_TIME = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -53,7 +55,7 @@ def merge_into(
             # The table has this batch, but the stream's own state advances only if its rows are read.
             batch.write.format("noop").mode("append").save()
 
-    with _defaults(stream.sparkSession, _STATE_DEFAULTS):
+    with _ONE_START_AT_A_TIME, _defaults(stream.sparkSession, _STATE_DEFAULTS):
         return pace.start(stream.writeStream.outputMode("update").foreachBatch(write_batch), table.state)
 
 
