@@ -9,7 +9,7 @@ from starmetrics.functions.sql import literal
 from starmetrics.healthcare.publishing import CLAIMS_SUMMARY
 from starmetrics.healthcare.star import PATIENTS, claims_view, healthcare_tables
 from starmetrics.operators.aggregates import union_all
-from starmetrics.operators.integrity import grain_profile
+from starmetrics.operators.grains import grain_profile
 
 # What somebody might already know about a patient whom they are looking for in the table.
 OUTSIDE_KNOWLEDGE: Mapping[str, Sequence[str]] = {

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starmetrics.functions.dates import months_apart_sql
 from starmetrics.functions.sql import literal
 from starmetrics.healthcare.star import claims_view
-from starmetrics.operators.estimates import seasonal_forecast
+from starmetrics.operators.forecasting import seasonal_forecast
 from starmetrics.operators.layouts import side_by_side
 from starmetrics.scratch import materialize
 

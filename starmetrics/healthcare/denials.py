@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmetrics.functions.sql import literal
 from starmetrics.healthcare.star import claims_view
-from starmetrics.operators.estimates import with_expected_rate
+from starmetrics.operators.rates import with_expected_rate
 from starmetrics.scratch import materialize
 
 # The facility is fitted last, so that it answers only for what its case mix does not explain.

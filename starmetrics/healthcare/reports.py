@@ -16,8 +16,8 @@ DEFAULT_SELECTIONS: Selections = {
 }
 
 PERCENTILES = (50, 90, 99)
-# An estimate's rank is off by at most one part in this many of the group's rows.
-PERCENTILE_ACCURACY = 2000
+# An estimate's rank is off by about one part in this many of the group's rows.
+PERCENTILE_ACCURACY = 10_000
 
 
 def claims_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,6 +88,15 @@ def parts_of(measures: Iterable[Measure]) -> list[Aggregate]:
     return list(dict.fromkeys(part for measure in measures for part in measure.parts))
 
 
+def split_parts(measures: Iterable[Measure]) -> tuple[list[Aggregate], list[Aggregate]]:
+    """The measures' mergeable parts and their distinct counts; any other aggregate cannot be accumulated."""
+    parts = parts_of(measures)
+    for part in parts:
+        if not (part.mergeable or part.distinct):
+            raise RequestError(f"{part.name!r} is a free SQL aggregate, which cannot be accumulated")
+    return [part for part in parts if part.mergeable], [part for part in parts if part.distinct]
+
+
 @dataclass(frozen=True)
 class Model:
     name: str

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from starmetrics.functions.dates import calendar_attributes_sql, month_start_sql
 from starmetrics.functions.sql import case_sql, literal, quoted
-from starmetrics.operators.aggregates import ID, SLOT, Aggregate, merge_partials, mergers, stack_ids, unstack_counts
+from starmetrics.operators.aggregates import ID, SLOT, Aggregate, merge_partials, mergers, unstack_counts
 from starmetrics.operators.spans import CHANGE, STEP, headcount_changes
-from starmetrics.plans.model import Measure, RequestError, parts_of
+from starmetrics.plans.model import Measure, RequestError, parts_of, split_parts
 from starmetrics.plans.view import MetricView
 from starmetrics.scratch import materialize
 
@@ -113,7 +113,7 @@ def trailing_months(
     monthly = materialize(dated.aggregate([*mergeable, _ROW_COUNT], [*keys, _MONTH]))
     partials = [monthly, _every_month(monthly, keys)]
     if counts:
-        spans = stacked_ids(dated, [*keys, _MONTH], counts).withColumn("_stop", F.add_months(_MONTH, months))
+        spans = dated.ids([*keys, _MONTH], counts).withColumn("_stop", F.add_months(_MONTH, months))
         changes = headcount_changes(spans, [*keys, SLOT], ID, _MONTH, "_stop").withColumnRenamed(STEP, _MONTH)
         in_range = changes.where(F.col(_MONTH) <= monthly.agg(F.max(_MONTH)).scalar())
         partials.append(unstack_counts(in_range, [*keys, _MONTH], counts, CHANGE))
@@ -140,7 +140,7 @@ def fiscal_year_to_date(
     mergeable, counts = split_parts(chosen)
     partials = [dated.aggregate([*mergeable, _ROW_COUNT], grain)]
     if counts:
-        ids = stacked_ids(dated, grain, counts)
+        ids = dated.ids(grain, counts)
         first_seen = ids.groupBy(*map(quoted, keys), "_year", SLOT, ID).agg(F.min(_MONTH).alias(_MONTH))
         partials.append(unstack_counts(first_seen, grain, counts, "1"))
 
@@ -177,20 +177,6 @@ def by_date_role(
     return _as_one_column(result, "date_role", list(months), "month")
 
 
-def split_parts(measures: Sequence[Measure]) -> tuple[list[Aggregate], list[Aggregate]]:
-    """The measures' mergeable parts and their distinct counts; any other aggregate cannot be accumulated."""
-    parts = parts_of(measures)
-    for part in parts:
-        if not (part.mergeable or part.distinct):
-            raise RequestError(f"{part.name!r} is a free SQL aggregate, which cannot be accumulated")
-    return [part for part in parts if part.mergeable], [part for part in parts if part.distinct]
-
-
-def stacked_ids(view: MetricView, keys: Sequence[str], counts: Sequence[Aggregate]) -> DataFrame:
-    """The view's ids behind the distinct counts, in the form of ``stack_ids``."""
-    return stack_ids(view.facts(keys, counts), keys, [count.over_own_column() for count in counts])
-
-
 def _as_one_column(result: DataFrame, label: str, periods: Sequence[str], name: str) -> DataFrame:
     """Replace the period columns of subtotals by the first of them that a row has."""
     others = [quoted(column) for column in result.columns if column not in (label, *periods)]

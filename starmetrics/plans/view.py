@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmetrics.functions.sql import literal, mentioned, names_in, quoted
-from starmetrics.operators.aggregates import Aggregate, aggregate
+from starmetrics.operators.aggregates import Aggregate, aggregate, stack_ids
 from starmetrics.operators.lookups import is_small, lookup, only_columns_in
 from starmetrics.operators.ranking import DIRECTIONS, SortOrder, sort_columns
 from starmetrics.operators.slicers import Selections, passes_sql
@@ -102,6 +102,10 @@ class MetricView:
         inputs = [f"{part.input_sql} AS {quoted(part.name)}" for part in parts]
         return self._rows(private, _inputs(parts)).selectExpr(*keys, *inputs)
 
+    def ids(self, by: Sequence[str], counts: Sequence[Aggregate]) -> DataFrame:
+        """The ids behind some distinct counts with their dimensions, in the form of ``stack_ids``."""
+        return stack_ids(self.facts(by, counts), self.keys(by), [count.over_own_column() for count in counts])
+
     def source_rows(self) -> DataFrame:
         """The source's own rows that pass the filters: the rows behind a figure."""
         columns = list(map(quoted, self.tables[self.model.source].columns))

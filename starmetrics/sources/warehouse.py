@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import re
 import uuid
@@ -90,7 +91,7 @@ class Warehouse:
     def store(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Create a table or replace it whole, whatever an earlier run left behind; return its rows."""
         writer = parquet_writer(rows, partition_by).option("path", str(self.path(name)))
-        writer.saveAsTable(self.qualified(name))
+        writer.saveAsTable(self._own_table(name))
         return self[name]
 
     def build(self, *stages: Mapping[str, DataFrame]) -> list[Outcome]:
@@ -117,7 +118,7 @@ class Warehouse:
 
     def register(self, name: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
         """Bring the catalog up to date with a table whose files were written by path."""
-        table = self.qualified(name)
+        table = self._own_table(name)
         columns = ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in schema)
         partitions = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""
         self.spark.sql(
@@ -130,6 +131,15 @@ class Warehouse:
         """Create or replace a view in the namespace."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} WITH SCHEMA COMPENSATION AS {query}")
 
+    def _own_table(self, name: str) -> str:
+        """The table's name in the catalog, provided that it does not stand for something kept elsewhere."""
+        table = self.qualified(name)
+        if self.spark.catalog.tableExists(table):
+            location = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {table} AS JSON").first()[0]).get("location")
+            if not location or str(SharedPath(self.spark, location)) != str(self.path(name)):
+                raise ValueError(f"{table} already exists outside {self.location}")
+        return table
+
     def _attempt(self, name: str, rows: DataFrame) -> Outcome:
         try:
             self.store(name, rows)

@@ -54,7 +54,7 @@ def empty_dir(spark, tmp_path_factory) -> str:
 
 @pytest.fixture
 def target(spark, tmp_path) -> Warehouse:
-    return Warehouse(spark, f"test_{uuid4().hex[:8]}", str(tmp_path / "warehouse"))
+    return Warehouse(spark, f"test_{uuid4().hex[:8]}", str(tmp_path / "the warehouse"))
 
 
 @pytest.fixture

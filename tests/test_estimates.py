@@ -15,7 +15,8 @@ from starmetrics.healthcare.publishing import claims_summary_view
 from starmetrics.healthcare.reports import approx_billed_percentiles
 from starmetrics.healthcare.rollups import PATIENT_SKETCHES, approx_unique_patients_rollup
 from starmetrics.jobs import expected_sql
-from starmetrics.operators.estimates import seasonal_forecast, with_expected_rate
+from starmetrics.operators.forecasting import seasonal_forecast
+from starmetrics.operators.rates import with_expected_rate
 from tests.awkward_tables import awkward_rows
 from tests.helpers import assert_rows, frame, run_sql, write_tables
 
@@ -122,11 +123,11 @@ def test_the_forecast_beats_the_baseline_on_the_held_out_year(spark, large_dir):
     assert forecast_error < 0.7 * baseline_error
 
 
-@pytest.mark.parametrize("freak_month", [None, 17])
-def test_a_forecast_recovers_season_and_each_series_own_trend(spark, freak_month):
+@pytest.mark.parametrize("freaks", [[], ["flat"], ["rising", "flat", None]])
+def test_a_forecast_recovers_season_and_each_series_own_trend_despite_a_freak_month(spark, freaks):
     def truth(series, step):
         trend = {"rising": 1000 + 10 * step, "flat": 500.0, None: 20.0}[series]
-        return trend * (1 + 0.2 * math.cos(step * math.pi / 6)) * (20 if step == freak_month else 1)
+        return trend * (1 + 0.2 * math.cos(step * math.pi / 6)) * (20 if step == 17 and series in freaks else 1)
 
     rows = [(name, step, truth(name, step), 100) for name in ("rising", "flat", None) for step in range(36)]
     history = frame(spark, "series string, step int, amount double, rows int", rows)

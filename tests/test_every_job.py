@@ -2,6 +2,7 @@
 
 import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
@@ -58,6 +59,11 @@ def test_a_job_is_right_distributed_and_pruned_when_no_table_is_small(
         assert_matches_sql(result, awkward_dir, expected_sql(JOBS[name]))
 
 
+def test_the_guide_describes_exactly_the_jobs_there_are():
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^\| `(\w+)` \|", guide, re.MULTILINE)) == sorted(JOBS)
+
+
 def test_only_estimates_and_free_requests_lack_sql():
     assert set(JOBS) - set(STATED) == {
         "approx_billed_percentiles",

@@ -42,6 +42,13 @@ def test_a_folder_with_other_files_is_never_taken_over(spark, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["fact_sales.parquet"]
 
 
+def test_a_table_of_the_same_name_in_another_location_is_left_alone(spark, target, tmp_path):
+    target.store("t", spark.range(3))
+    with pytest.raises(ValueError, match="already exists outside"):
+        Warehouse(spark, target.namespace, str(tmp_path / "elsewhere")).store("t", spark.range(1))
+    assert target["t"].count() == 3
+
+
 @pytest.mark.parametrize("name", ["../outside", "", "a b", "_hidden"])
 def test_a_table_name_cannot_leave_the_warehouse(spark, target, name):
     with pytest.raises(ValueError):
