@@ -75,9 +75,6 @@ class Request:
         """The view with this request's dimensions and filters."""
         return view.with_dimensions(**self.dimensions).where(self.where).slice(self.slice)
 
-    def answer(self, view: MetricView) -> DataFrame:
-        return self.narrow(view).query(self.measures, self.by, self.order_by)
-
 
 def all_tables(spark: SparkSession, data_dir: str, groups: Collection[str] = ()) -> Tables:
     """Both stars with their calendars, views and masks, and whatever else the folder holds."""

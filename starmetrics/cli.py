@@ -57,7 +57,8 @@ def _run(arguments: argparse.Namespace) -> None:
 
 def _query(arguments: argparse.Namespace) -> None:
     order = {term: direction or "asc" for term, _, direction in (key.partition(":") for key in arguments.order_by)}
-    _deliver(_view(arguments).where(arguments.where).query(arguments.measures, arguments.by, order), arguments)
+    view = _view(arguments).where(arguments.where)
+    _deliver(view.query(arguments.measures, arguments.by, order), arguments)
 
 
 def _describe(arguments: argparse.Namespace) -> None:

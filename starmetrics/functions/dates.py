@@ -29,6 +29,7 @@ def calendar_attributes_sql(day: str, fiscal_start_month: int = 1) -> dict[str,
         "week_of_year": f"weekofyear({day})",
         "quarter_label": f"concat('Q', quarter({day}), ' ', year({day}))",
         "month_year": f"concat(monthname({day}), ' ', year({day}))",
+        "fiscal_year_num": f"year({fiscal_day})",
         "fiscal_year": f"concat('FY', year({fiscal_day}))",
         "fiscal_quarter": f"concat('FQ', quarter({fiscal_day}))",
         "is_weekend": f"weekday({day}) >= 5",

@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmetrics.functions.sql import literal
 from starmetrics.healthcare.star import claims_view
@@ -25,4 +26,6 @@ def expected_denial_rates(spark: SparkSession, data_dir: str, cutoff: date = dat
     counts = {name: {"count": 1, "where": condition} for name, condition in conditions.items()}
     cells = materialize(claims_view(spark, data_dir).with_measures(**counts).query(list(counts), by=_FACTORS))
     rated = with_expected_rate(cells, _FACTORS, rows="training_rows", events="training_denials")
-    return rated.where("scored_rows > 0").select(*reversed(_FACTORS), "scored_rows", "denied_rows", "expected_rate")
+    # Rounding hides the order in which doubles were summed, so that every run gives the same rates.
+    rate = F.round("expected_rate", 9).alias("expected_rate")
+    return rated.where("scored_rows > 0").select(*reversed(_FACTORS), "scored_rows", "denied_rows", rate)

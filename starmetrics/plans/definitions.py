@@ -70,7 +70,7 @@ def extend_model(model: Model, dimensions: Iterable[Mapping] = (), measures: Ite
         _check_keys("a measure", entry, ["name"], [*_DESCRIPTION_KEYS, *_KINDS, "where", "type", "format"])
     by_name = {entry["name"].lower(): entry for entry in entries}
     try:
-        order = list(TopologicalSorter({name: _references(e) for name, e in by_name.items()}).static_order())
+        order = list(TopologicalSorter({name: _operands(e) for name, e in by_name.items()}).static_order())
     except CycleError as error:
         raise ModelError(f"measures are defined in a circle: {' -> '.join(error.args[1])}") from None
 
@@ -115,7 +115,7 @@ def _dimension(entry: Mapping) -> Dimension:
 def _measure(entry: Mapping, known: Mapping[str, Measure]) -> Measure:
     name, kind = entry["name"], _kind(entry)
     value, where = str(entry[kind]).strip(), entry.get("where")
-    operands = [known[reference] for reference in _references(entry)]
+    operands = [known[operand] for operand in _operands(entry)]
 
     if kind == "ratio":
         parts = parts_of(operands)
@@ -151,7 +151,7 @@ def _kind(entry: Mapping) -> str:
     return kinds[0]
 
 
-def _references(entry: Mapping) -> list[str]:
+def _operands(entry: Mapping) -> list[str]:
     """The names, in lower case, of the measures that a definition builds on."""
     if _kind(entry) != "ratio":
         return [_called(call) for call in _MEASURE_CALL.finditer(str(entry.get("expr", "")))]

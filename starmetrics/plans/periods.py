@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starmetrics.functions.dates import calendar_attributes_sql, month_start_sql
 from starmetrics.functions.sql import case_sql, literal, quoted
-from starmetrics.operators.aggregates import ID, SLOT, Aggregate, merge_partials, mergers, unstack_counts
+from starmetrics.operators.aggregates import ID, SLOT, merge_partials, mergers, unstack_counts
 from starmetrics.operators.spans import CHANGE, STEP, headcount_changes
 from starmetrics.plans.model import Measure, RequestError, parts_of, split_parts
 from starmetrics.plans.view import MetricView
@@ -19,7 +19,6 @@ COMPARISON_SPANS = {"current": 0, "prior_month": 1, "prior_year": 12}
 GRAINS = ("year", "quarter", "month", "day")
 
 _MONTH = "_month"
-_ROW_COUNT = Aggregate("_rows", "count", "1")
 
 
 def reporting_period(facts: DataFrame, day: str, as_of: date | None = None) -> DataFrame:
@@ -46,8 +45,8 @@ def month_to_date(
     view: MetricView, day: str, as_of: date | None, measures: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
     """The measures from the first of the month to ``as_of``, and over the same ``span`` in earlier months."""
-    day = quoted(view.keys([day])[0])
-    ends = {span: f"add_months({_date_sql(as_of)}, {-back})" for span, back in COMPARISON_SPANS.items()}
+    day = _day_sql(view, day)
+    ends = {span: f"add_months({_anchor_sql(as_of)}, {-back})" for span, back in COMPARISON_SPANS.items()}
     covers = {span: f"{day} BETWEEN trunc({end}, 'month') AND {end}" for span, end in ends.items()}
     spans = view.where(" OR ".join(covers.values())).with_dimensions(
         span=case_sql((covers[span], literal(span)) for span in ends),
@@ -65,8 +64,8 @@ def run_rate(
     ``measures`` maps a short name to a measure, giving the columns ``mtd_<name>`` and ``projected_<name>``.
     """
     chosen = _additive(view, list(measures.values()))
-    anchor = _date_sql(as_of)
-    so_far = view.where(f"{quoted(view.keys([day])[0])} BETWEEN trunc({anchor}, 'month') AND {anchor}")
+    anchor = _anchor_sql(as_of)
+    so_far = view.where(f"{_day_sql(view, day)} BETWEEN trunc({anchor}, 'month') AND {anchor}")
     columns = {name: quoted(measure.name) for name, measure in zip(measures, chosen)}
     to_month_end = f"* day(last_day({anchor})) / CAST(day({anchor}) AS DECIMAL(2))"
     return so_far.query(list(measures.values()), by).selectExpr(
@@ -110,7 +109,7 @@ def trailing_months(
         raise RequestError("a trailing span needs at least one month")
     chosen, keys, dated = view.model.measures_named(measures), view.keys(by), _by_month(view, day)
     mergeable, counts = split_parts(chosen)
-    monthly = materialize(dated.aggregate([*mergeable, _ROW_COUNT], [*keys, _MONTH]))
+    monthly = materialize(dated.aggregate(mergeable, [*keys, _MONTH]))
     partials = [monthly, _every_month(monthly, keys)]
     if counts:
         spans = dated.ids([*keys, _MONTH], counts).withColumn("_stop", F.add_months(_MONTH, months))
@@ -134,11 +133,11 @@ def fiscal_year_to_date(
     Distinct counts are exact: an id is credited to the first month of the year that it is seen in.
     """
     chosen, keys = view.model.measures_named(measures), view.keys(by)
-    fiscal_year = calendar_attributes_sql(_MONTH, start_month)["fiscal_year"]
-    dated = _by_month(view, day).with_dimensions(_year=fiscal_year)
+    calendar = calendar_attributes_sql(_MONTH, start_month)
+    dated = _by_month(view, day).with_dimensions(_year=calendar["fiscal_year_num"])
     grain = [*keys, "_year", _MONTH]
     mergeable, counts = split_parts(chosen)
-    partials = [dated.aggregate([*mergeable, _ROW_COUNT], grain)]
+    partials = [dated.aggregate(mergeable, grain)]
     if counts:
         ids = dated.ids(grain, counts)
         first_seen = ids.groupBy(*map(quoted, keys), "_year", SLOT, ID).agg(F.min(_MONTH).alias(_MONTH))
@@ -147,7 +146,8 @@ def fiscal_year_to_date(
     parts = [part.as_count() for part in parts_of(chosen)]
     series = merge_partials(partials, grain, parts)
     totals = [each.sql(over=_window_sql([*keys, "_year"])) for each in mergers(series, parts)]
-    return _finish(series, [*map(quoted, keys), f"{_MONTH} AS month", "_year AS fiscal_year"], totals, chosen)
+    labels = [*map(quoted, keys), f"{_MONTH} AS month", f"{calendar['fiscal_year']} AS fiscal_year"]
+    return _finish(series, labels, totals, chosen)
 
 
 def by_time_grain(
@@ -156,7 +156,7 @@ def by_time_grain(
     """The measures per ``grain`` and ``period_start``, for any of year, quarter, month and day at once."""
     if not grains or not set(grains) <= set(GRAINS):
         raise RequestError(f"time grains must be among: {', '.join(GRAINS)}")
-    day = quoted(view.keys([day])[0])
+    day = _day_sql(view, day)
     starts, levels = {}, {}
     for grain in (grain for grain in GRAINS if grain in grains):
         starts[f"_{grain}"] = day if grain == "day" else f"trunc({day}, '{grain}')"
@@ -184,7 +184,7 @@ def _as_one_column(result: DataFrame, label: str, periods: Sequence[str], name:
 
 
 def _by_month(view: MetricView, day: str) -> MetricView:
-    day = quoted(view.keys([day])[0])
+    day = _day_sql(view, day)
     return view.where(f"{day} IS NOT NULL").with_dimensions(**{_MONTH: month_start_sql(day)})
 
 
@@ -201,6 +201,7 @@ def _window_sql(keys: Sequence[str]) -> str:
 
 
 def _finish(series: DataFrame, labels: list[str], totals: list[str], measures: Sequence[Measure]) -> DataFrame:
+    """The labels, and the measures computed from their parts' windowed totals."""
     result = series.selectExpr(*labels, *totals)
     kept = map(quoted, result.columns[: len(labels)])
     return result.select(*kept, *[measure.column() for measure in measures])
@@ -214,5 +215,10 @@ def _additive(view: MetricView, terms: Sequence[str]) -> list[Measure]:
     return measures
 
 
-def _date_sql(day: date | None) -> str:
-    return f"CAST({literal(day)} AS DATE)"
+def _day_sql(view: MetricView, term: str) -> str:
+    (name,) = view.keys([term])
+    return quoted(name)
+
+
+def _anchor_sql(as_of: date | None) -> str:
+    return f"CAST({literal(as_of)} AS DATE)"

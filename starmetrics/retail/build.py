@@ -56,7 +56,9 @@ def build_retail_star(tables: Tables, target: Warehouse, as_of: date) -> dict[st
     routed = route_orders(orders, tables[CUSTOMERS.name], tables[REPS.name])
     star = {table.name: tables.as_stored(table.name) for table in (CUSTOMERS, PRODUCTS, REPS, TICKETS)}
     star["dim_dates"] = tables[CALENDAR.name]
-    star[ORDERS.name] = price_orders(routed, tables[PRODUCTS.name]).select(*orders.columns)
+    priced = price_orders(routed, tables[PRODUCTS.name]).select(*orders.columns)
+    # A shuffled customer lookup scatters the dates; in order again, they let later date filters skip pages.
+    star[ORDERS.name] = priced.sortWithinPartitions("order_date")
     target.build(star)
 
     counts = dict(row_counts({name: target[name] for name in star}).collect())

@@ -1,6 +1,6 @@
 """Keeping the stored sales summary current load by load, instead of refreshing it whole."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 from typing import NamedTuple
 
@@ -17,24 +17,33 @@ from starmetrics.sources.warehouse import Warehouse
 
 # The values of ``loaded_at`` at which one load ends and the next begins.
 LOAD_CUTOFFS = (datetime(2025, 7, 1), datetime(2025, 12, 1))
+
 _TIME_IN_NAMES = "%Y%m%dT%H%M%S%f"
+_FILE_TIME = "unix_micros(_metadata.file_modification_time)"
 
 
 class _Load(NamedTuple):
-    """The orders loaded from ``start`` up to, but not including, ``stop``."""
+    """A range of ``loaded_at``, and the range of modification times of the files that hold its orders."""
 
     number: int
-    start: datetime
-    stop: datetime
+    first: datetime
+    last: datetime
+    oldest_file: int
+    newest_file: int
 
     @property
     def name(self) -> str:
-        return f"load_{self.number}_before_{self.stop:{_TIME_IN_NAMES}}"
+        return f"load_{self.number}_through_{self.last:{_TIME_IN_NAMES}}"
 
     @staticmethod
-    def stop_of(name: str) -> datetime:
+    def last_of(name: str) -> datetime:
         return datetime.strptime(name.rpartition("_")[2], _TIME_IN_NAMES)
 
+    def of(self, orders: DataFrame) -> DataFrame:
+        """The load's orders. Spark skips no Parquet data by a zoneless timestamp, but it does skip files."""
+        in_files = orders.where(f"{_FILE_TIME} BETWEEN {self.oldest_file} AND {self.newest_file}")
+        return in_files.where(f"loaded_at BETWEEN {literal(self.first)} AND {literal(self.last)}")
+
 
 def sales_summary_incremental_refresh(
     spark: SparkSession, data_dir: str, target: Warehouse | None = None, cutoffs: Sequence[datetime] = LOAD_CUTOFFS
@@ -50,10 +59,9 @@ def sales_summary_incremental_refresh(
     schema = summary.with_parts(enriched(orders.where("FALSE"), tables)).schema
     table = MergedTable(target, summary.name, schema, summary.keys, Partitioning.by_period("order_date", "quarter"))
 
-    (newest,) = orders.agg(F.max("loaded_at")).first()
-    for load in _pending_loads(table.applied_batches(), cutoffs, newest):
-        arrived = orders.where(f"loaded_at >= {literal(load.start)} AND loaded_at < {literal(load.stop)}")
-        table.merge(load.name, _summary_of_load(load.number).with_parts(enriched(arrived, tables)), summary.fold)
+    for load in _pending_loads(orders, table.applied_batches(), cutoffs):
+        changes = _summary_of_load(load.number).with_parts(enriched(load.of(orders), tables))
+        table.merge(load.name, changes, summary.fold)
     return table.read()
 
 
@@ -62,13 +70,10 @@ def _summary_of_load(number: int) -> Summary:
     return Summary("sales_summary_by_load", model, (*SALES_SUMMARY.measures, "last_load"), SALES_SUMMARY.by)
 
 
-def _pending_loads(applied: Sequence[str], cutoffs: Sequence[datetime], newest: datetime | None) -> Iterator[_Load]:
-    """The stretches of ``loaded_at`` from the end of the applied loads through the newest order."""
-    if newest is None:
-        return
-    start = max(map(_Load.stop_of, applied), default=datetime.min)
-    for number, cutoff in enumerate([*sorted(cutoffs), datetime.max], start=1):
-        stop = min(cutoff, newest + datetime.resolution)
-        if start < stop:
-            yield _Load(number, start, stop)
-            start = stop
+def _pending_loads(orders: DataFrame, applied: Sequence[str], cutoffs: Sequence[datetime]) -> list[_Load]:
+    """The loads after the applied ones, in order, from one pass over ``loaded_at`` alone."""
+    if applied:
+        orders = orders.where(f"loaded_at > {literal(max(map(_Load.last_of, applied)))}")
+    number = " + ".join(["1", *(f"int(loaded_at >= {literal(cutoff)})" for cutoff in cutoffs)])
+    ranges = [F.expr(f"{end}({time})") for time in ("loaded_at", _FILE_TIME) for end in ("min", "max")]
+    return sorted(_Load(*row) for row in orders.groupBy(F.expr(f"{number} AS number")).agg(*ranges).collect())

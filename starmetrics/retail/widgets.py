@@ -49,6 +49,7 @@ def ticket_dataset(tables: Frames) -> DataFrame:
 
 
 def executive_cards(sales: DataFrame) -> DataFrame:
+    """Revenue, profit, orders and margin. As written, the margin is the sum of the rows' margins."""
     return _sales_view(sales).query([*_CARDS, "margin_as_written", "margin_governed"])
 
 
@@ -87,6 +88,7 @@ def rep_matrix(sales: DataFrame) -> DataFrame:
 
 
 def region_scatter(sales: DataFrame) -> DataFrame:
+    """Orders, revenue and order value per region. As written, the last is an unweighted mean over rows."""
     view = _sales_view(sales).with_measures(
         avg_order_value_as_written={"mean": "CAST(total_revenue AS DOUBLE) / order_count"},
         avg_order_value_governed={"ratio": ["total_revenue", "order_count"]},
@@ -96,6 +98,7 @@ def region_scatter(sales: DataFrame) -> DataFrame:
 
 
 def support_cards(support: DataFrame) -> DataFrame:
+    """Open tickets, satisfaction and hours. As written, the first counts rows and the others sum means."""
     cards = {
         "open_tickets_as_written": {"count": "open_tickets"},
         "open_tickets_governed": {"expr": "MEASURE(open_tickets)"},

@@ -69,7 +69,8 @@ class Tables:
     """The relations over one folder, as a caller who belongs to ``groups`` sees them.
 
     Table ``name`` is the file or folder ``<folder>/<name>.parquet``. A name without a declaration is
-    read with the schema of its files, or from the session's catalog if it holds a dot.
+    read with the schema of its files, or from the session's catalog if it holds a dot. A table's files
+    are listed on first use, so all requests through one ``Tables`` see the same data.
     """
 
     def __init__(
@@ -84,11 +85,12 @@ class Tables:
         self.groups = groups
         self._relations = {relation.name: relation for relation in relations}
         self._casts_to_declared_types = False
+        self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name in self._relations:
-            return self._relations[name].frame(self)
-        return self.spark.table(name) if "." in name else self.spark.read.parquet(self.path(name))
+        if name not in self._opened:
+            self._opened[name] = self._open(name)
+        return self._opened[name]
 
     def sql(self, name: str) -> str:
         """What a FROM clause says to read the same rows as ``self[name]``."""
@@ -110,6 +112,7 @@ class Tables:
         """The same tables, but a stored column that is wider than declared is cast instead of refused."""
         lenient = copy(self)
         lenient._casts_to_declared_types = True
+        lenient._opened = {}
         return lenient
 
     def stream(self, name: str, max_files: int | None = None) -> DataFrame:
@@ -129,6 +132,11 @@ class Tables:
         stored = [relation for relation in self._relations.values() if isinstance(relation, Table)]
         return any(table.policy.exempts(self.groups) for table in stored if table.policy)
 
+    def _open(self, name: str) -> DataFrame:
+        if name in self._relations:
+            return self._relations[name].frame(self)
+        return self.spark.table(name) if "." in name else self.spark.read.parquet(self.path(name))
+
     def _table(self, name: str) -> Table:
         table = self._relations.get(name)
         if not isinstance(table, Table):

@@ -16,7 +16,7 @@ from starmetrics.sources.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class DetailView:
-    """The fact rows that pass ``where`` and whose every lookup has their key, with attributes of those.
+    """A fact with attributes of its lookups. A row stays if it passes ``where`` and every lookup finds it.
 
     ``lookups`` maps each table to the key it shares with the fact. List the large ones first, so that
     their shuffles carry the fewest columns.

@@ -85,6 +85,17 @@ def test_a_lookup_can_go_through_another_and_a_dimension_can_build_on_another(vi
     assert_rows(view.slice({"country": "North"}).query(["visits"], ["decade"]), [(2010, 1), (2020, 2)])
 
 
+def test_one_table_can_be_looked_up_in_two_roles(view):
+    joins = [
+        {"name": "here", "source": "shops", "using": ["shop_id"]},
+        {"name": "next_door", "source": "shops", "on": "source.shop_id + 1 = next_door.shop_id"},
+    ]
+    dimensions = [{"name": role["name"], "expr": f"{role['name']}.kind"} for role in joins]
+    model = define_model({"source": "visits", "joins": joins, "dimensions": dimensions})
+    pairs = MetricView(model, view.tables).query([], ["here", "next_door"])
+    assert_rows(pairs, [("kiosk", "hall"), ("hall", None), (None, None)])
+
+
 def test_a_dimension_may_be_named_like_a_function_or_unit(view):
     condition = "year = year(day - INTERVAL 1 YEAR) + 1 AND extract(year FROM day) > 2020"
     assert_rows(view.where(condition).query(["visits"]), [(2,)])

@@ -72,7 +72,7 @@ def test_an_incremental_refresh_goes_on_from_the_first_unfinished_load(spark, aw
     with stop_at(MergedTable, "_stage", after=True), pytest.raises(Stopped):
         refresh(spark, awkward_dir, target)
     ledger = target.state_path(table) / "applied"
-    assert ledger.children() == ["load_1_before_20250701T000000000000"]
+    assert ledger.children() == ["load_1_through_20250630T235959999999"]
 
     assert_matches_sql(refresh(spark, awkward_dir, restarted(target)), awkward_dir, expected_sql(refresh))
     assert [name[:6] for name in ledger.children()] == ["load_1", "load_2", "load_3"]
@@ -91,6 +91,12 @@ def test_each_incremental_refresh_takes_up_the_orders_that_arrived_since(spark,
         assert_matches_sql(refresh(spark, str(folder), target), folder, expected_sql(refresh))
 
 
+def test_without_cutoffs_all_orders_are_one_load(spark, awkward_dir):
+    summary = sales_summary_incremental_refresh(spark, awkward_dir, cutoffs=[])
+    only_load = summary.where("last_load = 1").drop("last_load")
+    assert_matches_sql(only_load, awkward_dir, expected_sql(sales_summary_snapshot))
+
+
 def test_the_refreshed_widgets_equal_the_same_widgets_on_their_own(spark, awkward_dir, target):
     dashboard.dashboard_refresh(spark, awkward_dir, target)
     alone = {

@@ -92,7 +92,7 @@ def test_any_summary_can_be_kept_live_by_a_running_stream(spark, tmp_path, targe
         for delivery in rows[:30], rows[30:]:
             add_file(folder, TICKETS, delivery)
             query.processAllAvailable()
-            assert_rows(live.read(), summary.frame(tables))
+            assert_rows(live.read(), summary.frame(retail_tables(spark, str(folder))))
     finally:
         query.stop()
     assert spark.conf.getAll == settings
