@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from starmetrics import Summary, define_model
-from starmetrics.healthcare.intake import QUARANTINE, claim_intake_stream
+from starmetrics.healthcare.intake import LATEST_CLAIMS, QUARANTINE, claim_intake_stream
 from starmetrics.healthcare.star import CLAIMS, SUBMISSIONS
 from starmetrics.healthcare.streams import claims_metrics_stream
 from starmetrics.jobs import expected_sql
@@ -18,7 +18,7 @@ from starmetrics.sources.merging import MergedTable, Partitioning
 from starmetrics.streaming.live import LiveSummary
 from starmetrics.streaming.sinks import Pace
 from tests.awkward_tables import awkward_rows
-from tests.helpers import add_file, assert_matches_sql, assert_rows, restarted, stop_at, write_tables
+from tests.helpers import add_file, assert_matches_sql, assert_rows, data_files, restarted, stop_at, write_tables
 
 FILE_BY_FILE = Pace(max_files=1)
 
@@ -72,6 +72,12 @@ def test_invalid_submissions_are_quarantined_once_with_their_reason(spark, tmp_p
     assert_rows(reasons, [("unknown procedure",), ("missing procedure",), ("missing charge",)])
 
 
+def test_a_stream_writes_one_file_for_each_small_partition(spark, awkward_dir, target):
+    claim_intake_stream(spark, awkward_dir, target)
+    files = data_files(target, LATEST_CLAIMS)
+    assert len(files) == len({path.parent for path in files}) > 1
+
+
 def test_any_summary_can_be_kept_live_by_a_running_stream(spark, tmp_path, target):
     measures = [
         {"name": "mean_score", "mean": "csat_score"},
