@@ -9,6 +9,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from starmetrics.functions.sql import literal, quoted
 from starmetrics.healthcare import star as healthcare
@@ -67,8 +68,9 @@ class Request:
                 raise RequestError(f"a request has no key {key!r}")
             if not isinstance(value, expected := type(getattr(blank, key))):
                 raise RequestError(f"{key!r} must be a {expected.__name__}")
-            if not all(isinstance(item, str) for item in value):
-                raise RequestError(f"{key!r} must name its fields in text")
+            texts = [*value, *value.values()] if key in ("dimensions", "order_by") else value
+            if not all(isinstance(text, str) for text in texts):
+                raise RequestError(f"{key!r} must hold text")
         return cls(**entry)
 
     def narrow(self, view: MetricView) -> MetricView:
@@ -118,6 +120,9 @@ def _as_long_table(name: str, request: Request, view: MetricView) -> DataFrame:
     order = view.sort_order(request.order_by, [*request.by, *request.measures])
     result = view.query(request.measures, request.by)
     keys, measures = result.columns[: len(request.by)], result.columns[len(request.by) :]
+    for measure in measures:
+        if not isinstance(result.schema[measure].dataType, NumericType):
+            raise RequestError(f"{measure!r} is not a number, so it has no place in the table of answers")
     if order:
         result = with_position(materialize(result), order, "_position")
 

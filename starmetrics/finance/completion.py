@@ -48,6 +48,7 @@ def final_billed_estimate(
         .withColumn("age_months", F.expr(months_apart_sql("claim_month", "open_month")) - 1)
         .where("greatest(lag_months, 0) <= age_months")
     )
+    # Each mature month is replayed at every younger age, to see how far it had come by then.
     reached = F.sum(F.expr("if(lag_months <= age_months, posted_billed, 0)"))
     shares = (
         closed.where(F.col("age_months") >= mature_after)

@@ -8,12 +8,19 @@ from pyspark.sql import functions as F
 from starmetrics.functions.keys import cyclic_choice, cyclic_date, key_remainder, weighted_choice
 from starmetrics.healthcare.star import PATIENTS, SUBMISSIONS, healthcare_tables
 
-# The three parts of a stand-in social security number: (digits, multiplier of the key).
-SSN_PARTS = ((3, 7), (2, 13), (4, 31))
+# The three parts of a stand-in social security number: (multiplier of the key, smallest value, values).
+SSN_PARTS = ((7, 100, 900), (13, 10, 90), (31, 1000, 9000))
 
-# Shares in percent.
+# Stand-in dates: (first day, days in the cycle, days from one key to the next).
+BIRTH_DATES = (date(1930, 1, 1), 28000, 397)
+ENROLLMENT_DATES = (date(2020, 1, 1), 1400, 53)
+CLAIM_DATES = (date(2022, 1, 1), 1461, 3)
+
+# Shares in percent, and the multipliers that scatter them over the keys.
 STATUS_WEIGHTS = {"Paid": 70, "Denied": 12, "Pending": 10, "Under Review": 5, "Appealed": 3}
+STATUS_MULTIPLIER = 7
 READMISSION_WEIGHTS = {True: 5, False: 95}
+READMISSION_MULTIPLIER = 41
 
 PROVIDER_SLOTS = 15
 PROCEDURE_SLOTS = 25
@@ -21,10 +28,9 @@ PROCEDURE_SLOTS = 25
 
 def stand_in_ssn(key: Column) -> Column:
     """A number of 3-2-4 digits. It repeats every 9,000 keys, so nothing should join on it."""
-    parts = []
-    for digits, multiplier in SSN_PARTS:
-        smallest = 10 ** (digits - 1)
-        parts.append(smallest + key_remainder(key, 9 * smallest, multiplier, offset=smallest))
+    parts = [
+        smallest + key_remainder(key, values, multiplier, offset=smallest) for multiplier, smallest, values in SSN_PARTS
+    ]
     return F.concat_ws("-", *parts)
 
 
@@ -35,8 +41,8 @@ def with_stand_in_identity(patients: DataFrame) -> DataFrame:
         {
             "patient_name": F.concat(F.lit("Patient "), key),
             "ssn": stand_in_ssn(key),
-            "dob": cyclic_date(key, date(1930, 1, 1), days=28000, multiplier=397),
-            "enrollment_date": cyclic_date(key, date(2020, 1, 1), days=1400, multiplier=53),
+            "dob": cyclic_date(key, *BIRTH_DATES),
+            "enrollment_date": cyclic_date(key, *ENROLLMENT_DATES),
         }
     )
 
@@ -46,11 +52,11 @@ def with_stand_in_attributes(claims: DataFrame) -> DataFrame:
     key = F.col("claim_id")
     return claims.withColumns(
         {
-            "claim_status": weighted_choice(key, STATUS_WEIGHTS, multiplier=7),
-            "is_readmission": weighted_choice(key, READMISSION_WEIGHTS, multiplier=41),
+            "claim_status": weighted_choice(key, STATUS_WEIGHTS, STATUS_MULTIPLIER),
+            "is_readmission": weighted_choice(key, READMISSION_WEIGHTS, READMISSION_MULTIPLIER),
             "provider_slot": cyclic_choice(key, range(1, PROVIDER_SLOTS + 1)),
             "procedure_slot": cyclic_choice(key, range(1, PROCEDURE_SLOTS + 1)),
-            "claim_date": cyclic_date(key, date(2022, 1, 1), days=1461, multiplier=3),
+            "claim_date": cyclic_date(key, *CLAIM_DATES),
         }
     )
 

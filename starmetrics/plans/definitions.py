@@ -26,7 +26,7 @@ from starmetrics.functions.sql import quoted
 from starmetrics.operators.aggregates import Aggregate
 from starmetrics.plans.model import Dimension, Join, Measure, Model, ModelError, parts_of
 
-_MODEL_KEYS = ("version", "name", "comment", "joins", "dimensions", "measures_from", "measures")
+_MODEL_KEYS = ("version", "name", "comment", "joins", "dimensions", "measures")
 _DESCRIPTION_KEYS = ("display_name", "comment", "synonyms")
 _PLAIN_KINDS = ("sum", "count", "min", "max", "count_distinct")
 _ROW_KINDS = (*_PLAIN_KINDS, "mean", "approx_distinct")
@@ -46,14 +46,14 @@ def load_model(path: str | Traversable) -> Model:
     path = Path(path) if isinstance(path, str) else path
     definition = {"name": Path(path.name).stem, **read_yaml(path, dict)}
     if "measures_from" in definition:
-        shared = read_yaml(path.parent / definition.pop("measures_from"), dict)
+        shared = read_yaml(path.parent / str(definition.pop("measures_from")), dict)
         definition["measures"] = [*_listed(shared, "measures"), *_listed(definition, "measures")]
     return define_model(definition)
 
 
 def define_model(definition: Mapping) -> Model:
     """The model that a mapping defines. Raises ``ModelError`` for anything malformed or unknown."""
-    _check_keys("a model", definition, ["source"], set(_MODEL_KEYS) - {"measures_from"})
+    _check_keys("a model", definition, ["source"], _MODEL_KEYS)
     model = Model(
         name=definition.get("name", definition["source"]),
         source=definition["source"],
@@ -69,8 +69,9 @@ def extend_model(model: Model, dimensions: Iterable[Mapping] = (), measures: Ite
     for entry in entries:
         _check_keys("a measure", entry, ["name"], [*_DESCRIPTION_KEYS, *_KINDS, "where", "type", "format"])
     by_name = {entry["name"].lower(): entry for entry in entries}
+    operands = {name: _operands(entry) for name, entry in by_name.items()}
     try:
-        order = list(TopologicalSorter({name: _operands(e) for name, e in by_name.items()}).static_order())
+        order = list(TopologicalSorter(operands).static_order())
     except CycleError as error:
         raise ModelError(f"measures are defined in a circle: {' -> '.join(error.args[1])}") from None
 
@@ -104,7 +105,7 @@ def _join(entry: Mapping) -> Join:
     using, on = _listed(entry, "using"), entry.get("on", entry.get(True, ""))
     if bool(using) == bool(on):
         raise ModelError(f"join {entry['name']!r} needs either 'using' or 'on'")
-    return Join(entry["name"], entry["source"], tuple(using), on)
+    return Join(entry["name"], entry["source"], tuple(map(str, using)), str(on or ""))
 
 
 def _dimension(entry: Mapping) -> Dimension:

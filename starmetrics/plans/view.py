@@ -42,7 +42,11 @@ class MetricView:
 
     def slice(self, selections: Selections) -> MetricView:
         """Count only the rows that hold one of the chosen values in each dimension that has any."""
-        return self.where(passes_sql(dict(zip(self.keys(selections), selections.values()))))
+        by_name = dict(zip(self.keys(selections), selections.values()))
+        try:
+            return self.where(passes_sql(by_name))
+        except TypeError as error:
+            raise RequestError(f"a selection must hold plain values: {error}") from None
 
     def with_dimensions(self, **expressions: str) -> MetricView:
         """Add dimensions that are SQL expressions over other dimensions."""

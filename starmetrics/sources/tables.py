@@ -60,17 +60,21 @@ class Table:
         return rows.distinct() if self.has_copies else rows
 
     def sql(self, tables: Tables) -> str:
-        columns = ", ".join(self.policy.columns_sql(self.columns, tables.groups)) if self.policy else "*"
-        select = "SELECT DISTINCT" if self.has_copies else "SELECT"
-        return f"{select} {columns} FROM parquet.{quoted(tables.path(self.name))}"
+        return self.governed_sql(f"parquet.{quoted(tables.path(self.name))}", tables.groups)
+
+    def governed_sql(self, stored: str, groups: Collection[str]) -> str:
+        """The same as ``governed``, as a query over what a FROM clause calls ``stored``."""
+        columns = ", ".join(self.policy.columns_sql(self.columns, groups)) if self.policy else "*"
+        return f"{'SELECT DISTINCT' if self.has_copies else 'SELECT'} {columns} FROM {stored}"
 
 
 class Tables:
     """The relations over one folder, as a caller who belongs to ``groups`` sees them.
 
-    Table ``name`` is the file or folder ``<folder>/<name>.parquet``. A name without a declaration is
-    read with the schema of its files, or from the session's catalog if it holds a dot. A table's files
-    are listed on first use, so all requests through one ``Tables`` see the same data.
+    Table ``name`` is the file or folder ``<folder>/<name>.parquet``, read with the schema of its files if
+    it has no declaration. A name like ``namespace.name`` is read from the session's catalog instead, under
+    the rules declared for ``name``. A table's files are listed on first use, so all requests through one
+    ``Tables`` see the same data.
     """
 
     def __init__(
@@ -96,7 +100,9 @@ class Tables:
         """What a FROM clause says to read the same rows as ``self[name]``."""
         if name in self._relations:
             return f"({self._relations[name].sql(self)})"
-        return name if "." in name else f"parquet.{quoted(self.path(name))}"
+        if "." in name:
+            return f"({self._rules_for(name).governed_sql(name, self.groups)})"
+        return f"parquet.{quoted(self.path(name))}"
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
@@ -135,7 +141,13 @@ class Tables:
     def _open(self, name: str) -> DataFrame:
         if name in self._relations:
             return self._relations[name].frame(self)
-        return self.spark.table(name) if "." in name else self.spark.read.parquet(self.path(name))
+        if "." in name:
+            return self._rules_for(name).governed(self.spark.table(name), self.groups)
+        return self.spark.read.parquet(self.path(name))
+
+    def _rules_for(self, catalog_name: str) -> Table:
+        declared = self._relations.get(catalog_name.rpartition(".")[2].strip("` ").lower())
+        return declared if isinstance(declared, Table) else Table(catalog_name, {})
 
     def _table(self, name: str) -> Table:
         table = self._relations.get(name)

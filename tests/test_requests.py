@@ -56,11 +56,15 @@ def test_the_standing_requests_are_all_answered(spark, request, tables):
 def test_invalid_requests_are_refused_without_stopping_the_others(spark, sample_dir, tmp_path):
     (tmp_path / "unfit.yaml").write_text("source: fact_sales\nmeasures: [{name: m, sum: no_such_column}]")
     (tmp_path / "sourceless.yaml").write_text("source: no_such_table\nmeasures: [{name: m, count: 1}]")
+    (tmp_path / "dated.yaml").write_text("source: fact_sales\nmeasures: [{name: m, max: order_date}]")
     refused = {
         "names no field": {"model": "sales", "measures": ["turnover"]},
         "is a measure": {"model": "sales", "by": ["total_revenue"]},
         "not a valid expression": {"model": "claims", "measures": ["claims"], "where": "ssn LIKE '9%'"},
         "must be a list": {"model": "sales", "measures": "order_count"},
+        "must hold text": {"model": "sales", "by": ["rep_id"], "order_by": {"rep_id": ["desc"]}},
+        "plain values": {"model": "sales", "by": ["rep_id"], "slice": {"rep_id": {"above": 3}}},
+        "is not a number": {"model": "dated.yaml", "measures": ["m"]},
         "has no key 'limit'": {"model": "sales", "limit": 3},
         "must be a mapping": "sales",
         "neither a file": {"model": "nowhere"},

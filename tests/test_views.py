@@ -75,6 +75,16 @@ def test_masks_carry_through_a_view_and_its_filters(spark, clinic):
     assert_rows(spark.sql(probe), [("Ode Pim",)])
 
 
+def test_a_copy_of_the_patients_in_the_catalog_is_masked_too(spark, clinic, target):
+    tables = healthcare.healthcare_tables(spark, clinic)
+    target.store("dim_patients", tables.as_stored("dim_patients"))
+    target.store("undeclared", spark.range(2))
+    name = target.qualified("DIM_PATIENTS")
+    for patients in tables[name], spark.sql(f"SELECT * FROM {tables.sql(name)}"):
+        assert patients.first().patient_name == "O**** Pim"
+    assert tables[target.qualified("undeclared")].count() == 2
+
+
 def test_clear_values_are_never_published_for_others(spark, clinic, target):
     with pytest.raises(PermissionError):
         claims_detail_view(spark, clinic, target, groups=["admins"])
