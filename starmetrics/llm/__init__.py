@@ -1,8 +1,8 @@
 """Preparing text corpora for language-model training: extraction, filtering, deduplication and tokenising."""
 
-import sys
-
 from pyspark import cloudpickle
 
+import starmetrics
+
 # Tasks carry the code that they run, so executors need the third-party libraries but not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(starmetrics)

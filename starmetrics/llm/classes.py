@@ -3,7 +3,7 @@
 import math
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmetrics.operators.components import connected_components
@@ -31,9 +31,16 @@ class DisjointSets:
         return smallest[self._roots]
 
 
-def shard_of(key: Column, rows: int, shard_size: int) -> Column:
-    """Deal hashed keys into shards that are half full on average, so that only a hot key overfills one."""
-    return F.pmod(key, F.lit(max(1, math.ceil(2 * rows / shard_size))))
+def in_bounded_shards(entries: DataFrame, size: int) -> DataFrame:
+    """Give each ``node`` in a ``bucket`` its ``shard``, the shard's number of ``pieces``, and its own ``piece``.
+
+    A bucket lies in one shard, and a piece has about ``size`` entries at most. Shards are half full on
+    average, so only one with a hot bucket is cut. The entries are read three times, and should be stored.
+    """
+    entries = entries.withColumn("shard", F.pmod("bucket", F.lit(max(1, math.ceil(2 * entries.count() / size)))))
+    sizes = entries.groupBy("shard").agg(F.ceil(F.count("*") / size).alias("pieces"))
+    entries = lookup(entries, materialize(sizes.where("pieces > 1")), ["shard"], "left").fillna({"pieces": 1})
+    return entries.withColumn("piece", F.pmod(F.xxhash64("node"), "pieces"))
 
 
 def with_class_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:

@@ -56,24 +56,28 @@ def record_batch(schema: pa.Schema, columns: Columns) -> pa.RecordBatch:
     return pa.record_batch([typed(columns[field.name], field.type) for field in schema], schema=schema)
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list[bytes], pa.RecordBatch]]:
+def text_slices(
+    batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES
+) -> Iterator[tuple[list[bytes], pa.RecordBatch]]:
     """Cut batches into slices of bounded size; give each slice's ``text``, null as empty, and its rows."""
     for batch in batches:
-        cuts = run_offsets(offsets_of(pc.binary_length(batch["text"]).fill_null(0).to_numpy())[:-1] // SLICE_BYTES)
+        cuts = run_offsets(offsets_of(pc.binary_length(batch["text"]).fill_null(0).to_numpy())[:-1] // size)
         for start, stop in zip(cuts, cuts[1:]):
             rows = batch.slice(start, stop - start)
             yield [text or b"" for text in rows["text"].cast(pa.large_binary()).to_pylist()], rows
 
 
-def annotate(rows: DataFrame, compute: Callable[..., Columns], ddl: str, text: str, **inputs: Column) -> DataFrame:
-    """Add the columns of ``ddl``, which ``compute(texts, **inputs)`` works out for a slice of rows at a time.
+def annotate(
+    rows: DataFrame, compute: Callable[..., Columns], ddl: str, text: str, size: int = SLICE_BYTES, **inputs: Column
+) -> DataFrame:
+    """Add the columns of ``ddl``, which ``compute(texts, **inputs)`` works out for ``size`` bytes of text at a time.
 
     Only the text and the named inputs are sent to Python, and nothing is shuffled.
     """
     schema, names = arrow_schema(ddl), list(inputs)
 
     def over_texts(arguments: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts, part in text_slices(map(pa.RecordBatch.from_struct_array, arguments)):
+        for texts, part in text_slices(map(pa.RecordBatch.from_struct_array, arguments), size):
             yield record_batch(schema, compute(texts, **{name: part[name] for name in names})).to_struct_array()
 
     # Without the mark, a filter on one result column would run the function a second time.

@@ -4,15 +4,33 @@ Texts and token ids are reported as SHA-256 digests, so that two runs can be com
 operators themselves for the texts, spans and ids.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+import os
+from pathlib import Path
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmetrics.llm.bpe import BytePairCodec
 from starmetrics.llm.decontamination import find_contamination
+from starmetrics.llm.embeddings import near_duplicate_vectors
+from starmetrics.llm.extraction import extract_main_text
+from starmetrics.llm.licenses import distinct_sorted, scan_licenses
 from starmetrics.llm.lines import drop_common_lines
+from starmetrics.llm.quality import QualityModel, fit_quality
+from starmetrics.llm.samples import in_fold
 from starmetrics.llm.simhash import near_duplicate_classes
 from starmetrics.llm.substrings import remove_repeats
+from starmetrics.llm.toxicity import fit_toxicity
 from starmetrics.sources.tables import Tables
 
+# The least score that counts as good or as toxic, and the (fold, folds) whose labels each classifier never sees.
+QUALITY_THRESHOLD, QUALITY_HELD_OUT = 0.3, (0, 5)
+TOXICITY_THRESHOLD, TOXICITY_HELD_OUT = 0.7, (1, 3)
+
+VOCABULARY_FILE = "word_bpe_49k.json"
+
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut every passage of 50 words or more that a document with a smaller id also has."""
@@ -47,3 +65,81 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("dropped_lines").cast("bigint").alias("n_dropped"),
         F.sha2(F.coalesce("kept_text", F.lit("")), 256).alias("kept_sha256"),
     )
+
+
+def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group embeddings of one label whose cosine is 0.98 or more, and keep the first of each group."""
+    return near_duplicate_vectors(Tables(spark, data_dir)["embeddings"], threshold=0.98)
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label each document with the licences that it names, and with the standard notices that it contains."""
+    return scan_licenses(Tables(spark, data_dir)["documents"], threshold=0.8).select(
+        "doc_id",
+        "n_words",
+        F.size("mentions").cast("bigint").alias("n_base"),
+        F.array_min("mentions.start").alias("first_word"),
+        F.array_max("mentions.start").alias("last_word"),
+        F.array_join(distinct_sorted("mentions.label"), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the main text of every web page, without the boilerplate of its host."""
+    extracted = extract_main_text(Tables(spark, data_dir)["pages"])
+    return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"), "n_repeated")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn quality from four fifths of the labels, and score every document."""
+    scored = quality_model(spark, data_dir).score(Tables(spark, data_dir)["documents"])
+    return _predictions(scored, in_fold(*QUALITY_HELD_OUT), QUALITY_THRESHOLD)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn toxicity from the confirmed examples among two thirds of the documents, and score every document.
+
+    Labels that say a document is not toxic serve only to estimate the class prior.
+    """
+    tables, held_out = Tables(spark, data_dir), in_fold(*TOXICITY_HELD_OUT)
+    labels = tables["labels"].select("doc_id", "toxic").where(~held_out)
+    prior = labels.agg(F.avg("toxic")).first()[0] or 0.0
+    model = fit_toxicity(tables["documents"].where(~held_out), labels.where("toxic = 1"), prior)
+    return _predictions(model.score(tables["documents"]), held_out, TOXICITY_THRESHOLD)
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode every document into token ids, and decode them again."""
+    return tokenised(Tables(spark, data_dir)["documents"], tokenizer_dir).drop("token_ids")
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    """The quality classifier of a folder's documents and labels. Its only metadata is the recorded length."""
+    tables = Tables(spark, data_dir)
+    return fit_quality(tables["documents"], tables["labels"].where(~in_fold(*QUALITY_HELD_OUT)), metadata=["n_chars"])
+
+
+def tokenised(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's ``token_ids``, with their number, their digest and that of the text that they decode to.
+
+    The vocabulary is read from the folder given, or else from the one that TOKENIZER_DIR names.
+    """
+    codec = BytePairCodec.from_file(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / VOCABULARY_FILE)
+    return codec.encode(docs).select(
+        "doc_id",
+        F.size("token_ids").cast("bigint").alias("n_tokens"),
+        F.arrow_udf(_id_digests, "string")("token_ids").alias("ids_sha256"),
+        F.sha2(codec.decode("token_ids"), 256).alias("decoded_sha256"),
+        "token_ids",
+    )
+
+
+def _id_digests(rows: pa.Array) -> pa.Array:
+    return pa.array([hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in rows], pa.string())
+
+
+def _predictions(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))

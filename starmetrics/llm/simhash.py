@@ -19,7 +19,7 @@ from xxhash import xxh64_intdigest
 
 from starmetrics.llm.arrays import expand_ranges, offsets_of
 from starmetrics.llm.bk_trees import Forest
-from starmetrics.llm.classes import DisjointSets, shard_of, with_class_ids
+from starmetrics.llm.classes import DisjointSets, in_bounded_shards, with_class_ids
 from starmetrics.llm.frames import Columns, annotate, attach, keep_where, numbers, versioned
 from starmetrics.llm.words import LOWER_CASE, Words
 from starmetrics.operators.lookups import lookup
@@ -105,19 +105,11 @@ def _fingerprints(shingle: int, texts: list[bytes]) -> Columns:
 
 def _shard_trees(nodes: DataFrame, radius: int, shard_size: int) -> DataFrame:
     """One row per forest. A shard that a hot bucket overfills is cut into several ``pieces``."""
-    count = nodes.count()
-    masks = bucket_masks(radius, count)
-    buckets = [F.xxhash64(F.lit(mask), F.col("node").bitwiseAND(mask)) for mask in masks]
-    entries = nodes.select("node", F.explode(F.array(buckets)).alias("bucket"))
-    entries = entries.withColumn("shard", shard_of(F.col("bucket"), count * len(masks), shard_size))
-    sizes = entries.groupBy("shard").agg(F.ceil(F.count("*") / shard_size).alias("pieces"))
-    entries = lookup(entries, materialize(sizes.where("pieces > 1")), ["shard"], "left").fillna({"pieces": 1})
+    buckets = [F.xxhash64(F.lit(mask), F.col("node").bitwiseAND(mask)) for mask in bucket_masks(radius, nodes.count())]
+    entries = in_bounded_shards(nodes.select("node", F.explode(F.array(buckets)).alias("bucket")), shard_size)
     forest = ", ".join(f"{name}: array<bigint>" for name in Forest._fields)
-    return (
-        entries.withColumn("piece", F.pmod(F.xxhash64("node"), "pieces"))
-        .groupBy("shard", "piece")
-        .applyInArrow(_grow, f"shard bigint, piece bigint, pieces bigint, forest struct<{forest}>")
-    )
+    schema = f"shard bigint, piece bigint, pieces bigint, forest struct<{forest}>"
+    return entries.groupBy("shard", "piece").applyInArrow(_grow, schema)
 
 
 def _grow(entries: pa.Table) -> pa.Table:
