@@ -28,20 +28,20 @@ def non_negative_risk(logits: np.ndarray, positive: np.ndarray, prior: float) ->
 
 
 def fit_positive_unlabelled(
-    rows: SparseRows, positive: np.ndarray, prior: float, penalties: np.ndarray
+    rows: SparseRows, positive: np.ndarray, prior: float, width: int, penalty: float = 1e-4
 ) -> tuple[float, np.ndarray]:
-    """The bias and the weights, under an L1 penalty per feature. Without both kinds of example, the prior alone.
+    """The bias and the weights, under an L1 penalty. Without both kinds of example, the prior alone.
 
     Weights are never negative, so that no feature can cancel the evidence of another.
     """
     prior = np.clip(prior, 1e-6, 1 - 1e-6)
-    bias, weights = np.log([prior / (1 - prior)]), np.zeros(len(penalties))
+    bias, weights = np.log([prior / (1 - prior)]), np.zeros(width)
     if positive.any() and not positive.all():
         for_bias, for_weights = Adam(bias), Adam(weights)
         for step in range(_STEPS):
             _, slopes = non_negative_risk(bias + rows.times(weights), positive, prior)
             rate = _RATE * (1 - step / _STEPS)
             for_bias.step(slopes.sum(), rate)
-            for_weights.step(rows.transposed_times(slopes, len(weights)) + penalties, rate)
+            for_weights.step(rows.transposed_times(slopes, width) + penalty, rate)
             np.maximum(weights, 0, out=weights)
     return float(bias[0]), weights

@@ -41,7 +41,7 @@ class QualityModel:
     def score(self, docs: DataFrame, *, text: str = "text") -> DataFrame:
         """Add ``score``, the chance from 0 to 1 that the whole text is good. Nothing is shuffled.
 
-        A null text scores as an empty one, null metadata is a value of its own, and ids play no part.
+        A null or blank text scores 0, null metadata is a value of its own, and ids play no part.
         """
         return annotate(docs, self._scores, "score double", text, metadata=_metadata_slots(docs, self.metadata))
 
@@ -51,7 +51,7 @@ class QualityModel:
 
     def _scores(self, texts: list[bytes], metadata: pa.Array) -> Columns:
         rows = _standardised(_features(texts, metadata), self.centres, self.spreads)
-        return {"score": sigmoid(self.machine.logits(rows))}
+        return {"score": sigmoid(self.machine.logits(rows)) * [bool(text.strip()) for text in texts]}
 
 
 def fit_quality(
@@ -69,7 +69,7 @@ def fit_quality(
 
     ``metadata`` names further columns of the documents to learn from; numbers count by order of magnitude.
     Rows of ``labels`` with a null id or label are ignored, and an id with several labels has their mean.
-    With no example at all, every score is 0.5.
+    With no example at all, every text with words scores 0.5.
     """
     known = labels.select(column(id_).alias("doc_id"), column(label).cast("double").alias("label")).dropna()
     chosen = bounded_sample(known.groupBy("doc_id").agg(F.avg("label").alias("label")), sample_size, "doc_id")

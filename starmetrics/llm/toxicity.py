@@ -25,7 +25,6 @@ _STEM_BYTES = range(4, 9)
 _SHORT_TEXT = 100
 # A feature must be this many standard errors more common among the confirmed examples than in unlabelled text.
 _MIN_EVIDENCE = 3.0
-_PENALTY = 1e-4
 
 
 @dataclass(frozen=True)
@@ -75,8 +74,8 @@ def fit_toxicity(
     examples = annotate(examples, lambda texts: _evidence(texts, features).to_columns(), SPARSE_ROW, "text")
     sample = examples.select(F.xxhash64("text", "label").alias("order"), "label", "features", "values")
     sample = sample.toArrow().sort_by("order")
-    rows, penalties = SparseRows.from_columns(sample), np.full(len(features), _PENALTY)
-    bias, weights = fit_positive_unlabelled(rows, *numbers(sample, "label"), prior, penalties)
+    (positive,) = numbers(sample, "label")
+    bias, weights = fit_positive_unlabelled(SparseRows.from_columns(sample), positive, prior, len(features))
     return ToxicityModel(features, weights, bias)
 
 
