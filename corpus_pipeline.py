@@ -1,9 +1,9 @@
 """From raw documents to training tokens, in five stages.
 
 Each stage is a function of the session, the documents that the stage before it kept, and the folder of input
-tables. All but the last return documents with the columns that they were given. Null and empty texts are
-scored like any other text, fall into one class of near duplicates, and have no tokens; rows that are
-repeated whole share their fate; and an empty table gives an empty result.
+tables. All but the last return documents with the columns that they were given. The first stage rejects null
+and blank texts; a later stage that is given some treats them as empty. Rows that are repeated whole share
+their fate, and an empty table gives an empty result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
