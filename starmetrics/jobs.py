@@ -15,7 +15,7 @@ from starmetrics import adhoc, audits, finance, healthcare, retail
 Job = Callable[..., DataFrame]
 
 
-def _is_job(member: object) -> bool:
+def is_job(member: object) -> bool:
     """A job is a public function from the session and a data folder, and perhaps options, to a DataFrame."""
     if not inspect.isfunction(member) or member.__name__.startswith("_"):
         return False
@@ -26,7 +26,7 @@ def _is_job(member: object) -> bool:
 def _find_jobs() -> Iterator[tuple[str, Job]]:
     for package in retail, healthcare, finance, audits, adhoc:
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            yield from inspect.getmembers(import_module(module.name), _is_job)
+            yield from inspect.getmembers(import_module(module.name), is_job)
 
 
 JOBS: dict[str, Job] = dict(_find_jobs())
