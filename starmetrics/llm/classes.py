@@ -48,9 +48,9 @@ def with_class_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
     ``nodes`` has one row per ``node``, and ``links`` has two columns of nodes.
     """
-    roots = connected_components(links).toDF("node", "root")
-    reached = lookup(roots, nodes.select("node", "smallest_id"), ["node"])
-    least = materialize(reached.groupBy("root").agg(F.min("smallest_id").alias("component_id")))
-    rooted = lookup(nodes, roots, ["node"], "left").withColumn("root", F.coalesce("root", "node"))
-    classes = lookup(rooted, least, ["root"], "left")
-    return classes.withColumn("component_id", F.least("component_id", "smallest_id")).drop("root")
+    stars = connected_components(links).toDF("node", "root")
+    roots = stars.union(stars.select("root").distinct().selectExpr("root AS node", "root"))
+    linked = materialize(nodes.select("node", "smallest_id").join(roots, "node"))
+    least = linked.groupBy("root").agg(F.min("smallest_id").alias("component_id"))
+    classes = materialize(lookup(linked, least, ["root"]).select("node", "component_id"))
+    return nodes.join(classes, "node", "left").withColumn("component_id", F.coalesce("component_id", "smallest_id"))
