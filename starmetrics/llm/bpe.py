@@ -158,6 +158,7 @@ def _chunks(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
     codes = np.frombuffer(data, np.uint8)
     is_cut = np.zeros(len(codes) + 1, bool)
     is_cut[:-2] = _IS_SPACE[codes[:-1]] & ~_MAY_BEGIN_SPACE[codes[1:]]
+    is_cut[origins - 1] = False
     is_cut[origins] = True
     cuts = np.flatnonzero(is_cut)
     chunks = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
