@@ -5,7 +5,6 @@ Nothing here is random, so a retried task, a rerun and another cluster all give
 
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
-from decimal import Decimal
 from itertools import accumulate
 
 from pyspark.sql import Column
@@ -50,14 +49,3 @@ def cyclic_choice(key: Column, values: Sequence[object]) -> Column:
 def cyclic_date(key: Column, origin: date, days: int, multiplier: int = 1) -> Column:
     """A date within ``days`` days from ``origin`` that moves on by ``multiplier`` days per key."""
     return F.date_add(F.lit(origin), key_remainder(key, days, multiplier))
-
-
-def paced_date(key: Column, origin: date, stretches: Sequence[tuple[int, int, Decimal]]) -> Column:
-    """A date that advances with the key at a pace that changes from stretch to stretch.
-
-    A stretch is (the key after which it starts, its first day counted from ``origin``, days per key).
-    Parts of a day are dropped, and a key before every stretch has no date.
-    """
-    latest_first = sorted(stretches, reverse=True)
-    offsets = ((key > after, day + F.floor((key - after) * pace)) for after, day, pace in latest_first)
-    return F.date_add(F.lit(origin), first_match(offsets, None).cast("int"))

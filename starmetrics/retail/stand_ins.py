@@ -1,12 +1,11 @@
 """Stand-in order attributes for test copies of the sales fact, derived from the order id alone."""
 
-from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmetrics.functions.keys import by_divisor, key_remainder, paced_date, weighted_choice
+from starmetrics.functions.keys import by_divisor
 from starmetrics.retail.star import ORDERS, retail_tables
 
 # Values by divisor of the order id; the first divisor that fits wins.
@@ -14,15 +13,6 @@ QUANTITIES = {7: 5, 5: 3, 3: 2}
 DISCOUNTS = {10: Decimal("0.20"), 7: Decimal("0.15"), 4: Decimal("0.10"), 3: Decimal("0.05")}
 STATUSES = {25: "Cancelled", 15: "Pending", 40: "Refunded"}
 
-# How many of every 30 orders each customer slot gets, and how many of every 20 each product slot.
-CUSTOMER_WEIGHTS = {1: 4, 2: 4, 3: 3, 4: 4, 5: 2, 6: 3, 7: 2, 8: 3, 9: 2, 10: 1, 11: 1, 15: 1}
-PRODUCT_WEIGHTS = {101: 4, 102: 3, 103: 3, 104: 2, 105: 2, 106: 2, 107: 1, 108: 1, 109: 1, 110: 1}
-
-# A cycle of 400 orders spans three years of growing volume: (orders before, first day, days per order).
-DATE_CYCLE = 400
-FIRST_DAY = date(2023, 1, 1)
-DATE_STRETCHES = ((0, 0, Decimal("3.5")), (100, 365, Decimal("2.3")), (250, 730, Decimal("2")))
-
 
 def with_stand_in_terms(orders: DataFrame) -> DataFrame:
     """Set each order's quantity, discount and status."""
@@ -36,28 +26,6 @@ def with_stand_in_terms(orders: DataFrame) -> DataFrame:
     )
 
 
-def with_stand_in_placement(orders: DataFrame) -> DataFrame:
-    """Set each order's customer slot, product slot and date."""
-    key = F.col("order_id")
-    place_in_cycle = key_remainder(key, DATE_CYCLE, offset=-1) + 1
-    return orders.withColumns(
-        {
-            "customer_slot": weighted_choice(key, CUSTOMER_WEIGHTS),
-            "product_slot": weighted_choice(key, PRODUCT_WEIGHTS),
-            "order_date": paced_date(place_in_cycle, FIRST_DAY, DATE_STRETCHES),
-        }
-    )
-
-
 def order_rule_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stand-in quantity, discount and status for every order id."""
-    return with_stand_in_terms(_order_ids(spark, data_dir))
-
-
-def order_key_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A weighted customer and product slot, and a date on a growth curve, for every order id."""
-    return with_stand_in_placement(_order_ids(spark, data_dir))
-
-
-def _order_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    return retail_tables(spark, data_dir)[ORDERS.name].select("order_id").distinct()
+    return with_stand_in_terms(retail_tables(spark, data_dir)[ORDERS.name].select("order_id").distinct())

@@ -10,7 +10,7 @@ from starmetrics.retail import dashboard, sales
 from starmetrics.retail.build import build_retail_star, price_orders, retail_star_build
 from starmetrics.retail.incremental import sales_summary_incremental_refresh
 from starmetrics.retail.publishing import sales_summary_snapshot
-from starmetrics.retail.stand_ins import with_stand_in_placement, with_stand_in_terms
+from starmetrics.retail.stand_ins import with_stand_in_terms
 from starmetrics.retail.star import ORDERS, retail_tables
 from starmetrics.sources.merging import MergedTable
 from tests.awkward_tables import awkward_rows
@@ -35,11 +35,10 @@ def test_profit_comes_from_the_unrounded_revenue(spark):
     assert_rows(priced.select("revenue", "cost", "profit"), [(Decimal("0.03"), Decimal("0.10"), Decimal("-0.08"))])
 
 
-def test_one_cycle_of_stand_in_orders_has_the_intended_mix_and_span(spark):
-    orders = with_stand_in_placement(with_stand_in_terms(spark.range(1, 401).toDF("order_id")))
+def test_one_cycle_of_stand_in_orders_has_the_intended_mix(spark):
+    orders = with_stand_in_terms(spark.range(1, 401).toDF("order_id"))
     statuses = dict(orders.groupBy("order_status").count().collect())
     assert statuses == {"Completed": 358, "Pending": 21, "Cancelled": 16, "Refunded": 5}
-    assert_rows(orders.selectExpr("min(order_date)", "max(order_date)"), [(date(2023, 1, 4), date(2025, 10, 27))])
 
 
 def test_a_rebuild_replaces_all_six_tables_and_counts_them(spark, awkward_dir, sample_dir, target):
