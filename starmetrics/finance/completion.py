@@ -1,6 +1,6 @@
 """How complete a service month's billing is, given that some claims are posted months late."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,32 +33,34 @@ def posting_lag_completion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def final_billed_estimate(
-    spark: SparkSession, data_dir: str, as_of: date | None = None, mature_after: int = 12
+    spark: SparkSession, data_dir: str, as_of: date | None = None, mature_after: int = 365
 ) -> DataFrame:
     """Estimate what each service month will come to once its late claims are posted.
 
-    Only the ledger months before the one of ``as_of`` count, by default those before the latest. A month
-    at least ``mature_after`` months old is taken as complete. A younger one is scaled up by the share that
-    the mature months had reached at its age; without such a share it has no estimate.
+    Every posting up to ``as_of`` counts, by default up to the latest. A month that began at least
+    ``mature_after`` days before is taken as complete. A younger one still lacks the share that the mature
+    months lacked at its age in days. It has no estimate if there is no such share, or if it has not begun.
     """
-    posted = materialize(posted_by_lag(claims_view(spark, data_dir)))
-    open_month = F.lit(as_of) if as_of else posted.agg(F.max(F.add_months("claim_month", "lag_months"))).scalar()
-    closed = (
-        posted.withColumn("open_month", open_month)
-        .withColumn("age_months", F.expr(months_apart_sql("claim_month", "open_month")) - 1)
-        .where("greatest(lag_months, 0) <= age_months")
+    dated = claims_view(spark, data_dir).where("claim_date IS NOT NULL")
+    daily = materialize(dated.query(["total_billed"], by=["claim_month", "posting_date"]))
+    as_of = as_of or daily.agg(F.max("posting_date")).first()[0] or date.max
+    posted = daily.where(f"posting_date <= {literal(as_of)}").selectExpr(
+        "claim_month",
+        f"datediff({literal(as_of)}, claim_month) AS age_days",
+        "datediff(posting_date, claim_month) AS lag_days",
+        "zeroifnull(total_billed) AS billed",
     )
-    # Each mature month is replayed at every younger age, to see how far it had come by then.
-    reached = F.sum(F.expr("if(lag_months <= age_months, posted_billed, 0)"))
+    # Each mature month is replayed at the age of every young one, to see how far it had come by then.
+    young_ages = [age for age in range(mature_after) if (as_of - timedelta(age)).day == 1]
     shares = (
-        closed.where(F.col("age_months") >= mature_after)
-        .withColumn("age_months", F.expr(f"explode({literal(list(range(mature_after)))})"))
-        .groupBy("age_months")
-        .agg(ratio(reached, F.sum("posted_billed")).alias("share"))
+        posted.where(F.col("age_days") >= mature_after)
+        .withColumn("age_days", F.expr(f"explode({literal(young_ages)})"))
+        .groupBy("age_days")
+        .agg(ratio(F.sum(F.expr("if(lag_days <= age_days, billed, 0)")), F.sum("billed")).alias("share"))
     )
-    months = closed.groupBy("claim_month", "age_months").agg(F.sum("posted_billed").alias("posted_billed"))
-    completion = F.when(F.col("age_months") >= mature_after, 1.0).otherwise(F.col("share"))
-    return lookup(months, shares, ["age_months"], "left").select(
+    months = posted.groupBy("claim_month", "age_days").agg(F.sum("billed").alias("posted_billed"))
+    completion = F.when((F.col("age_days") >= mature_after) | (F.col("share") > 1), 1.0).otherwise(F.col("share"))
+    return lookup(months, shares.where("share > 0"), ["age_days"], "left").select(
         *months.columns,
         completion.alias("expected_completion"),
         ratio(F.col("posted_billed"), completion).alias("estimated_billed"),

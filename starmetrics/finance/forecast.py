@@ -1,5 +1,6 @@
 """Projecting each procedure category's billing a year ahead."""
 
+from calendar import monthrange
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,30 +13,37 @@ from starmetrics.operators.forecasting import seasonal_forecast
 from starmetrics.operators.layouts import side_by_side
 from starmetrics.scratch import materialize
 
-HISTORY_YEARS = 3
+BASELINE_MONTHS = 36
 
 
 def monthly_billed_forecast(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:
-    """Forecast each month of ``year`` from the three years before it, beside what was actually billed.
+    """Forecast each month of ``year`` from all claims dated before it, beside what was actually billed.
 
-    The baseline, the monthly mean of those three years, is the figure that the forecast has to beat.
-    Every category that had a claim before the year gets its twelve rows.
+    The baseline, the monthly mean of the last three years, is the figure that the forecast has to beat.
+    Every category that had a claim before the year gets its twelve rows. If the history begins within a
+    month, that month is scaled up from the days that it covers.
     """
-    first_month, length = date(year - HISTORY_YEARS, 1, 1), 12 * HISTORY_YEARS
+    claims = claims_view(spark, data_dir).where(f"claim_date <= {literal(date(year, 12, 31))}")
+    (earliest,) = claims.with_measures(earliest={"min": "claim_date"}).query(["earliest"]).first()
+    first_day = earliest if earliest and earliest.year < year else date(year - 1, 12, 1)
+    first_month, length = first_day.replace(day=1), 12 * (year - first_day.year) - first_day.month + 1
+    days = monthrange(first_day.year, first_day.month)[1]
+    scale = F.when(F.col("step") == 0, days / (days - first_day.day + 1)).otherwise(1.0)
+
     keys = ["procedure_category", "step"]
     monthly = materialize(
-        claims_view(spark, data_dir)
-        .where(f"claim_date <= {literal(date(year, 12, 31))}")
-        .with_dimensions(step=months_apart_sql(literal(first_month), "claim_date"))
+        claims.with_dimensions(step=months_apart_sql(literal(first_month), "claim_date"))
         .query(["total_billed", "claim_rows"], keys)
         .withColumnsRenamed({"total_billed": "amount", "claim_rows": "rows"})
     )
     past = monthly.where(f"step < {length}")
-    forecast = seasonal_forecast(past.where("step >= 0"), ["procedure_category"], length, horizon=12)
+    history = past.withColumns({name: F.col(name) * scale for name in ("amount", "rows")})
+    forecast = seasonal_forecast(history, ["procedure_category"], length, horizon=12)
+    recent = f"sum(amount) FILTER (WHERE step >= {length - BASELINE_MONTHS})"
     actual = monthly.where(f"step >= {length}").select(*keys, "amount")
     baseline = (
         past.groupBy("procedure_category")
-        .agg(F.expr(f"nvl(CAST(sum(amount) FILTER (WHERE step >= 0) AS DOUBLE), 0) / {length} AS baseline"))
+        .agg(F.expr(f"nvl(CAST({recent} AS DOUBLE), 0) / {BASELINE_MONTHS} AS baseline"))
         .withColumn("step", F.expr(f"explode(sequence({length}, {length + 11}))"))
     )
     return (

@@ -1,13 +1,14 @@
-WITH closed AS (
+WITH posted AS (
     SELECT
-        claim_month, coalesce(billed_amount, 0) AS billed, date_diff('month', claim_month, posted_at::DATE) AS lag,
-        date_diff('month', claim_month, (SELECT max(posted_at)::DATE FROM {dated_claims}))::INT - 1 AS age
+        claim_month, coalesce(billed_amount, 0) AS billed, posted_at::DATE - claim_month AS lag,
+        (max(posted_at::DATE) OVER () - claim_month)::INT AS age
     FROM {dated_claims}
-    WHERE age >= 0 AND lag <= age
 ), months AS (
-    SELECT *, if(age_months >= 12, 1, (
-        SELECT sum(if(lag <= age_months, billed, 0)) / nullif(sum(billed), 0) FROM closed WHERE age >= 12
-    )) AS expected_completion
-    FROM (SELECT claim_month, age AS age_months, sum(billed) AS posted_billed FROM closed GROUP BY ALL)
+    SELECT *, (SELECT sum(if(lag <= age_days, billed, 0)) / nullif(sum(billed), 0) FROM posted WHERE age >= 365) AS share
+    FROM (SELECT claim_month, age AS age_days, sum(billed) AS posted_billed FROM posted GROUP BY ALL)
 )
-SELECT *, posted_billed / nullif(expected_completion, 0) AS estimated_billed FROM months
+SELECT
+    claim_month, age_days, posted_billed,
+    CASE WHEN age_days >= 365 THEN 1 WHEN age_days >= 0 AND share > 0 THEN least(share, 1) END AS expected_completion,
+    posted_billed / expected_completion AS estimated_billed
+FROM months

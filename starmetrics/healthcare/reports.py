@@ -16,8 +16,8 @@ DEFAULT_SELECTIONS: Selections = {
 }
 
 PERCENTILES = (50, 90, 99)
-# An estimate's rank is off by about one part in this many of the group's rows.
-PERCENTILE_ACCURACY = 10_000
+# The size of a KLL sketch. It keeps under three times this many amounts, and ranks are off by about 0.02%.
+SKETCH_SIZE = 16_384
 
 
 def claims_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,13 +122,18 @@ def claims_fiscal_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_billed_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median and upper percentiles of billed amounts per year and category, from bounded sketches."""
-    fractions = ", ".join(str(percentile / 100) for percentile in PERCENTILES)
+    """The median and upper percentiles of billed amounts per year and category, from bounded sketches.
+
+    The sketches hold whole cents, so each estimate is exactly one of its group's amounts.
+    """
     view = claims_view(spark, data_dir).with_measures(
         amount_count={"count": "billed_amount"},
-        estimates={"expr": f"percentile_approx(billed_amount, array({fractions}), {PERCENTILE_ACCURACY})"},
+        cents={"expr": f"kll_sketch_agg_bigint(CAST(billed_amount * 100 AS BIGINT), {SKETCH_SIZE})"},
     )
     by = ["claim_year", "procedure_category"]
-    columns = [f"estimates[{position}] AS p{percentile}" for position, percentile in enumerate(PERCENTILES)]
-    groups = view.query(["amount_count", "estimates"], by).where("amount_count > 0")
+    columns = [
+        f"CAST(kll_sketch_get_quantile_bigint(cents, {percentile / 100}D) * 0.01 AS DECIMAL(18, 2)) AS p{percentile}"
+        for percentile in PERCENTILES
+    ]
+    groups = view.query(["amount_count", "cents"], by).where("amount_count > 0")
     return groups.selectExpr(*by, "amount_count", *columns)

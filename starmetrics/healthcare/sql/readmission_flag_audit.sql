@@ -1,18 +1,21 @@
-WITH stays AS (
-    SELECT * FROM fact_claims WHERE length_of_stay_days > 0 AND patient_id IS NOT NULL AND claim_date IS NOT NULL
-), admissions AS (
-    SELECT patient_id, claim_date, bool_or(is_readmission) AS is_flagged FROM stays GROUP BY ALL
-), judged AS (
-    SELECT *, claim_date - (
-        SELECT max(stays.claim_date + length_of_stay_days)
-        FROM stays
-        WHERE stays.patient_id = admissions.patient_id AND stays.claim_date < admissions.claim_date
-    ) BETWEEN 0 AND 30 AS is_return
-    FROM admissions
+WITH lines AS (
+    SELECT *, length_of_stay_days > 0 AS has_stay, claim_date - (
+        SELECT max(stays.claim_date + stays.length_of_stay_days)
+        FROM fact_claims AS stays
+        WHERE stays.length_of_stay_days > 0 AND stays.patient_id = own.patient_id AND stays.claim_date < own.claim_date
+    ) AS days_at_home
+    FROM fact_claims AS own
+    WHERE length_of_stay_days > 0 OR is_readmission
+), claims AS (
+    SELECT
+        date_trunc('month', claim_date)::DATE AS month, count(*) FILTER (has_stay) > 0 AS stayed,
+        bool_or(is_readmission) AS is_flagged, bool_or(has_stay AND days_at_home BETWEEN 0 AND 30) AS is_return
+    FROM lines
+    GROUP BY month, claim_id
 )
 SELECT
-    date_trunc('month', claim_date)::DATE AS month, count(*) AS admissions,
-    count(*) FILTER (is_flagged) AS flagged, count(*) FILTER (is_return) AS returned,
+    month, count(*) FILTER (stayed) AS claims_with_stay, count(*) FILTER (is_flagged) AS flagged,
+    count(*) FILTER (is_flagged AND NOT stayed) AS flagged_without_stay, count(*) FILTER (is_return) AS returned,
     count(*) FILTER (is_flagged AND is_return) AS flagged_and_returned
-FROM judged
+FROM claims
 GROUP BY month

@@ -7,6 +7,7 @@ from starmetrics.functions.numbers import ratio
 from starmetrics.healthcare.star import CLAIMS, FACILITIES, healthcare_tables
 from starmetrics.operators.lookups import lookup
 from starmetrics.operators.spans import daily_headcount
+from starmetrics.scratch import materialize
 
 
 def stays_of(claims: DataFrame) -> DataFrame:
@@ -30,27 +31,38 @@ def daily_inpatient_census(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def readmission_flag_audit(spark: SparkSession, data_dir: str, within_days: int = 30) -> DataFrame:
-    """Check, month by month, the flag behind the readmission rate against the patients' actual stays.
+def returns_of(stays: DataFrame, within_days: int) -> DataFrame:
+    """Each patient and day on which a stay starts after all earlier ones have ended, the last only recently.
 
-    An admission is a patient and a day on which a stay of theirs starts. It is a return if their earlier
-    stays have all ended, the last at most ``within_days`` before. Lines are reduced to admissions first,
-    so even a record that many patients share brings just one row per day to the window.
+    Stays are reduced to one per patient and day first, so even a record that many patients share brings
+    just one row per day to the window.
     """
-    admissions = (
-        stays_of(healthcare_tables(spark, data_dir)[CLAIMS.name])
-        .groupBy("patient_id", "claim_date")
-        .agg(F.max("discharge_date").alias("discharge_date"), F.bool_or("is_readmission").alias("is_flagged"))
-    )
+    admissions = stays.groupBy("patient_id", "claim_date").agg(F.max("discharge_date").alias("discharge_date"))
     earlier = Window.partitionBy("patient_id").orderBy("claim_date").rowsBetween(Window.unboundedPreceding, -1)
     days_at_home = F.datediff("claim_date", F.max("discharge_date").over(earlier))
-    return (
-        admissions.withColumn("is_return", days_at_home.between(0, within_days))
-        .groupBy(F.trunc("claim_date", "month").alias("month"))
-        .agg(
-            F.count("*").alias("admissions"),
-            F.count_if("is_flagged").alias("flagged"),
-            F.count_if("is_return").alias("returned"),
-            F.count_if(F.col("is_flagged") & F.col("is_return")).alias("flagged_and_returned"),
-        )
+    judged = admissions.withColumn("is_return", days_at_home.between(0, within_days))
+    return judged.where("is_return").drop("discharge_date")
+
+
+def readmission_flag_audit(spark: SparkSession, data_dir: str, within_days: int = 30) -> DataFrame:
+    """Check, month by month, the flag behind the readmission rate against the patients' actual stays.
+
+    All figures count distinct claims, and ``flagged`` is the model's readmission count; undated claims have
+    a null month. A claim has ``returned`` if one of its stays starts at most ``within_days`` after the
+    patient's discharge. A flagged claim with no stay at all is the most suspect.
+    """
+    claims = healthcare_tables(spark, data_dir)[CLAIMS.name].withColumn("has_stay", F.expr("length_of_stay_days > 0"))
+    returns = materialize(returns_of(stays_of(claims), within_days))
+    lines = lookup(claims.where("has_stay OR is_readmission"), returns, ["patient_id", "claim_date"], "left")
+    findings = {"stayed": "has_stay", "flagged": "is_readmission", "returned": "has_stay AND is_return"}
+    per_claim = lines.groupBy(F.trunc("claim_date", "month").alias("month"), "claim_id").agg(
+        *[F.expr(f"count_if({condition}) > 0").alias(name) for name, condition in findings.items()]
     )
+    counted = {
+        "claims_with_stay": "stayed",
+        "flagged": "flagged",
+        "flagged_without_stay": "flagged AND NOT stayed",
+        "returned": "returned",
+        "flagged_and_returned": "flagged AND returned",
+    }
+    return per_claim.groupBy("month").agg(*[F.count_if(F.expr(which)).alias(name) for name, which in counted.items()])

@@ -2,7 +2,7 @@
 
 import math
 from bisect import bisect_left, bisect_right
-from datetime import date
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
@@ -77,13 +77,27 @@ def test_the_grain_profile_is_close_to_the_true_row_counts(spark, folder):
 def test_final_billing_is_estimated_closer_than_what_was_posted_by_then(spark, large_dir):
     query = "SELECT date_trunc('month', claim_date)::DATE, sum(billed_amount)::DOUBLE FROM fact_claims GROUP BY 1"
     final = dict(run_sql(large_dir, query)[1])
-    young = final_billed_estimate(spark, large_dir, as_of=date(2024, 10, 1)).where("age_months < 12").collect()
+    young = final_billed_estimate(spark, large_dir, as_of=date(2024, 9, 29)).where("age_days < 365").collect()
     estimate_error = sum(abs(row.estimated_billed - final[row.claim_month]) for row in young)
     posted_error = sum(abs(float(row.posted_billed) - final[row.claim_month]) for row in young)
     assert len(young) == 12
     assert estimate_error < 0.5 * posted_error
 
 
+def test_the_open_month_is_estimated_from_all_its_postings(spark, tmp_path):
+    old, new = date(2023, 1, 3), date(2024, 3, 2)
+    lines = [(old, datetime(2023, 1, 10), 25), (old, datetime(2023, 1, 11), 75), (new, datetime(2024, 3, 10), 40)]
+    claims = [{"claim_date": day, "posted_at": time, "billed_amount": Decimal(amount)} for day, time, amount in lines]
+    estimates = final_billed_estimate(spark, write_tables(tmp_path, fact_claims=claims))
+    assert_rows(estimates, [(date(2023, 1, 1), 434, 100, 1.0, 100.0), (date(2024, 3, 1), 9, 40, 0.25, 160.0)])
+
+
+def test_a_percentile_keeps_every_digit_of_a_huge_amount(spark, tmp_path):
+    amount = Decimal("1234567890123456.78")
+    estimates = approx_billed_percentiles(spark, write_tables(tmp_path, fact_claims=[{"billed_amount": amount}]))
+    assert_rows(estimates, [(None, None, 1, amount, amount, amount)])
+
+
 def test_each_percentile_is_an_amount_of_nearly_the_right_rank(spark, folder):
     query = f"""
         SELECT year(claim_date), procedure_category, count(*), list(billed_amount ORDER BY billed_amount)
@@ -123,6 +137,13 @@ def test_the_forecast_beats_the_baseline_on_the_held_out_year(spark, large_dir):
     assert forecast_error < 0.7 * baseline_error
 
 
+def test_the_forecast_learns_from_old_years_and_allows_for_a_partial_first_month(spark, tmp_path):
+    days = [date(2019, 3, 22) + timedelta(offset) for offset in range(376)]
+    folder = write_tables(tmp_path, fact_claims=[{"claim_date": day, "billed_amount": Decimal(10)} for day in days])
+    forecast = dict(monthly_billed_forecast(spark, folder).select("month", "forecast_billed").collect())
+    assert (forecast[date(2025, 3, 1)], forecast[date(2025, 4, 1)]) == (310, 300)
+
+
 @pytest.mark.parametrize("freaks", [[], ["flat"], ["rising", "flat", None]])
 def test_a_forecast_recovers_season_and_each_series_own_trend_despite_a_freak_month(spark, freaks):
     def truth(series, step):

@@ -5,12 +5,14 @@ from decimal import Decimal
 
 import pytest
 
+from starmetrics.audits.publishing import masked_patient_anonymity
 from starmetrics.healthcare.billing import adjudicate, bill
 from starmetrics.healthcare.build import build_healthcare_star, healthcare_star_build
 from starmetrics.healthcare.corrections import BOOKED_CLAIMS, SET_ASIDE, claims_corrections_merge
 from starmetrics.healthcare.linkage import link_records
 from starmetrics.healthcare.stand_ins import with_stand_in_attributes
-from starmetrics.healthcare.star import healthcare_tables
+from starmetrics.healthcare.star import claims_view, healthcare_tables
+from starmetrics.healthcare.stays import readmission_flag_audit
 from starmetrics.jobs import expected_sql
 from starmetrics.sources.merging import MergedTable
 from starmetrics.sources.warehouse import BuildError
@@ -93,3 +95,41 @@ def test_records_link_through_chains_but_not_through_placeholders(spark):
     ]
     records = frame(spark, "patient_id bigint, patient_name string, ssn string, dob date, person bigint", patients)
     assert_rows(link_records(records), records.select("patient_id", "person"))
+
+
+def test_the_flag_audit_as_worked_out_by_hand(spark, tmp_path):
+    lines = [
+        (1, date(2024, 1, 1), 4, False),
+        # Thirty days after the discharge on January 5; the flag is on another line of the claim.
+        (2, date(2024, 2, 4), 1, False),
+        (2, date(2024, 2, 5), 0, True),
+        (3, date(2024, 2, 4), 0, True),
+        (4, date(2024, 2, 20), 2, None),
+        # Thirty-one days after the discharge on February 22.
+        (5, date(2024, 3, 24), 1, True),
+        (6, None, None, True),
+    ]
+    columns = "claim_id", "claim_date", "length_of_stay_days", "is_readmission"
+    folder = write_tables(tmp_path, fact_claims=[dict(zip(columns, line), patient_id=1) for line in lines])
+    expected = [(1, 0, 0, 0, 0), (2, 2, 1, 2, 1), (1, 1, 0, 0, 0), (0, 1, 1, 0, 0)]
+    months = [date(2024, 1, 1), date(2024, 2, 1), date(2024, 3, 1), None]
+    assert_rows(readmission_flag_audit(spark, folder), [(month, *row) for month, row in zip(months, expected)])
+
+
+def test_the_audited_flags_are_the_models_readmission_count(spark, sample_dir):
+    counted = claims_view(spark, sample_dir).query(["inpatient_claims", "readmission_count"], ["claim_month"])
+    assert_rows(readmission_flag_audit(spark, sample_dir).select("month", "claims_with_stay", "flagged"), counted)
+
+
+def test_anonymity_as_worked_out_by_hand(spark, tmp_path):
+    # The patients are made up for the test. The masks make the first two alike, but for their zip codes.
+    columns = "patient_name", "ssn", "dob", "zip_code"
+    people = [
+        ("Ode Pim", "900-11-2222", date(1980, 2, 29), "1"),
+        ("Ola Pim", "900-55-2222", date(1980, 7, 1), "2"),
+        ("Ula Pim", "900-11-2222", date(1981, 1, 1), "2"),
+    ]
+    folder = write_tables(tmp_path, dim_patients=[dict(zip(columns, person)) for person in people])
+    singled_out = {"name": 1, "birth_gender_state": 1, "birth_gender_zip": 3, "birth_number": 1}
+    assert_rows(masked_patient_anonymity(spark, folder, crowd=2), [(kind, 3, n, n) for kind, n in singled_out.items()])
+    assert_rows(masked_patient_anonymity(spark, folder, ["admins"]), [(kind, 3, 3, 3) for kind in singled_out])
