@@ -1,26 +1,30 @@
 """Validating and answering requests that are given as data rather than as code."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, fields
+from functools import cache, partial
 from importlib.resources import files
 from importlib.resources.abc import Traversable
 from pathlib import Path
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException, PySparkException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
 from starmetrics.functions.sql import literal, quoted
 from starmetrics.healthcare import star as healthcare
 from starmetrics.operators.aggregates import union_all
 from starmetrics.operators.ranking import SortOrder, with_position
 from starmetrics.operators.slicers import Selections
-from starmetrics.plans.definitions import load_model, read_yaml
+from starmetrics.plans.definitions import define_model, load_model, read_yaml
 from starmetrics.plans.model import Model, ModelError, RequestError
 from starmetrics.plans.view import MetricView
 from starmetrics.retail import star as retail
 from starmetrics.scratch import materialize
+from starmetrics.sources.files import SharedPath
 from starmetrics.sources.tables import Tables, inline_table
 
 BUNDLED_MODELS: Mapping[str, Model] = {
@@ -34,12 +38,20 @@ BUNDLED_MODELS: Mapping[str, Model] = {
     )
 }
 
+# The tables in which users keep their definitions and requests, and the requests to answer without them.
+STORED_MODELS, STORED_REQUESTS = "metric_models", "metric_requests"
+STANDING_REQUESTS = files(__package__) / "standing_requests.yaml"
+
+_CONCURRENT_REQUESTS = 4
+# The class of SQL states for a value that an expression cannot handle, such as a failed cast.
+_DATA_EXCEPTION = "22"
 _ANSWER_COLUMNS = {
     "request": "string",
     "position": "bigint",
     "dimensions": "string",
     "measure": "string",
-    "value": "double",
+    "value": "string",
+    "value_type": "string",
     "refusal": "string",
 }
 
@@ -78,6 +90,10 @@ class Request:
         return view.with_dimensions(**self.dimensions).where(self.where).slice(self.slice)
 
 
+# Reads and checks one request and its model when it is called.
+_Opener = Callable[[], tuple[Request, MetricView]]
+
+
 def all_tables(spark: SparkSession, data_dir: str, groups: Collection[str] = ()) -> Tables:
     """Both stars with their calendars, views and masks, and whatever else the folder holds."""
     return Tables(spark, data_dir, (*retail.RELATIONS, *healthcare.RELATIONS), groups)
@@ -97,39 +113,93 @@ def open_model(tables: Tables, name: str, folder: Traversable = Path()) -> Metri
 def metric_model_requests(
     spark: SparkSession, data_dir: str, requests: str | None = None, groups: Collection[str] = ()
 ) -> DataFrame:
-    """Answer a YAML file of requests as one long table, with a row per request, group and measure.
+    """Answer users' requests as one long table, with a row per request, group and measure.
 
-    ``dimensions`` holds a group's values as JSON, and ``position`` its place in a sorted request. An
-    invalid request or definition does not stop the others: it gets one row with its ``refusal``.
+    The requests are those of the YAML file ``requests``, or else those stored in the folder, each for its own
+    caller, or else the standing ones. ``dimensions`` holds a group's values as JSON, and ``position`` its
+    place in a sorted request. A ``value`` is exact text of its ``value_type``. An invalid request or
+    definition does not stop the others: it gets one row with its ``refusal``.
     """
-    path = Path(requests) if requests else files(__package__) / "standing_requests.yaml"
-    tables = all_tables(spark, data_dir, groups)
-    answers, refusals = [], []
+    if not requests and SharedPath(spark, all_tables(spark, data_dir).path(STORED_REQUESTS)).exists():
+        asked = list(_stored_requests(spark, data_dir))
+    else:
+        path = Path(requests) if requests else STANDING_REQUESTS
+        asked = list(_written_requests(all_tables(spark, data_dir, groups), path))
+    with ThreadPoolExecutor(_CONCURRENT_REQUESTS) as pool:
+        answer = inheritable_thread_target(spark)(lambda named: _answer_or_refusal(spark, *named))
+        return union_all([inline_table(spark, _ANSWER_COLUMNS, []), *pool.map(answer, asked)])
+
+
+def _written_requests(tables: Tables, path: Traversable) -> Iterator[tuple[str, _Opener]]:
+    def open_request(entry: object) -> tuple[Request, MetricView]:
+        request = Request.parse(entry)
+        return request, checked_model(request.model)
+
+    checked_model = cache(partial(open_model, tables, folder=path.parent))
     for number, entry in enumerate(read_yaml(path, list), start=1):
-        name = str(entry.get("name", number) if isinstance(entry, Mapping) else number)
-        try:
-            request = Request.parse(entry)
-            answers.append(_as_long_table(name, request, open_model(tables, request.model, path.parent)))
-        except (ModelError, RequestError) as error:
-            refusals.append((name, None, None, None, None, str(error)))
-    return union_all([inline_table(spark, _ANSWER_COLUMNS, refusals), *answers])
+        yield str(entry.get("name", number) if isinstance(entry, Mapping) else number), partial(open_request, entry)
+
+
+def _stored_requests(spark: SparkSession, data_dir: str) -> Iterator[tuple[str, _Opener]]:
+    """Definitions and requests are written by hand, so they are few enough to collect."""
+    tables_for = cache(partial(all_tables, spark, data_dir))
+    definitions = {row.model_id: row for row in tables_for(())[STORED_MODELS].collect()}
+
+    @cache
+    def checked_model(model_id: int) -> Model:
+        if model_id not in definitions:
+            raise RequestError(f"there is no model {model_id}")
+        model = define_model(_stored_definition(definitions[model_id]))
+        MetricView(model, tables_for(())).validate()
+        return model
+
+    def open_request(row: Row) -> tuple[Request, MetricView]:
+        order = {key and key.term: "desc" if key and key.descending else "asc" for key in row.order_by or []}
+        entry = {"by": row.dimensions, "measures": row.measures, "where": row.where_expr, "order_by": order}
+        request = Request.parse({"model": str(row.model_id)} | _filled(entry))
+        return request, MetricView(checked_model(row.model_id), tables_for(tuple(row.caller_groups or ())))
+
+    for row in tables_for(())[STORED_REQUESTS].collect():
+        yield str(row.request_id), partial(open_request, row)
+
+
+def _stored_definition(row: Row) -> dict:
+    stored = row.asDict(recursive=True)
+    joins = [join and {**join, "using": [join["key_column"]], "key_column": None} for join in stored["joins"] or []]
+    lists = {"joins": joins, "dimensions": stored["dimensions"], "measures": stored["measures"]}
+    entries = {key: [entry and _filled(entry) for entry in values or []] for key, values in lists.items()}
+    return {"name": f"model {row.model_id}", "source": row.source, **entries}
+
+
+def _filled(entry: Mapping) -> dict:
+    return {key: value for key, value in entry.items() if value is not None}
+
+
+def _answer_or_refusal(spark: SparkSession, name: str, open_request: _Opener) -> DataFrame:
+    """Each answer is computed and stored alone, so that a value which it cannot handle fails only that one."""
+    try:
+        return _as_long_table(name, *open_request())
+    except (ModelError, RequestError) as error:
+        refusal = str(error)
+    except PySparkException as error:
+        if not isinstance(error, AnalysisException) and not (error.getSqlState() or "").startswith(_DATA_EXCEPTION):
+            raise
+        refusal = str(error).strip().splitlines()[0]
+    return inline_table(spark, _ANSWER_COLUMNS, [(name, None, None, None, None, None, refusal)])
 
 
 def _as_long_table(name: str, request: Request, view: MetricView) -> DataFrame:
     view = request.narrow(view)
     order = view.sort_order(request.order_by, [*request.by, *request.measures])
-    result = view.query(request.measures, request.by)
-    keys, measures = result.columns[: len(request.by)], result.columns[len(request.by) :]
-    for measure in measures:
-        if not isinstance(result.schema[measure].dataType, NumericType):
-            raise RequestError(f"{measure!r} is not a number, so it has no place in the table of answers")
+    result = materialize(view.query(request.measures, request.by))
+    keys, measures = result.columns[: len(request.by)], result.dtypes[len(request.by) :]
     if order:
-        result = with_position(materialize(result), order, "_position")
+        result = with_position(result, order, "_position")
 
-    values = [f"{literal(measure)}, try_cast({quoted(measure)} AS DOUBLE)" for measure in measures]
+    values = [f"({literal(each)}, CAST({quoted(each)} AS STRING), {literal(kind)})" for each, kind in measures]
     return result.select(
         F.lit(name).alias("request"),
         F.expr("_position" if order else "NULL").alias("position"),
         F.to_json(F.struct(*map(quoted, keys)), {"ignoreNullFields": "false"}).alias("dimensions"),
-        F.expr(f"explode_outer(map({', '.join(values)})) AS (measure, value)"),
+        F.expr(f"inline(array({', '.join(values) or '(NULL, NULL, NULL)'})) AS (measure, value, value_type)"),
     )

@@ -1,67 +1,98 @@
 """The finance mart: period reports that all rest on one stored date anchor."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmetrics.finance import reports
-from starmetrics.healthcare.star import BUDGET, CLAIMS, CLAIMS_MODEL, claims_view, healthcare_tables
+from starmetrics.finance.anchored import AnchoredReports
+from starmetrics.healthcare.star import CLAIMS, CLAIMS_MODEL, healthcare_tables
+from starmetrics.operators.aggregates import union_all
 from starmetrics.operators.layouts import side_by_side, with_variance
 from starmetrics.plans import periods
 from starmetrics.plans.presentation import metric_catalog
-from starmetrics.plans.view import MetricView
+from starmetrics.scratch import materialize
 from starmetrics.sources.warehouse import Warehouse
 
 PERIOD_TABLE = "reporting_period"
 CATALOG_TABLE = "metric_catalog"
 OUTLOOK_TABLE = "facility_outlook"
-PERIOD_REPORTS = (reports.mtd_metrics, reports.projection_metrics, reports.variance_metrics, reports.trend_metrics)
+ANCHORS = (date(2025, 6, 15), date(2024, 2, 29))
 
 
 def reporting_period(
     spark: SparkSession, data_dir: str, target: Warehouse | None = None, as_of: date | None = None
 ) -> DataFrame:
-    """Store and return the date anchor: ``as_of``, or else the latest claim date, but never the clock."""
+    """Store and return the date anchor: ``as_of``, or else the latest claim date, but never the clock.
+
+    This is also how a published mart is moved to another date: its views follow the stored row.
+    """
     target = target or Warehouse.scratch(spark)
     claims = healthcare_tables(spark, data_dir)[CLAIMS.name]
     return target.store(PERIOD_TABLE, periods.reporting_period(claims, "claim_date", as_of))
 
 
-def facility_outlook(view: MetricView, as_of: date | None) -> DataFrame:
-    """Per facility with claims or a budget in the running month: billing so far, projected, and planned."""
-    anchor = F.lit(as_of).cast("date")
-    projected = periods.run_rate(view, "claim_date", as_of, {"billed": "total_billed"}, ["facility_id"])
-    budget = (
-        view.tables[BUDGET.name]
-        .where(F.col("budget_month").between(F.trunc(anchor, "month"), F.last_day(anchor)))
-        .groupBy("facility_id")
-        .agg(F.sum("budget_amount").alias("month_budget"))
-    )
-    both = side_by_side([projected.drop("as_of_date"), budget], ["facility_id"])
-    amounts = [F.zeroifnull(name).alias(name) for name in ("mtd_billed", "projected_billed", "month_budget")]
-    outlook = both.select("facility_id", anchor.alias("as_of_date"), *amounts)
-    return with_variance(outlook, "projected_billed", "month_budget", "projected_variance")
+def publish_mart(spark: SparkSession, data_dir: str, target: Warehouse, as_of: date | None = None) -> None:
+    """Store the anchor and the metric catalog, and publish the period reports as views that follow the anchor."""
+    reporting_period(spark, data_dir, target, as_of)
+    target.store(CATALOG_TABLE, metric_catalog(spark, CLAIMS_MODEL))
+    anchored = AnchoredReports(healthcare_tables(spark, data_dir).for_views(target), target.qualified(PERIOD_TABLE))
+    views = {
+        "vw_mtd_metrics": anchored.month_to_date(reports.MTD_MEASURES, ["facility_region"]),
+        "vw_facility_mtd": anchored.month_to_date(reports.MTD_MEASURES, ["facility_id"]),
+        "vw_projection_metrics": anchored.projection(reports.PROJECTED_MEASURES, ["procedure_category"]),
+        "vw_facility_projection": anchored.projection(reports.PROJECTED_MEASURES, ["facility_id"]),
+        "vw_variance_metrics": anchored.variance(),
+        "vw_trend_metrics": anchored.trend(),
+    }
+    for name, query in views.items():
+        target.publish(name, query)
+
+
+def facility_outlook(mart: Warehouse, year_to_date: bool = False) -> DataFrame:
+    """Per facility, what the published views show for the anchor's month: billed so far, projected and planned."""
+    anchor = F.lit(periods.as_of_date(mart[PERIOD_TABLE])).cast("date")
+    months = mart["vw_variance_metrics"].where(F.col("month").between(F.trunc(anchor, "year"), anchor))
+    this_month = F.col("month") == F.trunc(anchor, "month")
+    planned = months.where(this_month & F.col("has_budget"))
+    figures = [
+        mart["vw_facility_mtd"].where("span = 'current'").selectExpr("facility_id", "total_billed AS mtd_billed"),
+        mart["vw_facility_projection"].select("facility_id", "projected_billed"),
+        planned.groupBy("facility_id").agg(F.sum("budget").cast("decimal(28,2)").alias("month_budget")),
+    ]
+    if year_to_date:
+        # The trend has a row for every facility, but only those with claims this year belong here.
+        trend = mart["vw_trend_metrics"].where(F.year("month") == F.year(anchor))
+        so_far = trend.groupBy("facility_id").agg(F.max_by("ytd_billed", "month").alias("ytd_billed"))
+        active = months.where("has_actual").select(F.col("facility_id").alias("active"))
+        figures.append(so_far.join(active, F.expr("facility_id <=> active"), "semi"))
+    both = side_by_side(figures, ["facility_id"])
+    amounts = [F.zeroifnull(name).alias(name) for name in both.columns[1:]]
+    return both.select("facility_id", anchor.alias("as_of_date"), *amounts)
 
 
 def finance_mart_refresh(
     spark: SparkSession, data_dir: str, target: Warehouse | None = None, as_of: date | None = None
 ) -> DataFrame:
-    """Refresh the whole mart around one anchor, and return each facility's outlook for the month.
+    """Refresh the whole mart around one anchor, and store and return each facility's outlook for the month."""
+    target = target or Warehouse.scratch(spark)
+    publish_mart(spark, data_dir, target, as_of)
+    outlook = with_variance(facility_outlook(target), "projected_billed", "month_budget", "projected_variance")
+    return target.store(OUTLOOK_TABLE, outlook)
 
-    Each period report is stored and published as ``vw_<report>``. So the views agree with the stored
-    anchor until the next refresh, whatever claims arrive in between.
-    """
+
+def finance_mart_reanchor(
+    spark: SparkSession, data_dir: str, target: Warehouse | None = None, anchors: Sequence[date] = ANCHORS
+) -> DataFrame:
+    """Publish the mart once, move its anchor to each date in turn, and return what its views showed each time."""
     target = target or Warehouse.scratch(spark)
-    anchor = periods.as_of_date(reporting_period(spark, data_dir, target, as_of))
-    period_reports = {report.__name__: report(spark, data_dir, anchor) for report in PERIOD_REPORTS}
-    target.build(
-        {
-            **period_reports,
-            CATALOG_TABLE: metric_catalog(spark, CLAIMS_MODEL),
-            OUTLOOK_TABLE: facility_outlook(claims_view(spark, data_dir), anchor),
-        }
+    publish_mart(spark, data_dir, target)
+    shown = []
+    for anchor in anchors:
+        reporting_period(spark, data_dir, target, anchor)
+        shown.append(materialize(facility_outlook(target, year_to_date=True)))
+    return with_variance(union_all(shown), "mtd_billed", "month_budget").select(
+        "as_of_date", "facility_id", "mtd_billed", "projected_billed", "month_budget", "variance", "ytd_billed"
     )
-    for name in period_reports:
-        target.publish(f"vw_{name}", f"SELECT * FROM {target.qualified(name)}")
-    return target[OUTLOOK_TABLE]

@@ -15,6 +15,8 @@ from starmetrics.plans.view import MetricView
 DATE_ROLES = {"admit": "claim_date", "discharge": "discharge_date", "posting": "posting_date"}
 
 _HEADLINE_MEASURES = ["total_billed", "total_paid", "claim_count", "unique_patients"]
+MTD_MEASURES = [*_HEADLINE_MEASURES, "denial_rate"]
+PROJECTED_MEASURES = {"billed": "total_billed", "allowed": "total_allowed", "paid": "total_paid"}
 
 
 def monthly_budget(lines: DataFrame) -> DataFrame:
@@ -26,15 +28,13 @@ def monthly_budget(lines: DataFrame) -> DataFrame:
 def mtd_metrics(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Month-to-date claims measures per region, beside the same days a month and a year earlier."""
     view = claims_view(spark, data_dir)
-    measures = [*_HEADLINE_MEASURES, "denial_rate"]
-    return periods.month_to_date(view, "claim_date", as_of or _latest_day(view), measures, ["facility_region"])
+    return periods.month_to_date(view, "claim_date", as_of or _latest_day(view), MTD_MEASURES, ["facility_region"])
 
 
 def projection_metrics(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """The running month's amounts per procedure category, projected to its end at their run rate."""
     view = claims_view(spark, data_dir)
-    measures = {"billed": "total_billed", "allowed": "total_allowed", "paid": "total_paid"}
-    return periods.run_rate(view, "claim_date", as_of or _latest_day(view), measures, ["procedure_category"])
+    return periods.run_rate(view, "claim_date", as_of or _latest_day(view), PROJECTED_MEASURES, ["procedure_category"])
 
 
 def variance_metrics(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:

@@ -1,7 +1,7 @@
 """Small helpers for putting names and values safely into Spark SQL text."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -10,9 +10,15 @@ _NAMES = re.compile(
     '(?:[^'\\]|\\.)*' | "(?:[^"\\]|\\.)*" | --[^\n]* | /\*.*?\*/  # strings and comments hold no names
     | \.(?:`(?:[^`]|``)+`|\w+)                                    # only the first part of a.b counts
     | `(?P<quoted>(?:[^`]|``)+)`
+    | \b(?:date|timestamp\w*|interval)(?=\s*')                    # the type of a constant
     | \b(?P<plain>\w+)\b(?!\s*\()                                 # any word but a function's name
     """,
-    re.VERBOSE | re.DOTALL,
+    re.VERBOSE | re.DOTALL | re.IGNORECASE,
+)
+# A subquery, or a call that runs foreign code or builds a name; wherever it stands, even within a string.
+_REACHES_OUT = re.compile(
+    r"\bselect\b[^']|(?:\(|\*/|\n|\r)\s*(?:with|from|table)\b|\b(?:\w*reflect|java_method|identifier)\b[\s`]*[(/-]",
+    re.IGNORECASE,
 )
 
 
@@ -56,6 +62,30 @@ def names_in(expressions: Iterable[str]) -> set[str]:
     return {name.replace("``", "`").lower() for name in found if name}
 
 
+def renamed(expression: str, replacements: Mapping[str, str]) -> str:
+    """The expression with some of its names, in any case, replaced by other SQL."""
+    by_name = {name.lower(): text for name, text in replacements.items()}
+
+    def replacement(match: re.Match) -> str:
+        return by_name.get((match["quoted"] or match["plain"] or "").replace("``", "`").lower(), match[0])
+
+    return _NAMES.sub(replacement, expression)
+
+
+def reaches_out(expression: str) -> bool:
+    """Whether an expression might read anything but the row that it is given."""
+    return bool(_REACHES_OUT.search(expression))
+
+
+def conjuncts(condition: str) -> list[str]:
+    """Parts of a condition that must each hold for it to hold; the whole if that is not plain to see."""
+    words = {word.lower() for word in re.findall(r"\w+", condition)}
+    parts = re.split(r"\sAND\s", condition, flags=re.IGNORECASE)
+    whole_parts = all(part.count("(") == part.count(")") and part.count("'") % 2 == 0 for part in parts)
+    is_plain = whole_parts and not words & {"or", "between", "case"} and not re.search(r'--|/\*|["\\]', condition)
+    return parts if is_plain and all(part.count("`") % 2 == 0 for part in parts) else [condition]
+
+
 def mentioned(columns: Iterable[str], expressions: Iterable[str]) -> list[str]:
     """The columns whose name occurs anywhere in the expressions: all that they read, and perhaps more."""
     text = " ".join(expressions).replace("``", "`")

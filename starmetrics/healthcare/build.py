@@ -1,26 +1,58 @@
-"""Building the healthcare star from submitted claims."""
+"""Building the healthcare star from submitted claims, and the governed layer that SQL readers use."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmetrics.healthcare.billing import book_claims
-from starmetrics.healthcare.star import CALENDAR, CLAIMS, LOOKUP_KEYS, PROCEDURES, SUBMISSIONS, healthcare_tables
-from starmetrics.sources.tables import Tables
-from starmetrics.sources.warehouse import Outcome, Warehouse
+from starmetrics.healthcare.publishing import CLAIMS_SUMMARY
+from starmetrics.healthcare.star import (
+    CALENDAR,
+    CLAIMS,
+    CLAIMS_DETAIL,
+    CLAIMS_MODEL,
+    LOOKUP_KEYS,
+    PATIENTS,
+    PROCEDURES,
+    RELATIONS,
+    SUBMISSIONS,
+    healthcare_tables,
+)
+from starmetrics.plans.definitions import extend_model
+from starmetrics.plans.view import MetricView
+from starmetrics.sources.tables import Tables, WarehouseTables
+from starmetrics.sources.views import publish_view
+from starmetrics.sources.warehouse import PERIOD, Outcome, Warehouse, by_quarter
+
+MASKED_PATIENTS = "vw_patients"
 
 
 def build_healthcare_star(tables: Tables, target: Warehouse) -> list[Outcome]:
-    """Store the calendar and the four lookups and, once they are all in place, the claims fact.
+    """Store the calendar and the four lookups and, once they are all in place, the claims fact by quarter.
 
-    Patients are stored in the clear, as in the input; masks apply when the table is read.
+    Patients are stored in the clear, as in the input. SQL readers get them masked through ``vw_patients``.
     """
     target.require_apart_from(tables.folder)
     dimensions = {"dim_dates": tables[CALENDAR.name]} | {name: tables.as_stored(name) for name in LOOKUP_KEYS}
-    fact = {CLAIMS.name: book_claims(tables[SUBMISSIONS.name], tables[PROCEDURES.name])}
-    return target.build(dimensions, fact)
+    claims = book_claims(tables[SUBMISSIONS.name], tables[PROCEDURES.name])
+    outcomes = target.build(dimensions, {CLAIMS.name: by_quarter(claims, "claim_date")})
+    publish_view(WarehouseTables(target, RELATIONS), PATIENTS, target, MASKED_PATIENTS)
+    return outcomes
 
 
 def healthcare_star_build(spark: SparkSession, data_dir: str, target: Warehouse | None = None) -> DataFrame:
     """Build the healthcare star in the target, replacing any earlier build, and return its claims fact."""
     target = target or Warehouse.scratch(spark)
     build_healthcare_star(healthcare_tables(spark, data_dir), target)
-    return target[CLAIMS.name]
+    return target[CLAIMS.name].drop(PERIOD)
+
+
+def healthcare_layer_deploy(spark: SparkSession, data_dir: str, target: Warehouse | None = None) -> DataFrame:
+    """Build the star and publish its masked views; return each patient as a reader sees them, with their claims."""
+    target = target or Warehouse.scratch(spark)
+    build_healthcare_star(healthcare_tables(spark, data_dir), target)
+    for view in CLAIMS_DETAIL, CLAIMS_SUMMARY:
+        publish_view(WarehouseTables(target, RELATIONS), view, target)
+
+    claims = MetricView(extend_model(CLAIMS_MODEL, [{"name": "patient_id"}]), target)
+    patients = target[MASKED_PATIENTS].select("patient_id", "patient_name", "ssn", "dob", "insurance_type")
+    per_patient = claims.query(["claim_count", "total_billed"], ["patient_id"])
+    return patients.join(per_patient, "patient_id", "left").fillna({"claim_count": 0})

@@ -1,21 +1,22 @@
 """Merging new and corrected submissions into a stored table of booked claims."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starmetrics.healthcare.billing import bill, with_procedure
 from starmetrics.healthcare.intake import with_rejection_reason
 from starmetrics.healthcare.star import CLAIM_HEADER, CLAIMS, PROCEDURES, SUBMISSIONS, healthcare_tables
-from starmetrics.operators.lookups import lookup
 from starmetrics.operators.ranking import top_per_group
-from starmetrics.scratch import materialize
-from starmetrics.sources.merging import MergedTable, Partitioning
+from starmetrics.sources.deliveries import deliveries
+from starmetrics.sources.merging import MergedTable
 from starmetrics.sources.warehouse import Warehouse
 
 BOOKED_CLAIMS = "booked_claims"
 SET_ASIDE = "set_aside_submissions"
 
 _COLUMNS = [*CLAIM_HEADER, "billed_amount"]
+# How a claim's rows combine once it has a submission. Booked lines have no ``received_at``, and so never win.
+_WINNER = {name: f"max_by({name}, received_at)" for name in _COLUMNS if name != "claim_id"}
+_WINNER |= {"origin": "if(bool_and(origin = 'inserted'), 'inserted', 'updated')", "received_at": "max(received_at)"}
 
 
 def open_booked_claims(claims: DataFrame, target: Warehouse) -> MergedTable:
@@ -24,34 +25,24 @@ def open_booked_claims(claims: DataFrame, target: Warehouse) -> MergedTable:
     Beside its ``origin``, a row keeps the ``received_at`` of the submission that it came from, if any.
     """
     copy = claims.selectExpr(*_COLUMNS, "'kept' AS origin", "CAST(NULL AS TIMESTAMP_NTZ) AS received_at")
-    table = MergedTable(target, BOOKED_CLAIMS, copy.schema, ["claim_id"], Partitioning.by_period("claim_date"))
-    table.merge("booked", copy, _replace_claims)
+    table = MergedTable(target, BOOKED_CLAIMS, copy.schema, ["claim_id"], _WINNER)
+    table.merge("booked", copy)
     return table
 
 
-def merge_submissions(table: MergedTable, submissions: DataFrame, procedures: DataFrame) -> None:
+def merge_submissions(table: MergedTable, batch: str, submissions: DataFrame, procedures: DataFrame) -> None:
     """Let each claim's latest submission with a known procedure replace its lines, or add it as new.
 
-    A submission takes effect only if it is newer than what the table holds. So the same submissions
-    again change nothing, and the order of deliveries does not matter.
+    Only the winners are written, and the stored claims are not read. A winner shows only while it is the
+    claim's newest, so the same submissions again change nothing, and the order of deliveries does not matter.
     """
     priced = bill(with_procedure(submissions, procedures)).select(*_COLUMNS, "received_at")
-    winners = materialize(top_per_group(priced, ["claim_id"], {"received_at": "desc"}, 1))
-    held = (
-        lookup(table.read(), winners.select("claim_id"), ["claim_id"], "semi")
-        .groupBy("claim_id")
-        .agg(F.max("received_at").alias("held_since"), F.expr("bool_or(origin <> 'inserted') AS was_booked"))
-    )
-    changes = (
-        winners.join(held, "claim_id", "left")
-        .where("held_since IS NULL OR received_at > held_since")
-        .selectExpr(*_COLUMNS, "if(was_booked, 'updated', 'inserted') AS origin", "received_at")
-    )
-    table.merge(f"submissions_{len(table.applied_batches())}", changes, _replace_claims)
+    winners = top_per_group(priced, ["claim_id"], {"received_at": "desc"}, 1)
+    table.merge(batch, winners.selectExpr(*_COLUMNS, "'inserted' AS origin", "received_at"))
 
 
 def claims_corrections_merge(spark: SparkSession, data_dir: str, target: Warehouse | None = None) -> DataFrame:
-    """Merge the submissions into the stored booked claims, rewriting only the months that change.
+    """Merge the submissions that have arrived since the last run into the stored booked claims.
 
     Submissions without a known procedure are set aside with their reason. Returns the stored claims.
     """
@@ -62,9 +53,6 @@ def claims_corrections_merge(spark: SparkSession, data_dir: str, target: Warehou
     target.store(SET_ASIDE, checked.where("reason IS NOT NULL"))
 
     table = open_booked_claims(tables[CLAIMS.name], target)
-    merge_submissions(table, submissions, procedures)
+    for delivery in deliveries(tables, SUBMISSIONS.name, table.state):
+        merge_submissions(table, delivery.name, delivery.rows, procedures)
     return table.read().drop("received_at")
-
-
-def _replace_claims(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    return lookup(stored, changes.select("claim_id"), ["claim_id"], "anti").unionByName(changes)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starmetrics.functions.keys import first_match
 from starmetrics.healthcare.star import CLAIM_HEADER, PROCEDURES, SUBMISSIONS, healthcare_tables
 from starmetrics.operators.lookups import lookup
-from starmetrics.sources.merging import MergedTable, Partitioning
+from starmetrics.sources.merging import MergedTable
 from starmetrics.sources.warehouse import Warehouse
 from starmetrics.streaming.sightings import first_sightings
 from starmetrics.streaming.sinks import Pace, append_to, merge_into, wait_for
@@ -15,6 +15,9 @@ LATEST_CLAIMS = "latest_claims"
 QUARANTINE = "quarantined_submissions"
 
 _VERSION_VALUES = [*(name for name in CLAIM_HEADER if name != "claim_id"), "base_billed"]
+# How a claim's rows combine: the values of the latest, and the sum of their versions.
+_LATEST = {name: f"max_by({name}, received_at)" for name in _VERSION_VALUES}
+_LATEST |= {"received_at": "max(received_at)", "versions": "sum(versions)"}
 
 
 def with_rejection_reason(submissions: DataFrame, procedures: DataFrame, need_charge: bool = True) -> DataFrame:
@@ -32,9 +35,7 @@ def with_rejection_reason(submissions: DataFrame, procedures: DataFrame, need_ch
 
 def latest_versions(versions: DataFrame) -> DataFrame:
     """Per claim, the row with the latest ``received_at``, and the sum of the rows' ``versions``."""
-    latest = F.max_by(F.struct(*_VERSION_VALUES, "received_at"), "received_at").alias("latest")
-    per_claim = versions.groupBy("claim_id").agg(latest, F.sum("versions").alias("versions"))
-    return per_claim.select("claim_id", "latest.*", "versions")
+    return versions.groupBy("claim_id").agg(*[F.expr(value).alias(name) for name, value in _LATEST.items()])
 
 
 def claim_intake_stream(
@@ -51,16 +52,9 @@ def claim_intake_stream(
     valid = checked.where("reason IS NULL").select("claim_id", *_VERSION_VALUES, "received_at")
     new_versions = first_sightings(valid).withColumn("versions", F.lit(1).cast("bigint"))
 
-    by_month = Partitioning.by_period("claim_date")
-    claims = MergedTable(target, LATEST_CLAIMS, new_versions.schema, ["claim_id"], by_month)
+    claims = MergedTable(target, LATEST_CLAIMS, new_versions.schema, ["claim_id"], _LATEST)
     wait_for(
-        merge_into(new_versions, claims, latest_versions, _keep_latest, pace),
+        merge_into(new_versions, claims, latest_versions, pace),
         append_to(checked.where("reason IS NOT NULL"), target, QUARANTINE, pace),
     )
     return claims.read()
-
-
-def _keep_latest(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    changed = changes.select("claim_id")
-    contested = lookup(stored, changed, ["claim_id"], "semi").unionByName(changes)
-    return lookup(stored, changed, ["claim_id"], "anti").unionByName(latest_versions(contested))

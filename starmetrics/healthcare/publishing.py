@@ -1,13 +1,15 @@
 """What each caller gets to see: masked patients, and the claims views and drill-through built on them."""
 
 from collections import ChainMap
-from collections.abc import Callable, Collection
+from collections.abc import Collection
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmetrics.functions.sql import literal
 from starmetrics.healthcare.star import (
     ADMINISTRATORS,
+    CLAIMS,
     CLAIMS_DETAIL,
     CLAIMS_MODEL,
     PATIENTS,
@@ -15,8 +17,9 @@ from starmetrics.healthcare.star import (
     healthcare_tables,
 )
 from starmetrics.operators.aggregates import union_all
-from starmetrics.operators.lookups import only_columns_in
+from starmetrics.operators.lookups import lookup, only_columns_in
 from starmetrics.operators.slicers import Selections
+from starmetrics.plans.definitions import extend_model
 from starmetrics.plans.summaries import Summary
 from starmetrics.plans.view import MetricView
 from starmetrics.scratch import materialize
@@ -47,13 +50,25 @@ DENIED_SURGERY: Selections = {"fiscal_year": "FY2025", "claim_status": "Denied",
 
 def patient_masking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patient table as each kind of caller reads it."""
-    return _for_each_caller(lambda groups: healthcare_tables(spark, data_dir, groups)[PATIENTS.name])
+    return union_all(
+        healthcare_tables(spark, data_dir, groups)[PATIENTS.name].selectExpr(f"{literal(caller)} AS caller", "*")
+        for caller, groups in CALLERS.items()
+    )
 
 
 def age_groups_by_caller(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Claims per age group for each kind of caller. A masked birth date can put a patient in an older band."""
+    """Claims per age group for each kind of caller. A masked birth date can put a patient in an older band.
+
+    Every caller's birth date is looked up in one join, and only then is each claim line repeated per caller.
+    """
+    tables = healthcare_tables(spark, data_dir)
+    governed = [f"struct({PATIENTS.policy.columns_sql(['dob'], CALLERS[caller])[0]}) AS {caller}" for caller in CALLERS]
+    births = tables.as_stored(PATIENTS.name).selectExpr("patient_id", *governed)
+    claims = tables[CLAIMS.name]
+    seen = lookup(claims, births, ["patient_id"], "left").unpivot(claims.columns, list(CALLERS), "caller", "patient")
+    model = extend_model(replace(CLAIMS_MODEL, joins=()), [{"name": "caller"}])
     measures = ["total_billed", "claim_count", "unique_patients"]
-    return _for_each_caller(lambda groups: claims_view(spark, data_dir, groups).query(measures, ["age_group"]))
+    return MetricView(model, {CLAIMS.name: seen}).query(measures, ["caller", "age_group"])
 
 
 def claims_detail_view(
@@ -87,9 +102,3 @@ def claims_drill_through(
     claim = ["claim_id", "claim_date", "billed_amount"]
     parties = ["patient_name", "insurance_type", "provider_name", "procedure_name", "facility_name"]
     return drill_through(claims_view(spark, data_dir, groups), selections, CLAIMS_DETAIL.narrowed(claim + parties))
-
-
-def _for_each_caller(read: Callable[[Collection[str]], DataFrame]) -> DataFrame:
-    return union_all(
-        read(groups).selectExpr(f"{literal(caller)} AS caller", "*") for caller, groups in CALLERS.items()
-    )

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmetrics.healthcare.star import CLAIMS, LEDGER_MODEL, healthcare_tables
 from starmetrics.plans.summaries import Summary
-from starmetrics.sources.merging import Partitioning
 from starmetrics.sources.warehouse import Warehouse
 from starmetrics.streaming.live import LiveSummary
 from starmetrics.streaming.sinks import Pace
@@ -22,5 +21,4 @@ def claims_metrics_stream(
 ) -> DataFrame:
     """Keep monthly measures per facility current, with exact distinct counts; return them at the end."""
     lines = {CLAIMS.name: healthcare_tables(spark, data_dir).stream(CLAIMS.name, pace.max_files)}
-    partitioning = Partitioning.by_period("claim_month", "year")
-    return LiveSummary(LIVE_CLAIMS, lines, target or Warehouse.scratch(spark), partitioning).run(pace)
+    return LiveSummary(LIVE_CLAIMS, lines, target or Warehouse.scratch(spark)).run(pace)

@@ -4,8 +4,11 @@ That library applies the file's normaliser and word pattern, so that its Unicode
 The merging and the decoding are done here.
 """
 
+import hashlib
 import json
 import re
+from array import array
+from collections.abc import Iterable
 from pathlib import Path
 from typing import Self
 
@@ -29,7 +32,7 @@ _DECODED_IDS = 2**19
 _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 # A text with the kinds of spacing that a word pattern might reach across.
-_SPACING_PROBE = "One two  three.\nFour!\n\nfive \n six\t7 8 's  "
+_SPACING_PROBE = b"One two  three.\nFour!\n\nfive \n six\t7 8 's  "
 
 _IS_SPACE = np.isin(np.arange(256), list(WHITE_SPACE))
 # The bytes that any Unicode white space can begin with in UTF-8.
@@ -63,6 +66,19 @@ class BytePairCodec:
 
         return F.arrow_udf(decoded, "string")(token_ids)
 
+    def round_trip(self, docs: DataFrame, *, text: str = "text") -> DataFrame:
+        """Add ``token_ids``, their ``ids_sha256`` as little-endian 32-bit integers, and the ``decoded`` text.
+
+        This is ``encode`` and ``decode`` in one Python worker, which takes half the memory of chaining them.
+        """
+        result = "token_ids array<int>, ids_sha256 string, decoded string"
+        return annotate(docs, self._there_and_back, result, text, _INDEXED_BYTES)
+
+    def _there_and_back(self, texts: list[bytes]) -> Columns:
+        rows = self._encoder(texts)["token_ids"]
+        digests = [hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in rows]
+        return {"token_ids": rows, "ids_sha256": digests, "decoded": self._decoder(rows)}
+
 
 class _Encoder:
     def __init__(self, definition: dict) -> None:
@@ -81,47 +97,50 @@ class _Encoder:
         splitting_only = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
         self._splitter = Tokenizer.from_str(json.dumps(definition | splitting_only))
 
-        probe = [chunk.decode() for chunk in _chunks([_SPACING_PROBE.encode()])[0].to_pylist()]
-        if not self._splitter.pre_tokenizer or self._words(probe)[0] != self._words([_SPACING_PROBE])[0]:
+        probe = _chunks([_SPACING_PROBE])[0].to_pylist()
+        if not self._splitter.pre_tokenizer or self._words(probe)[:2] != self._words([_SPACING_PROBE])[:2]:
             raise ValueError("the vocabulary's words must not reach across the white space before a word")
 
     def __call__(self, texts: list[bytes]) -> Columns:
         chunks, bounds = _chunks(texts)
         distinct = chunks.dictionary_encode()
-        spellings = [chunk.decode(errors="replace") for chunk in distinct.dictionary.to_numpy(zero_copy_only=False)]
-        tokens = self._encode(spellings).take(distinct.indices)
-        return {"token_ids": pa.ListArray.from_arrays(tokens.offsets.take(bounds), tokens.values)}
+        tokens = self._encode_chunks(distinct.dictionary.to_numpy(zero_copy_only=False))
+        return {"token_ids": _concatenated(tokens.take(distinct.indices), bounds)}
 
-    def _words(self, chunks: list[str]) -> tuple[list[str], list[int], dict[int, int]]:
-        """All words, where each chunk's words begin, and the ids of the special tokens among them by position."""
+    def _words(self, chunks: Iterable[bytes]) -> tuple[list[str], array, array]:
+        """The distinct words; all words by number, a special token as ~id; and where each chunk's words begin."""
         normalise = self._splitter.normalizer.normalize_str if self._splitter.normalizer else str
         split = self._splitter.pre_tokenizer.pre_tokenize_str
-        words, firsts, specials = [], [0], {}
+        numbers, sequence, firsts = {}, array("i"), array("i", [0])
         for chunk in chunks:
-            for part in self._special.split(chunk):
+            for part in self._special.split(chunk.decode(errors="replace")):
                 if part in self._special_ids:
-                    specials[len(words)] = self._special_ids[part]
-                    words.append(part[0])
+                    sequence.append(~self._special_ids[part])
                 else:
-                    words += [word for word, _ in split(normalise(part))]
-            firsts.append(len(words))
-        return words, firsts, specials
-
-    def _encode(self, chunks: list[str]) -> pa.ListArray:
-        words, firsts, specials = self._words(chunks)
+                    sequence.extend([numbers.setdefault(word, len(numbers)) for word, _ in split(normalise(part))])
+            firsts.append(len(sequence))
+        return list(numbers), sequence, firsts
+
+    def _encode_chunks(self, chunks: Iterable[bytes]) -> pa.ListArray:
+        words, sequence, firsts = self._words(chunks)
+        sequence = np.array(sequence)
+        specials, which = np.unique(~sequence[sequence < 0], return_inverse=True)
+        sequence[sequence < 0] = len(words) + which
+        tokens = pa.concat_arrays([self._merge(words), pa.array(specials[:, None].tolist(), pa.list_(pa.int32()))])
+        return _concatenated(tokens.take(sequence), np.array(firsts))
+
+    def _merge(self, words: list[str]) -> pa.ListArray:
         # Each word follows a gap, and one more gap closes the list.
         gaps = offsets_of([len(word) + 1 for word in words])
         characters = np.frombuffer("\0".join(["", *words, ""]).encode("utf-32-le"), np.uint32)
         symbols = self._inner_symbols.take(characters, mode="clip")
         symbols[gaps[1:] - 1] = self._final_symbols.take(characters[gaps[1:] - 1], mode="clip")
-        symbols[gaps[list(specials)] + 1] = list(specials.values())
         symbols[gaps] = GAP
         if np.count_nonzero(symbols == GAP) > len(gaps):
             raise ValueError("the vocabulary lacks a character of the text; byte-level vocabularies never do")
         symbols = PairIndex(symbols, self._merges).merge_all()
         is_token = symbols != GAP
-        offsets = offsets_of(is_token)[gaps[firsts]]
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), symbols[is_token].astype(np.int32))
+        return pa.ListArray.from_arrays(offsets_of(is_token)[gaps].astype(np.int32), symbols[is_token].astype(np.int32))
 
 
 class _Decoder:
@@ -165,6 +184,11 @@ def _chunks(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
     return chunks, np.searchsorted(cuts, origins)
 
 
+def _concatenated(lists: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:
+    """The lists from each bound up to the next, joined into one."""
+    return pa.ListArray.from_arrays(lists.offsets.take(bounds), lists.values)
+
+
 def _symbol_tables(ids: dict[str, int], suffix: str) -> np.ndarray:
     """By code point, the id of each character within a word and at its end. The last entry is for all higher."""
     alphabet = [token for token in ids if len(token) == 1]

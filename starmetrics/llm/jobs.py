@@ -4,11 +4,9 @@ Texts and token ids are reported as SHA-256 digests, so that two runs can be com
 operators themselves for the texts, spans and ids.
 """
 
-import hashlib
 import os
 from pathlib import Path
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -127,19 +125,15 @@ def tokenised(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     The vocabulary is read from the folder given, or else from the one that TOKENIZER_DIR names.
     """
     codec = BytePairCodec.from_file(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / VOCABULARY_FILE)
-    return codec.encode(docs).select(
+    return codec.round_trip(docs).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.arrow_udf(_id_digests, "string")("token_ids").alias("ids_sha256"),
-        F.sha2(codec.decode("token_ids"), 256).alias("decoded_sha256"),
+        "ids_sha256",
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         "token_ids",
     )
 
 
-def _id_digests(rows: pa.Array) -> pa.Array:
-    return pa.array([hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in rows], pa.string())
-
-
 def _predictions(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmetrics.functions.sql import quoted
+from starmetrics.scratch import materialize
 
 # 2**14 registers of one byte: at most 16 KB per sketch, with a standard error of 0.8%.
 SKETCH_PRECISION = 14
@@ -71,6 +72,9 @@ class Aggregate:
 
     def sql(self, over: str = "") -> str:
         """The aggregate as an item of a select list, for a group or over the window ``over``."""
+        return f"{self.call(over)} AS {quoted(self.name)}"
+
+    def call(self, over: str = "") -> str:
         template = _FUNCTIONS[self.function][0]
         if over:
             call = template.format(value=self.input_sql, clause=f" OVER ({over})")
@@ -78,8 +82,13 @@ class Aggregate:
             # With FILTER, all distinct counts of one column share a single copy of the rows.
             clause = f" FILTER (WHERE {self.where})" if self.where else ""
             call = template.format(value=self.value, clause=clause)
-        typed = f"CAST({call} AS {self.result_type})" if self.result_type else call
-        return f"{typed} AS {quoted(self.name)}"
+        return f"CAST({call} AS {self.result_type})" if self.result_type else call
+
+    def merger(self, result_type: str | None = None) -> Aggregate:
+        """The aggregate that combines partial results, which stand in a column under this one's name."""
+        if not self.mergeable:
+            raise ValueError(f"{self.name!r} cannot be computed from partial results")
+        return Aggregate(self.name, _FUNCTIONS[self.function][1], quoted(self.name), result_type=result_type)
 
     def over_own_column(self) -> Aggregate:
         """The same aggregate for rows that hold ``input_sql`` in a column under its name."""
@@ -96,7 +105,7 @@ def aggregate(rows: DataFrame, keys: Sequence[str], aggregates: Sequence[Aggrega
         return rows.selectExpr(*map(quoted, keys)).distinct()
     counts = [each for each in aggregates if each.distinct]
     others = [each for each in aggregates if not each.distinct]
-    if counts and others and all(each.mergeable for each in others):
+    if counts and others and all(each.mergeable for each in others) and not has_shuffled_join(rows):
         # In one aggregation, every distinct id would carry the buffers of all the sums through the
         # shuffle. On their own the sums collapse in each task, which more than pays for a second scan.
         halves = [aggregate(rows, keys, others), aggregate(rows, keys, counts)]
@@ -104,16 +113,23 @@ def aggregate(rows: DataFrame, keys: Sequence[str], aggregates: Sequence[Aggrega
     return rows.groupBy(*map(quoted, keys)).agg(*[F.expr(each.sql()) for each in aggregates])
 
 
+def has_shuffled_join(rows: DataFrame) -> bool:
+    """Whether computing the rows a second time would shuffle them again, rather than only scan them."""
+    if rows.isStreaming:
+        return False
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    return "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
+
+
+def rereadable(rows: DataFrame) -> DataFrame:
+    """The rows for several passes: stored first if they come from a shuffled join."""
+    return materialize(rows) if has_shuffled_join(rows) else rows
+
+
 def mergers(partials: DataFrame, aggregates: Iterable[Aggregate]) -> list[Aggregate]:
     """The aggregates that combine the like-named columns of ``partials`` and keep their types."""
     types = dict(partials.dtypes)
-    merging = []
-    for each in aggregates:
-        if not each.mergeable:
-            raise ValueError(f"{each.name!r} cannot be computed from partial results")
-        function = _FUNCTIONS[each.function][1]
-        merging.append(Aggregate(each.name, function, quoted(each.name), result_type=types[each.name]))
-    return merging
+    return [each.merger(types.get(each.name)) for each in aggregates]
 
 
 def merge_partials(

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmetrics.functions.sql import mentioned, quoted
@@ -11,8 +11,9 @@ from starmetrics.functions.sql import mentioned, quoted
 BROADCAST_LIMIT_SETTING = "spark.starmetrics.broadcastLimit"
 DEFAULT_BROADCAST_LIMIT = 16 * 2**20
 
-# A key is hot if it holds more than one in this many rows, so there are about this many at most.
-HOT_KEY_LIMIT = 100
+# A key is hot if it holds more rows than an even shuffle partition does, but at least one in the second number
+# and in any case one in the first. So there are never many more hot keys than the second number.
+HOT_KEY_LIMITS = (100, 20_000)
 
 
 def lookup(
@@ -33,16 +34,31 @@ def lookup(
     if is_small(table):
         return _join(rows, F.broadcast(table), keys, how, match_nulls)
     facts = facts if facts is not None and set(keys) <= set(facts.columns) else rows
-    hot = _hot_keys(facts, keys) if _worth_splitting(facts, table, keys) else []
+    hot = hot_keys_sql(facts, table, keys)
     if not hot:
         return _join(rows, table, keys, how, match_nulls)
 
-    is_hot = _fingerprint(keys).isin(hot)
+    is_hot = F.expr(hot)
     shuffled = _join(rows.where(~is_hot), table, keys, how, match_nulls)
     in_place = _join(rows.where(is_hot), F.broadcast(table.where(is_hot)), keys, how, match_nulls)
     return shuffled.union(in_place)
 
 
+def hot_keys_sql(facts: DataFrame, table: DataFrame, keys: Sequence[str]) -> str | None:
+    """A condition on the keys that picks the hot ones, if the facts have any and the table needs a shuffle.
+
+    They come from a frequent-items sketch of the keys' hashes. A collision only makes one more key hot.
+    """
+    if is_small(table) or not _worth_splitting(facts, table, keys):
+        return None
+    least, most = HOT_KEY_LIMITS
+    limit = min(max(int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")), least), most)
+    fingerprint = f"xxhash64({', '.join(map(quoted, keys))})"
+    frequent, total = facts.selectExpr(f"approx_top_k({fingerprint}, {limit}, {4 * limit})", "count(*)").first()
+    hot = [f"{key}L" for key, count in frequent if count * limit > total]
+    return f"{fingerprint} IN ({', '.join(hot)})" if hot else None
+
+
 def is_small(table: DataFrame) -> bool:
     """Whether the table is under the broadcast limit. No job is run, and an unknown size is not small."""
     if table.isStreaming:
@@ -81,15 +97,3 @@ def _worth_splitting(facts: DataFrame, table: DataFrame, keys: Sequence[str]) ->
     if facts.isStreaming or is_small(facts):
         return False
     return facts.select(*map(quoted, keys)).dtypes == table.select(*map(quoted, keys)).dtypes
-
-
-def _fingerprint(keys: Sequence[str]) -> Column:
-    """One number for a key of any columns, null included. A collision only makes one more key hot."""
-    return F.xxhash64(*map(quoted, keys))
-
-
-def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The fingerprints of the hot keys, from a frequent-items sketch of fixed size."""
-    sketch = f"approx_top_k(key, {HOT_KEY_LIMIT}, {4 * HOT_KEY_LIMIT})"
-    frequent, total = facts.select(_fingerprint(keys).alias("key")).selectExpr(sketch, "count(*)").first()
-    return [key for key, count in frequent if count * HOT_KEY_LIMIT > total]

@@ -1,8 +1,11 @@
 """Report filters: applying a reader's selections, and counting what each choice would leave."""
 
+import re
 from collections.abc import Mapping, Sequence
+from functools import lru_cache
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmetrics.functions.sql import literal, quoted
@@ -23,6 +26,24 @@ def passes_sql(selections: Selections) -> str:
     return " AND ".join(conditions) or "TRUE"
 
 
+@lru_cache(maxsize=256)
+def period_range_sql(spark: SparkSession, condition: str, name: str, period_sql: str, day: str) -> str:
+    """A range of ``day`` that holds every date whose period passes the condition, for Parquet to skip the others.
+
+    The period is ``name`` in the condition, and ``period_sql`` for a date ``_day``. It is tried for every month
+    that SQL dates can have. A condition that a null passes, or that depends on the clock, narrows nothing.
+    """
+    if re.search(r"\b(?:current_\w+|now|curdate|localtimestamp|unix_timestamp|rand\w*)\b", condition, re.IGNORECASE):
+        return "TRUE"
+    months = spark.range(11, 120_000).selectExpr("make_date(nullif(id DIV 12, 0), id % 12 + 1, 1) AS _day")
+    try:
+        passing = months.withColumn(name, F.expr(period_sql)).where(condition)
+    except AnalysisException:
+        return "TRUE"
+    first, last, nulls = passing.selectExpr("min(_day)", "last_day(max(_day))", "count_if(_day IS NULL)").first()
+    return "TRUE" if nulls else f"{day} BETWEEN {literal(first)} AND {literal(last)}"
+
+
 def facet_counts(rows: DataFrame, fields: Sequence[str], selections: Selections) -> DataFrame:
     """Fill linked filters: one row per ``field`` and occurring ``value``, as text.
 

@@ -18,6 +18,7 @@ from starmetrics.operators.aggregates import (
     Aggregate,
     aggregate,
     merge_partials,
+    rereadable,
     stack_ids,
     union_all,
     unstack_counts,
@@ -48,6 +49,7 @@ def subtotals(rows: DataFrame, sets: Sequence[KeySet], aggregates: Sequence[Aggr
     if len(mergeable) + len(counts) < len(aggregates):
         return _from_every_row(rows, sets, aggregates)
 
+    rows = rereadable(rows) if counts else rows
     partials = [_copy_per_set(aggregate(rows, keys, mergeable), sets)]
     if counts:
         credits = _copy_per_set(_credit_ids_to_cells(stack_ids(rows, keys, counts), sets), sets)

@@ -7,9 +7,12 @@ A measure is defined by exactly one of these keys:
 ``ratio``
     The names of two measures: numerator and denominator. Null on a zero divisor.
 ``expr``
-    Any Spark SQL aggregate, or an expression over other measures, each written ``MEASURE(name)``.
+    Any Spark SQL aggregate, which may also use other measures, each written ``MEASURE(name)``.
 
 A mean or ratio is a double, unless ``type`` names a decimal type to round the exact quotient to.
+
+A dimension that is a period of a date in the source can say so with ``period``: the column that it is ``of``,
+the calendar attribute that it ``is``, and perhaps the ``fiscal_start_month``. Filters on it then reach the scan.
 """
 
 import re
@@ -21,18 +24,27 @@ from pathlib import Path
 
 import yaml
 
+from starmetrics.functions.dates import calendar_attributes_sql
 from starmetrics.functions.formats import NumberFormat
-from starmetrics.functions.sql import quoted
+from starmetrics.functions.sql import quoted, reaches_out, renamed
 from starmetrics.operators.aggregates import Aggregate
 from starmetrics.plans.model import Dimension, Join, Measure, Model, ModelError, parts_of
+from starmetrics.sources.tables import TABLE_NAME
 
 _MODEL_KEYS = ("version", "name", "comment", "joins", "dimensions", "measures")
 _DESCRIPTION_KEYS = ("display_name", "comment", "synonyms")
 _PLAIN_KINDS = ("sum", "count", "min", "max", "count_distinct")
 _ROW_KINDS = (*_PLAIN_KINDS, "mean", "approx_distinct")
 _KINDS = (*_ROW_KINDS, "ratio", "expr")
+_PERIODS = ("year", "fiscal_year", "fiscal_year_num", "quarter_label", "month_year", "first_of_month")
 
 _MEASURE_CALL = re.compile(r"\bMEASURE\s*\(\s*(?:`([^`]+)`|(\w+))\s*\)", re.IGNORECASE)
+# Spark's aggregate functions, by family.
+_AGGREGATE_CALL = re.compile(
+    r"\b(?:(?:try_)?(?:sum|avg)|(?:min|max)(?:_by)?|count(?:_if)?|mean|median|mode|(?:first|last|any)(?:_value)?"
+    r"|some|every|corr|skewness|kurtosis|(?:approx_|percentile|std|var_|variance|covar_|regr_|bool_|collect_)\w*)\s*\(",
+    re.IGNORECASE,
+)
 # An expr that is one plain call means the same as the keyed form, and can be merged like it.
 _PLAIN_CALL = re.compile(
     r"(?P<kind>sum|count|min|max)\((?P<distinct>distinct\s)?(?!\s*(?:distinct|all)\b)(?P<value>[^(),]+)\)"
@@ -109,8 +121,16 @@ def _join(entry: Mapping) -> Join:
 
 
 def _dimension(entry: Mapping) -> Dimension:
-    _check_keys("a dimension", entry, ["name"], [*_DESCRIPTION_KEYS, "expr"])
-    return Dimension(**_description(entry), expr=str(entry.get("expr", quoted(entry["name"]))))
+    _check_keys("a dimension", entry, ["name"], [*_DESCRIPTION_KEYS, "expr", "period"])
+    dimension = Dimension(**_description(entry), expr=str(entry.get("expr", quoted(entry["name"]))))
+    if (period := entry.get("period")) is None:
+        return dimension
+    _check_keys("a period", period, ["of", "is"], ["fiscal_start_month"])
+    start_month = period.get("fiscal_start_month", 1)
+    if period["is"] not in _PERIODS or start_month not in range(1, 13):
+        raise ModelError(f"a period is one of {', '.join(_PERIODS)}, in a year that starts in month 1 to 12")
+    period_sql = calendar_attributes_sql("_day", start_month)[period["is"]]
+    return replace(dimension, period_of=period["of"], period_sql=period_sql)
 
 
 def _measure(entry: Mapping, known: Mapping[str, Measure]) -> Measure:
@@ -130,6 +150,12 @@ def _measure(entry: Mapping, known: Mapping[str, Measure]) -> Measure:
     elif kind == "approx_distinct":
         parts = [Aggregate(f"{name}__sketch", "sketch", value, where)]
         formula = exact = f"hll_sketch_estimate({quoted(parts[0].name)})"
+    elif operands and _AGGREGATE_CALL.search(value):
+        # Beside an aggregate of its own, each measure is written out in full.
+        calls = {part.name: f"({part.call()})" for part in parts_of(operands)}
+        whole = _MEASURE_CALL.sub(lambda call: f"({renamed(known[_called(call)].formula, calls)})", value)
+        parts = [Aggregate(name, "sql", whole)]
+        formula = exact = quoted(name)
     elif operands:
         parts = parts_of(operands)
         formula = _MEASURE_CALL.sub(lambda call: f"({known[_called(call)].formula})", value)
@@ -224,6 +250,11 @@ def _check_keys(what: str, entry: object, required: Collection[str], optional: C
     for key in required:
         if not entry.get(key) or not isinstance(entry[key], str):
             raise ModelError(f"{what} needs a {key!r} that is text: {dict(entry)}")
+    if "source" in required and not TABLE_NAME.fullmatch(entry["source"]):
+        raise ModelError(f"the source of {what} must be the name of a table, not {entry['source']!r}")
+    for key in (*_KINDS, "where", "type", "on", True):
+        if "name" in required and reaches_out(str(entry.get(key, ""))):
+            raise ModelError(f"{entry['name']!r} may read only the model's own tables, and run no subquery or code")
     unknown = [key for key in entry if key not in required and key not in optional]
     if unknown:
         raise ModelError(f"{what} has the unknown key {unknown[0]!r}")

@@ -52,9 +52,15 @@ class Field:
 
 @dataclass(frozen=True, kw_only=True)
 class Dimension(Field):
-    """A row-level SQL expression to group or filter by."""
+    """A row-level SQL expression to group or filter by.
+
+    A year or other period of a source date names that column in ``period_of``, and its value for any ``_day``
+    in ``period_sql``. A filter on it then also narrows the dates that are read.
+    """
 
     expr: str
+    period_of: str = ""
+    period_sql: str = ""
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -136,6 +142,11 @@ class Model:
             raise RequestError(f"{term!r} could mean {' or '.join(field.name for field in matches)}")
         return matches[0]
 
+    @property
+    def terms(self) -> set[str]:
+        """Every name, display name and synonym, in lower case."""
+        return {term.lower() for field in self.fields for term in (field.name, field.display_name, *field.synonyms)}
+
     def dimension(self, term: str) -> Dimension:
         field = self.field(term)
         if not isinstance(field, Dimension):

@@ -3,12 +3,21 @@
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmetrics.functions.dates import calendar_attributes_sql, month_start_sql
 from starmetrics.functions.sql import case_sql, literal, quoted
-from starmetrics.operators.aggregates import ID, SLOT, merge_partials, mergers, unstack_counts
+from starmetrics.operators.aggregates import (
+    ID,
+    SLOT,
+    aggregate,
+    merge_partials,
+    mergers,
+    rereadable,
+    stack_ids,
+    unstack_counts,
+)
 from starmetrics.operators.spans import CHANGE, STEP, headcount_changes
 from starmetrics.plans.model import Measure, RequestError, parts_of, split_parts
 from starmetrics.plans.view import MetricView
@@ -41,12 +50,40 @@ def as_of_date(period: DataFrame) -> date | None:
     return period.first()["as_of_date"]
 
 
+def comparison_spans_sql(anchor: str) -> dict[str, str]:
+    """The last day of each span that month-to-date figures are compared over."""
+    return {span: f"add_months({anchor}, {-back})" for span, back in COMPARISON_SPANS.items()}
+
+
+def projections_sql(amounts: Mapping[str, str], anchor: str) -> list[str]:
+    """The select list of each named amount so far, and of each projected from the anchor to its month's end."""
+    to_month_end = f"* day(last_day({anchor})) / CAST(day({anchor}) AS DECIMAL(2))"
+    return [
+        *[f"{value} AS mtd_{name}" for name, value in amounts.items()],
+        *[f"CAST({value} {to_month_end} AS DECIMAL(30, 2)) AS projected_{name}" for name, value in amounts.items()],
+    ]
+
+
+def trend_sql(value: str, month: str, keys: Sequence[str], year_to_date: str = "year_to_date") -> list[str]:
+    """The select list of a gapless monthly series' changes, three-month mean and year-to-date."""
+    groups = list(map(quoted, keys))
+    in_time = f"{'PARTITION BY ' if keys else ''}{', '.join(groups)} ORDER BY {month}"
+    in_year = f"PARTITION BY {', '.join([*groups, f'year({month})'])} ORDER BY {month}"
+    recent = f"{in_time} ROWS 2 PRECEDING"
+    return [
+        f"{value} - lag({value}, 1) OVER ({in_time}) AS month_change",
+        f"{value} - lag({value}, 12) OVER ({in_time}) AS year_change",
+        f"CAST(sum({value}) OVER ({recent}) AS DOUBLE) / count(*) OVER ({recent}) AS mean_3_months",
+        f"sum({value}) OVER ({in_year}) AS {year_to_date}",
+    ]
+
+
 def month_to_date(
     view: MetricView, day: str, as_of: date | None, measures: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
     """The measures from the first of the month to ``as_of``, and over the same ``span`` in earlier months."""
     day = _day_sql(view, day)
-    ends = {span: f"add_months({_anchor_sql(as_of)}, {-back})" for span, back in COMPARISON_SPANS.items()}
+    ends = comparison_spans_sql(_anchor_sql(as_of))
     covers = {span: f"{day} BETWEEN trunc({end}, 'month') AND {end}" for span, end in ends.items()}
     spans = view.where(" OR ".join(covers.values())).with_dimensions(
         span=case_sql((covers[span], literal(span)) for span in ends),
@@ -67,12 +104,8 @@ def run_rate(
     anchor = _anchor_sql(as_of)
     so_far = view.where(f"{_day_sql(view, day)} BETWEEN trunc({anchor}, 'month') AND {anchor}")
     columns = {name: quoted(measure.name) for name, measure in zip(measures, chosen)}
-    to_month_end = f"* day(last_day({anchor})) / CAST(day({anchor}) AS DECIMAL(2))"
     return so_far.query(list(measures.values()), by).selectExpr(
-        *map(quoted, view.keys(by)),
-        f"{anchor} AS as_of_date",
-        *[f"{value} AS mtd_{name}" for name, value in columns.items()],
-        *[f"CAST({value} {to_month_end} AS DECIMAL(30, 2)) AS projected_{name}" for name, value in columns.items()],
+        *map(quoted, view.keys(by)), f"{anchor} AS as_of_date", *projections_sql(columns, anchor)
     )
 
 
@@ -82,20 +115,9 @@ def monthly_trend(view: MetricView, day: str, measure: str, by: Sequence[str] =
     keys = view.keys(by)
     monthly = materialize(_by_month(view, day).aggregate(chosen.parts, [*keys, _MONTH]))
     series = merge_partials([monthly, _every_month(monthly, keys)], [*keys, _MONTH], chosen.parts)
-
-    value = F.expr(f"zeroifnull({chosen.formula})")
-    in_time = Window.partitionBy(*map(quoted, keys)).orderBy(_MONTH)
-    in_year = Window.partitionBy(*map(quoted, keys), F.year(_MONTH)).orderBy(_MONTH)
-    recent = in_time.rowsBetween(-2, 0)
-    return series.select(
-        *map(quoted, keys),
-        F.col(_MONTH).alias("month"),
-        value.alias(chosen.name),
-        (value - F.lag(value, 1).over(in_time)).alias("month_change"),
-        (value - F.lag(value, 12).over(in_time)).alias("year_change"),
-        (F.sum(value).over(recent).cast("double") / F.count("*").over(recent)).alias("mean_3_months"),
-        F.sum(value).over(in_year).alias("year_to_date"),
-    )
+    value = f"zeroifnull({chosen.formula})"
+    labels = [*map(quoted, keys), f"{_MONTH} AS month", f"{value} AS {quoted(chosen.name)}"]
+    return series.selectExpr(*labels, *trend_sql(value, _MONTH, keys))
 
 
 def trailing_months(
@@ -137,9 +159,10 @@ def fiscal_year_to_date(
     dated = _by_month(view, day).with_dimensions(_year=calendar["fiscal_year_num"])
     grain = [*keys, "_year", _MONTH]
     mergeable, counts = split_parts(chosen)
-    partials = [dated.aggregate(mergeable, grain)]
+    facts = rereadable(dated.facts(grain, [*mergeable, *counts]))
+    partials = [aggregate(facts, grain, [part.over_own_column() for part in mergeable])]
     if counts:
-        ids = dated.ids(grain, counts)
+        ids = stack_ids(facts, grain, [count.over_own_column() for count in counts])
         first_seen = ids.groupBy(*map(quoted, keys), "_year", SLOT, ID).agg(F.min(_MONTH).alias(_MONTH))
         partials.append(unstack_counts(first_seen, grain, counts, "1"))
 

@@ -1,15 +1,16 @@
 """Measures fixed at one grain: as a view for reporting tools, or stored to answer coarser requests."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import astuple, dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from starmetrics.functions.sql import quoted
-from starmetrics.operators.aggregates import Aggregate, merge_partials, mergers
+from starmetrics.functions.sql import mentioned, names_in, quoted, renamed
+from starmetrics.operators.aggregates import Aggregate, mergers
 from starmetrics.plans.model import SOURCE_ALIAS, Model, parts_of
 from starmetrics.plans.view import MetricView
 from starmetrics.sources.tables import Frames, Tables
+from starmetrics.sources.views import Lookup, star_join_sql
 
 
 @dataclass(frozen=True)
@@ -37,19 +38,26 @@ class Summary:
         """The dimensions and measures as plain columns."""
         return MetricView(self.model, tables).query(self.measures, self.by)
 
-    def sql(self, tables: Tables) -> str:
-        """The same as ``frame``, as the text of a view."""
-        dimensions = [self.model.dimension(term) for term in self.by]
-        select_list = [f"({each.expr}) AS {quoted(each.name)}" for each in dimensions]
-        select_list += [part.sql() for part in self.parts]
-        clauses = [f"SELECT {', '.join(select_list)}", f"FROM {tables.sql(self.model.source)} AS {SOURCE_ALIAS}"]
-        for join in self.model.joins_behind(select_list):
-            match = f"ON {join.on}" if join.on else f"USING ({', '.join(map(quoted, join.using))})"
-            clauses.append(f"LEFT JOIN {tables.sql(join.source)} AS {quoted(join.name)} {match}")
-        if dimensions:
-            clauses.append(f"GROUP BY {', '.join(str(n + 1) for n in range(len(dimensions)))}")
+    def sql(self, tables: Tables, where: str = "TRUE") -> str:
+        """The same as ``frame``, as the text of a view. ``where`` is a condition on the source's own columns."""
+        keys = [f"_key_{position}" for position in range(len(self.by))]
+        columns = [f"({self.model.dimension(term).expr}) AS {key}" for term, key in zip(self.by, keys)]
+        # The aggregates see the source's columns under their own names, and each aliased table as a struct.
+        inputs = [part.input_sql for part in self.parts]
+        own = mentioned(tables[self.model.source].columns, inputs)
+        columns += [f"{SOURCE_ALIAS}.{quoted(name)}" for name in own]
+        aliases = {SOURCE_ALIAS: self.model.source} | {join.name: join.source for join in self.model.joins}
+        for alias, table in aliases.items():
+            if alias.lower() in names_in(inputs) - set(map(str.lower, own)):
+                fields = [f"{quoted(alias)}.{quoted(name)}" for name in mentioned(tables[table].columns, inputs)]
+                columns.append(f"struct({', '.join(fields)}) AS {quoted(alias)}")
+        lookups = [Lookup(*astuple(join)) for join in self.model.joins_behind(columns)]
+        rows = star_join_sql(tables, self.model.source, SOURCE_ALIAS, "LEFT", lookups, columns or ["1"], where)
+
+        groups = f"SELECT {', '.join([*keys, *(part.sql() for part in self.parts)])} FROM ({rows}) GROUP BY ALL"
+        labels = [f"{key} AS {quoted(name)}" for key, name in zip(keys, self.keys)]
         measures = [f"{each.formula} AS {quoted(each.name)}" for each in self.model.measures_named(self.measures)]
-        return f"SELECT {', '.join([*map(quoted, self.keys), *measures])} FROM ({' '.join(clauses)})"
+        return f"SELECT {', '.join([*labels, *measures])} FROM ({groups})"
 
     def with_parts(self, tables: Frames) -> DataFrame:
         """The form to store: beside each measure, the sums, counts and sketches that it is made of."""
@@ -61,9 +69,13 @@ class Summary:
         other_parts = [quoted(part.name) for part in self.parts if part.name not in self.columns]
         return aggregated.select(*map(quoted, self.keys), *measures, *other_parts)
 
-    def fold(self, stored: DataFrame, more: DataFrame) -> DataFrame:
-        """Two summaries of separate facts as one. Refused if a measure has an exact distinct count."""
-        return self.from_parts(merge_partials([stored, more], self.keys, self.parts))
+    def merging_sql(self) -> dict[str, str]:
+        """For each stored measure and part, the SQL aggregate that combines its values for separate facts.
+
+        Distinct counts are added, so each id must have been credited to just one of the rows.
+        """
+        parts = {part.name: part.as_count().merger().call() for part in self.parts}
+        return parts | {each.name: renamed(each.formula, parts) for each in self.model.measures_named(self.measures)}
 
     def view(self, stored: DataFrame) -> MetricView:
         """Answer requests at this grain or a coarser one from the stored rows alone.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -10,11 +11,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmetrics.functions.sql import literal, mentioned, names_in, quoted
+from starmetrics.functions.sql import conjuncts, literal, mentioned, names_in, quoted, reaches_out, renamed
 from starmetrics.operators.aggregates import Aggregate, aggregate, stack_ids
 from starmetrics.operators.lookups import is_small, lookup, only_columns_in
 from starmetrics.operators.ranking import DIRECTIONS, SortOrder, sort_columns
-from starmetrics.operators.slicers import Selections, passes_sql
+from starmetrics.operators.slicers import Selections, passes_sql, period_range_sql
 from starmetrics.operators.subtotals import SET_INDEX, subtotals
 from starmetrics.plans.definitions import extend_model
 from starmetrics.plans.model import SOURCE_ALIAS, Dimension, Field, Join, Model, ModelError, RequestError, parts_of
@@ -37,16 +38,16 @@ class MetricView:
 
     def where(self, condition: str) -> MetricView:
         """Count only the rows that pass a SQL condition on dimensions."""
-        self._refuse_measures(condition)
-        return replace(self, filters=(*self.filters, condition))
+        return replace(self, filters=(*self.filters, *conjuncts(self._over_dimensions(condition))))
 
     def slice(self, selections: Selections) -> MetricView:
         """Count only the rows that hold one of the chosen values in each dimension that has any."""
         by_name = dict(zip(self.keys(selections), selections.values()))
         try:
-            return self.where(passes_sql(by_name))
+            conditions = [passes_sql({name: chosen}) for name, chosen in by_name.items()]
         except TypeError as error:
             raise RequestError(f"a selection must hold plain values: {error}") from None
+        return replace(self, filters=(*self.filters, *conditions))
 
     def with_dimensions(self, **expressions: str) -> MetricView:
         """Add dimensions that are SQL expressions over other dimensions."""
@@ -54,7 +55,7 @@ class MetricView:
         for name, expr in expressions.items():
             if name.lower() in {field.name.lower() for field in (*self.model.fields, *derived)}:
                 raise RequestError(f"{self.model.name} already has a field named {name!r}")
-            self._refuse_measures(expr)
+            expr = replace(self, derived=tuple(derived))._over_dimensions(expr)
             derived.append(Dimension(name=name, display_name=name, expr=expr))
         return replace(self, derived=tuple(derived))
 
@@ -121,7 +122,7 @@ class MetricView:
         return replace(self, tables={name: self.tables[name].where("FALSE") for name in names})
 
     def validate(self) -> None:
-        """Raise ``ModelError`` unless Spark can resolve every join and field."""
+        """Raise ``ModelError`` unless Spark can resolve every join and field, and no lookup repeats a key."""
         dimensions, measures = defaultdict(list), defaultdict(list)
         for dimension in self.model.dimensions:
             dimensions[self.model.joins_behind([dimension.expr])].append(dimension.name)
@@ -135,6 +136,11 @@ class MetricView:
                 dry.query(measures[joins], dimensions[joins])
         except AnalysisException as error:
             raise ModelError(f"{self.model.name} does not fit its tables: {_reason(error)}") from None
+        for join in self.model.joins:
+            if keys := list(map(quoted, join.using or _equated(join).values())):
+                rows_per_key = self.tables[join.source].selectExpr(*keys).dropna().groupBy(*keys).agg(F.count("*"))
+                if not rows_per_key.where(rows_per_key[len(keys)] > 1).isEmpty():
+                    raise ModelError(f"lookup {join.name!r} has several rows for a key, and would multiply the facts")
 
     def keys(self, terms: Iterable[str]) -> list[str]:
         """The names of the dimensions that the terms mean."""
@@ -164,14 +170,16 @@ class MetricView:
         joined = self._joined(joins, expressions)
 
         hidden, restored = _set_aside(joined, [join.name for join in joins], inputs)
-        declared = [f"({each.expr}) AS {quoted(each.name)}" for each in needed if each not in self.derived]
+        # A bare column is the source's, even if a lookup has one of the same name.
+        own = {name: f"{SOURCE_ALIAS}.{quoted(name)}" for name in self._shared_columns(joins)}
+        declared = [f"({renamed(each.expr, own)}) AS {quoted(each.name)}" for each in needed if each not in self.derived]
         rows = self._filtered(joined.selectExpr(*declared, *hidden), [each for each in needed if each in self.derived])
         return rows.selectExpr(*[f"{quoted(key)} AS {name}" for key, name in private.items()], *restored)
 
     def _joined(self, joins: Sequence[Join], expressions: Sequence[str] = ()) -> DataFrame:
         """The source with those columns of the lookups that the expressions read."""
         conditions = [text for join in joins for text in (join.on, *join.using)]
-        rows = self.tables[self.model.source].alias(SOURCE_ALIAS)
+        rows = self._source_in_chosen_periods().alias(SOURCE_ALIAS)
         # Hot keys are sought only among the rows that pass the filters on the source itself.
         on_source = tuple(condition for condition in self.filters if not self._joins_behind([condition]))
         facts = replace(self, filters=on_source).source_rows() if joins and on_source else rows
@@ -179,10 +187,32 @@ class MetricView:
             table = only_columns_in(self.tables[join.source], [*expressions, *conditions]).alias(join.name)
             if join.using:
                 rows = lookup(rows, table, join.using, "left", facts=facts)
+            elif is_small(table):
+                rows = rows.join(F.broadcast(table), F.expr(join.on), "left")
+            elif equated := _equated(join):
+                keys = [f"_on_{position}" for position in range(len(equated))]
+                ours = {key: F.expr(column) for key, column in zip(keys, equated)}
+                theirs = {key: F.expr(quoted(column)) for key, column in zip(keys, equated.values())}
+                rows = lookup(rows.withColumns(ours), table.withColumns(theirs), keys, "left").drop(*keys)
             else:
-                rows = rows.join(F.broadcast(table) if is_small(table) else table, F.expr(join.on), "left")
+                rows = rows.join(table, F.expr(join.on), "left")
         return rows
 
+    def _source_in_chosen_periods(self) -> DataFrame:
+        """The source, narrowed to the dates that the filters on a single period leave possible."""
+        rows = self.tables[self.model.source]
+        for condition in self.filters:
+            names = names_in([condition])
+            match [each for each in (*self.model.dimensions, *self.derived) if each.name.lower() in names]:
+                case [period] if period.period_of:
+                    spark, day = rows.sparkSession, quoted(period.period_of)
+                    rows = rows.where(period_range_sql(spark, condition, period.name, period.period_sql, day))
+        return rows
+
+    def _shared_columns(self, joins: Sequence[Join]) -> set[str]:
+        theirs = {name.lower() for join in joins for name in self.tables[join.source].columns}
+        return {name for name in self.tables[self.model.source].columns if name.lower() in theirs}
+
     def _filtered(self, rows: DataFrame, derived: Sequence[Dimension]) -> DataFrame:
         try:
             for dimension in derived:
@@ -219,10 +249,12 @@ class MetricView:
         dimensions = map(self._dimension, terms)
         return [F.expr(quoted(each.name)).alias(each.name, metadata=each.metadata) for each in dimensions]
 
-    def _refuse_measures(self, expression: str) -> None:
-        named = names_in([expression]) & {measure.name.lower() for measure in self.model.measures}
-        if named:
-            raise RequestError(f"{min(named)!r} is a measure; only dimensions can group or filter")
+    def _over_dimensions(self, expression: str) -> str:
+        """The expression with each term replaced by the name of the dimension that it means."""
+        if reaches_out(expression):
+            raise RequestError("an expression over dimensions may run no subquery or code")
+        terms = names_in([expression]) & self.model.terms
+        return renamed(expression, {term: quoted(name) for term in terms if (name := self._dimension(term).name) != term})
 
 
 def _each_once(fields: Iterable[Field]) -> list:
@@ -233,6 +265,18 @@ def _each_once(fields: Iterable[Field]) -> list:
     return fields
 
 
+def _equated(join: Join) -> dict[str, str]:
+    """If a join's condition only equates columns: the lookup's column for each of the other side's."""
+    pairs, own = {}, f"{join.name.lower()}."
+    for part in conjuncts(join.on):
+        equation = re.fullmatch(r"\s*([\w.]+)\s*=\s*([\w.]+)\s*", part)
+        other, theirs = sorted(equation.groups(), key=lambda side: side.lower().startswith(own)) if equation else ("", "")
+        if other in pairs or other.lower().startswith(own) or not theirs.lower().startswith(own):
+            return {}
+        pairs[other] = theirs[len(own) :]
+    return pairs
+
+
 def _inputs(parts: Iterable[Aggregate]) -> list[str]:
     return [part.input_sql for part in parts]
 
@@ -266,5 +310,5 @@ def _with_public_names(result: DataFrame, private: Mapping[str, str]) -> DataFra
 
 
 def _reason(error: AnalysisException) -> str:
-    """Spark's message without the query plan that it appends."""
-    return str(error).strip().splitlines()[0]
+    """Spark's message without the query plan that it appends, or suggestions of private columns."""
+    return str(error).strip().splitlines()[0].partition(" Did you mean")[0]

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from starmetrics.functions.numbers import to_cents
 from starmetrics.operators.layouts import side_by_side
-from starmetrics.retail.sales import sales_view
-from starmetrics.retail.star import CALENDAR
+from starmetrics.plans.view import MetricView
+from starmetrics.retail.star import CALENDAR, KEYED_MODEL, retail_tables
 from starmetrics.scratch import materialize
 
 
@@ -17,8 +17,9 @@ def category_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     year's mean price, and the price effect is the rest. Any other product's change is range: it was
     launched, dropped or on balance returned. The three effects add up to the change exactly.
     """
-    keys = ["year", "product_category", "product_name"]
-    yearly = materialize(sales_view(spark, data_dir).query(["total_revenue", "total_quantity"], keys))
+    keys = ["year", "product_category", "product_id"]
+    sales = MetricView(KEYED_MODEL, retail_tables(spark, data_dir))
+    yearly = materialize(sales.query(["total_revenue", "total_quantity"], keys))
     current = yearly.toDF(*keys, "revenue", "units")
     prior = yearly.withColumn("year", F.col("year") + 1).toDF(*keys, "prior_revenue", "prior_units")
     products = side_by_side([current, prior], keys)

@@ -11,7 +11,7 @@ from starmetrics.operators.integrity import row_counts
 from starmetrics.operators.lookups import assign_in_turn, lookup
 from starmetrics.retail.star import CALENDAR, CUSTOMERS, ORDERS, PRODUCTS, REPS, TICKETS, retail_tables
 from starmetrics.sources.tables import Tables
-from starmetrics.sources.warehouse import Warehouse
+from starmetrics.sources.warehouse import PERIOD, Warehouse, by_quarter
 
 log = logging.getLogger(__name__)
 
@@ -57,8 +57,7 @@ def build_retail_star(tables: Tables, target: Warehouse, as_of: date) -> dict[st
     star = {table.name: tables.as_stored(table.name) for table in (CUSTOMERS, PRODUCTS, REPS, TICKETS)}
     star["dim_dates"] = tables[CALENDAR.name]
     priced = price_orders(routed, tables[PRODUCTS.name]).select(*orders.columns)
-    # A shuffled customer lookup scatters the dates; in order again, they let later date filters skip pages.
-    star[ORDERS.name] = priced.sortWithinPartitions("order_date")
+    star[ORDERS.name] = by_quarter(priced, "order_date")
     target.build(star)
 
     counts = dict(row_counts({name: target[name] for name in star}).collect())
@@ -73,4 +72,4 @@ def retail_star_build(
     """Build the retail star in the target, replacing any earlier build, and return its sales fact."""
     target = target or Warehouse.scratch(spark)
     build_retail_star(retail_tables(spark, data_dir), target, as_of)
-    return target[ORDERS.name]
+    return target[ORDERS.name].drop(PERIOD)

@@ -1,8 +1,9 @@
 """Keeping the stored sales summary current load by load, instead of refreshing it whole."""
 
+from collections import ChainMap
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,69 +12,41 @@ from starmetrics.functions.sql import literal
 from starmetrics.plans.definitions import extend_model
 from starmetrics.plans.summaries import Summary
 from starmetrics.retail.publishing import SALES_SUMMARY
-from starmetrics.retail.star import ORDERS, enriched, retail_tables
-from starmetrics.sources.merging import MergedTable, Partitioning
+from starmetrics.retail.star import ORDERS, SALES_ENRICHED, retail_tables
+from starmetrics.scratch import materialize
+from starmetrics.sources.deliveries import deliveries
+from starmetrics.sources.merging import MergedTable
 from starmetrics.sources.warehouse import Warehouse
 
 # The values of ``loaded_at`` at which one load ends and the next begins.
 LOAD_CUTOFFS = (datetime(2025, 7, 1), datetime(2025, 12, 1))
 
-_TIME_IN_NAMES = "%Y%m%dT%H%M%S%f"
-_FILE_TIME = "unix_micros(_metadata.file_modification_time)"
-
-
-class _Load(NamedTuple):
-    """A range of ``loaded_at``, and the range of modification times of the files that hold its orders."""
-
-    number: int
-    first: datetime
-    last: datetime
-    oldest_file: int
-    newest_file: int
-
-    @property
-    def name(self) -> str:
-        return f"load_{self.number}_through_{self.last:{_TIME_IN_NAMES}}"
-
-    @staticmethod
-    def last_of(name: str) -> datetime:
-        return datetime.strptime(name.rpartition("_")[2], _TIME_IN_NAMES)
-
-    def of(self, orders: DataFrame) -> DataFrame:
-        """The load's orders. Spark skips no Parquet data by a zoneless timestamp, but it does skip files."""
-        in_files = orders.where(f"{_FILE_TIME} BETWEEN {self.oldest_file} AND {self.newest_file}")
-        return in_files.where(f"loaded_at BETWEEN {literal(self.first)} AND {literal(self.last)}")
-
 
 def sales_summary_incremental_refresh(
     spark: SparkSession, data_dir: str, target: Warehouse | None = None, cutoffs: Sequence[datetime] = LOAD_CUTOFFS
 ) -> DataFrame:
     """Fold the orders that are not yet in ``sales_summary_by_load`` into it, load by load, and return it.
 
-    Only the quarters that a load has orders for are rewritten, however late those orders are. Each load is
-    recorded with the ``loaded_at`` that it reached, so a rerun takes up just what has arrived since.
+    A run reads only the files that have arrived since the last, whatever their ``loaded_at``, and stores only
+    the sums of those orders. If a file that was taken up earlier has changed or gone, the summary starts anew.
     """
     target = target or Warehouse.scratch(spark)
     tables = retail_tables(spark, data_dir)
-    orders, summary = tables[ORDERS.name], _summary_of_load(0)
-    schema = summary.with_parts(enriched(orders.where("FALSE"), tables)).schema
-    table = MergedTable(target, summary.name, schema, summary.keys, Partitioning.by_period("order_date", "quarter"))
-
-    for load in _pending_loads(orders, table.applied_batches(), cutoffs):
-        changes = _summary_of_load(load.number).with_parts(enriched(load.of(orders), tables))
-        table.merge(load.name, changes, summary.fold)
+    load = " + ".join(["1", *(f"int(loaded_at >= {literal(cutoff)})" for cutoff in cutoffs)])
+    wide = SALES_ENRICHED.widened(f"{load} AS load")
+    model = extend_model(SALES_SUMMARY.model, [{"name": "load"}], [{"name": "last_load", "max": "load"}])
+    summary = Summary("sales_summary_by_load", model, (*SALES_SUMMARY.measures, "last_load"), SALES_SUMMARY.by)
+
+    def per_load(orders: DataFrame) -> DataFrame:
+        source = {wide.name: wide.frame(ChainMap({ORDERS.name: orders}, tables))}
+        return replace(summary, by=(*summary.by, "load")).with_parts(source)
+
+    schema = per_load(tables[ORDERS.name].where("FALSE")).drop("load").schema
+    table = MergedTable(target, summary.name, schema, summary.keys, summary.merging_sql())
+    for delivery in deliveries(tables, ORDERS.name, table.state):
+        sums = materialize(per_load(delivery.rows))
+        loads = sorted(number for (number,) in sums.select("load").distinct().collect()) or [1]
+        for number in loads:
+            changes = sums.where(F.col("load") == number).drop("load")
+            table.merge(f"{delivery.name}_load_{number}", changes, delivery.is_whole and number == loads[0])
     return table.read()
-
-
-def _summary_of_load(number: int) -> Summary:
-    model = extend_model(SALES_SUMMARY.model, measures=[{"name": "last_load", "max": number}])
-    return Summary("sales_summary_by_load", model, (*SALES_SUMMARY.measures, "last_load"), SALES_SUMMARY.by)
-
-
-def _pending_loads(orders: DataFrame, applied: Sequence[str], cutoffs: Sequence[datetime]) -> list[_Load]:
-    """The loads after the applied ones, in order, from one pass over ``loaded_at`` alone."""
-    if applied:
-        orders = orders.where(f"loaded_at > {literal(max(map(_Load.last_of, applied)))}")
-    number = " + ".join(["1", *(f"int(loaded_at >= {literal(cutoff)})" for cutoff in cutoffs)])
-    ranges = [F.expr(f"{end}({time})") for time in ("loaded_at", _FILE_TIME) for end in ("min", "max")]
-    return sorted(_Load(*row) for row in orders.groupBy(F.expr(f"{number} AS number")).agg(*ranges).collect())

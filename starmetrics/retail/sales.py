@@ -1,23 +1,24 @@
 """Sales reports, each a request against one of the two sales models."""
 
-from datetime import date
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmetrics.functions.dates import month_start_sql
 from starmetrics.functions.numbers import ratio
-from starmetrics.functions.sql import literal
+from starmetrics.operators.aggregates import merge_partials
 from starmetrics.operators.layouts import cross_tab, side_by_side, with_variance
-from starmetrics.operators.lookups import lookup
+from starmetrics.operators.lookups import is_small, lookup
 from starmetrics.operators.ranking import top_per_group, with_position
 from starmetrics.operators.slicers import Selections
+from starmetrics.plans.model import parts_of
 from starmetrics.plans.view import MetricView
 from starmetrics.retail.star import (
     CALENDAR,
     CUSTOMERS,
-    ORDERS,
-    PRODUCTS,
+    KEYED_MODEL,
+    KEYED_SALES,
     REPS,
     SALES_FULL_MODEL,
     SALES_MODEL,
@@ -25,6 +26,7 @@ from starmetrics.retail.star import (
     retail_tables,
 )
 from starmetrics.scratch import materialize
+from starmetrics.sources.tables import Tables
 
 DEFAULT_SELECTIONS: Selections = {
     "year": 2025,
@@ -39,6 +41,25 @@ def sales_view(spark: SparkSession, data_dir: str) -> MetricView:
     return MetricView(SALES_FULL_MODEL, retail_tables(spark, data_dir))
 
 
+def _before_customer_lookup(tables: Tables) -> MetricView:
+    """The full sales model without the customer's attributes, over the orders of unknown customers too."""
+    columns = ["customer_id", "order_date", "year", "order_status", "product_category"]
+    orders = KEYED_SALES.without(CUSTOMERS.name).narrowed([*columns, "quantity", "revenue", "cost", "profit"])
+    return MetricView(KEYED_MODEL, {orders.name: orders.frame(tables)})
+
+
+def _coarse_sales(tables: Tables, measures: Sequence[str], by: Sequence[str] = (), **dimensions: str) -> DataFrame:
+    """A request for few groups. If the customers need a shuffle, it carries their sums instead of their orders."""
+    customers = tables[CUSTOMERS.name].select("customer_id")
+    if is_small(customers):
+        return MetricView(SALES_FULL_MODEL, tables).with_dimensions(**dimensions).query(measures, by)
+    chosen = KEYED_MODEL.measures_named(measures)
+    view = _before_customer_lookup(tables).with_dimensions(**dimensions)
+    sums = view.aggregate(parts_of(chosen), [*by, "customer_id"])
+    totals = merge_partials([sums.join(customers, "customer_id", "semi")], by, parts_of(chosen))
+    return totals.select(*by, *[measure.column() for measure in chosen])
+
+
 def sales_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every measure over the bare sales fact, per customer and order status."""
     view = MetricView(SALES_MODEL, retail_tables(spark, data_dir))
@@ -53,12 +74,12 @@ def sales_metrics_full(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_grand_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sales measure with no grouping."""
-    return sales_view(spark, data_dir).query(SALES_FULL_MODEL.measure_names)
+    return _coarse_sales(retail_tables(spark, data_dir), SALES_FULL_MODEL.measure_names)
 
 
 def category_revenue_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and profit margin per product category."""
-    return sales_view(spark, data_dir).query(["total_revenue", "profit_margin"], by=["product_category"])
+    return _coarse_sales(retail_tables(spark, data_dir), ["total_revenue", "profit_margin"], ["product_category"])
 
 
 def sales_daily_category_margin(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,8 +90,8 @@ def sales_daily_category_margin(spark: SparkSession, data_dir: str) -> DataFrame
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per month, oldest first."""
-    view = sales_view(spark, data_dir).with_dimensions(month=month_start_sql("order_date"))
-    return view.query(["total_revenue"], by=["month"], order_by={"month": "asc"})
+    tables = retail_tables(spark, data_dir)
+    return _coarse_sales(tables, ["total_revenue"], ["month"], month=month_start_sql("order_date")).orderBy("month")
 
 
 def sliced_sales_metrics(
@@ -83,9 +104,7 @@ def sliced_sales_metrics(
 
 def rep_revenue_ranking(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
     """All reps in order of their revenue in one year; reps with equal revenue share a position."""
-    # Unlike a condition on the year dimension, a range of dates lets Parquet skip the other years.
-    in_year = f"order_date BETWEEN {literal(date(year, 1, 1))} AND {literal(date(year, 12, 31))}"
-    revenue = sales_view(spark, data_dir).where(in_year).query(["total_revenue"], by=["rep_name"])
+    revenue = sales_view(spark, data_dir).slice({"year": year}).query(["total_revenue"], by=["rep_name"])
     return with_position(materialize(revenue), {"total_revenue": "desc"}).orderBy("position")
 
 
@@ -117,11 +136,7 @@ def top_customers_by_region(spark: SparkSession, data_dir: str, count: int = 10)
     lookup, so a customer with a large part of all orders reaches that join as one row per year.
     """
     tables = retail_tables(spark, data_dir)
-    orders = tables[ORDERS.name].where(CALENDAR.covers_sql("order_date"))
-    for table, key in (PRODUCTS, "product_id"), (REPS, "rep_id"):
-        orders = lookup(orders, tables[table.name].select(key), [key], "semi")
-    yearly = MetricView(SALES_MODEL, {ORDERS.name: orders}).with_dimensions(year="year(order_date)")
-    per_customer = yearly.query(["total_revenue"], by=["customer_id", "year"])
+    per_customer = _before_customer_lookup(tables).query(["total_revenue"], by=["customer_id", "year"])
     customers = tables[CUSTOMERS.name].select("customer_id", "customer_name", "region")
     revenue = materialize(per_customer.join(customers, "customer_id"))
 

@@ -7,7 +7,7 @@ WITH products AS (
         sum(quantity) FILTER (year = later)::BIGINT AS units_now
     FROM (SELECT *, unnest([year, year + 1]) AS later FROM {wide_sales})
     WHERE later IN (2024, 2025)
-    GROUP BY later, product_category, product_name
+    GROUP BY later, product_category, product_id
 ), explained AS (
     SELECT
         *,

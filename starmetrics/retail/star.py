@@ -1,14 +1,14 @@
 """The retail star's tables, calendar, row-level views and metric models."""
 
-from collections import ChainMap
+from dataclasses import replace
 from datetime import date
 from importlib.resources import files
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from starmetrics.plans.definitions import load_model
+from starmetrics.plans.definitions import extend_model, load_model
 from starmetrics.sources.calendars import Calendar
-from starmetrics.sources.tables import Frames, Table, Tables
+from starmetrics.sources.tables import Table, Tables
 from starmetrics.sources.views import DetailView
 
 CUSTOMERS = Table(
@@ -99,6 +99,8 @@ SALES_ENRICHED = DetailView(
         *CALENDAR.columns_sql("order_date", ["month_name", "quarter", "year", "day_of_week"]),
     ),
 )
+# Customers and products share names, so some reports need their ids as well.
+KEYED_SALES = replace(SALES_ENRICHED.widened("customer_id", "product_id"), name="keyed_sales")
 SUPPORT_DETAIL = DetailView(
     "vw_support_detail",
     fact=TICKETS.name,
@@ -110,19 +112,17 @@ SUPPORT_DETAIL = DetailView(
 )
 
 TABLES = (CUSTOMERS, PRODUCTS, REPS, ORDERS, TICKETS)
-RELATIONS = (*TABLES, CALENDAR, SALES_ENRICHED, SUPPORT_DETAIL)
+RELATIONS = (*TABLES, CALENDAR, SALES_ENRICHED, KEYED_SALES, SUPPORT_DETAIL)
 
 _MODELS = files(__package__) / "models"
 SALES_MODEL = load_model(_MODELS / "sales.yaml")
 SALES_FULL_MODEL = load_model(_MODELS / "sales_full.yaml")
+KEYED_MODEL = extend_model(
+    replace(SALES_FULL_MODEL, source=KEYED_SALES.name), [{"name": "customer_id"}, {"name": "product_id"}]
+)
 SUPPORT_MODEL = load_model(_MODELS / "support.yaml")
 BACKLOG_MODEL = load_model(_MODELS / "backlog.yaml")
 
 
 def retail_tables(spark: SparkSession, data_dir: str) -> Tables:
     return Tables(spark, data_dir, RELATIONS)
-
-
-def enriched(orders: DataFrame, tables: Frames) -> Frames:
-    """The source of the full sales model for some orders, be they a load or a stream."""
-    return {SALES_ENRICHED.name: SALES_ENRICHED.frame(ChainMap({ORDERS.name: orders}, tables))}

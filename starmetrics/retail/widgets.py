@@ -7,12 +7,14 @@ figure as ``*_as_written``, and the measure rebuilt from its parts as ``*_govern
 
 from pyspark.sql import DataFrame
 
+from starmetrics.operators.lookups import lookup
 from starmetrics.operators.ranking import sort_columns, with_position
 from starmetrics.operators.slicers import Selections, facet_counts
 from starmetrics.plans.summaries import Summary
 from starmetrics.plans.view import MetricView
 from starmetrics.retail.star import SALES_FULL_MODEL, SUPPORT_DETAIL, SUPPORT_MODEL
 from starmetrics.retail.support import CREATED_MONTH_SQL
+from starmetrics.scratch import materialize
 from starmetrics.sources.tables import Frames
 
 SALES_DATASET = Summary(
@@ -43,8 +45,14 @@ _CARDS = ("total_revenue", "total_profit", "order_count")
 
 
 def ticket_dataset(tables: Frames) -> DataFrame:
-    """Every ticket with its customer and its ``position`` from the newest, by the text of its creation time."""
-    tickets = with_position(SUPPORT_DETAIL.frame(tables), {"created_at": "desc"})
+    """Every ticket with its customer and its ``position`` from the newest, by the text of its creation time.
+
+    Names and positions are worked out on the narrow columns, so the long descriptions go through one join.
+    """
+    keys = ["customer_id", "created_at"]
+    named = SUPPORT_DETAIL.narrowed(["created_at", "customer_name"]).widened("customer_id").frame(tables)
+    placed = materialize(with_position(named, {"created_at": "desc"}).distinct())
+    tickets = lookup(tables[SUPPORT_DETAIL.fact], placed, keys, match_nulls=True)
     return tickets.select(*TICKET_TABLE, "resolution_hours", "csat_score", "created_at")
 
 

@@ -1,25 +1,26 @@
 """Working space that every executor can reach and that outlives any one of them."""
 
-import tempfile
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+LOCAL_FOLDER_VARIABLE = "STARMETRICS_LOCAL_WORK_DIR"
 
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's place in the folder that the cluster names for working data.
 
-    Only a local session can do without that setting.
+    Only a local session can do without that setting. It works in the folder that ``LOCAL_FOLDER_VARIABLE``
+    names in the environment, or else in its SQL warehouse.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="starmetrics-"))
-        folder = context.getCheckpointDir()
+        folder = os.environ.get(LOCAL_FOLDER_VARIABLE) or spark.conf.get("spark.sql.warehouse.dir")
     return f"{folder.rstrip('/')}/starmetrics-{context.applicationId}"
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+import threading
+import zlib
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from copy import copy
 from dataclasses import dataclass
@@ -12,7 +15,13 @@ from pyspark.sql.types import StructType
 
 from starmetrics.functions.masks import MaskPolicy
 from starmetrics.functions.sql import literal, quoted
+from starmetrics.scratch import shared_folder
 from starmetrics.sources.files import SharedPath
+from starmetrics.sources.warehouse import Warehouse, parquet_writer
+
+# A table's name, perhaps within a namespace. Anything else could be a path that leads around the masks.
+TABLE_NAME = re.compile(r"(?:(?:\w+|`\w+`)\.){1,2}(?:\w+|`\w+`)|\w+")
+_ONE_SCHEMA_AT_A_TIME = threading.Lock()
 
 
 class Frames(Protocol):
@@ -50,6 +59,15 @@ class Table:
     def schema(self) -> str:
         return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in self.columns.items())
 
+    @property
+    def widest_schema(self) -> str:
+        """Types that can read both the declared ones and wider ones: up to two more places and 38 digits."""
+        return ", ".join(f"{quoted(name)} {_widest(data_type)}" for name, data_type in self.columns.items())
+
+    @property
+    def casts(self) -> list[str]:
+        return [f"CAST({quoted(name)} AS {data_type}) AS {quoted(name)}" for name, data_type in self.columns.items()]
+
     def frame(self, tables: Tables) -> DataFrame:
         return self.governed(tables.as_stored(self.name), tables.groups)
 
@@ -60,7 +78,7 @@ class Table:
         return rows.distinct() if self.has_copies else rows
 
     def sql(self, tables: Tables) -> str:
-        return self.governed_sql(f"parquet.{quoted(tables.path(self.name))}", tables.groups)
+        return self.governed_sql(f"(SELECT {', '.join(self.casts)} FROM {tables.stored_sql(self)})", tables.groups)
 
     def governed_sql(self, stored: str, groups: Collection[str]) -> str:
         """The same as ``governed``, as a query over what a FROM clause calls ``stored``."""
@@ -88,7 +106,7 @@ class Tables:
         self.folder = SharedPath(spark, folder)
         self.groups = groups
         self._relations = {relation.name: relation for relation in relations}
-        self._casts_to_declared_types = False
+        self._schema_folder: SharedPath | None = None
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -100,24 +118,40 @@ class Tables:
         """What a FROM clause says to read the same rows as ``self[name]``."""
         if name in self._relations:
             return f"({self._relations[name].sql(self)})"
-        if "." in name:
+        if self._is_in_catalog(name):
             return f"({self._rules_for(name).governed_sql(name, self.groups)})"
-        return f"parquet.{quoted(self.path(name))}"
+        return f"({self._rules_for(name).governed_sql(f'parquet.{quoted(self.path(name))}', self.groups)})"
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
-    def as_stored(self, name: str) -> DataFrame:
-        """A table under its declared schema, with no mask and no copy removed: for loads and audits."""
+    def as_stored(self, name: str, files: Sequence[str] = ()) -> DataFrame:
+        """A table, or some of its files, with no mask and no copy removed: for loads and audits."""
         table = self._table(name)
-        if not self._casts_to_declared_types:
-            return self.spark.read.schema(table.schema).parquet(self.path(name))
-        return self.spark.read.parquet(self.path(name)).to(StructType.fromDDL(table.schema))
-
-    def allowing_wider_types(self) -> Tables:
-        """The same tables, but a stored column that is wider than declared is cast instead of refused."""
+        reader = self.spark.read.schema(table.widest_schema if self._schema_folder else table.schema)
+        if files and SharedPath(self.spark, self.path(name)).is_folder():
+            reader = reader.option("basePath", self.path(name))
+        return reader.parquet(*files or [self.path(name)]).selectExpr(*table.casts)
+
+    def stored_sql(self, table: Table) -> str:
+        """What a FROM clause says to read a table's files as they are when the query runs.
+
+        SQL cannot give a path a schema, but Spark takes it from a Parquet summary file if it finds one. So
+        such a file, with the widest types, is read beside the table's own.
+        """
+        schemas = self._schema_folder or SharedPath(self.spark, shared_folder(self.spark))
+        folder = schemas / f"{table.name}.{zlib.crc32(table.widest_schema.encode()):08x}.schema"
+        with _ONE_SCHEMA_AT_A_TIME:
+            if not (folder / "_WRITTEN").exists():
+                no_rows = self.spark.range(0).select().to(StructType.fromDDL(table.widest_schema))
+                parquet_writer(no_rows).option("parquet.summary.metadata.level", "COMMON_ONLY").save(str(folder))
+                (folder / "_WRITTEN").touch()
+        return f"parquet.{quoted(self.path(table.name))} WITH ('path' = {literal(f'{folder}/_common_metadata')})"
+
+    def for_views(self, target: Warehouse | None = None) -> Tables:
+        """The same tables for views in the target or the session: wider files are cast instead of refused."""
         lenient = copy(self)
-        lenient._casts_to_declared_types = True
+        lenient._schema_folder = target.location if target else SharedPath(self.spark, shared_folder(self.spark))
         lenient._opened = {}
         return lenient
 
@@ -141,9 +175,15 @@ class Tables:
     def _open(self, name: str) -> DataFrame:
         if name in self._relations:
             return self._relations[name].frame(self)
-        if "." in name:
+        if self._is_in_catalog(name):
             return self._rules_for(name).governed(self.spark.table(name), self.groups)
-        return self.spark.read.parquet(self.path(name))
+        return self._rules_for(name).governed(self.spark.read.parquet(self.path(name)), self.groups)
+
+    @staticmethod
+    def _is_in_catalog(name: str) -> bool:
+        if not TABLE_NAME.fullmatch(name):
+            raise KeyError(f"{name!r} is not the name of a table")
+        return "." in name
 
     def _rules_for(self, catalog_name: str) -> Table:
         declared = self._relations.get(catalog_name.rpartition(".")[2].strip("` ").lower())
@@ -156,6 +196,26 @@ class Tables:
         return table
 
 
+class WarehouseTables(Tables):
+    """Relations over the tables that a warehouse has in the catalog, under the schemas declared there."""
+
+    def __init__(self, source: Warehouse, relations: Iterable[Relation], groups: Collection[str] = ()) -> None:
+        super().__init__(source.spark, str(source.location), relations, groups)
+        self._source = source
+
+    def stored_sql(self, table: Table) -> str:
+        """A declared column that the stored table lacks is null, as it is when the files are read."""
+        stored = self._source[table.name].columns
+        columns = [quoted(name) if name in stored else f"NULL AS {quoted(name)}" for name in table.columns]
+        return f"(SELECT {', '.join(columns)} FROM {self._source.qualified(table.name)})"
+
+
+def _widest(data_type: str) -> str:
+    if decimal := re.fullmatch(r"decimal\((\d+), ?(\d+)\)", data_type):
+        return f"decimal(38,{int(decimal[2]) + min(2, 38 - int(decimal[1]))})"
+    return {"tinyint": "bigint", "smallint": "bigint", "int": "bigint", "float": "double"}.get(data_type, data_type)
+
+
 def inline_table(spark: SparkSession, columns: Mapping[str, str], rows: Sequence[Sequence]) -> DataFrame:
     """A few literal rows as a table. They live in the plan, so Spark knows exactly how small they are."""
     values = ", ".join(f"({', '.join(map(literal, row))})" for row in rows or [[None] * len(columns)])

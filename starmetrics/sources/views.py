@@ -3,16 +3,63 @@
 from __future__ import annotations
 
 import re
+import threading
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import compress, product
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from starmetrics.functions.sql import quoted
-from starmetrics.operators.lookups import lookup, only_columns_in
+from starmetrics.operators.lookups import hot_keys_sql, lookup, only_columns_in
 from starmetrics.sources.tables import Frames, Relation, Tables
 from starmetrics.sources.warehouse import Warehouse
 
+# A session has one set of temporary views, and each caller must get back the view that it published.
+_ONE_VIEW_AT_A_TIME = threading.Lock()
+
+
+class Lookup(NamedTuple):
+    """A table joined under an alias, ``using`` some of the fact's columns or else ``on`` a condition."""
+
+    alias: str
+    table: str
+    using: Sequence[str] = ()
+    on: str = ""
+
+
+def star_join_sql(
+    tables: Tables, fact: str, alias: str, how: str, lookups: Sequence[Lookup], columns: Sequence[str], where: str
+) -> str:
+    """A query for columns of a fact and its lookups, in which no hot key is shuffled.
+
+    As in ``lookup``, the rows of each large table's hot keys are joined in a branch of their own. The
+    branches divide the rows whatever the keys, so the text stays right when other keys become hot.
+    """
+    hot = {}
+    for each in lookups:
+        if each.using and set(each.using) <= set(tables[fact].columns):
+            table = only_columns_in(tables[each.table], [*each.using, *columns])
+            hot[each.alias] = hot_keys_sql(tables[fact], table, each.using)
+    hot = {name: condition for name, condition in hot.items() if condition}
+
+    def branch(in_place: Sequence[str]) -> str:
+        chosen = " AND ".join(is_hot if name in in_place else f"NOT {is_hot}" for name, is_hot in hot.items())
+        hint = f"/*+ BROADCAST({', '.join(map(quoted, in_place))}) */ " if in_place else ""
+        clauses = [f"SELECT {hint}{', '.join(columns)}", f"FROM {rows_of(fact, chosen)} AS {quoted(alias)}"]
+        for each in lookups:
+            table = rows_of(each.table, hot[each.alias] if each.alias in in_place else "")
+            match = f"USING ({', '.join(map(quoted, each.using))})" if each.using else f"ON {each.on}"
+            clauses.append(f"{how} JOIN {table} AS {quoted(each.alias)} {match}")
+        return "\n".join([*clauses, f"WHERE {where}"])
+
+    def rows_of(table: str, condition: str) -> str:
+        return f"(SELECT * FROM {tables.sql(table)} WHERE {condition})" if condition else tables.sql(table)
+
+    choices = product([False, True], repeat=len(hot))
+    return "\nUNION ALL\n".join(branch(list(compress(hot, choice))) for choice in choices)
+
 
 @dataclass(frozen=True)
 class DetailView:
@@ -40,26 +87,35 @@ class DetailView:
         by_name = {re.split(r"\W", column)[-1]: column for column in self.columns}
         return replace(self, columns=[by_name[name] for name in names])
 
+    def widened(self, *columns: str) -> DetailView:
+        """The same rows with more columns."""
+        return replace(self, columns=[*self.columns, *columns])
+
+    def without(self, table: str) -> DetailView:
+        """The view without one of its lookups, whose columns must then be narrowed away."""
+        return replace(self, lookups={name: key for name, key in self.lookups.items() if name != table})
+
     def sql(self, tables: Tables) -> str:
-        clauses = [f"SELECT {', '.join(self.columns)}", f"FROM {tables.sql(self.fact)} AS {self.fact}"]
-        clauses += [f"JOIN {tables.sql(name)} AS {name} USING ({key})" for name, key in self.lookups.items()]
-        return "\n".join([*clauses, f"WHERE {self.where}"])
+        lookups = [Lookup(name, name, [key]) for name, key in self.lookups.items()]
+        return star_join_sql(tables, self.fact, self.fact, "INNER", lookups, self.columns, self.where)
 
 
-def publish_view(tables: Tables, relation: Relation, target: Warehouse | None = None) -> DataFrame:
-    """Create or replace a view under the relation's name, and return the same rows as a DataFrame.
+def publish_view(
+    tables: Tables, relation: Relation, target: Warehouse | None = None, name: str | None = None
+) -> DataFrame:
+    """Create or replace a view, by default under the relation's name, and return it.
 
     With a target the view is kept in that namespace, otherwise it lasts for the session. Either way
-    it holds SQL text, so each query reads the files of that moment. Its columns are cast to the types
-    that follow from the declared schemas, and keep them when a base column is widened.
+    it holds SQL text, so each query reads the files of that moment. Stored columns are cast to their
+    declared types first, so the view keeps its types when some or all files of a table are widened.
     """
-    if target and tables.shows_clear_values():
+    name = name or relation.name
+    if not target:
+        query = relation.sql(tables.for_views())
+        with _ONE_VIEW_AT_A_TIME:
+            tables.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {quoted(name)} AS {query}")
+            return tables.spark.table(quoted(name))
+    if tables.shows_clear_values():
         raise PermissionError("a view that others can read must be published under the masks")
-    rows = relation.frame(tables.allowing_wider_types())
-    columns = ", ".join(f"CAST({quoted(name)} AS {data_type}) AS {quoted(name)}" for name, data_type in rows.dtypes)
-    query = f"SELECT {columns} FROM ({relation.sql(tables)})"
-    if target:
-        target.publish(relation.name, query)
-    else:
-        tables.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {quoted(relation.name)} AS {query}")
-    return rows
+    target.publish(name, relation.sql(tables.for_views(target)))
+    return target[name]

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmetrics.functions.sql import literal, quoted
@@ -21,6 +22,8 @@ from starmetrics.sources.files import SharedPath
 log = logging.getLogger(__name__)
 
 COMPRESSION = "zstd"
+# A built table that has this column is partitioned by it.
+PERIOD = "period"
 
 _OWNER_MARKER = "_STARMETRICS"
 _CONCURRENT_WRITES = 8
@@ -127,6 +130,18 @@ class Warehouse:
         )
         self.spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS" if partitions else f"REFRESH TABLE {table}")
 
+    def widen(self, name: str, types: Mapping[str, str]) -> None:
+        """Declare wider types for some columns of an unpartitioned table. Its files stay as they are."""
+        stored = self[name]
+        wider = stored.withColumns({column: stored[quoted(column)].cast(kind) for column, kind in types.items()}).schema
+        # A Parquet table's types cannot be altered, but it is external, so it can be declared anew.
+        self.spark.sql(f"DROP TABLE {self._own_table(name)}")
+        self.register(name, wider)
+
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows to a table, in its declared types."""
+        rows.to(self[name].schema).write.option("compression", COMPRESSION).insertInto(self._own_table(name))
+
     def publish(self, name: str, query: str) -> None:
         """Create or replace a view in the namespace."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} WITH SCHEMA COMPENSATION AS {query}")
@@ -142,12 +157,17 @@ class Warehouse:
 
     def _attempt(self, name: str, rows: DataFrame) -> Outcome:
         try:
-            self.store(name, rows)
+            self.store(name, rows, [PERIOD] if PERIOD in rows.columns else [])
         except Exception as error:
             return Outcome(name, "failed", error)
         return Outcome(name, "stored")
 
 
+def by_quarter(rows: DataFrame, day: str) -> DataFrame:
+    """Add the ``PERIOD`` of a date, such as 20243. A file then holds one quarter, which date filters can skip."""
+    return rows.withColumn(PERIOD, F.zeroifnull(F.year(day) * 10 + F.quarter(day)))
+
+
 def parquet_writer(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameWriter:
     """A writer that replaces the whole of its destination."""
     writer = rows.write

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starmetrics.sources.files import SharedPath
-from starmetrics.sources.merging import Combine, MergedTable
+from starmetrics.sources.merging import MergedTable
 from starmetrics.sources.warehouse import COMPRESSION, Warehouse
 
 # Without a watermark, state grows with the ids seen, so it belongs on disk rather than on the heap.
@@ -40,11 +40,7 @@ class Pace:
 
 
 def merge_into(
-    stream: DataFrame,
-    table: MergedTable,
-    summarize: Callable[[DataFrame], DataFrame],
-    combine: Combine,
-    pace: Pace,
+    stream: DataFrame, table: MergedTable, summarize: Callable[[DataFrame], DataFrame], pace: Pace
 ) -> StreamingQuery:
     """Turn each batch into changes with ``summarize``, and merge them into the table.
 
@@ -52,7 +48,7 @@ def merge_into(
     """
 
     def write_batch(batch: DataFrame, number: int) -> None:
-        if not table.merge(f"batch_{number}", summarize(batch), combine):
+        if not table.merge(f"batch_{number}", summarize(batch)):
             # The table has this batch, but the stream's own state advances only if its rows are read.
             batch.write.format("noop").mode("append").save()
 

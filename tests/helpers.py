@@ -46,9 +46,9 @@ def stop_at(owner: type, method: str, after: bool) -> AbstractContextManager:
 
 def restarted(target: Warehouse) -> Warehouse:
     """The warehouse as a session without a metastore finds it: the files are there, the tables unknown."""
-    for table in target.spark.sql(f"SHOW TABLES IN {target.namespace}").where("NOT isTemporary").collect():
-        kind = "VIEW" if table.tableName.startswith("vw_") else "TABLE"
-        target.spark.sql(f"DROP {kind} {target.qualified(table.tableName)}")
+    for kind in "VIEW", "TABLE":
+        for _, name, _ in target.spark.sql(f"SHOW {kind}S IN {target.namespace}").where("NOT isTemporary").collect():
+            target.spark.sql(f"DROP {kind} {target.qualified(name)}")
     return Warehouse(target.spark, target.namespace, str(target.location))
 
 

@@ -8,10 +8,14 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from starmetrics.jobs import JOBS, expected_sql
+from starmetrics.operators.lookups import BROADCAST_LIMIT_SETTING
 from tests.helpers import LIKE_A_CLUSTER, assert_matches_sql
 
 STATED = [name for name, job in JOBS.items() if expected_sql(job)]
 
+# Settings under which the largest sample's customers, patients and providers are too large to broadcast.
+GROWING_LOOKUPS_ARE_LARGE = LIKE_A_CLUSTER | {BROADCAST_LIMIT_SETTING: "14000"}
+
 ALL_PAIRS_OR_PYTHON = re.compile(r"CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas|InArrow")
 # Gathering rows in one task is sound only if each task has reduced its rows to a single total first.
 GATHERS_ROWS = re.compile(r"Exchange SinglePartition.*\n(?!.*Aggregate\(keys?=\[\])")
@@ -59,6 +63,45 @@ def test_a_job_is_right_distributed_and_pruned_when_no_table_is_small(
         assert_matches_sql(result, awkward_dir, expected_sql(JOBS[name]))
 
 
+@pytest.mark.parametrize(
+    "name",
+    ["claims_summary_view", "age_groups_by_caller", "payer_denial_rates", "fiscal_ytd_metrics", "claims_demographic_cube"],
+)
+def test_sums_and_distinct_counts_share_one_hot_and_one_cold_join(spark, sample_data, configure, written_plans, name):
+    configure(GROWING_LOOKUPS_ARE_LARGE)
+    plans = [physical_plan(JOBS[name](spark, str(sample_data / "sf0.1"))), *written_plans]
+    assert len(re.findall(r"FileScan .*fact_claims", "\n".join(plans))) == 2
+
+
+@pytest.mark.parametrize(
+    ("name", "day", "first", "last"),
+    [
+        ("sliced_sales_metrics", "order_date", "2025-01-01", "2025-12-31"),
+        ("rep_revenue_ranking", "order_date", "2024-01-01", "2024-12-31"),
+        ("claims_drill_through", "claim_date", "2024-10-01", "2025-09-30"),
+    ],
+)
+def test_a_chosen_year_reaches_the_scan_as_a_range_of_dates(spark, sample_dir, written_plans, name, day, first, last):
+    plans = "\n".join([physical_plan(JOBS[name](spark, sample_dir)), *written_plans])
+    assert re.search(rf"PushedFilters: .*GreaterThanOrEqual\({day},{first}\).*", plans)
+    assert re.search(rf"PushedFilters: .*LessThanOrEqual\({day},{last}\)", plans)
+
+
+@pytest.mark.parametrize("name", ["sales_grand_totals", "category_revenue_margin", "monthly_revenue"])
+def test_orders_are_summed_before_a_shuffled_check_of_their_customer(spark, sample_data, configure, name):
+    configure(GROWING_LOOKUPS_ARE_LARGE | {BROADCAST_LIMIT_SETTING: "8000"})
+    plan = physical_plan(JOBS[name](spark, str(sample_data / "sf0.1")))
+    assert re.search(r"SortMergeJoin \[customer_id.*partial_sum\(revenue.*fact_sales", plan, re.DOTALL)
+
+
+def test_ticket_descriptions_are_shuffled_at_most_twice(spark, sample_dir, configure, written_plans):
+    configure(LIKE_A_CLUSTER)
+    tickets = JOBS["ticket_list_newest_first"](spark, sample_dir)
+    plan = spark._jvm.PythonSQLUtils.explainString(tickets._jdf.queryExecution(), "formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*issue_description", plan)) == 2
+    assert not any("issue_description" in written for written in written_plans)
+
+
 def test_the_guide_describes_exactly_the_jobs_there_are():
     guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
     assert sorted(re.findall(r"^\| `(\w+)` \|", guide, re.MULTILINE)) == sorted(JOBS)

@@ -6,15 +6,16 @@ from decimal import Decimal
 import pytest
 
 from starmetrics.audits.publishing import masked_patient_anonymity
+from starmetrics.healthcare import corrections
 from starmetrics.healthcare.billing import adjudicate, bill
-from starmetrics.healthcare.build import build_healthcare_star, healthcare_star_build
+from starmetrics.healthcare.build import build_healthcare_star, healthcare_layer_deploy, healthcare_star_build
 from starmetrics.healthcare.corrections import BOOKED_CLAIMS, SET_ASIDE, claims_corrections_merge
 from starmetrics.healthcare.linkage import link_records
+from starmetrics.healthcare.publishing import claims_detail_view, claims_summary_view, patient_masking
 from starmetrics.healthcare.stand_ins import with_stand_in_attributes
 from starmetrics.healthcare.star import claims_view, healthcare_tables
 from starmetrics.healthcare.stays import readmission_flag_audit
 from starmetrics.jobs import expected_sql
-from starmetrics.sources.merging import MergedTable
 from starmetrics.sources.warehouse import BuildError
 from tests.awkward_tables import awkward_rows
 from tests.helpers import Stopped, assert_matches_sql, assert_rows, data_files, frame, restarted, stop_at, write_tables
@@ -41,7 +42,20 @@ def test_a_rebuild_stores_the_lookups_before_the_fact_and_adds_no_rows(spark, aw
     assert outcomes[-1].table == "fact_claims"
     assert target["dim_dates"].count() == 1461
     assert_matches_sql(target["dim_patients"], awkward_dir, "FROM dim_patients")
-    assert_matches_sql(target["fact_claims"], awkward_dir, expected_sql(healthcare_star_build))
+    assert {path.parent.name for path in data_files(target, "fact_claims")} > {"period=0", "period=20241"}
+    assert_matches_sql(target["fact_claims"].drop("period"), awkward_dir, expected_sql(healthcare_star_build))
+
+
+def test_a_deployed_layer_shows_sql_readers_only_masked_values_and_a_rerun_replaces_it(spark, awkward_dir, target):
+    healthcare_layer_deploy(spark, awkward_dir, target)
+    healthcare_layer_deploy(spark, awkward_dir, target)
+    masked = f"SELECT * EXCLUDE caller FROM ({expected_sql(patient_masking)}) WHERE caller = 'analyst'"
+    assert_matches_sql(target["vw_patients"], awkward_dir, masked)
+    assert target["vw_patients"].where("month(dob) > 1").isEmpty()
+    assert not target["dim_patients"].where("month(dob) > 1").isEmpty()
+    for view, job in ("vw_claims_detail", claims_detail_view), ("vw_claims_summary", claims_summary_view):
+        over_the_star = f"WITH fact_claims AS ({expected_sql(healthcare_star_build)}) FROM ({expected_sql(job)})"
+        assert_matches_sql(target[view], awkward_dir, over_the_star)
 
 
 def test_an_unreadable_lookup_is_reported_and_holds_back_the_fact(spark, tmp_path, target):
@@ -54,13 +68,13 @@ def test_an_unreadable_lookup_is_reported_and_holds_back_the_fact(spark, tmp_pat
 
 def test_merging_again_after_a_stop_or_a_success_changes_nothing(spark, awkward_dir, target):
     expected = expected_sql(claims_corrections_merge)
-    with stop_at(MergedTable, "_stage", after=True), pytest.raises(Stopped):
+    with stop_at(corrections, "merge_submissions", after=True), pytest.raises(Stopped):
         claims_corrections_merge(spark, awkward_dir, target)
     assert_matches_sql(claims_corrections_merge(spark, awkward_dir, restarted(target)), awkward_dir, expected)
 
-    files = data_files(target, BOOKED_CLAIMS)
+    files = data_files(target, f"{BOOKED_CLAIMS}_batches")
     assert_matches_sql(claims_corrections_merge(spark, awkward_dir, target), awkward_dir, expected)
-    assert data_files(target, BOOKED_CLAIMS) == files
+    assert data_files(target, f"{BOOKED_CLAIMS}_batches") == files
     set_aside = """
         SELECT *, if(procedure_id IS NULL, 'missing procedure', 'unknown procedure') AS reason
         FROM raw_claims ANTI JOIN dim_procedures USING (procedure_id)

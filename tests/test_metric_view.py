@@ -250,3 +250,44 @@ def test_filters_and_pruning_reach_both_scans_of_a_split_lookup(spark, sample_di
     plan = executed_plan(recent.query(["total_paid"], ["payer"]))
     assert plan.count("ReadSchema: struct<patient_id:bigint,claim_date:date,paid_amount:decimal(18,2)>") == 2
     assert plan.count("GreaterThanOrEqual(claim_date,2025-01-01)") == 2
+
+
+def test_a_filter_may_name_dimensions_by_display_name_or_synonym(spark, awkward_dir):
+    claims = claims_view(spark, awkward_dir)
+    by_terms = claims.where("(Payer <> 'payer' OR `service line` = 'Lab') AND status IS NOT NULL")
+    by_names = claims.where("(insurance_type <> 'payer' OR procedure_category = 'Lab') AND claim_status IS NOT NULL")
+    assert_rows(by_terms.query(["claim_rows"]), by_names.query(["claim_rows"]))
+
+
+@pytest.mark.parametrize(
+    "condition",
+    [
+        "claim_year IN (2022, 2024) AND claim_status = 'Paid'",
+        "claim_year = 2024 AND claim_status = 'Paid' OR claim_year = 2025",
+        "NOT (claim_year >= 2023 AND claim_year < 2025)",
+        "fiscal_year IS NULL OR fiscal_year = 'FY2024'",
+        "fiscal_year > 'FY2023' AND claim_month <= '2025-01-15'",
+        "quarter_label = 'none AND such'",
+    ],
+)
+def test_narrowing_the_dates_for_a_period_filter_changes_no_result(spark, awkward_dir, condition):
+    claims = claims_view(spark, awkward_dir)
+    by = ["claim_year", "fiscal_year", "claim_month", "quarter_label", "claim_status"]
+    assert_rows(claims.where(condition).query(["claim_rows"], by), claims.query(["claim_rows"], by).where(condition))
+
+
+def test_a_join_on_differently_named_columns_splits_its_hot_key(spark, configure):
+    configure(LIKE_A_CLUSTER)
+    definition = {
+        "source": "facts",
+        "joins": [{"name": "who", "source": "people", "on": "who.id = buyer"}],
+        "dimensions": [{"name": "same_size", "expr": "size = who.size"}],
+        "measures": [{"name": "n", "count": 1}],
+    }
+    tables = {
+        "facts": spark.range(9000).selectExpr("if(id % 3 = 0, 2, id) AS buyer", "0 AS size"),
+        "people": spark.range(6000).selectExpr("id", "id % 2 AS size"),
+    }
+    result = MetricView(define_model(definition), tables).query(["n"], ["same_size"])
+    assert_rows(result, [(True, 5000), (False, 2000), (None, 2000)])
+    assert "BroadcastHashJoin" in executed_plan(result) and "SortMergeJoin" in executed_plan(result)

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from starmetrics.operators.components import connected_components, links_from_shared_keys
 from starmetrics.operators.layouts import side_by_side
-from starmetrics.operators.lookups import BROADCAST_LIMIT_SETTING, assign_in_turn, lookup
+from starmetrics.operators.lookups import BROADCAST_LIMIT_SETTING, assign_in_turn, hot_keys_sql, lookup
+from starmetrics.operators.medians import exact_median
 from starmetrics.operators.ranking import top_per_group, with_position
 from starmetrics.operators.spans import daily_headcount
 from tests.helpers import LIKE_A_CLUSTER, assert_rows, executed_plan, frame
@@ -45,6 +46,20 @@ def test_no_task_of_a_lookup_gets_the_whole_hot_key(skewed, configure):
     assert max(row["count"] for row in spread.collect()) < 3000
 
 
+def test_more_partitions_make_smaller_keys_hot(spark, configure):
+    rows = spark.range(100_000).selectExpr("if(id % 200 = 0, 0, id) AS id")
+    configure(LIKE_A_CLUSTER)
+    assert hot_keys_sql(rows, spark.range(9), ["id"]) is None
+    configure({"spark.sql.shuffle.partitions": "1000"})
+    assert rows.where(hot_keys_sql(rows, spark.range(9), ["id"])).count() == 500
+
+
+def test_exact_medians_equal_sparks_own_for_ties_signs_and_close_values(skewed):
+    values = "CASE id % 4 WHEN 0 THEN k WHEN 1 THEN 1e9 + k WHEN 2 THEN 900 - k ELSE 1e6 * (id % 8 - 5) END AS v"
+    rows = skewed[0].selectExpr("nullif(id % 4, 0) AS g", values).where("id > 0")
+    assert_rows(exact_median(rows, ["g"], "v"), rows.groupBy("g").agg(F.median("v")))
+
+
 def test_a_table_is_broadcast_only_under_the_size_limit(spark, configure):
     rows, table = spark.range(30_000), spark.range(1000)
     configure(LIKE_A_CLUSTER | {BROADCAST_LIMIT_SETTING: "8000"})

@@ -5,13 +5,14 @@ from datetime import date, timedelta
 import pytest
 
 from starmetrics import RequestError
-from starmetrics.finance import mart
+from starmetrics.finance import mart, reports
 from starmetrics.healthcare.star import claims_view
 from starmetrics.jobs import expected_sql
 from starmetrics.plans import periods
-from tests.helpers import assert_matches_sql, assert_rows, restarted
+from tests.helpers import assert_matches_sql, assert_rows, executed_plan, restarted
 
 MEASURES = ["total_billed", "claim_rows", "unique_patients", "denial_rate"]
+PERIOD_REPORTS = (reports.mtd_metrics, reports.projection_metrics, reports.variance_metrics, reports.trend_metrics)
 
 
 @pytest.fixture(scope="module")
@@ -19,6 +20,10 @@ def claims(spark, awkward_dir):
     return claims_view(spark, awkward_dir)
 
 
+def published(target, report):
+    return target[f"vw_{report.__name__}"].drop("has_actual", "has_budget")
+
+
 def directly(claims, first, last):
     return claims.where(f"claim_date BETWEEN DATE '{first}' AND DATE '{last}'").query(MEASURES)
 
@@ -82,7 +87,18 @@ def test_every_view_of_the_mart_follows_the_anchor_and_a_refresh_replaces_it(spa
         assert_rows(target[view].selectExpr(last_day, billed_so_far), [(day, billed)])
 
     mart.finance_mart_refresh(spark, sample_dir, restarted(target))
-    for report in mart.PERIOD_REPORTS:
-        assert_matches_sql(target[f"vw_{report.__name__}"], sample_dir, expected_sql(report))
+    for report in PERIOD_REPORTS:
+        assert_matches_sql(published(target, report), sample_dir, expected_sql(report))
     assert target[mart.PERIOD_TABLE].count() == 1
     assert target[mart.CATALOG_TABLE].where("definition <> ''").count() == 20
+
+
+def test_moving_the_stored_anchor_alone_moves_every_view(spark, awkward_dir, target):
+    as_of = date(2024, 2, 29)
+    mart.publish_mart(spark, awkward_dir, target)
+    mart.reporting_period(spark, awkward_dir, target, as_of)
+    for report in PERIOD_REPORTS:
+        direct = report(spark, awkward_dir, as_of)
+        assert published(target, report).dtypes == direct.dtypes
+        assert_rows(published(target, report), direct)
+    assert "GreaterThanOrEqual(claim_date," in executed_plan(target["vw_projection_metrics"])

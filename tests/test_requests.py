@@ -6,7 +6,7 @@ import pytest
 import yaml
 
 from starmetrics import session
-from starmetrics.adhoc.requests import metric_model_requests
+from starmetrics.adhoc.requests import STANDING_REQUESTS, metric_model_requests
 from starmetrics.cli import main
 from starmetrics.jobs import JOBS
 from tests.helpers import assert_matches_sql, assert_rows, run_sql
@@ -26,13 +26,13 @@ def command(spark, configure, capsys):
 
 def answers_to(rows, request, measure):
     chosen = [row for row in rows if (row.request, row.measure) == (request, measure)]
-    return [(*json.loads(row.dimensions).values(), row.value, row.position) for row in chosen]
+    return [(*json.loads(row.dimensions).values(), row.value and float(row.value), row.position) for row in chosen]
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 def test_the_standing_requests_are_all_answered(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    rows = metric_model_requests(spark, folder).collect()
+    rows = metric_model_requests(spark, folder, str(STANDING_REQUESTS)).collect()
     expected = {
         ("orders_by_status", "order_count"): "SELECT order_status, count(*), NULL FROM fact_sales GROUP BY 1",
         ("support_totals", "avg_csat"): "SELECT avg(csat_score), NULL FROM fact_support_tickets_raw",
@@ -56,7 +56,8 @@ def test_the_standing_requests_are_all_answered(spark, request, tables):
 def test_invalid_requests_are_refused_without_stopping_the_others(spark, sample_dir, tmp_path):
     (tmp_path / "unfit.yaml").write_text("source: fact_sales\nmeasures: [{name: m, sum: no_such_column}]")
     (tmp_path / "sourceless.yaml").write_text("source: no_such_table\nmeasures: [{name: m, count: 1}]")
-    (tmp_path / "dated.yaml").write_text("source: fact_sales\nmeasures: [{name: m, max: order_date}]")
+    (tmp_path / "failing.yaml").write_text("source: fact_sales\nmeasures: [{name: m, sum: int(order_status)}]")
+    (tmp_path / "prying.yaml").write_text("source: fact_sales\ndimensions: [{name: d, expr: (SELECT max(ssn) FROM t)}]")
     refused = {
         "names no field": {"model": "sales", "measures": ["turnover"]},
         "is a measure": {"model": "sales", "by": ["total_revenue"]},
@@ -64,7 +65,10 @@ def test_invalid_requests_are_refused_without_stopping_the_others(spark, sample_
         "must be a list": {"model": "sales", "measures": "order_count"},
         "must hold text": {"model": "sales", "by": ["rep_id"], "order_by": {"rep_id": ["desc"]}},
         "plain values": {"model": "sales", "by": ["rep_id"], "slice": {"rep_id": {"above": 3}}},
-        "is not a number": {"model": "dated.yaml", "measures": ["m"]},
+        "CAST_INVALID_INPUT": {"model": "failing.yaml", "measures": ["m"]},
+        "'last'": {"model": "claims", "measures": ["claims"], "slice": {"claim_year": "last"}},
+        "own tables": {"model": "prying.yaml", "by": ["d"]},
+        "no subquery": {"model": "sales", "by": ["rep_id"], "where": "EXISTS (FROM parquet.`/anywhere`)"},
         "has no key 'limit'": {"model": "sales", "limit": 3},
         "must be a mapping": "sales",
         "neither a file": {"model": "nowhere"},
@@ -75,9 +79,61 @@ def test_invalid_requests_are_refused_without_stopping_the_others(spark, sample_
     (tmp_path / "requests.yaml").write_text(yaml.safe_dump([*refused.values(), sound]))
 
     rows = {row.request: row for row in metric_model_requests(spark, sample_dir, tmp_path / "requests.yaml").collect()}
-    assert rows["sound"].value > 0
+    assert int(rows["sound"].value) > 0
     for number, reason in enumerate(refused, start=1):
-        assert reason in rows[str(number)].refusal
+        assert reason in rows[str(number)].refusal and "_column_0" not in rows[str(number)].refusal
+
+
+@pytest.fixture(scope="module")
+def stored_answers(spark, sample_dir):
+    return metric_model_requests(spark, sample_dir).collect()
+
+
+def test_each_invalid_stored_request_gets_one_refusal_with_its_reason(stored_answers):
+    reasons = {
+        "not a valid expression": [301],
+        "CAST_INVALID_INPUT": [302, 318],
+        "name of a table": [303, 334],
+        "does not fit its tables": [306, 327],
+        "is a measure": [307, 316],
+        "names no field": [309, 312, 315, 326],
+        "more than once": [310],
+        "several rows for a key": [311],
+        "no model": [319],
+        "is a dimension": [322],
+        "in a circle": [328],
+        "could mean": [332],
+    }
+    refusals = [(int(row.request), row.refusal) for row in stored_answers if row.refusal]
+    assert {reason: sorted(key for key, text in refusals if reason in text) for reason in reasons} == reasons
+    assert len(refusals) == sum(map(len, reasons.values()))
+
+
+@pytest.mark.parametrize(
+    ("request_id", "measure", "query"),
+    [
+        (304, "last_order", "SELECT max(order_date) FROM fact_sales"),
+        (304, "surplus", "SELECT sum(revenue) - sum(cost) FROM fact_sales"),
+        (321, "planned", "SELECT year(budget_month), procedure_category, sum(budget_amount) FROM fact_financial_budget"),
+        (324, "members", "SELECT if(dob IS NULL, NULL, 1), count(*) FROM dim_patients"),
+        (333, "members", "SELECT month(dob), count(*) FROM dim_patients"),
+        (325, "order_rows", "SELECT 0"),
+        (
+            320,
+            "list_worth",
+            """
+            SELECT strftime(order_date, '%Y-%m-01'), industry, sum(quantity * list_price)
+            FROM fact_sales LEFT JOIN dim_customers USING (customer_id) LEFT JOIN dim_products USING (product_id)
+            WHERE year(order_date) = 2025 AND upper(trim(order_status)) IN ('COMPLETED', 'PENDING')
+            """,
+        ),
+    ],
+)
+def test_stored_requests_get_exact_answers_for_their_own_callers(stored_answers, sample_dir, request_id, measure, query):
+    chosen = [row for row in stored_answers if (row.request, row.measure) == (str(request_id), measure)]
+    rows = run_sql(sample_dir, f"{query} GROUP BY ALL")[1]
+    expected = [(*keys, None if value is None else str(value)) for *keys, value in rows]
+    assert_rows([(*json.loads(row.dimensions).values(), row.value) for row in chosen], expected)
 
 
 def test_a_users_own_model_reads_patients_through_the_masks(command, sample_dir, tmp_path):

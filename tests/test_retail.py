@@ -2,14 +2,19 @@
 
 from datetime import date, datetime
 from decimal import Decimal
+from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 
+from starmetrics import Tables, Warehouse
 from starmetrics.jobs import expected_sql
 from starmetrics.retail import dashboard, sales
+from starmetrics.retail.bridges import category_revenue_bridge
 from starmetrics.retail.build import build_retail_star, price_orders, retail_star_build
 from starmetrics.retail.incremental import sales_summary_incremental_refresh
-from starmetrics.retail.publishing import sales_summary_snapshot
+from starmetrics.retail.migration import retail_layer_migration
+from starmetrics.retail.publishing import sales_summary_snapshot, sales_wrapper_view
 from starmetrics.retail.stand_ins import with_stand_in_terms
 from starmetrics.retail.star import ORDERS, retail_tables
 from starmetrics.sources.merging import MergedTable
@@ -68,26 +73,62 @@ def test_nothing_survives_from_an_earlier_snapshot(spark, awkward_dir, sample_di
 
 def test_an_incremental_refresh_goes_on_from_the_first_unfinished_load(spark, awkward_dir, target):
     refresh, table = sales_summary_incremental_refresh, "sales_summary_by_load"
-    with stop_at(MergedTable, "_stage", after=True), pytest.raises(Stopped):
+    with stop_at(MergedTable, "merge", after=True), pytest.raises(Stopped):
         refresh(spark, awkward_dir, target)
     ledger = target.state_path(table) / "applied"
-    assert ledger.children() == ["load_1_through_20250630T235959999999"]
+    assert ledger.children() == ["0-0-delivery_0_load_1"]
 
     assert_matches_sql(refresh(spark, awkward_dir, restarted(target)), awkward_dir, expected_sql(refresh))
-    assert [name[:6] for name in ledger.children()] == ["load_1", "load_2", "load_3"]
-    files = data_files(target, table)
+    assert [name[-6:] for name in ledger.children()] == ["load_1", "load_2", "load_3"]
+    files = data_files(target, f"{table}_batches")
     assert_matches_sql(refresh(spark, awkward_dir, target), awkward_dir, expected_sql(refresh))
-    assert data_files(target, table) == files
+    assert data_files(target, f"{table}_batches") == files
 
 
-def test_each_incremental_refresh_takes_up_the_orders_that_arrived_since(spark, tmp_path, target):
+def test_a_refresh_reads_just_the_new_files_whatever_their_load_times(spark, tmp_path, target):
     tables, folder, refresh = awkward_rows(), tmp_path / "data", sales_summary_incremental_refresh
     orders = tables.pop(ORDERS.name)
     write_tables(folder, **tables)
-    arrivals = [datetime(2024, 1, 1), datetime(2024, 1, 2), datetime(2026, 1, 1), datetime(2026, 1, 2)]
+    arrivals = [datetime(2024, 1, 2), datetime(2026, 1, 1), datetime(2026, 1, 1), datetime(2024, 1, 1)]
     for position, loaded_at in enumerate(arrivals):
         add_file(folder, ORDERS, [order | {"loaded_at": loaded_at} for order in orders[position::4]])
-        assert_matches_sql(refresh(spark, str(folder), target), folder, expected_sql(refresh))
+        with patch.object(Tables, "as_stored", autospec=True, side_effect=Tables.as_stored) as read:
+            assert_matches_sql(refresh(spark, str(folder), target), folder, expected_sql(refresh))
+    assert [path[-11:] for call in read.call_args_list for files in call.args[2:] for path in files] == ["004.parquet"]
+
+
+def test_a_refresh_starts_anew_when_files_that_it_took_up_are_gone(spark, awkward_dir, sample_dir, target):
+    refresh = sales_summary_incremental_refresh
+    refresh(spark, sample_dir, target)
+    assert_matches_sql(refresh(spark, awkward_dir, target), awkward_dir, expected_sql(refresh))
+
+
+def test_a_migration_widens_the_table_but_not_the_views_or_the_earlier_files(spark, awkward_dir, target):
+    with stop_at(Warehouse, "append", after=True), pytest.raises(Stopped):
+        retail_layer_migration(spark, awkward_dir, target)
+    result = retail_layer_migration(spark, awkward_dir, target)
+    assert_matches_sql(result, awkward_dir, expected_sql(retail_layer_migration))
+    assert_matches_sql(target["vw_sales_measures"], awkward_dir, expected_sql(sales_wrapper_view))
+    stored = {str(pq.read_schema(path).field("quantity").type) for path in data_files(target, "fact_sales")}
+    assert stored == {"int32", "int64"}
+    for name, types in ("fact_sales", ["bigint", "decimal(26,2)"]), ("vw_sales_enriched", ["int", "decimal(22,2)"]):
+        assert [data_type for _, data_type in target[name].select("quantity", "revenue").dtypes] == types
+
+
+def test_a_switch_between_two_products_of_one_name_is_a_change_of_range(spark, tmp_path):
+    sold = [(1, 2024, 1, 10), (2, 2025, 1, 25), (3, 2024, 2, 8), (3, 2025, 3, 15)]
+    folder = write_tables(
+        tmp_path,
+        dim_customers=[{"customer_id": 1}],
+        dim_sales_reps=[{"rep_id": 1}],
+        dim_products=[{"product_id": key, "product_name": "Planner", "category": "Tools"} for key in (1, 2, 3)],
+        fact_sales=[
+            {"customer_id": 1, "rep_id": 1, "product_id": key, "order_date": date(year, 5, 5)}
+            | {"quantity": units, "revenue": Decimal(revenue)}
+            for key, year, units, revenue in sold
+        ],
+    )
+    assert_rows(category_revenue_bridge(spark, folder).where("year = 2025"), [(2025, "Tools", 18, 4, 3, 15, 40)])
 
 
 def test_without_cutoffs_all_orders_are_one_load(spark, awkward_dir):

@@ -8,8 +8,8 @@ from types import SimpleNamespace
 import pytest
 
 from starmetrics import Warehouse
-from starmetrics.scratch import materialize, shared_folder
-from starmetrics.sources.merging import MergedTable, Partitioning
+from starmetrics.scratch import LOCAL_FOLDER_VARIABLE, materialize, shared_folder
+from starmetrics.sources.merging import MAX_LIVE_BATCHES, MergedTable
 from starmetrics.sources.warehouse import BuildError
 from tests.helpers import Stopped, assert_rows, data_files, frame, restarted, stop_at
 
@@ -17,14 +17,9 @@ SCHEMA = "k int, day date, n bigint"
 JANUARY, FEBRUARY, MARCH = (date(2024, month, 1) for month in (1, 2, 3))
 
 
-def add_up(stored, changes):
-    both = stored.unionByName(changes).groupBy("k")
-    return both.agg({"day": "max", "n": "sum"}).withColumnsRenamed({"max(day)": "day", "sum(n)": "n"})
-
-
 def open_table(target):
     schema = frame(target.spark, SCHEMA, []).schema
-    return MergedTable(target, "tallies", schema, ["k"], Partitioning.by_period("day"))
+    return MergedTable(target, "tallies", schema, ["k"], {"day": "max(day)", "n": "sum(n)"})
 
 
 def test_a_table_is_replaced_whole_even_by_a_new_session(spark, target, configure):
@@ -65,23 +60,37 @@ def test_a_build_reports_every_table_and_skips_what_follows_a_failure(spark, tar
     assert not target.path("c").exists()
 
 
-def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark, target):
+def test_a_merge_writes_only_its_changes_and_leaves_the_old_files_untouched(spark, target):
     table = open_table(target)
     assert table.read().isEmpty()
-    table.merge("first", frame(spark, SCHEMA, [(1, JANUARY, 1), (2, FEBRUARY, 1), (3, None, 1)]), add_up)
-    before = data_files(target, "tallies")
-    table.merge("second", frame(spark, SCHEMA, [(2, MARCH, 5), (4, None, 7)]), add_up)
+    table.merge("first", frame(spark, SCHEMA, [(1, JANUARY, 1), (2, FEBRUARY, 1), (3, None, 1), (None, None, 1)]))
+    before = data_files(target, "tallies_batches")
+    table.merge("second", frame(spark, SCHEMA, [(2, MARCH, 5), (4, None, 7), (None, JANUARY, 1)]))
+
+    expected = [(1, JANUARY, 1), (2, MARCH, 6), (3, None, 1), (4, None, 7), (None, JANUARY, 2)]
+    assert_rows(spark.sql(f"SELECT * FROM {target.qualified('tallies')}"), expected)
+    assert before < data_files(target, "tallies_batches")
+    assert target["tallies_batches"].count() == 4 + 3
+
+
+def test_small_batches_are_folded_together_without_rewriting_a_large_one(spark, target):
+    table = open_table(target)
+    table.merge("large", spark.range(50_000).selectExpr("int(id) AS k", "date(NULL) AS day", "xxhash64(id) DIV 2 AS n"))
+    for number in range(MAX_LIVE_BATCHES + 1):
+        table.merge(f"small_{number}", frame(spark, SCHEMA, [(-1, MARCH, 1)]))
 
-    assert_rows(table.read(), [(1, JANUARY, 1), (2, MARCH, 6), (3, None, 1), (4, None, 7)])
-    assert [path.parent.name for path in before & data_files(target, "tallies")] == ["part=202401"]
+    table = open_table(restarted(target))
+    assert_rows(table.read().where("k < 0"), [(-1, MARCH, MAX_LIVE_BATCHES + 1)])
+    assert table.read().count() == 50_001 and not table.merge("small_0", table.read())
+    assert [int(folder.rpartition("=")[2]) for folder in table.superseded_folders()] == [*range(1, MAX_LIVE_BATCHES + 1)]
 
 
 def test_a_batch_counts_once_also_in_a_new_session(spark, target):
     changes = frame(spark, SCHEMA, [(1, JANUARY, 1)])
-    assert [open_table(target).merge(batch, changes, add_up) for batch in "aba"] == [True, True, False]
+    assert [open_table(target).merge(batch, changes) for batch in "aba"] == [True, True, False]
     table = open_table(restarted(target))
-    assert not table.merge("b", changes, add_up)
-    assert table.merge("nothing", changes.where("FALSE"), add_up)
+    assert not table.merge("b", changes)
+    assert table.merge("nothing", changes.where("FALSE"))
     assert table.applied_batches() == ["a", "b", "nothing"]
     assert_rows(table.read(), [(1, JANUARY, 2)])
 
@@ -91,8 +100,8 @@ def test_a_batch_counts_once_also_in_a_new_session(spark, target):
     [
         ("first", "_write", True),
         ("second", "_write", True),
-        ("second", "_stage", True),
-        ("second", "_record", False),
+        ("second", "_publish", False),
+        ("second", "_publish", True),
     ],
 )
 def test_a_merge_survives_a_stop_at_any_step(spark, target, batch, step, after):
@@ -101,25 +110,30 @@ def test_a_merge_survives_a_stop_at_any_step(spark, target, batch, step, after):
         "second": frame(spark, SCHEMA, [(1, JANUARY, 10), (2, MARCH, 10)]),
     }
     if batch == "second":
-        open_table(target).merge("first", batches["first"], add_up)
+        open_table(target).merge("first", batches["first"])
+    table = open_table(target)
     with stop_at(MergedTable, step, after), pytest.raises(Stopped):
-        open_table(target).merge(batch, batches[batch], add_up)
+        table.merge(batch, batches[batch])
 
     table = open_table(restarted(target))
     for name, changes in batches.items():
-        table.merge(name, changes, add_up)
+        table.merge(name, changes)
     assert_rows(table.read(), [(1, JANUARY, 11), (2, MARCH, 11)])
 
 
-def test_a_partition_torn_by_a_stop_is_restored_from_staging(spark, target):
-    table = open_table(target)
-    table.merge("first", frame(spark, SCHEMA, [(1, JANUARY, 1), (2, JANUARY, 1)]), add_up)
-    with stop_at(MergedTable, "_stage", after=True), pytest.raises(Stopped):
-        table.merge("second", frame(spark, SCHEMA, [(1, JANUARY, 1)]), add_up)
-    # Made-up damage, as if the job had died halfway through replacing the partition.
-    for path in data_files(target, "tallies"):
+def test_a_batch_torn_by_a_stop_is_never_seen_and_is_written_anew(spark, target):
+    table, changes = open_table(target), frame(spark, SCHEMA, [(1, JANUARY, 1)])
+    table.merge("first", frame(spark, SCHEMA, [(1, JANUARY, 1), (2, JANUARY, 1)]))
+    before = data_files(target, "tallies_batches")
+    with stop_at(MergedTable, "_write", after=True), pytest.raises(Stopped):
+        table.merge("second", changes)
+    # Made-up damage, as if the job had died halfway through writing the batch.
+    for path in data_files(target, "tallies_batches") - before:
         path.write_bytes(b"torn")
-    assert_rows(open_table(restarted(target)).read(), [(1, JANUARY, 2), (2, JANUARY, 1)])
+    table = open_table(restarted(target))
+    assert_rows(table.read(), [(1, JANUARY, 1), (2, JANUARY, 1)])
+    table.merge("second", changes)
+    assert_rows(table.read(), [(1, JANUARY, 2), (2, JANUARY, 1)])
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
@@ -134,3 +148,12 @@ def test_a_cluster_must_name_its_shared_folder(master):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
     configured = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"})
     assert shared_folder(configured) == "hdfs:///shared/starmetrics-app"
+
+
+def test_a_local_session_without_a_shared_folder_works_where_it_is_told_or_in_its_warehouse(monkeypatch):
+    context = SimpleNamespace(master="local[2]", applicationId="app", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "/catalog"})
+    monkeypatch.delenv(LOCAL_FOLDER_VARIABLE, raising=False)
+    assert shared_folder(session) == "/catalog/starmetrics-app"
+    monkeypatch.setenv(LOCAL_FOLDER_VARIABLE, "/chosen")
+    assert shared_folder(session) == "/chosen/starmetrics-app"

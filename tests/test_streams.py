@@ -14,7 +14,7 @@ from starmetrics.healthcare.streams import claims_metrics_stream
 from starmetrics.jobs import expected_sql
 from starmetrics.retail.star import ORDERS, TICKETS, retail_tables
 from starmetrics.retail.streams import sales_metrics_stream, ticket_backlog_stream
-from starmetrics.sources.merging import MergedTable, Partitioning
+from starmetrics.sources.merging import MergedTable
 from starmetrics.streaming.live import LiveSummary
 from starmetrics.streaming.sinks import Pace
 from tests.awkward_tables import awkward_rows
@@ -38,8 +38,8 @@ def test_a_stream_resumes_after_stops_without_losing_or_repeating_rows(spark, tm
     write_tables(folder, **tables | {table.name: rows[0::4]})
     assert_matches_sql(job(spark, str(folder), target, FILE_BY_FILE), folder, expected_sql(job))
 
-    # The first stop leaves a batch staged; the second leaves one stored but not yet committed by Spark.
-    for part, step in (1, "_stage"), (2, "merge"):
+    # The first stop leaves a batch written but unrecorded; the second one that Spark has yet to commit.
+    for part, step in (1, "_write"), (2, "merge"):
         add_file(folder, table, rows[part::4])
         with stop_at(MergedTable, step, after=True), pytest.raises(StreamingQueryException):
             job(spark, str(folder), restarted(target), FILE_BY_FILE)
@@ -72,10 +72,9 @@ def test_invalid_submissions_are_quarantined_once_with_their_reason(spark, tmp_p
     assert_rows(reasons, [("unknown procedure",), ("missing procedure",), ("missing charge",)])
 
 
-def test_a_stream_writes_one_file_for_each_small_partition(spark, awkward_dir, target):
+def test_a_stream_writes_a_small_batch_as_one_file(spark, awkward_dir, target):
     claim_intake_stream(spark, awkward_dir, target)
-    files = data_files(target, LATEST_CLAIMS)
-    assert len(files) == len({path.parent for path in files}) > 1
+    assert len(data_files(target, f"{LATEST_CLAIMS}_batches")) == 1
 
 
 def test_any_summary_can_be_kept_live_by_a_running_stream(spark, tmp_path, target):
@@ -92,7 +91,7 @@ def test_any_summary_can_be_kept_live_by_a_running_stream(spark, tmp_path, targe
     tables = retail_tables(spark, write_tables(folder))
     settings = spark.conf.getAll
 
-    live = LiveSummary(summary, {TICKETS.name: tables.stream(TICKETS.name)}, target, Partitioning.by_hash("status", 2))
+    live = LiveSummary(summary, {TICKETS.name: tables.stream(TICKETS.name)}, target)
     query = live.start(Pace(interval="100 milliseconds"))
     try:
         for delivery in rows[:30], rows[30:]:

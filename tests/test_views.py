@@ -1,5 +1,6 @@
 """Published views: readable from SQL, live, stable in type, and masked for the caller."""
 
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 
@@ -12,7 +13,7 @@ from starmetrics.healthcare.publishing import CLAIMS_SUMMARY, claims_detail_view
 from starmetrics.retail import star as retail
 from starmetrics.retail.publishing import SALES_WRAPPER, sales_enriched_view, support_detail_view
 from starmetrics.sources.views import publish_view
-from tests.helpers import add_file, assert_rows, write_tables
+from tests.helpers import LIKE_A_CLUSTER, add_file, assert_rows, executed_plan, write_tables
 
 ORDER = {
     **dict.fromkeys(["order_id", "customer_id", "product_id", "rep_id"], 1),
@@ -61,6 +62,25 @@ def test_a_view_published_over_a_widened_column_has_the_declared_type(spark, sho
     assert (scores.dtypes, scores.first()[0]) == ([("csat_score", "int")], 8)
 
 
+def test_a_view_reads_a_mix_of_narrow_and_widened_files(spark, shop):
+    types = sales_enriched_view(spark, str(shop)).dtypes
+    wider = replace(retail.ORDERS, columns=retail.ORDERS.columns | {"quantity": "bigint", "revenue": "decimal(26,2)"})
+    add_file(shop, wider, [ORDER])
+    for view in spark.table("vw_sales_enriched"), sales_enriched_view(spark, str(shop)):
+        assert view.dtypes == types
+        assert_rows(view.select("quantity", "revenue"), [(2, Decimal("9.50"))] * 2)
+
+
+def test_sql_readers_get_the_hot_key_split_and_it_stays_right_when_the_keys_change(spark, shop, configure):
+    configure(LIKE_A_CLUSTER)
+    sales_enriched_view(spark, str(shop))
+    add_file(shop, retail.CUSTOMERS, [{"customer_id": 2, "customer_name": "later"}])
+    add_file(shop, retail.ORDERS, [ORDER | {"customer_id": 2}] * 3)
+    orders = spark.sql("SELECT customer_name, count(*) FROM vw_sales_enriched GROUP BY 1")
+    assert_rows(orders, [(None, 1), ("later", 3)])
+    assert "BroadcastHashJoin [customer_id" in executed_plan(orders)
+
+
 def test_publishing_again_replaces_the_view(spark, shop, empty_dir):
     sales_enriched_view(spark, str(shop))
     sales_enriched_view(spark, empty_dir)
@@ -105,6 +125,7 @@ def test_clear_values_are_never_published_for_others(spark, clinic, target):
 )
 def test_a_kept_view_equals_its_dataframe(spark, awkward_dir, target, open_star, relation):
     tables = open_star(spark, awkward_dir)
-    rows = publish_view(tables, relation, target)
+    publish_view(tables, relation, target)
+    rows = relation.frame(tables)
     assert target[relation.name].dtypes == rows.dtypes
     assert_rows(target[relation.name], rows)
