@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from starmetrics.functions.sql import mentioned, quoted
 
 # The largest table to broadcast, in bytes as Spark estimates them from the files and the columns read.
+# Where it is unset, the session's own broadcast threshold holds.
 BROADCAST_LIMIT_SETTING = "spark.starmetrics.broadcastLimit"
-DEFAULT_BROADCAST_LIMIT = 16 * 2**20
 
 # A key is hot if it holds more rows than an even shuffle partition does, but at least one in the second number
 # and in any case one in the first. So there are never many more hot keys than the second number.
@@ -63,7 +63,9 @@ def is_small(table: DataFrame) -> bool:
     """Whether the table is under the broadcast limit. No job is run, and an unknown size is not small."""
     if table.isStreaming:
         return False
-    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    spark = table.sparkSession
+    threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    limit = int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(threshold)))
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starmetrics.operators.components import connected_components, links_from_shared_keys
 from starmetrics.operators.layouts import side_by_side
-from starmetrics.operators.lookups import BROADCAST_LIMIT_SETTING, assign_in_turn, hot_keys_sql, lookup
+from starmetrics.operators.lookups import BROADCAST_LIMIT_SETTING, assign_in_turn, hot_keys_sql, is_small, lookup
 from starmetrics.operators.medians import exact_median
 from starmetrics.operators.ranking import top_per_group, with_position
 from starmetrics.operators.spans import daily_headcount
@@ -68,6 +68,12 @@ def test_a_table_is_broadcast_only_under_the_size_limit(spark, configure):
     assert "Broadcast" not in executed_plan(lookup(rows, table, ["id"]))
 
 
+@pytest.mark.parametrize(("threshold", "small"), [("8k", True), ("7k", False), ("-1", False)])
+def test_without_a_limit_of_its_own_the_sessions_threshold_holds(spark, configure, threshold, small):
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    assert is_small(spark.range(1000)) == small
+
+
 def test_a_hot_key_still_matches_a_key_of_another_type(skewed, configure):
     rows, table = skewed
     configure(LIKE_A_CLUSTER)
