@@ -16,7 +16,6 @@ from pyspark.sql.types import StructType
 
 from starmetrics.functions.sql import quoted
 from starmetrics.llm.arrays import offsets_of, run_offsets
-from starmetrics.operators.lookups import is_small
 
 # Texts are worked on this many bytes at a time, or one at a time if they are longer.
 SLICE_BYTES = 2**21
@@ -108,16 +107,23 @@ def versioned(docs: DataFrame, id_: str, text: str) -> DataFrame:
 
 
 def attach(docs: DataFrame, results: DataFrame, id_: str, text: str, how: str = "left") -> DataFrame:
-    """Add the other columns of a stored table with at most one row per ``doc_id`` and ``version``.
+    """Add the other columns of a table with at most one row per ``doc_id`` and ``version``.
 
-    The texts stay where they are if the results are under the broadcast limit, and are shuffled once if not.
+    Such a table grows with the corpus, so it is never broadcast: the texts are shuffled once, at any size.
     """
     key, found = spare_name(docs, "_document"), spare_name(docs, "_found")
     values = [name for name in results.columns if name not in ("doc_id", "version")]
     keyed = results.select(F.struct("doc_id", "version").alias(key), F.struct(*values).alias(found))
-    doc_id, version = _identity(id_, text)
-    same_document = doc_id.eqNullSafe(F.col(key)["doc_id"]) & (version == F.col(key)["version"])
-    return unpack(docs.join(F.broadcast(keyed) if is_small(results) else keyed, same_document, how).drop(key), found)
+    joined = docs.withColumn(key, F.struct(*_identity(id_, text))).join(keyed.hint("merge"), key, how)
+    return unpack(joined.drop(key), found)
+
+
+def one_row_each(docs: DataFrame, chosen: DataFrame, id_: str, text: str) -> DataFrame:
+    """One unchanged row for each text whose ``doc_id`` and ``version`` are chosen, in one shuffle of the texts."""
+    key = spare_name(docs, "_document")
+    keys = chosen.select(F.struct("doc_id", "version").alias(key))
+    joined = docs.withColumn(key, F.struct(*_identity(id_, text))).join(keys.hint("merge"), key, "semi")
+    return joined.dropDuplicates([key, text]).drop(key)
 
 
 def numbers(rows: pa.RecordBatch | pa.Table, *names: str) -> list[np.ndarray]:
