@@ -20,7 +20,7 @@ from xxhash import xxh64_intdigest
 from starmetrics.llm.arrays import expand_ranges, offsets_of
 from starmetrics.llm.bk_trees import Forest
 from starmetrics.llm.classes import DisjointSets, in_bounded_shards, with_class_ids
-from starmetrics.llm.frames import Columns, annotate, attach, keep_where, numbers, versioned
+from starmetrics.llm.frames import Columns, annotate, numbers, one_row_each, versioned
 from starmetrics.llm.words import LOWER_CASE, Words
 from starmetrics.operators.lookups import lookup
 from starmetrics.scratch import materialize
@@ -70,12 +70,10 @@ def near_duplicate_classes(
 def drop_near_duplicates(docs: DataFrame, *, id_: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """The document with the smallest id of each class, unchanged.
 
-    Repeats of that very row stay with it, as do rows without an id in a class that has no id at all.
+    If that id has several rows, or no row of the class has an id, one row stays for each different text.
     """
     classes = near_duplicate_classes(docs, id_=id_, text=text, **options)
-    copies = classes.where("NOT doc_id <=> component_id").select("doc_id", "version").distinct()
-    copies = materialize(copies.withColumn("is_copy", F.lit(True)))
-    return keep_where(docs, lambda rows: attach(rows, copies, id_, text), F.col("is_copy").isNull())
+    return one_row_each(docs, classes.where("doc_id <=> component_id"), id_, text)
 
 
 def bucket_masks(radius: int, fingerprints: int) -> list[int]:

@@ -126,7 +126,7 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert_rows(corpus_pipeline.run(spark, folder), jobs.tokenised(docs))
 
 
-@pytest.mark.parametrize(("stage", "rows"), list(zip(dict(corpus_pipeline.STAGES), [None, 9, 6, 8, 9])))
+@pytest.mark.parametrize(("stage", "rows"), list(zip(dict(corpus_pipeline.STAGES), [None, 9, 5, 8, 9])))
 def test_a_stage_takes_odd_rows_and_keeps_their_extra_columns(spark, odd_dir, stage, rows):
     docs = Tables(spark, odd_dir)["documents"]
     result = dict(corpus_pipeline.STAGES)[stage](spark, docs, odd_dir).collect()

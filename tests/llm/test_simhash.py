@@ -44,9 +44,9 @@ def test_chains_of_edits_and_odd_rows_match_brute_force(spark, configure, settin
     assert_rows([(row.doc_id, row.fingerprint % 2**64, row.component_id) for row in found], expected)
 
 
-def test_one_document_of_each_class_stays(spark):
+def test_one_row_of_each_class_stays(spark):
     rows = [(5, "a b c d"), (2, "A  b c d"), (None, "a b c d"), (9, None), (7, ""), (5, "p q r"), (None, "x y z")]
-    assert_rows(drop_near_duplicates(documents(spark, rows)), [rows[1], *rows[4:]])
+    assert_rows(drop_near_duplicates(documents(spark, rows * 2)), [rows[1], *rows[4:]])
 
 
 @given(st.lists(st.tuples(st.integers(-40, 300), st.integers(0, 2)), min_size=1), st.integers(0, 5))
