@@ -4,24 +4,17 @@ Repetition alone would keep an advert that happens to be shown once, and cut a p
 quote. So the markup has a say as well, where it marks furniture or the article.
 """
 
-import json
-import math
 from collections import Counter
-from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmetrics.llm.arrays import offsets_of
-from starmetrics.llm.frames import column, text_slices
-from starmetrics.llm.markup import UNMARKED, Block, read_blocks
-from starmetrics.llm.suffix_arrays import pages_sharing
-from starmetrics.llm.words import AS_WRITTEN, Words
-from starmetrics.operators.lookups import lookup
-from starmetrics.scratch import materialize
+from starmetrics.llm.frames import column
+from starmetrics.llm.host_repeats import HostRepeats, TokenStreams
+from starmetrics.llm.markup import UNMARKED, Block
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 # A block is repeated if repeats cover this share of its tokens.
@@ -34,6 +27,7 @@ def extract_main_text(
     pages: DataFrame,
     *,
     min_repeat: int = 6,
+    min_share: float = 0.02,
     shard_pages: int = 256,
     shard_bytes: int = 2**24,
     id_: str = "page_id",
@@ -42,77 +36,44 @@ def extract_main_text(
 ) -> DataFrame:
     """For each row its ``page_id``, ``url``, main ``text``, and ``n_repeated``: its blocks cut as repeats.
 
-    A host's pages become streams of tags and words under one suffix array, which finds the substrings of
-    ``min_repeat`` tokens or more that distinct pages share. Blocks that those cover are dropped, as are
-    menus, headers, footers, sidebars, notices, adverts, forms and comments that the markup names. Within
-    the article only what nearly all of the host's pages repeat is dropped. The rest is joined by blank lines.
+    A host's pages become streams of tags and words under a suffix array, which finds the substrings of
+    ``min_repeat`` tokens or more that ``min_share`` of them have, and two at least. Blocks that those cover are
+    dropped, as are menus, headers, footers, sidebars, notices, adverts, forms and comments that the markup
+    names. Within the article only what nearly all of the host's pages repeat is dropped. The rest is joined by
+    blank lines.
 
-    Pages are parsed where they are read, and their blocks are shuffled once, compressed. A host is dealt by
-    page into shards of about ``shard_pages`` pages and ``shard_bytes`` of HTML at most, and each of them shows
-    the host's template.
+    A task holds about ``shard_pages`` pages and ``shard_bytes`` of HTML at most. Repeats are counted over the
+    whole host, so these two do not affect the result.
 
     A null or empty page has an empty text. Pages without a host are judged by their markup alone. Copies of
     a page count as one page and each get its text; the id may be null or repeated.
     """
-    pages = pages.select(column(id_).alias("page_id"), column(url).alias("url"), column(html).alias("text"))
+    if min_repeat < 1 or not 0 < min_share <= 1:
+        raise ValueError("a repeat has at least one token, and its share of the pages is above 0 and at most 1")
+    pages = pages.select(column(id_).alias("page_id"), column(url).alias("url"), column(html).alias("html"))
+    result = f"{pages.select('page_id', 'url').schema.toDDL()}, text string, n_repeated bigint"
     pages = pages.withColumn("host", F.coalesce(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit("")))
-    needed = F.greatest(F.count("*") / shard_pages, F.sum(F.octet_length("text")) / shard_bytes)
-    large_hosts = materialize(pages.groupBy("host").agg(F.ceil(needed).alias("shards")).where("shards > 1"))
+    repeats = HostRepeats(min_repeat, min_share, shard_pages, shard_bytes)
+    return repeats.apply(pages, partial(_extract, min_repeat), result)
 
-    kept = pages.select("page_id", "url").schema.toDDL()
-    parsed = pages.mapInArrow(_parse, f"{kept}, host string, blocks binary")
-    sharded = lookup(parsed, large_hosts, ["host"], "left", facts=pages)
-    sharded = sharded.withColumn("shard", F.expr("pmod(xxhash64(page_id, url), nvl(shards, 1))"))
-    shards = sharded.drop("shards").groupBy("host", "shard")
-    return shards.applyInArrow(lambda shard: _extract(shard, min_repeat), f"{kept}, text string, n_repeated bigint")
 
-
-def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    compress = zstandard.ZstdCompressor(level=1).compress
-    for texts, rows in text_slices(batches):
-        pages = (read_blocks(html.decode(errors="replace")) for html in texts)
-        packed = [compress(json.dumps(blocks, ensure_ascii=False).encode()) for blocks in pages]
-        yield rows.drop_columns("text").append_column("blocks", pa.array(packed, pa.binary()))
-
-
-def _extract(shard: pa.Table, min_repeat: int) -> pa.Table:
+def _extract(min_repeat: int, shard: pa.Table, repeats: np.ndarray, pages: np.ndarray, host_pages: int) -> pa.Table:
     distinct = shard["blocks"].combine_chunks().dictionary_encode()
-    decompress = zstandard.ZstdDecompressor().decompress
-    pages = [[Block(*block) for block in json.loads(decompress(packed))] for packed in distinct.dictionary.to_pylist()]
-    firsts = offsets_of([len(blocks) for blocks in pages])
-    spread = _pages_repeating(pages, min_repeat) if shard["host"][0].as_py() else [1] * firsts[-1]
-    template_pages = max(_TEMPLATE_PAGES, math.ceil(_TEMPLATE_SHARE * len(pages)))
+    streams = TokenStreams(distinct.dictionary.to_pylist(), min_repeat)
+    shares = streams.covered_shares(repeats, pages > 1, pages >= max(_TEMPLATE_PAGES, _TEMPLATE_SHARE * host_pages))
+    per_page = [np.split(covered >= _COVERED_SHARE, streams.first_blocks[1:-1]) for covered in shares]
 
     texts, n_repeated = [], []
-    for blocks, first in zip(pages, firsts):
-        own = spread[first : first + len(blocks)]
-        kept = _main_blocks(blocks, own, template_pages)
+    for blocks, repeated, in_template in zip(streams.pages, *per_page):
+        kept = _main_blocks(blocks, repeated, in_template)
         texts.append("\n\n".join(blocks[place].text for place in kept))
-        n_repeated.append(sum(count > 1 for count in own) - sum(own[place] > 1 for place in kept))
+        n_repeated.append(np.count_nonzero(repeated) - np.count_nonzero(repeated[kept]))
     found = pa.table({"text": texts, "n_repeated": n_repeated}).take(distinct.indices)
     return pa.table([shard["page_id"], shard["url"], *found.columns], ["page_id", "url", *found.column_names])
 
 
-def _pages_repeating(pages: list[list[Block]], min_repeat: int) -> list[int]:
-    """For each block of each page, on how many pages the repeats that cover it occur; 1 if it is unique."""
-    streams, page_of_block = [], []
-    for number, blocks in enumerate(pages):
-        streams += [f"<{block.tag}> {block.text} </{block.tag}>".encode() for block in blocks]
-        page_of_block += [number] * len(blocks)
-    if not streams:
-        return []
-    words = Words(streams, AS_WRITTEN)
-    page_of_token = np.array(page_of_block)[words.owners]
-    numbers = np.arange(len(pages))
-    ends = np.searchsorted(page_of_token, numbers, "right")
-    tokens = np.insert(words.as_arrow().dictionary_encode().indices.to_numpy() + len(pages), ends, numbers)
-    sharing = np.delete(pages_sharing(tokens, np.insert(page_of_token, ends, numbers), min_repeat), ends + numbers)
-    rising_within_blocks = np.sort(words.owners << 32 | sharing) & 0xFFFFFFFF
-    return rising_within_blocks[words.bounds[1:] - np.ceil(words.counts * _COVERED_SHARE).astype(np.int64)].tolist()
-
-
-def _main_blocks(blocks: list[Block], spread: list[int], template_pages: int) -> list[int]:
-    """The positions of a page's main text, given on how many pages each block is repeated."""
+def _main_blocks(blocks: list[Block], repeated: np.ndarray, in_template: np.ndarray) -> list[int]:
+    """The positions of a page's main text, given which blocks some and which nearly all other pages have too."""
     zone = max([UNMARKED, *(block.zone for block in blocks)])
     eligible = [place for place, block in enumerate(blocks) if block.zone == zone]
 
@@ -120,19 +81,19 @@ def _main_blocks(blocks: list[Block], spread: list[int], template_pages: int) ->
         return sum(len(blocks[place].text) for place in places)
 
     if zone > UNMARKED:
-        own = [place for place in eligible if spread[place] < template_pages]
+        own = [place for place in eligible if not in_template[place]]
         # A host of near copies repeats the article itself.
         return own if 4 * size(own) > size(eligible) else eligible
 
     prose = [place for place in eligible if not blocks[place].linked]
-    own = [place for place in prose if spread[place] < template_pages] or prose
+    own = [place for place in prose if not in_template[place]] or prose
     sizes = Counter()
     for place in own:
         sizes[blocks[place].container] += len(blocks[place].text)
     largest = max(sizes, key=sizes.get, default=None)
     article = [place for place in own if blocks[place].container == largest]
-    unique = [place for place in article if spread[place] == 1]
+    unique = [place for place in article if not repeated[place]]
     if 4 * size(unique) > size(article):
         # Repeats before and after the article's own text frame it; those in between are quoted by it.
         article = [place for place in article if unique[0] <= place <= unique[-1]]
-    return sorted({*article, *(place for place in own if spread[place] == 1)})
+    return sorted({*article, *(place for place in own if not repeated[place])})

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from starmetrics.llm.arrays import distinct_pairs, run_heads
+from starmetrics.llm.arrays import distinct_pairs, run_heads, run_offsets
 
 
 def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -24,16 +24,14 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
         ranks[suffixes] = np.cumsum(heads)
 
 
-def pages_sharing(tokens: np.ndarray, pages: np.ndarray, length: int) -> np.ndarray:
-    """For each token, the most distinct pages that any substring of ``length`` or more around it occurs in.
+def pages_per_substring(tokens: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each distinct substring of ``length`` tokens, one place where it starts and on how many pages it is.
 
-    Each page's stream must end in a token of its own, so that no repeat runs from one page into the next.
+    Page ``p`` has the tokens from ``bounds[p]`` up to ``bounds[p + 1]``, and no substring runs into the next.
+    The suffixes that begin with one substring are neighbours in the array.
     """
     suffixes, continues = suffix_array(tokens, length)
-    intervals = np.cumsum(~continues) - 1
-    starting_here = np.empty(len(tokens), np.int64)
-    starting_here[suffixes] = np.bincount(distinct_pairs(intervals, pages[suffixes])[0])[intervals]
-    around = starting_here.copy()
-    for distance in range(1, length):
-        np.maximum(around[distance:], starting_here[:-distance], out=around[distance:])
-    return around
+    pages = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))[suffixes]
+    fits = suffixes + length <= bounds[pages + 1]
+    intervals = np.cumsum(~continues)[fits]
+    return suffixes[fits][run_heads(intervals)], np.diff(run_offsets(distinct_pairs(intervals, pages[fits])[0]))

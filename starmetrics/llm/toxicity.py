@@ -92,7 +92,7 @@ def _word_features(spellings: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 def _evidence(texts: list[bytes], features: np.ndarray) -> SparseRows:
     """Each distinct word of a text adds to all its features; repeating it adds only logarithmically."""
     words = Words(texts, NORMALISED)
-    spellings, codes = words.distinct()
+    spellings, codes = words.distinct
     bearers, hashes = _word_features(spellings)
     slots = positions_in(features, hashes)
     bearers, slots = bearers[slots >= 0], slots[slots >= 0]
@@ -107,7 +107,7 @@ def _evidence(texts: list[bytes], features: np.ndarray) -> SparseRows:
 def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for texts, rows in text_slices(batches):
         words = Words(texts, NORMALISED)
-        spellings, codes = words.distinct()
+        spellings, codes = words.distinct
         bearers, hashes = _word_features(spellings)
         features, slots = np.unique(hashes, return_inverse=True)
         firsts = np.searchsorted(bearers, np.arange(len(spellings) + 1))

@@ -4,6 +4,7 @@ All separators and all case folding are ASCII, so texts are split as UTF-8 bytes
 """
 
 from collections.abc import Sequence
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -56,6 +57,7 @@ class Words:
         buffers = [None, pa.py_buffer(self.offsets), pa.py_buffer(self.data)]
         return pa.Array.from_buffers(pa.large_binary(), len(self), buffers)
 
+    @cached_property
     def distinct(self) -> tuple[list[bytes], np.ndarray]:
         """The different words, and for every word its place among them."""
         encoded = self.as_arrow().dictionary_encode()
@@ -63,7 +65,7 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every word, the same in every task."""
-        spellings, codes = self.distinct()
+        spellings, codes = self.distinct
         return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))[codes]
 
     def phrase(self, start: int, stop: int) -> bytes:

@@ -1,14 +1,19 @@
 """All pages here are made up for the tests."""
 
+from collections import Counter
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from starmetrics.llm.arrays import offsets_of
 from starmetrics.llm.extraction import extract_main_text
+from starmetrics.llm.host_repeats import HostRepeats
 from starmetrics.llm.markup import read_blocks
-from starmetrics.llm.suffix_arrays import pages_sharing, suffix_array
-from tests.helpers import LIKE_A_CLUSTER, assert_rows, frame
+from starmetrics.llm.suffix_arrays import pages_per_substring, suffix_array
+from tests.helpers import LIKE_A_CLUSTER, assert_rows, executed_plan, frame
 from tests.llm.corpora import Prose
 
 MARKED_PAGE = """<!DOCTYPE html><html><head><title>Tab</title><style>p{}</style><script>var p="</p>"</script></head>
@@ -53,6 +58,28 @@ def test_what_a_host_repeats_goes_although_no_markup_names_it(spark, configure,
     assert_rows(extract(spark, rows, shard_pages=shard_pages), [*expected, (999, greeting)])
 
 
+@pytest.mark.parametrize("shard_pages", [256, 12, 1])
+def test_a_repeat_is_counted_over_the_whole_host_however_that_is_cut(spark, shard_pages):
+    prose = Prose(18)
+    common, rare = prose.text(10), prose.text(10)
+    sides = [*[common] * 4, *[rare] * 3, *(prose.text(10) for _ in range(33))]
+    texts = [(side, prose.text(40)) for side in sides]
+    pages = [f"<div>{side}</div><div>{own}</div>" for side, own in texts]
+    # The copies would lift the rare text over a tenth of the pages, and push the common one below that.
+    numbers = [*range(40), *[4] * 30, 5, 5]
+    rows = [(key, f"http://a.test/{key}", pages[number]) for key, number in enumerate(numbers)]
+    expected = [(key, "\n\n".join(texts[number][number < 4 :])) for key, number in enumerate(numbers)]
+    assert_rows(extract(spark, rows, min_share=0.1, shard_pages=shard_pages), expected)
+
+
+def test_a_large_host_of_copies_is_parsed_once_and_spread_over_small_shards(spark):
+    html = "concat('a b c d e f ', id % 2 * id) AS html"
+    pages = spark.range(600).selectExpr("id AS page_id", "'' AS url", "'a' AS host", html)
+    sizes = HostRepeats(6, 0.02, 50, 2**20).apply(pages, lambda shard, *_: pa.table({"n": [len(shard)]}), "n bigint")
+    assert executed_plan(sizes).count("ArrowEvalPython") == 1
+    assert sum(n for (n,) in sizes.collect()) == 600 and max(sizes.collect()).n < 100
+
+
 def test_copies_and_near_copies_of_an_article_keep_their_text(spark):
     own = [Prose(11).text(40), Prose(12).text(40)]
     rows = [(n, "http://a.test/", f"<div>{paragraphs(own)}</div><footer>visit {n // 2}</footer>") for n in range(12)]
@@ -73,6 +100,10 @@ def test_suffixes_are_sorted_to_the_depth(tokens, depth):
     assert continues.tolist() == [False, *(a == b for a, b in zip(prefixes, prefixes[1:]))]
 
 
-def test_a_repeat_within_one_page_is_not_shared():
-    tokens, pages = np.array([5, 6, 7, 5, 6, 8, 9, 0, 4, 8, 9, 1]), np.repeat([0, 1], [8, 4])
-    assert pages_sharing(tokens, pages, 2).tolist() == [1, 1, 1, 1, 1, 2, 2, 1, 1, 2, 2, 1]
+@given(st.lists(st.lists(st.integers(0, 2), max_size=12), max_size=5), st.integers(1, 4))
+def test_a_substring_counts_once_per_page_and_never_across_pages(pages, length):
+    tokens = np.array([token for page in pages for token in page], np.int64)
+    starts, counts = pages_per_substring(tokens, offsets_of([len(page) for page in pages]), length)
+    held = [{tuple(page[start : start + length]) for start in range(len(page) - length + 1)} for page in pages]
+    found = [(tuple(tokens[start : start + length]), count) for start, count in zip(starts, counts)]
+    assert found == sorted(Counter(substring for page in held for substring in page).items())
