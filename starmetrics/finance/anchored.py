@@ -81,7 +81,8 @@ class AnchoredReports:
         """
 
     def _anchor(self, expression: str) -> str:
-        return f"(SELECT {expression} FROM {self.period_table})"
+        # Without the limit, Spark merges these subqueries into one struct, whose fields no scan can filter by.
+        return f"(SELECT {expression} FROM {self.period_table} LIMIT 1)"
 
     def _month_up_to(self, end: str) -> str:
         start = f"trunc({end}, 'month')"

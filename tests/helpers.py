@@ -105,10 +105,14 @@ def assert_matches_sql(result: DataFrame, folder: str | Path, query: str) -> Non
     assert_rows(result, rows)
 
 
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def executed_plan(rows: DataFrame) -> str:
     """Run the query, and return the physical plan that adaptive execution ended up with."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return physical_plan(rows).split("== Initial Plan ==")[0]
 
 
 def _sorted_rows(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:

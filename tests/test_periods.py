@@ -9,7 +9,7 @@ from starmetrics.finance import mart, reports
 from starmetrics.healthcare.star import claims_view
 from starmetrics.jobs import expected_sql
 from starmetrics.plans import periods
-from tests.helpers import assert_matches_sql, assert_rows, executed_plan, restarted
+from tests.helpers import assert_matches_sql, assert_rows, physical_plan, restarted
 
 MEASURES = ["total_billed", "claim_rows", "unique_patients", "denial_rate"]
 PERIOD_REPORTS = (reports.mtd_metrics, reports.projection_metrics, reports.variance_metrics, reports.trend_metrics)
@@ -101,4 +101,4 @@ def test_moving_the_stored_anchor_alone_moves_every_view(spark, awkward_dir, tar
         direct = report(spark, awkward_dir, as_of)
         assert published(target, report).dtypes == direct.dtypes
         assert_rows(published(target, report), direct)
-    assert "GreaterThanOrEqual(claim_date," in executed_plan(target["vw_projection_metrics"])
+    assert "GreaterThanOrEqual(claim_date," in physical_plan(target["vw_projection_metrics"])
