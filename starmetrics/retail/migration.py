@@ -35,7 +35,7 @@ def retail_layer_migration(
     target = target or Warehouse.scratch(spark)
     tables = retail_tables(spark, data_dir)
     target.require_apart_from(tables.folder)
-    orders, is_earlier = tables[ORDERS.name], f"nvl(loaded_at < {literal(cutover)}, false)"
+    orders, is_earlier = tables[ORDERS.name], f"loaded_at < {literal(cutover)}"
     dimensions = {name: tables[name] for name in SALES_ENRICHED.lookups} | {"dim_dates": tables[CALENDAR.name]}
     target.build(dimensions | {ORDERS.name: orders.where(is_earlier)})
     for view in SALES_ENRICHED, SALES_WRAPPER:
@@ -43,7 +43,7 @@ def retail_layer_migration(
     before = materialize(_as_published(target, "before"))
 
     target.widen(ORDERS.name, types)
-    target.append(ORDERS.name, orders.where(f"NOT {is_earlier}"))
+    target.append(ORDERS.name, orders.where(f"NOT {is_earlier} OR loaded_at IS NULL"))
     return before.union(_as_published(target, "after"))
 
 

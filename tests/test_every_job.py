@@ -5,11 +5,11 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrameWriter
 
 from starmetrics.jobs import JOBS, expected_sql
 from starmetrics.operators.lookups import BROADCAST_LIMIT_SETTING
-from tests.helpers import LIKE_A_CLUSTER, assert_matches_sql
+from tests.helpers import LIKE_A_CLUSTER, assert_matches_sql, physical_plan
 
 STATED = [name for name, job in JOBS.items() if expected_sql(job)]
 
@@ -19,12 +19,9 @@ GROWING_LOOKUPS_ARE_LARGE = LIKE_A_CLUSTER | {BROADCAST_LIMIT_SETTING: "14000"}
 ALL_PAIRS_OR_PYTHON = re.compile(r"CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas|InArrow")
 # Gathering rows in one task is sound only if each task has reduced its rows to a single total first.
 GATHERS_ROWS = re.compile(r"Exchange SinglePartition.*\n(?!.*Aggregate\(keys?=\[\])")
-# No job needs both of these columns of a fact, so a scan that has them has not been pruned.
+# Only a copy of a fact needs both of these columns, so any other scan that has them has not been pruned.
 READS_A_WHOLE_FACT = re.compile(r"ReadSchema: .*(primary_diagnosis_code.*posted_at|discount_pct.*loaded_at)")
-
-
-def physical_plan(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
+COPIES_A_FACT = "retail_layer_migration"
 
 
 @pytest.fixture
@@ -58,7 +55,7 @@ def test_a_job_is_right_distributed_and_pruned_when_no_table_is_small(
     for plan in *written_plans, physical_plan(result):
         assert not ALL_PAIRS_OR_PYTHON.search(plan)
         assert not GATHERS_ROWS.search(plan)
-        assert not READS_A_WHOLE_FACT.search(plan)
+        assert not READS_A_WHOLE_FACT.search(plan) or name == COPIES_A_FACT and "Exchange" not in plan
     if name in STATED:
         assert_matches_sql(result, awkward_dir, expected_sql(JOBS[name]))
 
@@ -91,7 +88,7 @@ def test_a_chosen_year_reaches_the_scan_as_a_range_of_dates(spark, sample_dir, w
 def test_orders_are_summed_before_a_shuffled_check_of_their_customer(spark, sample_data, configure, name):
     configure(GROWING_LOOKUPS_ARE_LARGE | {BROADCAST_LIMIT_SETTING: "8000"})
     plan = physical_plan(JOBS[name](spark, str(sample_data / "sf0.1")))
-    assert re.search(r"SortMergeJoin \[customer_id.*partial_sum\(revenue.*fact_sales", plan, re.DOTALL)
+    assert re.search(r"SortMergeJoin \S+ \[customer_id.*partial_sum\(revenue.*fact_sales", plan, re.DOTALL)
 
 
 def test_ticket_descriptions_are_shuffled_at_most_twice(spark, sample_dir, configure, written_plans):

@@ -53,8 +53,9 @@ def test_a_deployed_layer_shows_sql_readers_only_masked_values_and_a_rerun_repla
     assert_matches_sql(target["vw_patients"], awkward_dir, masked)
     assert target["vw_patients"].where("month(dob) > 1").isEmpty()
     assert not target["dim_patients"].where("month(dob) > 1").isEmpty()
+    not_yet_posted = f"SELECT *, NULL AS posted_at FROM ({expected_sql(healthcare_star_build)})"
     for view, job in ("vw_claims_detail", claims_detail_view), ("vw_claims_summary", claims_summary_view):
-        over_the_star = f"WITH fact_claims AS ({expected_sql(healthcare_star_build)}) FROM ({expected_sql(job)})"
+        over_the_star = f"WITH fact_claims AS ({not_yet_posted}) FROM ({expected_sql(job)})"
         assert_matches_sql(target[view], awkward_dir, over_the_star)
 
 
