@@ -141,6 +141,17 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(str(folder) in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_stored_result_frees_its_shuffles_and_leaves_the_settings_as_they_were(spark):
+    def shuffles():
+        held = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker().shuffleStatuses()
+        return set(held.keySet().mkString(" ").split())
+
+    before, settings = shuffles(), spark.conf.getAll
+    stored = materialize(spark.range(100).repartition(3))
+    assert shuffles() <= before and spark.conf.getAll == settings
+    assert stored.count() == 100
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, applicationId="app", getCheckpointDir=lambda: None)
