@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmetrics.llm.arrays import lists_of, offsets_of
+from starmetrics.llm.arrays import lists_of, offsets_of, positions_in
 from starmetrics.llm.containment import TemplateIndex
 from starmetrics.llm.frames import Columns, annotate, column, text_slices
 from starmetrics.llm.notices import LICENSE_NAMES, LICENSE_TEMPLATES
@@ -36,19 +36,20 @@ def scan_licenses(
     """Add ``n_words``, the ``mentions`` of names, the ``matches`` of templates, all their ``labels``, and a ``score``.
 
     Words are compared without ASCII case and punctuation, and counted from 0. A mention is a place where a
-    name's words follow one another. A match is a block of words that holds at least ``threshold`` of a
-    template's distinct words, in any order; ``score`` is the highest such share, or 0. Blocks overlap by half
-    and are ``block_width`` words wide, so a notice lies whole in one of them however its lines are wrapped.
+    name's words follow one another. A match is a block that holds at least ``threshold`` of a template's
+    distinct tokens, in any order; ``score`` is the highest such share, or 0. A token is two neighbouring words,
+    so stray words cannot make up a short notice. Blocks are ``block_width`` tokens wide and overlap by half,
+    so a notice lies whole in one of them however its lines are wrapped.
 
-    One pass counts the wordings' words over all documents to order them, and a second joins. The wordings go
+    One pass counts the templates' tokens over all documents to order them, and a second joins. The wordings go
     to every task, and the documents are not shuffled. A null or empty text has no words, mentions or
     matches. A row's result does not depend on its id or on any other row.
     """
-    names, templates = _tokenised(names), _tokenised(templates)
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    vocabulary = _rarest_first(docs.select(column(text).cast("string").alias("text")), [*names, *templates])
-    found = annotate(docs, _Scanner(vocabulary, names, templates, threshold), _RESULT, text)
+    vocabulary = _Vocabulary(names, templates)
+    ranks = _ranks_by_frequency(docs.select(column(text).cast("string").alias("text")), vocabulary)
+    found = annotate(docs, _Scanner(vocabulary, ranks, threshold), _RESULT, text)
     return found.withColumns(
         {
             "labels": distinct_sorted(F.concat("mentions.label", "matches.label")),
@@ -61,45 +62,61 @@ def distinct_sorted(labels: Column | str) -> Column:
     return F.array_sort(F.array_distinct(labels))
 
 
-def block_width(template_words: int) -> int:
+def block_width(template_tokens: int) -> int:
     """The least power of two that is at least twice the template's length, and at least 16."""
-    return max(16, 2 ** (2 * template_words - 1).bit_length())
+    return max(16, 2 ** (2 * template_tokens - 1).bit_length())
 
 
-def _tokenised(wordings: Wordings) -> list[tuple[str, list[bytes]]]:
-    split = [(label, Words([text.encode()], NORMALISED).as_arrow().to_pylist()) for label, text in wordings]
-    if not split or not all(words for _, words in split):
-        raise ValueError("a scan needs names and templates, each with at least one word")
-    return split
+class _Vocabulary:
+    """Numbers for the words of all wordings and the tokens of the templates. No other token can add to an overlap."""
 
+    def __init__(self, names: Wordings, templates: Wordings) -> None:
+        words = Words([wording.encode() for _, wording in [*names, *templates]], NORMALISED)
+        if not names or not templates or words.counts.min() < 1 or words.counts[len(names) :].min() < 2:
+            raise ValueError("a scan needs names of at least one word, and templates of at least two")
+        self._words = words.as_arrow().unique()
+        numbered = np.split(self.word_numbers(words), words.bounds[1:-1])
+        pairs = [_pairs(numbers) for numbers in numbered[len(names) :]]
+        self.tokens = np.unique(np.concatenate(pairs))
+        self.names = [(label, numbers) for (label, _), numbers in zip(names, numbered)]
+        self.templates = [(label, self.tokens.searchsorted(own)) for (label, _), own in zip(templates, pairs)]
 
-def _places_in(vocabulary: pa.Array, words: Words) -> np.ndarray:
-    return pc.index_in(words.as_arrow(), vocabulary).fill_null(-1).to_numpy()
+    def word_numbers(self, words: Words) -> np.ndarray:
+        """The number of every word, or -1."""
+        return pc.index_in(words.as_arrow(), self._words).fill_null(-1).to_numpy().astype(np.int64)
 
+    def tokens_in(self, words: Words, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Every occurrence of a token within one text, as (its first word, its number)."""
+        firsts = np.flatnonzero((numbers[:-1] >= 0) & (numbers[1:] >= 0) & (np.diff(words.owners) == 0))
+        tokens = positions_in(self.tokens, _pairs(numbers)[firsts])
+        return firsts[tokens >= 0], tokens[tokens >= 0]
 
-def _count_words(vocabulary: pa.Array, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(len(vocabulary) + 1, np.int64)
+
+def _pairs(numbers: np.ndarray) -> np.ndarray:
+    return numbers[:-1] << 32 | numbers[1:]
+
+
+def _count_tokens(vocabulary: _Vocabulary, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(len(vocabulary.tokens), np.int64)
     for texts, _ in text_slices(batches):
-        counts += np.bincount(_places_in(vocabulary, Words(texts, NORMALISED)) + 1, minlength=len(counts))
-    yield pa.record_batch({"word": np.arange(len(vocabulary)), "uses": counts[1:]})
+        words = Words(texts, NORMALISED)
+        counts += np.bincount(vocabulary.tokens_in(words, vocabulary.word_numbers(words))[1], minlength=len(counts))
+    yield pa.record_batch({"token": np.arange(len(counts)), "uses": counts})
 
 
-def _rarest_first(texts: DataFrame, wordings: list[tuple[str, list[bytes]]]) -> list[bytes]:
-    """The wordings' words by their frequency in the corpus. No other word can add to an overlap."""
-    words = sorted({word for _, wording in wordings for word in wording})
-    counts = texts.mapInArrow(partial(_count_words, pa.array(words, pa.large_binary())), "word bigint, uses bigint")
-    uses = {words[place]: total for place, total in counts.groupBy("word").sum("uses").collect()}
-    return sorted(words, key=lambda word: uses.get(word, 0))
+def _ranks_by_frequency(texts: DataFrame, vocabulary: _Vocabulary) -> np.ndarray:
+    """Each token's place in the order of their frequency in the corpus, the rarest first."""
+    counts = texts.mapInArrow(partial(_count_tokens, vocabulary), "token bigint, uses bigint")
+    uses = dict(counts.groupBy("token").sum("uses").collect())
+    return np.argsort([uses.get(token, 0) for token in range(len(vocabulary.tokens))], kind="stable").argsort()
 
 
 class _Scanner:
-    def __init__(self, vocabulary: list[bytes], names: list, templates: list, threshold: float) -> None:
-        rank = {word: place for place, word in enumerate(vocabulary)}
-        self._vocabulary = pa.array(vocabulary, pa.large_binary())
-        self._names = [(label, [rank[word] for word in words]) for label, words in names]
+    def __init__(self, vocabulary: _Vocabulary, ranks: np.ndarray, threshold: float) -> None:
+        self._vocabulary, self._ranks = vocabulary, ranks
         by_width = defaultdict(list)
-        for label, words in templates:
-            by_width[block_width(len(words))].append((label, [rank[word] for word in words]))
+        for label, tokens in vocabulary.templates:
+            by_width[block_width(len(tokens))].append((label, ranks[tokens]))
         self._indexes = [
             (width, pa.array([label for label, _ in members]), TemplateIndex([own for _, own in members], threshold))
             for width, members in by_width.items()
@@ -107,9 +124,10 @@ class _Scanner:
 
     def __call__(self, texts: list[bytes]) -> Columns:
         words = Words(texts, NORMALISED)
-        tokens = _places_in(self._vocabulary, words)
-        mentions = [_mentions(words, tokens, *name) for name in self._names]
-        matches = [_matches(words, tokens, *index) for index in self._indexes]
+        numbers = self._vocabulary.word_numbers(words)
+        firsts, tokens = self._vocabulary.tokens_in(words, numbers)
+        mentions = [_mentions(words, numbers, *name) for name in self._vocabulary.names]
+        matches = [_matches(words, firsts, self._ranks[tokens], *index) for index in self._indexes]
         return {
             "n_words": words.counts,
             "mentions": _per_text(mentions, len(texts)),
@@ -117,26 +135,27 @@ class _Scanner:
         }
 
 
-def _mentions(words: Words, tokens: np.ndarray, label: str, name: list[int]) -> pa.Table:
-    starts = np.flatnonzero(tokens == name[0])
+def _mentions(words: Words, numbers: np.ndarray, label: str, name: np.ndarray) -> pa.Table:
+    starts = np.flatnonzero(numbers == name[0])
     starts = starts[starts + len(name) <= words.bounds[words.owners[starts] + 1]]
-    starts = starts[(tokens[starts[:, None] + np.arange(len(name))] == name).all(axis=1)]
+    starts = starts[(numbers[starts[:, None] + np.arange(len(name))] == name).all(axis=1)]
     owners = words.owners[starts]
     return pa.table({"owner": owners, "label": pa.repeat(label, len(starts)), "start": starts - words.bounds[owners]})
 
 
-def _matches(words: Words, tokens: np.ndarray, width: int, labels: pa.Array, index: TemplateIndex) -> pa.Table:
-    """Block b of a text is its halves b and b + 1; a text of up to two halves is one block."""
-    half, known = width // 2, np.flatnonzero(tokens >= 0)
-    first_blocks = offsets_of(np.maximum((words.counts - 1) // half, 1))
-    owners = words.owners[known]
-    own = first_blocks[owners] + (known - words.bounds[owners]) // half
+def _matches(
+    words: Words, firsts: np.ndarray, tokens: np.ndarray, width: int, labels: pa.Array, index: TemplateIndex
+) -> pa.Table:
+    """Block b of a text has the tokens that begin in its halves b and b + 1; up to two halves are one block."""
+    half, owners = width // 2, words.owners[firsts]
+    first_blocks = offsets_of(np.maximum((words.counts - 2) // half, 1))
+    own = first_blocks[owners] + (firsts - words.bounds[owners]) // half
     blocks = np.concatenate([np.minimum(own, first_blocks[owners + 1] - 1), np.maximum(own - 1, first_blocks[owners])])
-    blocks, templates, shares = index.join(blocks, np.tile(tokens[known], 2))
+    blocks, templates, shares = index.join(blocks, np.tile(tokens, 2))
 
     owners = np.searchsorted(first_blocks, blocks, "right") - 1
     starts = (blocks - first_blocks[owners]) * half
-    place = {"start": starts, "stop": np.minimum(starts + width, words.counts[owners])}
+    place = {"start": starts, "stop": np.minimum(starts + width + 1, words.counts[owners])}
     return pa.table({"owner": owners, "label": labels.take(templates), **place, "containment": shares})
 
 

@@ -10,9 +10,10 @@ LICENSE_NAMES = (
 
 # The customary one-line notices, and the opening sentences of the licences' own standard notices.
 LICENSE_TEMPLATES = (
-    ("agpl", "GNU Affero Public License"),
+    ("agpl", "GNU Affero General Public License"),
     ("all-rights-reserved", "All rights reserved"),
     ("apache-2.0", "Apache License 2.0"),
+    ("apache-2.0", "Apache License, Version 2.0"),
     (
         "apache-2.0",
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in "
@@ -36,14 +37,14 @@ LICENSE_TEMPLATES = (
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
         "Public License as published by the Free Software Foundation",
     ),
-    ("gpl-2.0", "GNU License version 2"),
-    ("gpl-3.0", "GNU License version 3"),
+    ("gpl-2.0", "General Public License, version 2"),
+    ("gpl-3.0", "General Public License, version 3"),
     (
         "isc",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted",
     ),
-    ("lgpl", "GNU Lesser Public License"),
+    ("lgpl", "GNU Lesser General Public License"),
     ("mit", "under the MIT License"),
     (
         "mit",

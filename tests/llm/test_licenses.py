@@ -1,3 +1,5 @@
+from itertools import pairwise, product
+
 import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
@@ -21,10 +23,11 @@ def brute_force(text):
         wanted = plain_words(name)
         mentions += [(label, start) for start in range(len(words)) if words[start : start + len(wanted)] == wanted]
     for label, template in LICENSE_TEMPLATES:
-        wanted, width = set(plain_words(template)), block_width(len(plain_words(template)))
-        for start in range(0, max(len(words) - width // 2, 1), width // 2):
-            if (share := len(wanted & set(words[start : start + width])) / len(wanted)) >= 0.8:
-                matches.append((label, start, min(start + width, len(words)), share))
+        wanted, width = set(pairwise(plain_words(template))), block_width(len(plain_words(template)) - 1)
+        for start in range(0, max(len(words) - 1 - width // 2, 1), width // 2):
+            block = words[start : start + width + 1]
+            if (share := len(wanted & set(pairwise(block))) / len(wanted)) >= 0.8:
+                matches.append((label, start, start + len(block), share))
     return len(words), sorted(mentions), sorted(matches)
 
 
@@ -43,9 +46,9 @@ def test_each_filter_rules_out_its_own_kind_of_set():
 
 def test_mentions_and_matches_equal_brute_force(spark):
     prose, texts = Prose(9), ["the MIT", "license cc", "by CC-BY cc by", *ODD_TEXTS]
-    for _, template in LICENSE_TEMPLATES * 3:
+    for (_, template), loss in product(LICENSE_TEMPLATES * 3, [0.07, 0.15]):
         # The notices are deliberately damaged for the test.
-        damaged = "\n".join(word for word in template.split() if prose.random() > 0.15)
+        damaged = "\n".join(word for word in template.split() if prose.random() > loss)
         texts.append(f"{prose.text(prose.randrange(300))} {damaged} {prose.text(prose.randrange(30))}")
     rows = scan_licenses(documents(spark, [*enumerate(texts), (None, texts[2]), (2, texts[2])])).collect()
     assert len(rows) == len(texts) + 2 and sum(0 < row.score < 1 for row in rows) > 5
@@ -57,9 +60,15 @@ def test_templates_add_labels_to_those_of_the_names(spark):
     rows = [
         (1, "Licensed under CC BY-NC 4.0."),
         (2, "Redistribution and use in source and binary\nforms are permitted provided the following conditions are met"),
-        (3, "Redistribution and use in source or binary forms, with modification, is permitted provided that the\n"
-            "following conditions are met."),
+        (3, "Redistribution and use in source or binary forms, with or without modification, is permitted\n"
+            "provided that the following conditions are met."),
         (4, "All " + "filler " * 30 + "rights " + "filler " * 30 + "reserved"),
     ]
     result = scan_licenses(documents(spark, rows)).select("doc_id", "labels", "score")
-    assert_rows(result, [(1, ["cc-by", "cc-by-nc"], 1.0), (2, [], 0.0), (3, ["bsd"], 18 / 19), (4, [], 0.0)])
+    assert_rows(result, [(1, ["cc-by", "cc-by-nc"], 1.0), (2, [], 0.0), (3, ["bsd"], 16 / 20), (4, [], 0.0)])
+
+
+def test_stray_words_beside_a_notice_add_no_label(spark):
+    rows = [(1, "Made in Fargo, ND. Licensed under CC BY-NC 4.0."), (2, "Mit Dank. Under the Apache License 2.0.")]
+    result = scan_licenses(documents(spark, rows)).select("doc_id", "labels")
+    assert_rows(result, [(1, ["cc-by", "cc-by-nc"]), (2, ["apache", "apache-2.0"])])
