@@ -25,6 +25,8 @@ _STEM_BYTES = range(4, 9)
 _SHORT_TEXT = 100
 # A feature must be this many standard errors more common among the confirmed examples than in unlabelled text.
 _MIN_EVIDENCE = 3.0
+# It must also raise the odds of toxicity by this factor, because in a large sample even faint leanings are clear.
+_MIN_ODDS_RATIO = 2.0
 
 
 @dataclass(frozen=True)
@@ -70,7 +72,7 @@ def fit_toxicity(
 
     chosen = drawn(confirmed, positive_size, True).union(drawn(docs, unlabelled_size, False))
     examples = materialize(labelled_texts(docs, chosen, id_, text))
-    features = _telling_features(examples, max_features)
+    features = _telling_features(examples, prior, max_features)
     examples = annotate(examples, lambda texts: _evidence(texts, features).to_columns(), SPARSE_ROW, "text")
     sample = examples.select(F.xxhash64("text", "label").alias("order"), "label", "features", "values")
     sample = sample.toArrow().sort_by("order")
@@ -119,12 +121,14 @@ def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.record_batch({"feature": features, "positives": positives, "holders": holders})
 
 
-def _telling_features(examples: DataFrame, limit: int) -> np.ndarray:
+def _telling_features(examples: DataFrame, prior: float, limit: int) -> np.ndarray:
     """The sorted hashes of the features that lean most clearly towards the confirmed examples."""
     share = examples.agg(F.avg(F.col("label").cast("int"))).first()[0] or 0.0
     counts = examples.mapInArrow(_count_holders, "feature bigint, positives bigint, holders bigint")
     positives, holders = F.sum("positives"), F.sum("holders")
     evidence = F.try_divide(positives - holders * share - 0.5, F.sqrt(holders * share * (1 - share)))
-    ranked = counts.groupBy("feature").agg(evidence.alias("evidence")).where(F.col("evidence") >= _MIN_EVIDENCE)
-    best = ranked.orderBy(F.desc("evidence"), "feature").limit(limit)
+    lift = _MIN_ODDS_RATIO / (1 + (_MIN_ODDS_RATIO - 1) * prior)
+    is_strong = positives * (1 - share) >= (holders - positives) * share * lift
+    rated = counts.groupBy("feature").agg(F.when(is_strong, evidence).alias("evidence"))
+    best = rated.where(F.col("evidence") >= _MIN_EVIDENCE).orderBy(F.desc("evidence"), "feature").limit(limit)
     return np.sort(best.toArrow()["feature"].to_numpy())
