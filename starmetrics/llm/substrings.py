@@ -33,8 +33,10 @@ def remove_repeats(
     """
     if window < 1:
         raise ValueError("a window has at least one word")
-    passages = materialize(_possible_repeats(versioned(docs, id_, text).where("doc_id IS NOT NULL"), window))
-    spans = materialize(repeated_spans(passages, window, group_size).withColumnRenamed("spans", "removed_spans"))
+    passages = _possible_repeats(versioned(docs, id_, text).where("doc_id IS NOT NULL"), window)
+    originals, copied = _set_copies_aside(passages, window)
+    found = repeated_spans(originals, window, group_size).unionByName(copied).groupBy("doc_id", "version")
+    spans = materialize(found.agg(F.flatten(F.collect_list("spans")).alias("removed_spans")))
     result = f"n_words bigint, n_removed bigint, removed_spans {SPANS}, kept_text string"
     return annotate(attach(docs, spans, id_, text), _cut, result, text, spans=F.col("removed_spans"))
 
@@ -57,6 +59,21 @@ def _possible_repeats(docs: DataFrame, window: int) -> DataFrame:
     return with_runs.mapInArrow(partial(_passages, arrow_schema(_PASSAGES), window), _PASSAGES)
 
 
+def _set_copies_aside(passages: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
+    """The stored passages that the trees need, and the ``spans`` of those that a smaller id has word for word.
+
+    Such a copy is a repeat from end to end, and is never the first to have a window. So a large group of
+    copies adds no suffixes beyond those of its first document.
+    """
+    passages = materialize(passages.withColumn("digest", F.unhex(F.md5("text"))))
+    holders = passages.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+    firsts = materialize(holders.where("first_id < last_id").drop("last_id"))
+    marked, is_copy = lookup(passages, firsts, ["digest"], "left"), F.expr("nvl(doc_id > first_id, false)")
+    whole = F.struct("first_word", F.col("first_word") + F.col("suffixes") + (window - 1))
+    copied = marked.where(is_copy).select("doc_id", "version", F.array(whole).cast(SPANS).alias("spans"))
+    return materialize(marked.where(~is_copy).drop("digest", "first_id")), copied
+
+
 def _signature_runs(schema: pa.Schema, window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     doublings = max(2 * window // 3, 1).bit_length() - 1
     phrase = window - 2**doublings + 1

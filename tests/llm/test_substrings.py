@@ -6,6 +6,8 @@ from starmetrics.llm.substrings import remove_repeats
 from tests.helpers import LIKE_A_CLUSTER, assert_rows
 from tests.llm.corpora import ODD_TEXTS, Prose, documents, spaced_words
 
+REFRAIN = "the very same eight words every single time"
+
 
 def brute_force(rows, window):
     def windows(words):
@@ -50,7 +52,9 @@ def test_crowded_prefixes_and_tiny_groups_change_nothing(spark, configure, windo
     check(spark, rows, window, group_size=60)
 
 
-def test_copies_of_one_passage_are_spread_over_all_groups(spark, monkeypatch):
+@pytest.fixture
+def group_sizes(monkeypatch):
+    """For each shuffle of blocks while the test runs, how many records each group gets."""
     sizes, apply_to_groups = [], suffix_trees.apply_to_groups
 
     def measuring(blocks, record, *rest):
@@ -59,8 +63,19 @@ def test_copies_of_one_passage_are_spread_over_all_groups(spark, monkeypatch):
         return apply_to_groups(blocks, record, *rest)
 
     monkeypatch.setattr(suffix_trees, "apply_to_groups", measuring)
-    check(spark, [(number, "the very same eight words every single time") for number in range(4000)], 8, group_size=250)
-    assert sum(sizes[0]) == 4000 and max(sizes[0]) < 400
+    return sizes
+
+
+def test_whole_copies_add_no_suffixes(spark, group_sizes):
+    check(spark, [(number, REFRAIN) for number in range(4000)], 8, group_size=250)
+    assert group_sizes[0] == [1]
+
+
+def test_the_suffixes_of_one_crowded_passage_are_spread_over_all_groups(spark, group_sizes):
+    columns = ["id AS doc_id", "0 AS version", "0 AS first_word", "1L AS suffixes", f"'{REFRAIN}' AS text"]
+    spans = suffix_trees.repeated_spans(spark.range(4000).selectExpr(*columns), 8, group_size=250)
+    assert_rows(spans, [(number, 0, [(0, 8)]) for number in range(1, 4000)])
+    assert sum(group_sizes[0]) == 4000 and max(group_sizes[0]) < 400
 
 
 def test_deep_nodes_hold_exactly_the_suffixes_with_equal_paths():
