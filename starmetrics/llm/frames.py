@@ -113,16 +113,16 @@ def attach(docs: DataFrame, results: DataFrame, id_: str, text: str, how: str =
     """
     key, found = spare_name(docs, "_document"), spare_name(docs, "_found")
     values = [name for name in results.columns if name not in ("doc_id", "version")]
-    keyed = results.select(F.struct("doc_id", "version").alias(key), F.struct(*values).alias(found))
-    joined = docs.withColumn(key, F.struct(*_identity(id_, text))).join(keyed.hint("merge"), key, how)
+    keyed = results.select(_key("doc_id", "version").alias(key), F.struct(*values).alias(found))
+    joined = docs.withColumn(key, _key(*_identity(id_, text))).join(keyed.hint("merge"), key, how)
     return unpack(joined.drop(key), found)
 
 
 def one_row_each(docs: DataFrame, chosen: DataFrame, id_: str, text: str) -> DataFrame:
     """One unchanged row for each text whose ``doc_id`` and ``version`` are chosen, in one shuffle of the texts."""
     key = spare_name(docs, "_document")
-    keys = chosen.select(F.struct("doc_id", "version").alias(key))
-    joined = docs.withColumn(key, F.struct(*_identity(id_, text))).join(keys.hint("merge"), key, "semi")
+    keys = chosen.select(_key("doc_id", "version").alias(key))
+    joined = docs.withColumn(key, _key(*_identity(id_, text))).join(keys.hint("merge"), key, "semi")
     return joined.dropDuplicates([key, text]).drop(key)
 
 
@@ -130,5 +130,10 @@ def numbers(rows: pa.RecordBatch | pa.Table, *names: str) -> list[np.ndarray]:
     return [rows[name].to_numpy(zero_copy_only=False) for name in names]
 
 
+def _key(doc_id: Column | str, version: Column | str) -> Column:
+    """Of one type on both sides of a join, so that a later step can reuse the join's partitioning."""
+    return F.struct(doc_id, version).cast("struct<doc_id: bigint, version: int>")
+
+
 def _identity(id_: str, text: str) -> tuple[Column, Column]:
     return column(id_).cast("bigint").alias("doc_id"), F.hash(column(text).cast("string")).alias("version")
