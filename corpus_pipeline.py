@@ -25,8 +25,9 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the long lines that many documents share, and correct ``n_chars`` where a text has changed."""
+    # The other columns are set aside, since the operator's results replace any of the same name.
     own = spare_name(docs, "_row")
-    cut = drop_common_lines(docs.withColumn(own, F.struct("*")))
+    cut = drop_common_lines(docs.withColumn(own, F.struct("*").withField("text", F.lit(""))))
     length = F.length("kept_text").cast(docs.schema["n_chars"].dataType)
     n_chars = F.when(F.size("dropped_lines") > 0, length).otherwise(F.col("n_chars"))
     edited = F.col(own).withField("text", F.col("kept_text")).withField("n_chars", n_chars)
