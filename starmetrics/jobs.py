@@ -37,7 +37,10 @@ def expected_sql(job: Job) -> str | None:
 
     It is the file ``sql/<job>.sql`` beside the job's code, where ``{name}`` stands for ``sql/<name>.sql``.
     """
-    folder = files(inspect.getmodule(job).__package__) / "sql"
+    package = inspect.getmodule(job).__package__
+    if not package:
+        return None
+    folder = files(package) / "sql"
     return _expanded(folder, job.__name__) if (folder / f"{job.__name__}.sql").is_file() else None
 
 
