@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -113,6 +113,37 @@ def aggregate(rows: DataFrame, keys: Sequence[str], aggregates: Sequence[Aggrega
     return rows.groupBy(*map(quoted, keys)).agg(*[F.expr(each.sql()) for each in aggregates])
 
 
+def stacked_aggregate_sql(
+    rows: str, keys: Sequence[str], aggregates: Sequence[Aggregate], types: Mapping[str, str]
+) -> str:
+    """A query for distinct counts and mergeable aggregates of the given ``types``, in one pass over ``rows``.
+
+    Each row is copied once per counted id, and its first copy carries the other aggregates as well, for which
+    Spark's own plan would make one more. The keys travel as one struct.
+    """
+    ids = list(dict.fromkeys(each.value for each in aggregates if each.distinct))
+    per_id, per_group = [], []
+    for each in aggregates:
+        name = quoted(each.name)
+        if each.distinct:
+            per_id.append(f"bool_or({SLOT} = {ids.index(each.value)} AND {each.input_sql} IS NOT NULL) AS {name}")
+            per_group.append(f"count_if({name}) AS {name}")
+        else:
+            per_id.append(replace(each, where=f"{SLOT} = 0 AND ({each.where or 'TRUE'})").sql())
+            per_group.append(each.merger(types[each.name]).sql())
+    slots = ", ".join(map(str, range(len(ids))))
+    return f"""
+        SELECT {", ".join([*(f"_keys.{quoted(key)}" for key in keys), *per_group])}
+        FROM (
+            SELECT _keys, {", ".join(per_id)}
+            FROM (SELECT *, struct({", ".join(map(quoted, keys))}) AS _keys FROM ({rows}))
+            LATERAL VIEW explode(array({slots})) AS {SLOT}
+            GROUP BY _keys, {", ".join(f"if({SLOT} = {slot}, {id_}, NULL)" for slot, id_ in enumerate(ids))}
+        )
+        GROUP BY _keys
+    """
+
+
 def has_shuffled_join(rows: DataFrame) -> bool:
     """Whether computing the rows a second time would shuffle them again, rather than only scan them."""
     if rows.isStreaming:

@@ -6,7 +6,7 @@ from dataclasses import astuple, dataclass, replace
 from pyspark.sql import DataFrame
 
 from starmetrics.functions.sql import mentioned, names_in, quoted, renamed
-from starmetrics.operators.aggregates import Aggregate, mergers
+from starmetrics.operators.aggregates import Aggregate, mergers, stacked_aggregate_sql
 from starmetrics.plans.model import SOURCE_ALIAS, Model, parts_of
 from starmetrics.plans.view import MetricView
 from starmetrics.sources.tables import Frames, Tables
@@ -54,7 +54,12 @@ class Summary:
         lookups = [Lookup(*astuple(join)) for join in self.model.joins_behind(columns)]
         rows = star_join_sql(tables, self.model.source, SOURCE_ALIAS, "LEFT", lookups, columns or ["1"], where)
 
-        groups = f"SELECT {', '.join([*keys, *(part.sql() for part in self.parts)])} FROM ({rows}) GROUP BY ALL"
+        others = [part for part in self.parts if not part.distinct]
+        if keys and 0 < len(others) < len(self.parts) and all(part.mergeable for part in others):
+            types = dict(MetricView(self.model, tables).without_rows().aggregate(others, []).dtypes)
+            groups = stacked_aggregate_sql(rows, keys, self.parts, types)
+        else:
+            groups = f"SELECT {', '.join([*keys, *(part.sql() for part in self.parts)])} FROM ({rows}) GROUP BY ALL"
         labels = [f"{key} AS {quoted(name)}" for key, name in zip(keys, self.keys)]
         measures = [f"{each.formula} AS {quoted(each.name)}" for each in self.model.measures_named(self.measures)]
         return f"SELECT {', '.join([*labels, *measures])} FROM ({groups})"
