@@ -5,7 +5,6 @@ quote. So the markup has a say as well, where it marks furniture or the article.
 """
 
 from collections import Counter
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +26,7 @@ def extract_main_text(
     pages: DataFrame,
     *,
     min_repeat: int = 6,
-    min_share: float = 0.02,
+    min_pages: int = 2,
     shard_pages: int = 256,
     shard_bytes: int = 2**24,
     id_: str = "page_id",
@@ -37,8 +36,8 @@ def extract_main_text(
     """For each row its ``page_id``, ``url``, main ``text``, and ``n_repeated``: its blocks cut as repeats.
 
     A host's pages become streams of tags and words under a suffix array, which finds the substrings of
-    ``min_repeat`` tokens or more that ``min_share`` of them have, and two at least. Blocks that those cover are
-    dropped, as are menus, headers, footers, sidebars, notices, adverts, forms and comments that the markup
+    ``min_repeat`` tokens or more that ``min_pages`` of them have, on a host of any size. Blocks that those cover
+    are dropped, as are menus, headers, footers, sidebars, notices, adverts, forms and comments that the markup
     names. Within the article only what nearly all of the host's pages repeat is dropped. The rest is joined by
     blank lines.
 
@@ -48,18 +47,18 @@ def extract_main_text(
     A null or empty page has an empty text. Pages without a host are judged by their markup alone. Copies of
     a page count as one page and each get its text; the id may be null or repeated.
     """
-    if min_repeat < 1 or not 0 < min_share <= 1:
-        raise ValueError("a repeat has at least one token, and its share of the pages is above 0 and at most 1")
+    if min_repeat < 1 or min_pages < 2:
+        raise ValueError("a repeat has at least one token, and is on at least two pages")
     pages = pages.select(column(id_).alias("page_id"), column(url).alias("url"), column(html).alias("html"))
     result = f"{pages.select('page_id', 'url').schema.toDDL()}, text string, n_repeated bigint"
     pages = pages.withColumn("host", F.coalesce(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit("")))
-    repeats = HostRepeats(min_repeat, min_share, shard_pages, shard_bytes)
-    return repeats.apply(pages, partial(_extract, min_repeat), result)
+    repeats = HostRepeats(min_repeat, min_pages, shard_pages, shard_bytes)
+    return repeats.apply(pages, _extract, result)
 
 
-def _extract(min_repeat: int, shard: pa.Table, repeats: np.ndarray, pages: np.ndarray, host_pages: int) -> pa.Table:
-    distinct = shard["blocks"].combine_chunks().dictionary_encode()
-    streams = TokenStreams(distinct.dictionary.to_pylist(), min_repeat)
+def _extract(
+    shard: pa.Table, streams: TokenStreams, repeats: np.ndarray, pages: np.ndarray, host_pages: int
+) -> pa.Table:
     shares = streams.covered_shares(repeats, pages > 1, pages >= max(_TEMPLATE_PAGES, _TEMPLATE_SHARE * host_pages))
     per_page = [np.split(covered >= _COVERED_SHARE, streams.first_blocks[1:-1]) for covered in shares]
 
@@ -68,7 +67,7 @@ def _extract(min_repeat: int, shard: pa.Table, repeats: np.ndarray, pages: np.nd
         kept = _main_blocks(blocks, repeated, in_template)
         texts.append("\n\n".join(blocks[place].text for place in kept))
         n_repeated.append(np.count_nonzero(repeated) - np.count_nonzero(repeated[kept]))
-    found = pa.table({"text": texts, "n_repeated": n_repeated}).take(distinct.indices)
+    found = pa.table({"text": texts, "n_repeated": n_repeated}).take(shard["place"])
     return pa.table([shard["page_id"], shard["url"], *found.columns], ["page_id", "url", *found.column_names])
 
 

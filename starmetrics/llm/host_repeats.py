@@ -1,23 +1,28 @@
 """The long substrings that the pages of a host share, counted exactly however large the host is.
 
-A host is dealt into shards of bounded size, and a suffix array over each shard finds the repeats within it. A
-substring on some share of all pages cannot be rare in every shard, so these include every repeat of the host
-(Savasere et al., "An Efficient Algorithm for Mining Association Rules in Large Databases", 1995). They are
-then counted in all shards. The pages are parsed and shuffled once, and every step reads that one shuffle.
+A host is dealt into shards of bounded size, and a suffix array over each shard counts its substrings. A repeat
+may be on just one page of each shard that has it, so all counts are summed over the host, and a shard gets back
+the repeats that it holds. No task sees all of a large host's substrings or repeats.
+
+Most substrings are unique, and their fingerprints would outweigh the pages. So the counts are first summed by
+cell, a narrow range of fingerprints that takes far fewer bits to name. A cell's sum is at least that of any
+substring in it, so no repeat is lost by summing fingerprints only in the cells that have enough pages (Park et
+al., "An Effective Hash-Based Algorithm for Mining Association Rules", 1995). The pages are parsed and shuffled
+once, and every step reads that one shuffle.
 """
 
 import json
-import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from starmetrics.llm.arrays import distinct_pairs, expand_ranges, offsets_of, positions_in
+from starmetrics.llm.arrays import distinct_pairs, expand_ranges, offsets_of, positions_in, run_offsets
 from starmetrics.llm.frames import arrow_schema, record_batch
 from starmetrics.llm.markup import Block, read_blocks
 from starmetrics.llm.suffix_arrays import pages_per_substring
@@ -26,11 +31,17 @@ from starmetrics.operators.lookups import lookup
 from starmetrics.scratch import materialize
 
 _SHARD = ["host", "shard"]
-_COUNTS = "host string, shards bigint, needed bigint, repeat bigint, pages bigint"
+_LISTS = "host string, shard bigint, cell_width bigint, bucket bigint, counts binary"
 # Up to this many copies of a page stay together. Of more, one is counted and the others are spread out.
 _COPIES_PER_SHARD = 16
-# A task hands a host's repeats on to this many of its shards at a time.
-_FAN_OUT = 4096
+# A host has this many cells per byte of HTML, so that few unique substrings share one. It only affects the cost.
+_CELLS_PER_BYTE = 4
+# A host's counts are summed in this many buckets at least, unless it has fewer shards.
+_MIN_BUCKETS = 16
+_LAST_FINGERPRINT = 2**64 - 1
+
+# Sorted fingerprints or cells, and the number of pages of each.
+Counts = tuple[np.ndarray, np.ndarray]
 
 
 class TokenStreams:
@@ -45,15 +56,16 @@ class TokenStreams:
         self._page_bounds = self._tokens.bounds[self.first_blocks]
         self._phrases = PhraseHashes(self._tokens.hashes())
 
-    def repeats(self, min_pages: int) -> tuple[np.ndarray, np.ndarray]:
+    def repeats(self, min_pages: int) -> Counts:
         """The fingerprints of the substrings that are on at least so many pages, and on how many."""
         starts, pages = pages_per_substring(self._tokens.distinct[1], self._page_bounds, self._length)
-        return self._fingerprints(starts[pages >= min_pages]), pages[pages >= min_pages]
+        return _sorted(self._fingerprints(starts[pages >= min_pages]), pages[pages >= min_pages])
 
-    def pages_with(self, repeats: np.ndarray) -> np.ndarray:
-        """On how many pages each of some sorted fingerprints is."""
-        pages, _, found = self._occurrences(repeats)
-        return np.bincount(distinct_pairs(found, pages)[0], minlength=len(repeats))
+    def counts_in(self, cells: np.ndarray, width: int) -> Counts:
+        """The fingerprints that fall in some sorted cells of one width, and on how many pages each is."""
+        pages, starts, _ = self._occurrences(cells, width)
+        fingerprints, found = np.unique(self._fingerprints(starts), return_inverse=True)
+        return fingerprints, np.bincount(distinct_pairs(found, pages)[0])
 
     def covered_shares(self, repeats: np.ndarray, *choices: np.ndarray) -> Iterator[np.ndarray]:
         """For each choice among some sorted fingerprints, the share of every block's tokens that they cover."""
@@ -62,42 +74,50 @@ class TokenStreams:
             covered = self._tokens.covered(starts[chosen[found]], starts[chosen[found]] + self._length)
             yield self._tokens.count_per_text(covered) / self._tokens.counts
 
-    def _occurrences(self, repeats: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _occurrences(self, cells: np.ndarray, width: int = 1) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         pages, starts = expand_ranges(self._page_bounds[:-1], self._page_bounds[1:] - self._length + 1)
-        found = positions_in(repeats, self._fingerprints(starts))
+        found = positions_in(cells, self._fingerprints(starts) // width)
         return pages[found >= 0], starts[found >= 0], found[found >= 0]
 
     def _fingerprints(self, starts: np.ndarray) -> np.ndarray:
-        return self._phrases.at(starts, self._length).view(np.int64)
+        return self._phrases.at(starts, self._length)
 
 
 @dataclass(frozen=True)
 class HostRepeats:
-    """A repeat is ``length`` tokens that are on ``min_share`` of a host's distinct pages, and on two at least.
+    """A repeat is ``length`` tokens that are on at least ``min_pages`` of a host's distinct pages.
 
     The limits on a shard's pages and bytes of HTML bound a task's memory, and do not affect the result.
     """
 
     length: int
-    min_share: float
+    min_pages: int
     shard_pages: int
     shard_bytes: int
 
     def apply(self, pages: DataFrame, compute: Callable[..., pa.Table], ddl: str) -> DataFrame:
-        """Call ``compute(shard, repeats, their pages, the host's pages)`` on every shard; repeats are sorted.
+        """Call ``compute(shard, its streams, repeats, their pages, the host's pages)`` on every shard.
 
-        ``pages`` has ``page_id``, ``url``, ``host`` and ``html``. A shard has their packed ``blocks`` instead of
-        the HTML. Pages with an empty host share nothing.
+        ``pages`` has ``page_id``, ``url``, ``host`` and ``html``. A shard has each one's ``place`` in the streams
+        instead of the HTML, and gets the sorted repeats on its own pages. Pages with an empty host share nothing.
         """
 
         def with_repeats(shard: pa.Table, listed: pa.Table) -> pa.Table:
-            return compute(shard, *_sorted_repeats(listed), _host_pages(shard)) if len(shard) else nothing
+            if not len(shard):
+                return nothing
+            distinct = shard["blocks"].combine_chunks().dictionary_encode()
+            streams = TokenStreams(distinct.dictionary.to_pylist(), self.length)
+            repeats = self._repeats(shard, streams, listed)
+            return compute(shard.append_column("place", distinct.indices), streams, *repeats, _host_pages(shard))
+
+        def summed(lists: DataFrame, answer: Callable[[pa.Table], pa.Table]) -> GroupedData:
+            return lists.groupBy("host", "bucket").applyInArrow(lambda bucket: answer(bucket), _LISTS).groupBy(*_SHARD)
 
-        nothing, counts = arrow_schema(ddl).empty_table(), arrow_schema(_COUNTS)
+        nothing, schema = arrow_schema(ddl).empty_table(), arrow_schema(_LISTS)
         shards = self._dealt(pages).repartition(*_SHARD).groupBy(*_SHARD)
-        proposed = _summed_per_host(shards.applyInArrow(lambda shard: self._propose(counts, shard), _COUNTS))
-        counted = shards.cogroup(proposed).applyInArrow(lambda shard, listed: self._count(counts, shard, listed), _COUNTS)
-        return shards.cogroup(_summed_per_host(counted)).applyInArrow(with_repeats, ddl)
+        cells = summed(shards.applyInArrow(lambda shard: self._count_cells(schema, shard), _LISTS), self._full_cells)
+        counted = shards.cogroup(cells).applyInArrow(lambda shard, listed: self._count(schema, shard, listed), _LISTS)
+        return shards.cogroup(summed(counted, _fingerprint_sums)).applyInArrow(with_repeats, ddl)
 
     def _dealt(self, pages: DataFrame) -> DataFrame:
         """The parsed pages with their ``shard``, and whether each is ``counted``; counted copies share a shard."""
@@ -105,7 +125,8 @@ class HostRepeats:
         sizes = ["count(*) AS copies", "sum(octet_length(html)) AS bytes", "min(salt) AS counted_salt"]
         distinct = materialize(pages.groupBy("host", "digest").agg(*map(F.expr, sizes)))
         needed = F.ceil(F.greatest(F.sum("copies") / self.shard_pages, F.sum("bytes") / self.shard_bytes))
-        hosts = distinct.groupBy("host").agg(needed.alias("shards"), F.count("*").alias("host_pages"))
+        totals = F.count("*").alias("host_pages"), F.sum("bytes").alias("host_bytes")
+        hosts = distinct.groupBy("host").agg(needed.alias("shards"), *totals)
         much_copied = distinct.where(F.col("copies") > _COPIES_PER_SHARD).select("digest", "counted_salt")
 
         parsed = pages.withColumn("blocks", F.arrow_udf(_packed_blocks, "binary")("html")).drop("html")
@@ -114,25 +135,49 @@ class HostRepeats:
         parsed = parsed.withColumn("counted", F.expr("nvl(salt = counted_salt, true)"))
         return parsed.withColumn("shard", F.expr("pmod(if(counted, digest, salt), shards)")).drop("salt", "counted_salt")
 
-    def _propose(self, schema: pa.Schema, shard: pa.Table) -> pa.Table:
-        """The substrings on half the share of the shard's pages.
-
-        The shards that do not propose one hold it on less than half the share of the host's pages, so the
-        proposed counts of a true repeat add up to more than the other half. A host thus has at most
-        2 / ``min_share`` times as many candidates as its mean page has tokens.
-        """
-        streams, half = TokenStreams(_counted_pages(shard), self.length), self.min_share / 2
-        is_whole_host = shard["shards"][0].as_py() == 1
-        repeats, pages = streams.repeats(max(math.ceil(half * len(streams.pages)), 1 + is_whole_host))
-        return _counts(schema, shard, math.floor(half * _host_pages(shard)), repeats, pages)
+    def _count_cells(self, schema: pa.Schema, shard: pa.Table) -> pa.Table:
+        if _stands_alone(shard):
+            return schema.empty_table()
+        width = _cell_width(shard)
+        fingerprints, pages = self._held(shard, lambda streams: streams.repeats(1))
+        return self._lists(schema, shard, fingerprints // width, pages, _LAST_FINGERPRINT // width)
 
     def _count(self, schema: pa.Schema, shard: pa.Table, listed: pa.Table) -> pa.Table:
         if not len(shard) or not len(listed):
             return schema.empty_table()
-        repeats, _ = _sorted_repeats(listed)
-        pages = TokenStreams(_counted_pages(shard), self.length).pages_with(repeats)
-        needed = max(math.ceil(self.min_share * _host_pages(shard)), 2)
-        return _counts(schema, shard, needed, repeats[pages > 0], pages[pages > 0])
+        cells, _ = _merged(listed)
+        counts = self._held(shard, lambda streams: streams.counts_in(cells, _cell_width(shard)))
+        return self._lists(schema, shard, *counts, _LAST_FINGERPRINT)
+
+    def _held(self, shard: pa.Table, count: Callable[[TokenStreams], Counts]) -> Counts:
+        """A shard's counts. Copies that are not counted need the sums too, so they are listed with no pages."""
+        fingerprints, pages = count(TokenStreams(_distinct_pages(shard), self.length))
+        if not (copies := _distinct_pages(shard, counted=False)):
+            return fingerprints, pages
+        copied = np.setdiff1d(count(TokenStreams(copies, self.length))[0], fingerprints)
+        return _sorted(np.append(fingerprints, copied), np.pad(pages, (0, len(copied))))
+
+    def _lists(self, schema: pa.Schema, shard: pa.Table, keys: np.ndarray, pages: np.ndarray, last: int) -> pa.Table:
+        """Counts of keys from 0 to ``last``, cut into buckets that each sum ``shard_bytes`` of HTML at most."""
+        wanted = max(_host_bytes(shard) // self.shard_bytes + 1, min(shard["shards"][0].as_py(), _MIN_BUCKETS))
+        buckets = keys // (last // wanted + 1)
+        cuts = run_offsets(buckets)
+        own = {"host": shard["host"][0], "shard": shard["shard"][0], "cell_width": _cell_width(shard)}
+        own = {name: pa.repeat(value, len(cuts) - 1) for name, value in own.items()}
+        counts = [_packed_counts(keys[start:stop], pages[start:stop]) for start, stop in zip(cuts, cuts[1:])]
+        return pa.Table.from_batches([record_batch(schema, own | {"bucket": buckets[cuts[:-1]], "counts": counts})])
+
+    def _full_cells(self, bucket: pa.Table) -> pa.Table:
+        """Each shard's list with just the cells that have enough pages in the whole host."""
+        least = self.min_pages
+        return _with_counts(bucket, ((cells[pages >= least], pages[pages >= least]) for cells, pages in _sums(bucket)))
+
+    def _repeats(self, shard: pa.Table, streams: TokenStreams, listed: pa.Table) -> Counts:
+        if _stands_alone(shard):
+            return TokenStreams(_distinct_pages(shard), self.length).repeats(self.min_pages)
+        cells, pages = _merged(listed)
+        fingerprints, _ = streams.counts_in(cells, _cell_width(shard))
+        return fingerprints[pages >= self.min_pages], pages[pages >= self.min_pages]
 
 
 def _packed_blocks(pages: pa.Array) -> pa.Array:
@@ -141,30 +186,69 @@ def _packed_blocks(pages: pa.Array) -> pa.Array:
     return pa.array([compress(json.dumps(page, ensure_ascii=False).encode()) for page in blocks], pa.binary())
 
 
-def _counted_pages(shard: pa.Table) -> list[bytes]:
-    counted = shard.filter(shard["counted"]) if shard["host"][0].as_py() else shard[:0]
-    return list(dict(zip(counted["digest"].to_pylist(), counted["blocks"].to_pylist())).values())
+def _distinct_pages(shard: pa.Table, counted: bool = True) -> list[bytes]:
+    pages = shard.filter(pc.equal(shard["counted"], counted)) if shard["host"][0].as_py() else shard[:0]
+    return list(dict(zip(pages["digest"].to_pylist(), pages["blocks"].to_pylist())).values())
+
+
+def _stands_alone(shard: pa.Table) -> bool:
+    return shard["shards"][0].as_py() == 1 or not shard["host"][0].as_py()
 
 
 def _host_pages(shard: pa.Table) -> int:
     return shard["host_pages"][0].as_py() or len(shard["digest"].unique())
 
 
-def _counts(schema: pa.Schema, shard: pa.Table, needed: int, repeats: np.ndarray, pages: np.ndarray) -> pa.Table:
-    host = {name: pa.repeat(shard[name][0], len(repeats)) for name in ("host", "shards")}
-    found = {"needed": pa.repeat(needed, len(repeats)), "repeat": repeats, "pages": pages}
-    return pa.Table.from_batches([record_batch(schema, host | found)])
+def _host_bytes(shard: pa.Table) -> int:
+    return shard["host_bytes"][0].as_py() or 1
+
+
+def _cell_width(shard: pa.Table) -> int:
+    return _LAST_FINGERPRINT // (_CELLS_PER_BYTE * _host_bytes(shard))
+
+
+def _sorted(keys: np.ndarray, pages: np.ndarray) -> Counts:
+    order = np.argsort(keys)
+    return keys[order], pages[order]
+
+
+def _packed_counts(keys: np.ndarray, pages: np.ndarray) -> bytes:
+    """The gaps between the keys, and the pages. Their high bytes vary little, so each byte is compressed apart."""
+    numbers = np.stack([np.diff(keys, prepend=np.uint64(0)), pages], axis=1, dtype="<u8", casting="unsafe")
+    stream, pieces = zstandard.ZstdCompressor(level=1).compressobj(numbers.nbytes), []
+    for plane in np.ascontiguousarray(numbers.view(np.uint8).T):
+        pieces.append(stream.compress(plane))
+        if plane.any():
+            pieces.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
+    return b"".join([*pieces, stream.flush()])
+
+
+def _unpacked_counts(packed: bytes) -> Counts:
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(16, -1)
+    gaps, pages = np.ascontiguousarray(planes.T).view("<u8").T
+    return np.cumsum(gaps), pages.astype(np.int64)
+
+
+def _sums(bucket: pa.Table) -> Iterator[Counts]:
+    """The keys of each shard's list, with their pages in all lists."""
+    keys, pages = zip(*map(_unpacked_counts, bucket["counts"].to_pylist()))
+    _, found = np.unique(np.concatenate(keys), return_inverse=True)
+    sums = np.bincount(found, np.concatenate(pages)).astype(np.int64)[found]
+    return zip(keys, np.split(sums, offsets_of([len(own) for own in keys])[1:-1]))
+
+
+def _fingerprint_sums(bucket: pa.Table) -> pa.Table:
+    """The sum of every listed fingerprint, in order. Its cell is enough for the shard to find it again."""
+    width = bucket["cell_width"][0].as_py()
+    return _with_counts(bucket, ((fingerprints // width, pages) for fingerprints, pages in _sums(bucket)))
 
 
-def _summed_per_host(counts: DataFrame) -> GroupedData:
-    """For every shard, one list of the ``repeats`` that are on the ``needed`` number of its host's pages."""
-    totals = counts.groupBy("host", "shards", "needed", "repeat").agg(F.sum("pages").alias("pages"))
-    listed = F.collect_list(F.struct("repeat", "pages")).alias("repeats")
-    hosts = totals.where("pages >= needed").groupBy("host", "shards").agg(listed)
-    ranges = hosts.withColumn("first", F.explode(F.expr(f"sequence(0, shards - 1, {_FAN_OUT})")))
-    shard = F.explode(F.expr(f"sequence(first, least(first + {_FAN_OUT}, shards) - 1)")).alias("shard")
-    return ranges.repartition("host", "first").select("host", shard, "repeats").groupBy(*_SHARD)
+def _with_counts(bucket: pa.Table, counts: Iterable[Counts]) -> pa.Table:
+    packed = pa.array([_packed_counts(*own) for own in counts], bucket["counts"].type)
+    return bucket.drop_columns("counts").append_column("counts", packed)
 
 
-def _sorted_repeats(listed: pa.Table) -> list[np.ndarray]:
-    return [field.to_numpy() for field in listed["repeats"].combine_chunks().flatten().sort(by="repeat").flatten()]
+def _merged(listed: pa.Table) -> Counts:
+    none = np.empty(0, np.uint64), np.empty(0, np.int64)
+    keys, pages = zip(none, *map(_unpacked_counts, listed.sort_by("bucket")["counts"].to_pylist()))
+    return np.concatenate(keys), np.concatenate(pages)

@@ -65,17 +65,51 @@ def test_a_repeat_is_counted_over_the_whole_host_however_that_is_cut(spark, shar
     sides = [*[common] * 4, *[rare] * 3, *(prose.text(10) for _ in range(33))]
     texts = [(side, prose.text(40)) for side in sides]
     pages = [f"<div>{side}</div><div>{own}</div>" for side, own in texts]
-    # The copies would lift the rare text over a tenth of the pages, and push the common one below that.
+    # The copies would lift the rare text over four pages.
     numbers = [*range(40), *[4] * 30, 5, 5]
     rows = [(key, f"http://a.test/{key}", pages[number]) for key, number in enumerate(numbers)]
     expected = [(key, "\n\n".join(texts[number][number < 4 :])) for key, number in enumerate(numbers)]
-    assert_rows(extract(spark, rows, min_share=0.1, shard_pages=shard_pages), expected)
+    assert_rows(extract(spark, rows, min_pages=4, shard_pages=shard_pages), expected)
+
+
+@pytest.mark.parametrize("limits", [{"shard_pages": 1000}, {}, {"shard_bytes": 2**12}], ids=["whole", "cut", "tiny"])
+def test_a_block_on_a_few_pages_goes_however_large_the_host_is(spark, limits):
+    prose, rows, expected = Prose(19), [], []
+    sidebar, adverts = prose.text(10), [prose.text(10) for _ in range(8)]
+    for size in (100, 500, 501):
+        shared = [*[sidebar] * 10, *adverts, *adverts]
+        for number in range(size):
+            side, own = shared[number] if number < len(shared) else prose.text(10), prose.text(40)
+            expected.append((len(rows), own if number < len(shared) else f"{side}\n\n{own}"))
+            rows.append((len(rows), f"http://{size}.test/{number}", f"<div>{side}</div><div>{own}</div>"))
+    assert_rows(extract(spark, rows, **limits), expected)
+
+
+@pytest.mark.parametrize(("shard_pages", "shard_bytes"), [(20, 2**20), (3, 500)])
+def test_a_shard_gets_exact_counts_of_just_the_repeats_that_it_holds(spark, shard_pages, shard_bytes):
+    def listed(shard, streams, repeats, pages, host_pages):
+        return pa.table({"ids": [shard["page_id"].to_pylist()], "pages": pa.array([pages], pa.list_(pa.int64()))})
+
+    prose = Prose(20)
+    texts = [" ".join(prose.choices("abcdefgh", k=30)) for _ in range(80)]
+    rows = [(key, "", "a", f"<p>{text}</p>") for key, text in enumerate([*texts, *[texts[0]] * 40])]
+    streams = [["<p>", *html[3:-4].split(), "</p>"] for *_, html in rows]
+    held = [set(zip(tokens, tokens[1:], tokens[2:], tokens[3:])) for tokens in streams] + [set()] * 30
+    counts = Counter(substring for page in held[:80] for substring in page)
+    rows += [(key, "", "empty", None) for key in range(120, 150)]
+    pages = frame(spark, "page_id bigint, url string, host string, html string", rows)
+    shards = HostRepeats(4, 2, shard_pages, shard_bytes).apply(pages, listed, "ids array<long>, pages array<long>")
+    shards = shards.collect()
+    assert sorted(key for shard in shards for key in shard.ids) == list(range(150))
+    for shard in shards:
+        own = set().union(*(held[key] for key in shard.ids))
+        assert sorted(shard.pages) == sorted(counts[substring] for substring in own if counts[substring] > 1)
 
 
 def test_a_large_host_of_copies_is_parsed_once_and_spread_over_small_shards(spark):
     html = "concat('a b c d e f ', id % 2 * id) AS html"
     pages = spark.range(600).selectExpr("id AS page_id", "'' AS url", "'a' AS host", html)
-    sizes = HostRepeats(6, 0.02, 50, 2**20).apply(pages, lambda shard, *_: pa.table({"n": [len(shard)]}), "n bigint")
+    sizes = HostRepeats(6, 2, 50, 2**20).apply(pages, lambda shard, *_: pa.table({"n": [len(shard)]}), "n bigint")
     assert executed_plan(sizes).count("ArrowEvalPython") == 1
     assert sum(n for (n,) in sizes.collect()) == 600 and max(sizes.collect()).n < 100
 
