@@ -18,6 +18,9 @@ from starmetrics.llm.words import NORMALISED, Words
 
 Wordings = Sequence[tuple[str, str]]
 
+# A template of up to this many words is a title, which one other word turns into that of another licence.
+_TITLE_WORDS = 5
+
 _RESULT = """
     n_words bigint,
     mentions array<struct<label: string, start: bigint>>,
@@ -37,9 +40,10 @@ def scan_licenses(
 
     Words are compared without ASCII case and punctuation, and counted from 0. A mention is a place where a
     name's words follow one another. A match is a block that holds at least ``threshold`` of a template's
-    distinct tokens, in any order; ``score`` is the highest such share, or 0. A token is two neighbouring words,
-    so stray words cannot make up a short notice. Blocks are ``block_width`` tokens wide and overlap by half,
-    so a notice lies whole in one of them however its lines are wrapped.
+    distinct tokens, in any order; ``score`` is the highest such share, or 0. A token is one word, so a notice
+    bears light rewording. In templates of up to five words it is two neighbouring words, so stray words cannot
+    make up a licence's title. Blocks are ``block_width`` tokens wide and overlap by half, so a notice lies whole
+    in one of them however its lines are wrapped.
 
     One pass counts the templates' tokens over all documents to order them, and a second joins. The wordings go
     to every task, and the documents are not shuffled. A null or empty text has no words, mentions or
@@ -76,31 +80,38 @@ class _Vocabulary:
             raise ValueError("a scan needs names of at least one word, and templates of at least two")
         self._words = words.as_arrow().unique()
         numbered = np.split(self.word_numbers(words), words.bounds[1:-1])
-        pairs = [_pairs(numbers) for numbers in numbered[len(names) :]]
-        self.tokens = np.unique(np.concatenate(pairs))
+        spans = [2 if len(numbers) <= _TITLE_WORDS else 1 for numbers in numbered[len(names) :]]
+        codes = [_codes(numbers, span) for numbers, span in zip(numbered[len(names) :], spans)]
+        self.tokens, self.spans = np.unique(np.concatenate(codes)), set(spans)
         self.names = [(label, numbers) for (label, _), numbers in zip(names, numbered)]
-        self.templates = [(label, self.tokens.searchsorted(own)) for (label, _), own in zip(templates, pairs)]
+        self.templates = [
+            (label, span, self.tokens.searchsorted(own)) for (label, _), span, own in zip(templates, spans, codes)
+        ]
 
     def word_numbers(self, words: Words) -> np.ndarray:
         """The number of every word, or -1."""
         return pc.index_in(words.as_arrow(), self._words).fill_null(-1).to_numpy().astype(np.int64)
 
-    def tokens_in(self, words: Words, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Every occurrence of a token within one text, as (its first word, its number)."""
-        firsts = np.flatnonzero((numbers[:-1] >= 0) & (numbers[1:] >= 0) & (np.diff(words.owners) == 0))
-        tokens = positions_in(self.tokens, _pairs(numbers)[firsts])
+    def tokens_in(self, words: Words, numbers: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
+        """Every occurrence of a token of ``span`` words within one text, as (its first word, its number)."""
+        known = numbers >= 0
+        firsts = np.flatnonzero(known if span == 1 else known[:-1] & known[1:] & (np.diff(words.owners) == 0))
+        tokens = positions_in(self.tokens, _codes(numbers, span)[firsts])
         return firsts[tokens >= 0], tokens[tokens >= 0]
 
 
-def _pairs(numbers: np.ndarray) -> np.ndarray:
-    return numbers[:-1] << 32 | numbers[1:]
+def _codes(numbers: np.ndarray, span: int) -> np.ndarray:
+    """A code for every word or for every two neighbouring words; no pair has the code of a word."""
+    return numbers if span == 1 else (numbers[:-1] + 1) << 32 | numbers[1:]
 
 
 def _count_tokens(vocabulary: _Vocabulary, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(len(vocabulary.tokens), np.int64)
     for texts, _ in text_slices(batches):
         words = Words(texts, NORMALISED)
-        counts += np.bincount(vocabulary.tokens_in(words, vocabulary.word_numbers(words))[1], minlength=len(counts))
+        numbers = vocabulary.word_numbers(words)
+        for span in vocabulary.spans:
+            counts += np.bincount(vocabulary.tokens_in(words, numbers, span)[1], minlength=len(counts))
     yield pa.record_batch({"token": np.arange(len(counts)), "uses": counts})
 
 
@@ -114,20 +125,22 @@ def _ranks_by_frequency(texts: DataFrame, vocabulary: _Vocabulary) -> np.ndarray
 class _Scanner:
     def __init__(self, vocabulary: _Vocabulary, ranks: np.ndarray, threshold: float) -> None:
         self._vocabulary, self._ranks = vocabulary, ranks
-        by_width = defaultdict(list)
-        for label, tokens in vocabulary.templates:
-            by_width[block_width(len(tokens))].append((label, ranks[tokens]))
-        self._indexes = [
-            (width, pa.array([label for label, _ in members]), TemplateIndex([own for _, own in members], threshold))
-            for width, members in by_width.items()
-        ]
+        by_shape = defaultdict(list)
+        for label, span, tokens in vocabulary.templates:
+            by_shape[span, block_width(len(tokens))].append((label, ranks[tokens]))
+        self._indexes = defaultdict(list)
+        for (span, width), members in by_shape.items():
+            labels, templates = zip(*members)
+            self._indexes[span].append((width, pa.array(labels), TemplateIndex(templates, threshold)))
 
     def __call__(self, texts: list[bytes]) -> Columns:
         words = Words(texts, NORMALISED)
         numbers = self._vocabulary.word_numbers(words)
-        firsts, tokens = self._vocabulary.tokens_in(words, numbers)
         mentions = [_mentions(words, numbers, *name) for name in self._vocabulary.names]
-        matches = [_matches(words, firsts, self._ranks[tokens], *index) for index in self._indexes]
+        matches = []
+        for span, indexes in self._indexes.items():
+            firsts, tokens = self._vocabulary.tokens_in(words, numbers, span)
+            matches += [_matches(words, firsts, self._ranks[tokens], span, *index) for index in indexes]
         return {
             "n_words": words.counts,
             "mentions": _per_text(mentions, len(texts)),
@@ -144,18 +157,18 @@ def _mentions(words: Words, numbers: np.ndarray, label: str, name: np.ndarray) -
 
 
 def _matches(
-    words: Words, firsts: np.ndarray, tokens: np.ndarray, width: int, labels: pa.Array, index: TemplateIndex
+    words: Words, firsts: np.ndarray, tokens: np.ndarray, span: int, width: int, labels: pa.Array, index: TemplateIndex
 ) -> pa.Table:
     """Block b of a text has the tokens that begin in its halves b and b + 1; up to two halves are one block."""
     half, owners = width // 2, words.owners[firsts]
-    first_blocks = offsets_of(np.maximum((words.counts - 2) // half, 1))
+    first_blocks = offsets_of(np.maximum((words.counts - span) // half, 1))
     own = first_blocks[owners] + (firsts - words.bounds[owners]) // half
     blocks = np.concatenate([np.minimum(own, first_blocks[owners + 1] - 1), np.maximum(own - 1, first_blocks[owners])])
     blocks, templates, shares = index.join(blocks, np.tile(tokens, 2))
 
     owners = np.searchsorted(first_blocks, blocks, "right") - 1
     starts = (blocks - first_blocks[owners]) * half
-    place = {"start": starts, "stop": np.minimum(starts + width + 1, words.counts[owners])}
+    place = {"start": starts, "stop": np.minimum(starts + width + span - 1, words.counts[owners])}
     return pa.table({"owner": owners, "label": labels.take(templates), **place, "containment": shares})
 
 

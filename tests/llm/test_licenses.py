@@ -23,10 +23,12 @@ def brute_force(text):
         wanted = plain_words(name)
         mentions += [(label, start) for start in range(len(words)) if words[start : start + len(wanted)] == wanted]
     for label, template in LICENSE_TEMPLATES:
-        wanted, width = set(pairwise(plain_words(template))), block_width(len(plain_words(template)) - 1)
-        for start in range(0, max(len(words) - 1 - width // 2, 1), width // 2):
-            block = words[start : start + width + 1]
-            if (share := len(wanted & set(pairwise(block))) / len(wanted)) >= 0.8:
+        template = plain_words(template)
+        tokens, extra = (pairwise, 1) if len(template) <= 5 else (list, 0)
+        wanted, width = set(tokens(template)), block_width(len(template) - extra)
+        for start in range(0, max(len(words) - extra - width // 2, 1), width // 2):
+            block = words[start : start + width + extra]
+            if (share := len(wanted & set(tokens(block))) / len(wanted)) >= 0.8:
                 matches.append((label, start, start + len(block), share))
     return len(words), sorted(mentions), sorted(matches)
 
@@ -60,15 +62,31 @@ def test_templates_add_labels_to_those_of_the_names(spark):
     rows = [
         (1, "Licensed under CC BY-NC 4.0."),
         (2, "Redistribution and use in source and binary\nforms are permitted provided the following conditions are met"),
-        (3, "Redistribution and use in source or binary forms, with or without modification, is permitted\n"
-            "provided that the following conditions are met."),
+        (3, "Redistribution and use in source or binary forms, with modification, is permitted provided that the\n"
+            "following conditions are met."),
         (4, "All " + "filler " * 30 + "rights " + "filler " * 30 + "reserved"),
+        (5, "Redistribution and use in source or binary forms, with or without modification, is permitted\n"
+            "provided that the following conditions are met."),
+    ]
+    result = scan_licenses(documents(spark, rows)).select("doc_id", "labels", "score")
+    expected = [(1, ["cc-by", "cc-by-nc"], 1.0), (2, [], 0.0), (3, ["bsd"], 18 / 19), (4, [], 0.0), (5, ["bsd"], 1.0)]
+    assert_rows(result, expected)
+
+
+def test_an_edited_word_costs_a_long_notice_one_token(spark):
+    # The rewordings are made up for the test.
+    rows = [
+        (1, "This is free, unencumbered software released to the public domain."),
+        (2, "CC0 1.0 Public Domain Dedication"),
+        (3, "Permission to use, copy, change and distribute this program for any purpose with or without charge is "
+            "hereby granted"),
     ]
     result = scan_licenses(documents(spark, rows)).select("doc_id", "labels", "score")
-    assert_rows(result, [(1, ["cc-by", "cc-by-nc"], 1.0), (2, [], 0.0), (3, ["bsd"], 16 / 20), (4, [], 0.0)])
+    assert_rows(result, [(1, ["unlicense"], 9 / 11), (2, ["cc0"], 6 / 7), (3, ["isc"], 16 / 19)])
 
 
 def test_stray_words_beside_a_notice_add_no_label(spark):
     rows = [(1, "Made in Fargo, ND. Licensed under CC BY-NC 4.0."), (2, "Mit Dank. Under the Apache License 2.0.")]
+    rows.append((3, "GNU General Public License, version 3"))
     result = scan_licenses(documents(spark, rows)).select("doc_id", "labels")
-    assert_rows(result, [(1, ["cc-by", "cc-by-nc"]), (2, ["apache", "apache-2.0"])])
+    assert_rows(result, [(1, ["cc-by", "cc-by-nc"]), (2, ["apache", "apache-2.0"]), (3, ["gpl", "gpl-3.0"])])
