@@ -1,14 +1,18 @@
 """Steps that hold rows in memory: more input makes more tasks, not larger ones, and changes no result."""
 
 import re
+from datetime import date
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from starmetrics.jobs import JOBS, expected_sql
+from starmetrics.operators import sizing
 from starmetrics.operators.aggregates import Aggregate
-from starmetrics.operators.sizing import TASK_MEMORY_SETTING, spread, tasks_for
+from starmetrics.operators.sizing import TASK_MEMORY_SETTING, spread, tasks_for, tasks_for_wide_rows
 from starmetrics.operators.subtotals import cube_levels, subtotals
-from tests.helpers import assert_rows, physical_plan
+from tests.helpers import LIKE_A_CLUSTER, assert_matches_sql, assert_rows, physical_plan, write_tables
 
 KEYS = ["a", "b", "c"]
 CUBE = list(cube_levels(KEYS).values())
@@ -31,6 +35,12 @@ def little_memory(spark, configure):
     configure({TASK_MEMORY_SETTING: str(100_000 // spark.sparkContext.defaultParallelism)})
 
 
+@pytest.fixture
+def every_input_is_large(spark, configure, monkeypatch):
+    configure({TASK_MEMORY_SETTING: "1"})
+    monkeypatch.setattr(sizing, "MOST_TASKS", 2 * spark.sparkContext.defaultParallelism)
+
+
 def test_ten_times_the_rows_are_sorted_for_a_cube_in_ten_times_the_tasks(spark):
     def sorting_tasks(count):
         plan = physical_plan(subtotals(visits(spark, count), CUBE, PARTS))
@@ -58,3 +68,39 @@ def test_rows_of_small_or_unknown_size_and_streams_are_left_as_they_are(spark):
     for rows in spark.range(1000).toDF("value"), unknown, spark.readStream.format("rate").load():
         assert tasks_for(rows, 100) is None
         assert spread(rows, ["value"], 100) is rows
+
+
+@pytest.mark.parametrize(("needed", "taken"), [(200, 200), (201, 200), (800, 200), (801, 801)])
+def test_wide_rows_stay_with_an_unbuffered_shuffle_while_its_tasks_are_small_enough(spark, needed, taken):
+    rows = spark.range(needed * 2**20)
+    assert (tasks_for(rows, 1), tasks_for_wide_rows(rows, 1)) == (needed, taken)
+
+
+def test_a_large_summary_shuffles_its_keys_once_and_before_the_rows_are_copied(spark, sample_dir, every_input_is_large):
+    job = JOBS["claims_summary_view"]
+    summary = job(spark, sample_dir)
+    after_copying, before_copying = physical_plan(summary).split("Generate explode")
+    assert "Exchange" not in after_copying
+    assert before_copying.count("Exchange hashpartitioning(_keys") == 1
+    assert_matches_sql(summary, sample_dir, expected_sql(job))
+
+
+@pytest.mark.parametrize(("in_hot_group", "by_group", "by_id"), [(0, 1, 0), (300, 1, 1), (900, 0, 1)])
+def test_a_summary_shuffles_a_hot_group_by_id(
+    spark, tmp_path, configure, every_input_is_large, in_hot_group, by_group, by_id
+):
+    configure(LIKE_A_CLUSTER)
+    claims = [{"claim_id": n // 3, "patient_id": n % 3 or None, "billed_amount": Decimal(n)} for n in range(1000)]
+    for n in range(in_hot_group, len(claims)):
+        claims[n] |= {"claim_date": date(1900 + n // 5, 1, 1), "claim_status": "Denied"}
+    folder, job = write_tables(tmp_path, fact_claims=claims), JOBS["claims_summary_view"]
+    summary = job(spark, folder)
+    plan = physical_plan(summary)
+    assert plan.count("REPARTITION_BY_NUM") == by_group
+    assert len(re.findall(r"Exchange hashpartitioning\(_keys\S+ _groupingexpression", plan)) == by_id
+    assert_matches_sql(summary, folder, expected_sql(job))
+
+
+@pytest.mark.parametrize("name", ["claims_summary_view", "finance_mart_reanchor", "claims_demographic_cube"])
+def test_a_job_in_small_tasks_matches_its_sql(spark, awkward_dir, every_input_is_large, name):
+    assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, expected_sql(JOBS[name]))
