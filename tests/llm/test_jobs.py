@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from starmetrics import Tables
+from starmetrics import Tables, session
 from starmetrics.jobs import expected_sql
 from starmetrics.llm import jobs
 from starmetrics.llm.__main__ import JOBS, main
@@ -138,6 +138,8 @@ def test_the_pipeline_takes_empty_tables(spark, no_rows_dir):
     assert corpus_pipeline.run(spark, no_rows_dir).collect() == []
 
 
-def test_the_command_line_writes_a_jobs_result(spark, odd_dir, tmp_path):
+def test_the_command_line_writes_a_jobs_result(spark, configure, odd_dir, tmp_path):
+    # The command line would otherwise leave these settings in the session that all tests share.
+    configure(session.DEFAULTS)
     main(["line_dedup", "--data", odd_dir, "--output", str(tmp_path / "result")])
     assert spark.read.parquet(str(tmp_path / "result")).count() == 9

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starmetrics.jobs import JOBS, expected_sql
 from starmetrics.operators import sizing
-from starmetrics.operators.aggregates import Aggregate
+from starmetrics.operators.aggregates import Aggregate, aggregate
 from starmetrics.operators.sizing import TASK_MEMORY_SETTING, spread, tasks_for, tasks_for_wide_rows
 from starmetrics.operators.subtotals import cube_levels, subtotals
 from tests.helpers import LIKE_A_CLUSTER, assert_matches_sql, assert_rows, physical_plan, write_tables
@@ -57,6 +57,25 @@ def test_a_cube_in_small_tasks_equals_sparks_own(spark, little_memory):
     assert_rows(result, expected)
 
 
+def test_ten_times_the_rows_are_merged_by_id_in_ten_times_the_tasks(spark, configure):
+    def merging_tasks(count):
+        plan = physical_plan(aggregate(visits(spark, count), KEYS, PARTS))
+        before_copying = re.search(r"Expand .*?Exchange hashpartitioning\(.*?(\d+)\), REPARTITION", plan, re.DOTALL)
+        return int(before_copying[1])
+
+    configure({TASK_MEMORY_SETTING: str(16 * 2**20)})
+    assert merging_tasks(10**8) == pytest.approx(10 * merging_tasks(10**7), rel=0.01)
+
+
+@pytest.mark.parametrize("keys", [KEYS, []])
+@pytest.mark.parametrize("parts", [PARTS, [*PARTS, Aggregate("middle", "sql", "median(id)")]])
+def test_distinct_counts_in_small_tasks_equal_sparks_own(spark, little_memory, keys, parts):
+    rows = visits(spark, 1000)
+    result = aggregate(rows, keys, parts)
+    assert "REPARTITION_BY_NUM" in physical_plan(result)
+    assert_rows(result, rows.groupBy(*keys).agg(*[F.expr(part.sql()) for part in parts]))
+
+
 def test_spreading_does_not_gather_a_hot_value(spark, little_memory):
     sizes = spread(visits(spark, 9000), ["guest"], 1).groupBy(F.spark_partition_id()).count().collect()
     assert len(sizes) > 16 and sum(row["count"] for row in sizes) == 9000
@@ -101,6 +120,8 @@ def test_a_summary_shuffles_a_hot_group_by_id(
     assert_matches_sql(summary, folder, expected_sql(job))
 
 
-@pytest.mark.parametrize("name", ["claims_summary_view", "finance_mart_reanchor", "claims_demographic_cube"])
+@pytest.mark.parametrize(
+    "name", ["claims_summary_view", "finance_mart_reanchor", "claims_demographic_cube", "age_groups_by_caller"]
+)
 def test_a_job_in_small_tasks_matches_its_sql(spark, awkward_dir, every_input_is_large, name):
     assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, expected_sql(JOBS[name]))
