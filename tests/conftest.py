@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from starmetrics import Warehouse
+from starmetrics.operators import sizing
+from starmetrics.operators.sizing import TASK_MEMORY_SETTING
 from tests.awkward_tables import awkward_rows
 from tests.helpers import write_tables
 
@@ -73,3 +75,9 @@ def configure(spark) -> Iterator[Callable[[dict[str, str]], None]]:
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
+
+
+@pytest.fixture
+def every_input_is_large(spark, configure, monkeypatch):
+    configure({TASK_MEMORY_SETTING: "1"})
+    monkeypatch.setattr(sizing, "MOST_TASKS", 2 * spark.sparkContext.defaultParallelism)

@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmetrics.jobs import JOBS, expected_sql
-from starmetrics.operators import sizing
 from starmetrics.operators.aggregates import Aggregate, aggregate
 from starmetrics.operators.sizing import TASK_MEMORY_SETTING, spread, tasks_for, tasks_for_wide_rows
 from starmetrics.operators.subtotals import cube_levels, subtotals
@@ -35,12 +34,6 @@ def little_memory(spark, configure):
     configure({TASK_MEMORY_SETTING: str(100_000 // spark.sparkContext.defaultParallelism)})
 
 
-@pytest.fixture
-def every_input_is_large(spark, configure, monkeypatch):
-    configure({TASK_MEMORY_SETTING: "1"})
-    monkeypatch.setattr(sizing, "MOST_TASKS", 2 * spark.sparkContext.defaultParallelism)
-
-
 def test_ten_times_the_rows_are_sorted_for_a_cube_in_ten_times_the_tasks(spark):
     def sorting_tasks(count):
         plan = physical_plan(subtotals(visits(spark, count), CUBE, PARTS))
