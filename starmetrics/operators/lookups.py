claims_demographic_cube: shuffle each id once, with a cell number

Symptom: The cube shuffled 192 MB for 0.07 GB of claims and lookups.
Evidence: On 2M claims the counted ids crossed two shuffles with all four labels, 67 MB to drop repeats and 74 MB to sort them.
Fix: In large subtotals the ids go straight to the sort with a number for their cell, and repeats are dropped there, in tasks sized for that. Only hot ids are reduced beforehand. Cells that are too many to broadcast keep their labels.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 926 -> 686 s, shuffle 3.06 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 1.04 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 503 -> 250 MB; at 6 GB of input CPU 3658 -> 3470 s, shuffle 18.99 -> 5.22 GB, spill 3.95 -> 1.94 GB, read 4.63 -> 6.17 GB, longest task 25 -> 28 s, peak JVM execution memory of a task 906 -> 940 MB; with hot keys, at 1 GB of input CPU 913 -> 854 s, shuffle 2.80 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 1.03 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 570 -> 269 MB.

@@ -52,13 +52,14 @@ def hot_keys_sql(facts: DataFrame, table: DataFrame, keys: Sequence[str]) -> str
     return condition
 
 
-def find_hot_keys(facts: DataFrame, keys: Sequence[str]) -> tuple[str | None, float]:
+def find_hot_keys(facts: DataFrame, keys: Sequence[str], tasks: int = 0) -> tuple[str | None, float]:
     """A condition on the keys that picks the hot ones, if there are any, and their share of the rows.
 
     They come from a frequent-items sketch of the keys' hashes. A collision only makes one more key hot.
+    For a shuffle into a given number of ``tasks``, a key that would fill a quarter of a task is hot as well.
     """
     least, most = HOT_KEY_LIMITS
-    limit = min(max(int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")), least), most)
+    limit = min(max(int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")), 4 * tasks, least), most)
     fingerprint = f"xxhash64({', '.join(map(quoted, keys))})"
     frequent, total = facts.selectExpr(f"approx_top_k({fingerprint}, {limit}, {4 * limit})", "count(*)").first()
     hot = {f"{key}L": count for key, count in frequent if count * limit > total}

@@ -6,10 +6,12 @@ to the finest cells first, and only those cells are copied.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from starmetrics.functions.sql import literal, quoted
 from starmetrics.operators.aggregates import (
@@ -24,10 +26,17 @@ from starmetrics.operators.aggregates import (
     union_all,
     unstack_counts,
 )
+from starmetrics.operators.lookups import find_hot_keys, is_small, lookup
 from starmetrics.operators.sizing import tasks_for
+from starmetrics.scratch import materialize
 
 SET_INDEX = "_set"
 
+# The most cells whose numbers are broadcast. Labels compress too well for the stored size alone to bound that.
+MOST_NUMBERED_CELLS = 100_000
+
+_CELL = "_cell"
+
 KeySet = Sequence[str]
 
 
@@ -52,39 +61,75 @@ def subtotals(rows: DataFrame, sets: Sequence[KeySet], aggregates: Sequence[Aggr
         return _from_every_row(rows, sets, aggregates)
 
     rows = rereadable(rows) if counts else rows
-    partials = [_copy_per_set(aggregate(rows, keys, mergeable), sets)]
+    cells, partials = aggregate(rows, keys, mergeable), []
     if counts:
-        ids = stack_ids(spread_for_counts(rows, keys, counts), keys, counts)
-        credits = _copy_per_set(_credit_ids_to_cells(ids, sets, len(counts)), sets)
+        # The sorts of all chains run in the same task, and each has its own copy of the task's keys, slots and ids.
+        # The ids' repeats and the cells' numbers are given the room of one more copy each.
+        copies = len(_nested_chains(sets)) + 2
+        if tasks := tasks_for(rows, len(counts) * copies * (len(keys) + 2)):
+            cells, numbers = _numbered(cells, keys)
+            ids = _gather_ids(rows, keys, counts, numbers, tasks)
+        else:
+            ids = stack_ids(spread_for_counts(rows, keys, counts), keys, counts).distinct()
+        credits = _copy_per_set(_credit_ids_to_cells(ids, sets), sets)
         partials.append(unstack_counts(credits, [SET_INDEX, *keys], counts, f"_credits[{SET_INDEX}]"))
     for index, key_set in enumerate(sets):
         if not key_set:
             partials.append(rows.sparkSession.sql(f"SELECT {index} AS {SET_INDEX}"))
+    partials = [_copy_per_set(cells, sets), *partials]
     return merge_partials(partials, [SET_INDEX, *keys], [each.as_count() for each in aggregates])
 
 
-def _credit_ids_to_cells(ids: DataFrame, sets: Sequence[KeySet], slots: int) -> DataFrame:
+def _numbered(cells: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The cells, and a table of their keys with a number for each if that is shorter and can be broadcast."""
+    if len(keys) < 2 or not all(isinstance(field.dataType, AtomicType) for field in cells.schema):
+        return cells, None
+    # Once stored, a cell has the same number wherever it is read.
+    cells = materialize(cells.withColumn(_CELL, F.monotonically_increasing_id()))
+    numbers = cells.select(*map(quoted, keys), _CELL)
+    return cells.drop(_CELL), numbers if is_small(numbers) and numbers.count() <= MOST_NUMBERED_CELLS else None
+
+
+def _gather_ids(
+    rows: DataFrame, keys: Sequence[str], counts: Sequence[Aggregate], numbers: DataFrame | None, tasks: int
+) -> DataFrame:
+    """The stacked ids after one shuffle by id, in which a cell's number stands for its keys if it has one.
+
+    Hot ids are first reduced to one row per cell, so none brings a task more rows than there are cells.
+    """
+    hot, _ = find_hot_keys(stack_ids(rows, [], counts), [ID, SLOT], tasks)
+    if numbers is not None:
+        rows, keys = lookup(rows, numbers, keys, "left", match_nulls=True), [_CELL]
+    ids = stack_ids(rows, keys, counts)
+    if hot:
+        hot_ids = spread_for_counts(ids.where(hot), [*keys, SLOT], [replace(each, value=ID) for each in counts])
+        ids = ids.where(f"NOT {hot}").union(hot_ids.distinct())
+    ids = ids.repartition(tasks, ID, SLOT)
+    return ids if numbers is None else lookup(ids, numbers, [_CELL], "left").drop(_CELL)
+
+
+def _credit_ids_to_cells(ids: DataFrame, sets: Sequence[KeySet]) -> DataFrame:
     """Make distinct counts additive: within a group, credit each id to just one of its cells.
 
     With an id's cells in key order, the credited cell is the one whose group differs from that of the
-    cell before. The result has, per cell and slot, the number of credits for each set. Ids are reduced
-    to one row per cell before they are sorted, so a hot id brings no more rows than there are cells.
+    cell before. The result has, per cell and slot, the number of credits for each set. The first sort
+    is by all keys, so that an id's repeats within a cell can be dropped before the other sorts.
     """
     flags = {tuple(key_set): f"_credited_{index}" for index, key_set in enumerate(sets)}
-    cells, chains = ids.distinct(), _nested_chains(sets)
-    # The sorts of all chains run in the same task, and each has its own copy of the task's cells.
-    if tasks := tasks_for(ids, slots * len(chains) * len(ids.columns)):
-        cells = cells.repartition(tasks, ID, SLOT)
+    cells, chains = ids, _nested_chains(sets)
     for chain in chains:
-        order = list(map(quoted, _keys_of(chain)))
+        is_first = chain is chains[0]
+        order = list(map(quoted, _keys_of([*chain, *sets] if is_first else chain)))
         window = f"PARTITION BY {ID}, {SLOT} ORDER BY {', '.join(order) or ID}"
         previous = {key: f"_previous_{position}" for position, key in enumerate([ID, *order])}
+        changed = {key: f"{name} IS DISTINCT FROM {key}" for key, name in previous.items()}
         credited = []
         for key_set in chain:
-            changes = [f"{previous[key]} IS DISTINCT FROM {key}" for key in (ID, *map(quoted, key_set))]
+            changes = [changed[key] for key in (ID, *map(quoted, key_set))]
             credited.append(f"{' OR '.join(changes)} AS {flags[tuple(key_set)]}")
         lags = [f"lag({key}) OVER ({window}) AS {name}" for key, name in previous.items()]
-        cells = cells.selectExpr("*", *lags).selectExpr(*map(quoted, cells.columns), *credited)
+        kept = " OR ".join(changed.values()) if is_first else "TRUE"
+        cells = cells.selectExpr("*", *lags).where(kept).selectExpr(*map(quoted, cells.columns), *credited)
 
     credits = ", ".join(f"count_if({flag})" for flag in flags.values())
     return cells.groupBy(*map(quoted, _keys_of(sets)), SLOT).agg(F.expr(f"array({credits}) AS _credits"))

@@ -9,11 +9,14 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmetrics.healthcare.publishing import CLAIMS_SUMMARY, claims_summary_view
 from starmetrics.healthcare.star import FACILITIES, healthcare_tables
 from starmetrics.jobs import expected_sql
+from starmetrics.operators.aggregates import Aggregate
 from starmetrics.operators.lookups import BROADCAST_LIMIT_SETTING
+from starmetrics.operators.subtotals import cube_levels, subtotals
 from tests.helpers import LIKE_A_CLUSTER, add_file, assert_matches_sql, assert_rows, physical_plan, write_tables
 
 # Two facilities with the same labels, one with some and one with none. Facility 5 is unknown.
@@ -24,6 +27,14 @@ SITES = [
     {"facility_id": 4},
 ]
 
+CUBE = list(cube_levels(["shop", "till"]).values())
+PARTS = [
+    Aggregate("total", "sum", "id"),
+    Aggregate("orders", "count_distinct", "id DIV 4"),
+    Aggregate("guests", "count_distinct", "guest"),
+    Aggregate("early_guests", "count_distinct", "guest", where="id < 900"),
+]
+
 
 def claim_lines(count):
     """Lines whose claims and patients recur across facilities, with nulls in every column that allows them."""
@@ -41,6 +52,13 @@ def claim_lines(count):
     ]
 
 
+def purchases(spark, of_one_guest=0):
+    """Rows whose ids repeat both within a cell and across cells, with nulls among the guests and the keys."""
+    guest = f"if(id < {of_one_guest}, 7, nullif(id % 500, 0)) AS guest"
+    shop = "nullif('shop ' || id DIV 2 % 3, 'shop 0') AS shop"
+    return spark.range(2000).selectExpr("id", guest, shop, "nullif(id DIV 2 % 5, 0) AS till")
+
+
 def shuffles(rows):
     """The names of the columns in each shuffle of the plan."""
     plan = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
@@ -72,3 +90,26 @@ def test_a_repeated_lookup_key_counts_in_a_summary_as_it_does_in_a_join(spark, t
 def test_a_summary_numbers_no_lookup_that_spark_would_shuffle(spark, sample_dir, configure, limit):
     configure(LIKE_A_CLUSTER | {BROADCAST_LIMIT_SETTING: limit})
     assert "dense_rank" not in physical_plan(claims_summary_view(spark, sample_dir))
+
+
+def test_a_large_cube_shuffles_its_ids_once_and_without_their_keys(spark, every_input_is_large):
+    with_ids = [columns for columns in shuffles(subtotals(purchases(spark), CUBE, PARTS)) if "_id" in columns]
+    assert with_ids == [{"_cell", "_slot", "_id"}]
+
+
+@pytest.mark.parametrize(("sets", "most_cells"), [(CUBE, 15), ([["shop"], ["till"]], 14)])
+def test_large_subtotals_reduce_a_hot_id_first_and_broadcast_only_few_cells(
+    spark, every_input_is_large, monkeypatch, sets, most_cells
+):
+    monkeypatch.setattr("starmetrics.operators.subtotals.MOST_NUMBERED_CELLS", most_cells)
+    rows = purchases(spark, of_one_guest=400)
+    expected = rows.groupingSets(sets, "shop", "till").agg(*[F.expr(part.sql()) for part in PARTS])
+    result = subtotals(rows, sets, PARTS).select(*expected.columns)
+    assert re.search(r"HashAggregate\(keys=.*_id#\S+ functions=\[\]", physical_plan(result))
+    assert ("BroadcastExchange" in physical_plan(result)) == (most_cells == 15)
+    assert_rows(result, expected)
+
+
+def test_a_large_cube_of_which_no_row_passes_keeps_its_total(spark, every_input_is_large):
+    result = subtotals(purchases(spark).where("guest < 0"), CUBE, PARTS)
+    assert_rows(result.select("shop", "till", "total", "guests"), [(None, None, None, 0)])
