provider_scorecard: aggregate by provider id before the join

Symptom: The scorecard shuffled 124 MB for 0.06 GB of claims and providers.
Evidence: On 2M claims the join shuffled 48 MB, the counted ids with their provider labels 60 MB, and the partial counts 14 MB.
Fix: A large request whose labels nearly identify a lookup's rows is aggregated by the join key in one shuffle, and only the totals are joined. Hot providers still go by id. Namesakes and unmatched ids are counted again together, so distinct counts stay exact.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 456 -> 427 s, shuffle 3.03 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.85 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 306 -> 201 MB; at 6 GB of input CPU 2387 -> 1129 s, shuffle 32.41 -> 3.02 GB, spill 0.00 -> 0.00 GB, read 3.26 -> 5.16 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 773 -> 302 MB; with hot keys, at 1 GB of input CPU 397 -> 310 s, shuffle 2.70 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.83 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 306 -> 168 MB.

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmetrics.functions.sql import quoted
-from starmetrics.operators.sizing import spread
+from starmetrics.operators.lookups import find_hot_keys
+from starmetrics.operators.sizing import spread, tasks_for
 from starmetrics.scratch import materialize
 
 # 2**14 registers of one byte: at most 16 KB per sketch, with a standard error of 0.8%.
@@ -116,6 +117,28 @@ def aggregate(rows: DataFrame, keys: Sequence[str], aggregates: Sequence[Aggrega
     return rows.groupBy(*map(quoted, keys)).agg(*[F.expr(each.sql()) for each in aggregates])
 
 
+def tasks_by_group(rows: DataFrame, keys: Sequence[str], aggregates: Sequence[Aggregate]) -> int | None:
+    """How many tasks ``aggregate_by_group`` takes. None for a small input, and for one that it does not suit."""
+    ids = {each.value for each in aggregates if each.distinct}
+    if not ids or not all(each.distinct or each.additive for each in aggregates):
+        return None
+    # Equal maps, and texts that are equal under a collation, need not share the fingerprint that marks a hot group.
+    if any("map<" in data_type or "collate" in data_type for _, data_type in rows.select(*map(quoted, keys)).dtypes):
+        return None
+    # A task holds four hash tables at once: a partial and a final one, per id and per group.
+    return tasks_for(rows, 4 * (1 + len(ids)) * (len(keys) + len(aggregates)))
+
+
+def aggregate_by_group(rows: DataFrame, keys: Sequence[str], aggregates: Sequence[Aggregate], tasks: int) -> DataFrame:
+    """The same as ``aggregate``, for many groups: rows are shuffled once, by group, and only hot groups go by id."""
+    hot, _ = find_hot_keys(rows, keys, tasks)
+    types = dict(rows.selectExpr(*[each.sql() for each in aggregates]).dtypes)
+    query = stacked_aggregate_sql("SELECT * FROM _rows", keys, aggregates, types, tasks)
+    template = "WITH _rows AS (SELECT * FROM {rows}) " + query.replace("{", "{{").replace("}", "}}")
+    by_group = rows.sparkSession.sql(template, rows=rows.where(f"NOT {hot}") if hot else rows)
+    return by_group.unionByName(aggregate(rows.where(hot), keys, aggregates)) if hot else by_group
+
+
 def stacked_aggregate_sql(
     rows: str, keys: Sequence[str], aggregates: Sequence[Aggregate], types: Mapping[str, str], tasks: int | None = None
 ) -> str:

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmetrics.functions.sql import conjuncts, literal, mentioned, names_in, quoted, reaches_out, renamed
-from starmetrics.operators.aggregates import Aggregate, aggregate, stack_ids
+from starmetrics.operators.aggregates import Aggregate, aggregate, stack_ids, tasks_by_group
+from starmetrics.operators.listings import aggregate_before_lookup, nearly_identify_rows
 from starmetrics.operators.lookups import is_small, lookup, only_columns_in
 from starmetrics.operators.ranking import DIRECTIONS, SortOrder, sort_columns
 from starmetrics.operators.slicers import Selections, passes_sql, period_range_sql
@@ -28,7 +29,7 @@ class MetricView:
 
     ``where``, ``slice``, ``with_dimensions`` and ``with_measures`` return a new view; the other methods
     return DataFrames. Fields can be named by name, display name or synonym. A request joins only the
-    lookups that it reads, and runs nothing ahead but the search for hot keys in a large lookup.
+    lookups that it reads. Over large tables it may search for hot keys and store intermediate results ahead.
     """
 
     model: Model
@@ -97,8 +98,10 @@ class MetricView:
     def aggregate(self, parts: Sequence[Aggregate], by: Sequence[str]) -> DataFrame:
         """The parts of measures at a grain, before any formula is applied to them."""
         private = _private_names(self.keys(by))
-        rows = self._rows(private, _inputs(parts))
-        return _with_public_names(aggregate(rows, list(private.values()), parts), private)
+        result = self._aggregate_before_lookup(parts, private)
+        if result is None:
+            result = aggregate(self._rows(private, _inputs(parts)), list(private.values()), parts)
+        return _with_public_names(result, private)
 
     def facts(self, by: Sequence[str], parts: Sequence[Aggregate] = ()) -> DataFrame:
         """One row per source row: its dimensions, and under each part's name what it adds to that part."""
@@ -157,6 +160,22 @@ class MetricView:
                 raise RequestError(f"sort direction {direction!r} is neither 'asc' nor 'desc'")
         return order
 
+    def _aggregate_before_lookup(self, parts: Sequence[Aggregate], private: Mapping[str, str]) -> DataFrame | None:
+        """The parts of a large request whose keys nearly identify the rows of a lookup that nothing else reads."""
+        dimensions = {name: self._dimension(key) for key, name in private.items()}
+        labels = {name: dimension.expr for name, dimension in dimensions.items()}
+        join = next((each for each in self.model.joins if names_in(labels.values()) == {each.name.lower()}), None)
+        if not join or not join.using or any(each in self.derived for each in dimensions.values()):
+            return None
+        if join in (*self.model.joins_behind(_inputs(parts)), *self._joins_behind(self.filters)):
+            return None
+        tasks = tasks_by_group(self.tables[self.model.source], join.using, parts)
+        table = only_columns_in(self.tables[join.source], [*labels.values(), *join.using]).alias(join.name)
+        if not tasks or not nearly_identify_rows(table, labels.values()):
+            return None
+        rows = self._rows({}, [*_inputs(parts), *map(quoted, join.using)])
+        return aggregate_before_lookup(rows, table, join.using, labels, parts, tasks)
+
     def _rows(self, private: Mapping[str, str], inputs: Sequence[str]) -> DataFrame:
         """The rows that pass the filters, with the keys under private names beside what the inputs read.
 

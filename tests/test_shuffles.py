@@ -7,15 +7,19 @@ import re
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from starmetrics.healthcare.publishing import CLAIMS_SUMMARY, claims_summary_view
-from starmetrics.healthcare.star import FACILITIES, healthcare_tables
+from starmetrics.healthcare.reports import provider_scorecard
+from starmetrics.healthcare.star import FACILITIES, claims_view, healthcare_tables
 from starmetrics.jobs import expected_sql
+from starmetrics.operators import listings
 from starmetrics.operators.aggregates import Aggregate
 from starmetrics.operators.lookups import BROADCAST_LIMIT_SETTING
+from starmetrics.operators.sizing import DEFAULT_TASK_MEMORY, TASK_MEMORY_SETTING
 from starmetrics.operators.subtotals import cube_levels, subtotals
 from tests.helpers import LIKE_A_CLUSTER, add_file, assert_matches_sql, assert_rows, physical_plan, write_tables
 
@@ -27,6 +31,14 @@ SITES = [
     {"facility_id": 4},
 ]
 
+# Providers 1 and 2 are namesakes, 3 has no labels, 4 comes twice, and those from 200 on are unknown.
+DOCTORS = [
+    {"provider_id": 1, "provider_name": "Ode", "specialty": "Skin"},
+    {"provider_id": 2, "provider_name": "Ode", "specialty": "Skin"},
+    {"provider_id": 3},
+    *({"provider_id": n, "provider_name": f"Pim {n}"} for n in (4, *range(4, 200))),
+]
+
 CUBE = list(cube_levels(["shop", "till"]).values())
 PARTS = [
     Aggregate("total", "sum", "id"),
@@ -52,6 +64,12 @@ def claim_lines(count):
     ]
 
 
+def lines_of_doctors(of_one_doctor=0):
+    """Lines that all come twice, of claims and patients that namesakes and unknown providers have in common."""
+    lines = enumerate(claim_lines(1000))
+    return [line | {"provider_id": 9 if n >= 1000 - of_one_doctor else n % 205 or None} for n, line in lines] * 2
+
+
 def purchases(spark, of_one_guest=0):
     """Rows whose ids repeat both within a cell and across cells, with nulls among the guests and the keys."""
     guest = f"if(id < {of_one_guest}, 7, nullif(id % 500, 0)) AS guest"
@@ -113,3 +131,39 @@ def test_large_subtotals_reduce_a_hot_id_first_and_broadcast_only_few_cells(
 def test_a_large_cube_of_which_no_row_passes_keeps_its_total(spark, every_input_is_large):
     result = subtotals(purchases(spark).where("guest < 0"), CUBE, PARTS)
     assert_rows(result.select("shop", "till", "total", "guests"), [(None, None, None, 0)])
+
+
+def test_a_large_scorecard_shuffles_its_claims_once_and_without_labels(
+    spark, tmp_path, configure, every_input_is_large
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_LIMIT_SETTING: "1000000"})
+    folder = write_tables(tmp_path, fact_claims=lines_of_doctors(), dim_providers=DOCTORS)
+    with patch.object(listings, "materialize", wraps=listings.materialize) as stored:
+        scorecard = provider_scorecard(spark, folder)
+    steps = [scorecard, *(call.args[0] for call in stored.call_args_list)]
+    (claims,) = [columns for step in steps if "fact_claims" in physical_plan(step) for columns in shuffles(step)]
+    assert {name for name in claims if "_passes" not in name} == {"_keys", "claim_id", "patient_id", "billed_amount"}
+    assert_matches_sql(scorecard, folder, expected_sql(provider_scorecard))
+
+
+def test_a_large_scorecard_equals_a_small_one_with_a_hot_provider_and_repeated_ids(
+    spark, tmp_path, configure, every_input_is_large
+):
+    configure(LIKE_A_CLUSTER)
+    # The same label in a row that is no copy, and another label under the same id.
+    repeats = [{"provider_id": 5, "provider_name": "Pim 5", "npi_number": "0"}, DOCTORS[0] | {"provider_id": 6}]
+    folder = write_tables(tmp_path, fact_claims=lines_of_doctors(200), dim_providers=DOCTORS + repeats)
+    large = provider_scorecard(spark, folder)
+    assert "LeftAnti" in physical_plan(large)
+    configure({TASK_MEMORY_SETTING: str(DEFAULT_TASK_MEMORY)})
+    assert_rows(large, provider_scorecard(spark, folder))
+
+
+def test_a_large_scorecard_without_claims_is_empty(spark, tmp_path, every_input_is_large):
+    assert provider_scorecard(spark, write_tables(tmp_path, dim_providers=DOCTORS)).isEmpty()
+
+
+def test_a_lookup_is_joined_first_if_many_rows_share_labels_or_a_filter_reads_it(spark, tmp_path, every_input_is_large):
+    view = claims_view(spark, write_tables(tmp_path, fact_claims=lines_of_doctors(), dim_providers=DOCTORS))
+    for request, by in (view, "specialty"), (view.where("specialty = 'Skin'"), "provider_name"):
+        assert "fact_claims" in physical_plan(request.query(["claim_count"], [by]))
